@@ -1,10 +1,11 @@
 """The country of a record, inferred from its keyboard, address and domains.
 
 The model is naive Bayes over counts of (signal, country), which stay in Spark tables of any size.
-A record's own label is subtracted from every count used to score it. Each prediction therefore
-comes from the model trained on all other records, at the cost of training one model.
+No prediction depends on the record's own label. That label is subtracted from every count used to
+score the record, and the smoothing is learned on the half of the records that it is not in.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,26 +20,28 @@ from credlens.operators.cleaning import identifiers
 
 
 @dataclass(frozen=True)
-class SignalKind:
-    """How far one kind of signal is trusted.
+class _Kind:
+    """One kind of signal.
 
-    ``weight`` is below 1 for kinds that repeat each other. A signal speaks for a country only
-    above ``floor`` times the count expected by chance, which keeps the model sparse.
+    ``weight`` is below 1 where signals repeat each other. A signal speaks for a country only above
+    ``floor`` times the count expected by chance, which keeps the model sparse.
     """
 
     weight: float
     floor: float
 
 
-SIGNAL_KINDS = {
-    "keyboard": SignalKind(weight=0.7, floor=0.25),
-    "language": SignalKind(weight=0.3, floor=0.25),
-    "address": SignalKind(weight=1.0, floor=0.25),
-    "domain": SignalKind(weight=0.5, floor=2.0),
-}
+_KEYBOARD = _Kind(weight=0.7, floor=0.25)
+_LANGUAGE = _Kind(weight=0.3, floor=0.25)
+_ADDRESS = _Kind(weight=1.0, floor=0.25)
+_DOMAIN = _Kind(weight=0.5, floor=2.0)
+_KINDS = (_KEYBOARD, _LANGUAGE, _ADDRESS, _DOMAIN)
 
-# Every signal's counts are blended with this many records' worth of the overall distribution.
-_SMOOTHING = 4.0
+_HALVES = (0, 1)
+
+# Bounds on how strongly the holders of a signal are taken to agree beyond chance.
+_MIN_AGREEMENT = 1e-6
+_MAX_AGREEMENT = 0.5
 
 
 def infer_missing_country(
@@ -50,68 +53,105 @@ def infer_missing_country(
     labelled = lookup(coded, codes, "alpha_2", "left").withColumnRenamed("id", "record_id")
     labels = labelled.select("record_id", "known_country")
 
-    # One row per listed two-letter code.
-    sizes = dict(labels.dropna().groupBy("known_country").count().collect())
+    # At most two rows per listed two-letter code.
+    half_sizes = [Counter() for _ in _HALVES]
+    for half, country, size in labels.dropna().groupBy(_half(), "known_country").count().collect():
+        half_sizes[half][country] = size
+    sizes = sum(half_sizes, Counter())
     if not sizes:
         nothing = {"predicted_country": F.col("known_country"), "confidence": F.lit(0.0)}
         return labels.withColumns(nothing)
 
     signals = materialize(_signals(labelled, domain_names), "country-signals")
     model = materialize(_count_signals(signals, sizes), "country-model")
-    evidence = _evidence(lookup(signals, model, "signal"), sum(sizes.values()))
+    matched = lookup(signals, model.select("signal", "holders", "entries"), "signal")
+    evidence = _evidence(matched, sizes.total(), _learn_smoothing(model, half_sizes))
     predictions = _best_guess(evidence.unionByName(_default_guesses(labels, sizes)))
     return labels.join(predictions, "record_id", "left").fillna(0.0, "confidence")
 
 
-def _signal(kind: str, value: Column) -> Column:
-    settings = SIGNAL_KINDS[kind]
-    return F.struct(
-        F.xxhash64(F.lit(kind), value.isNull(), value).alias("signal"),
-        F.lit(settings.weight).alias("weight"),
-        F.lit(settings.floor).alias("floor"),
-    )
+def _half() -> Column:
+    return F.pmod(F.xxhash64("record_id"), F.lit(len(_HALVES))).cast("int")
+
+
+def _of_kind(values: list) -> Column:
+    return F.get(F.lit(values), "kind")
+
+
+def _signal(kind: _Kind, value: Column) -> Column:
+    index = F.lit(_KINDS.index(kind))
+    return F.struct(F.xxhash64(index, value.isNull(), value).alias("signal"), index.alias("kind"))
 
 
 def _signals(labelled: DataFrame, domain_names: DataFrame) -> DataFrame:
     """Each signal of each record once, beside the record's label."""
     keyboard = F.col("keyboard")
     own = F.array(
-        _signal("keyboard", keyboard),
-        _signal("language", F.substring_index(normalized(keyboard), " ", 1)),
-        _signal("address", address_block(F.trim("device_ip_addr"))),
-    )
-    site = _signal("domain", without_prefix(F.col("domain"), HOST_PREFIXES))
-    visited = identifiers(domain_names, "domain", "domain").select(
-        "id", "record_id", F.inline(F.array(site))
-    )
-    visited = lookup(visited, labelled.select("record_id", "known_country"), "record_id")
-    return labelled.select("record_id", "known_country", F.inline(own)).unionByName(
-        visited.drop("id").distinct()
+        _signal(_KEYBOARD, keyboard),
+        _signal(_LANGUAGE, F.substring_index(normalized(keyboard), " ", 1)),
+        _signal(_ADDRESS, address_block(F.trim("device_ip_addr"))),
     )
+    site = _signal(_DOMAIN, without_prefix(F.col("domain"), HOST_PREFIXES))
+    visited = identifiers(domain_names, "domain", "domain").withColumn("site", site)
+    labels = labelled.select("record_id", "known_country")
+    visited = lookup(visited.select("id", "record_id", "site.*"), labels, "record_id")
+    return labelled.select(*labels.columns, F.inline(own)).unionByName(visited.drop("id").distinct())
 
 
-def _count_signals(signals: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Per signal, its labelled ``holders`` and the countries that it may speak for."""
+def _count_signals(signals: DataFrame, sizes: Counter) -> DataFrame:
+    """Per signal: its labelled ``holders``, the countries it may speak for, and for each half
+    its holders and the ordered pairs of them that agree on the country."""
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("country")]
-    total = sum(sizes.values())
+    floor = _of_kind([kind.floor for kind in _KINDS])
 
     def may_pass_floor(entry: Column) -> Column:
         # The lowest expectation that leaving any one record out can give.
-        expected = (F.col("holders") - 1) / total * (entry["size"] - 1)
-        return entry["count"] > F.col("floor") * expected
+        expected = (F.col("holders") - 1) / sizes.total() * (entry["size"] - 1)
+        return entry["count"] > floor * expected
+
+    def half_totals(half: int) -> Column:
+        count = F.col(f"in_half_{half}").cast("double")
+        return F.struct(F.sum(count).alias("holders"), F.sum(count * (count - 1)).alias("agreeing"))
 
     # A signal's list has at most one entry per country.
     return (
         signals.where(F.col("known_country").isNotNull())
-        .groupBy("signal", "floor", F.col("known_country").alias("country"))
-        .count()
-        .groupBy("signal", "floor")
+        .groupBy("signal", "kind", F.col("known_country").alias("country"))
+        .agg(
+            F.count("*").alias("count"),
+            *(F.count_if(_half() == half).alias(f"in_half_{half}") for half in _HALVES),
+        )
+        .groupBy("signal", "kind")
         .agg(
             F.sum("count").alias("holders"),
             F.collect_list(F.struct("country", "count", size.alias("size"))).alias("entries"),
+            F.array(*map(half_totals, _HALVES)).alias("halves"),
         )
-        .select("signal", "holders", F.filter("entries", may_pass_floor).alias("entries"))
+        .withColumn("entries", F.filter("entries", may_pass_floor))
+    )
+
+
+def _learn_smoothing(model: DataFrame, half_sizes: list[Counter]) -> Column:
+    """How many records' worth of the overall distribution to blend into a signal's counts.
+
+    This is the moment estimate of a Dirichlet prior: the less often two holders of a signal share
+    a country beyond chance, the more is blended in. A kind that means nothing so falls silent.
+    """
+    observed = (
+        model.select("kind", F.posexplode("halves").alias("half", "totals"))
+        .select("kind", "half", "totals.*")
+        .where(F.col("holders") > 1)
+        .groupBy("kind", "half")
+        .agg(F.sum(F.col("agreeing") / (F.col("holders") - 1)) / F.sum("holders"))
     )
+    agreement = [[_MAX_AGREEMENT for _ in _HALVES] for _ in _KINDS]
+    for kind, half, share in observed.collect():
+        total = half_sizes[half].total()
+        chance = sum(n * (n - 1) for n in half_sizes[half].values()) / (total * (total - 1))
+        if chance < 1:
+            excess = (share - chance) / (1 - chance)
+            agreement[kind][half] = min(max(excess, _MIN_AGREEMENT), _MAX_AGREEMENT)
+    return 1 / F.get(_of_kind(agreement), 1 - _half()) - 1
 
 
 def _without_own_label(count: Column) -> Column:
@@ -126,21 +166,23 @@ def _prior(total: int) -> Column:
     return F.try_divide(_without_own_label(F.col("size")), _without_own_record(F.lit(total)))
 
 
-def _evidence(matched: DataFrame, total: int) -> DataFrame:
+def _evidence(matched: DataFrame, total: int, smoothing: Column) -> DataFrame:
     """The log-odds that each signal of a record adds to each country it speaks for."""
     count = _without_own_label(F.col("count"))
-    floor = F.col("floor") * _without_own_record(F.col("holders")) * F.col("prior")
-    blend = _SMOOTHING * F.col("prior")
-    evidence = F.col("weight") * F.log((count + blend) / (floor + blend))
+    expected = _without_own_record(F.col("holders")) * F.col("prior")
+    floor = _of_kind([kind.floor for kind in _KINDS]) * expected
+    blend = F.col("smoothing") * F.col("prior")
+    evidence = _of_kind([kind.weight for kind in _KINDS]) * F.log((count + blend) / (floor + blend))
     return (
-        matched.select("*", F.inline("entries"))
+        matched.withColumn("smoothing", smoothing)
+        .select("*", F.inline("entries"))
         .withColumn("prior", _prior(total))
         .where(count > floor)
         .select("record_id", "country", "prior", evidence.alias("evidence"))
     )
 
 
-def _default_guesses(labels: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def _default_guesses(labels: DataFrame, sizes: Counter) -> DataFrame:
     """The country that wins without evidence. Leaving one record out, it is one of the top two."""
     largest = sorted(sizes, key=lambda country: (-sizes[country], country))[:2]
     guesses = (
@@ -149,7 +191,7 @@ def _default_guesses(labels: DataFrame, sizes: dict[str, int]) -> DataFrame:
     )
     return (
         labels.select("*", F.inline(F.array(*guesses)))
-        .withColumn("prior", _prior(sum(sizes.values())))
+        .withColumn("prior", _prior(sizes.total()))
         .where(F.col("prior") > 0)
         .select("record_id", "country", "prior", F.lit(0.0).alias("evidence"))
     )
@@ -157,9 +199,10 @@ def _default_guesses(labels: DataFrame, sizes: dict[str, int]) -> DataFrame:
 
 def _best_guess(evidence: DataFrame) -> DataFrame:
     """The most probable country of each record, and its posterior probability."""
+    # Nine decimals keep a tie a tie in whatever order the evidence is added up.
     score = F.round(F.log(F.max("prior")) + F.sum("evidence"), 9)
     best = F.col("best")
-    explained = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    explained = F.aggregate("scores", F.lit(0.0), lambda total, one: total + F.exp(one - best))
     unexplained = F.greatest(1 - F.col("scored_prior"), F.lit(0.0)) * F.exp(-best)
     # A record has at most one score per country.
     return (

@@ -46,17 +46,17 @@ def table_status(snapshot: Snapshot) -> DataFrame:
     """Whether each base table is ``present``, and its ``row_count``, in name order."""
     expected = literal_table(
         snapshot.spark,
-        [(name, name in snapshot) for name in BASE_SCHEMAS],
-        "table_name string, present boolean",
+        [(name, name in snapshot, 0) for name in BASE_SCHEMAS],
+        "table_name string, present boolean, row_count long",
     )
     rows = (
-        snapshot[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("row"))
+        snapshot[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("row_count"))
         for name in BASE_SCHEMAS
         if name in snapshot
     )
     return (
         stack([expected, *rows])
         .groupBy("table_name")
-        .agg(F.max("present").alias("present"), F.count("row").alias("row_count"))
+        .agg(F.max("present").alias("present"), F.sum("row_count").alias("row_count"))
         .orderBy("table_name")
     )

@@ -65,16 +65,16 @@ def _write_weak_alerts(threshold: int, change: Change, batch: DataFrame) -> None
 
 
 def start_watchlist_alerts(
-    files: DataFrame, watchlist: DataFrame, warehouse: Warehouse, every: str | None = None
+    files: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Alert each watched email address once for every device whose files expose it."""
+    """Alert each address in the warehouse's ``watchlist`` once for every device that exposes it."""
     tables = {WATCHLIST_ALERTS: "watch_id long, record_id long, email_clean string"}
     addresses = good_files(parse_files(files)).select("filename", "id", "email_addresses")
 
     def write_batch(change: Change, batch: DataFrame) -> None:
         with (
             staged(batch, "arrived-addresses") as good,
-            staged(email_alerts(good, watchlist), "matches") as matches,
+            staged(email_alerts(good, change["watchlist"]), "matches") as matches,
         ):
             alerts = unseen_rows(matches, change[WATCHLIST_ALERTS], ["watch_id", "record_id"])
             change.append({WATCHLIST_ALERTS: alerts})

@@ -67,18 +67,21 @@ class Salting:
         return scattered.join(table, self.join_keys, how).drop(_SALT)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", raw: DataFrame | None = None
+) -> DataFrame:
     """Join possibly skewed ``rows`` to ``table``, as an inner, left, semi or anti join.
 
     The table is broadcast if it is within the session's broadcast limit. Beyond it, both sides
     are shuffled and the hot keys of ``rows`` are salted. Only rows that differ can be spread, so
-    pass them with their id or aggregate them first.
+    pass them with their id or aggregate them first. If the rows are costly to compute, name the
+    ``raw`` table they come from, and the hot keys are looked for in its key column instead.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    salting = Salting.plan(rows, key)
+    salting = Salting.plan(rows if raw is None else raw, key)
     return salting.join(salting.scatter(rows), table, how)
 
 

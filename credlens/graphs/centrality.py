@@ -12,7 +12,7 @@ ITERATIONS = 20
 DAMPING = 0.85
 
 # Scores are written out this often, which bounds both the plan and the work a failure repeats.
-_ITERATIONS_PER_WRITE = 5
+_ITERATIONS_PER_WRITE = 2
 
 
 class _Hop:

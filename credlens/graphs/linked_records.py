@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from credlens.execution.joins import lookup
 from credlens.execution.scratch import materialize
 from credlens.graphs.components import connected_components
-from credlens.operators.cleaning import identifiers
+from credlens.operators.cleaning import email_identifiers
 from credlens.operators.cohorts import children_of
 
 # An address on more devices than this is a placeholder, not a person.
@@ -21,7 +21,7 @@ def linked_record_groups(
     The holders of an address are each tied to its first holder. That connects the same records
     as all their pairs would, with one edge per holder.
     """
-    addresses = children_of(identifiers(email_addresses, "email", "address"), records)
+    addresses = children_of(records, email_addresses, email_identifiers)
     holders = materialize(addresses.drop("id").distinct(), "address-holders")
     first_holders = (
         holders.groupBy("address")

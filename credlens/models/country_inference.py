@@ -17,6 +17,7 @@ from credlens.functions.addresses import address_block
 from credlens.functions.hosts import HOST_PREFIXES, without_prefix
 from credlens.functions.text import normalized
 from credlens.operators.cleaning import identifiers
+from credlens.operators.cohorts import children_of
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,10 @@ _ADDRESS = _Kind(weight=1.0, floor=0.25)
 _DOMAIN = _Kind(weight=0.5, floor=2.0)
 _KINDS = (_KEYBOARD, _LANGUAGE, _ADDRESS, _DOMAIN)
 
+# Nor does a signal speak for a country with less than this share of its holders. Without that,
+# every popular domain would send each of its holders a faint vote for most countries.
+_MIN_SHARE = 0.04
+
 _HALVES = (0, 1)
 
 # Bounds on how strongly the holders of a signal are taken to agree beyond chance.
@@ -50,7 +55,7 @@ def infer_missing_country(
     """``known_country``, ``predicted_country`` and its ``confidence`` for every record."""
     codes = countries.select("alpha_2", F.col("alpha_2").alias("known_country"))
     coded = records.withColumn("alpha_2", F.upper(F.trim("country")))
-    labelled = lookup(coded, codes, "alpha_2", "left").withColumnRenamed("id", "record_id")
+    labelled = lookup(coded, codes, "alpha_2", "left").withColumn("record_id", F.col("id"))
     labels = labelled.select("record_id", "known_country")
 
     # At most two rows per listed two-letter code.
@@ -64,7 +69,8 @@ def infer_missing_country(
 
     signals = materialize(_signals(labelled, domain_names), "country-signals")
     model = materialize(_count_signals(signals, sizes), "country-model")
-    matched = lookup(signals, model.select("signal", "holders", "entries"), "signal")
+    telling = model.where(F.size("entries") > 0).select("signal", "holders", "entries")
+    matched = lookup(signals, telling, "signal")
     evidence = _evidence(matched, sizes.total(), _learn_smoothing(model, half_sizes))
     predictions = _best_guess(evidence.unionByName(_default_guesses(labels, sizes)))
     return labels.join(predictions, "record_id", "left").fillna(0.0, "confidence")
@@ -91,11 +97,14 @@ def _signals(labelled: DataFrame, domain_names: DataFrame) -> DataFrame:
         _signal(_LANGUAGE, F.substring_index(normalized(keyboard), " ", 1)),
         _signal(_ADDRESS, address_block(F.trim("device_ip_addr"))),
     )
-    site = _signal(_DOMAIN, without_prefix(F.col("domain"), HOST_PREFIXES))
-    visited = identifiers(domain_names, "domain", "domain").withColumn("site", site)
-    labels = labelled.select("record_id", "known_country")
-    visited = lookup(visited.select("id", "record_id", "site.*"), labels, "record_id")
-    return labelled.select(*labels.columns, F.inline(own)).unionByName(visited.drop("id").distinct())
+    site = _signal(_DOMAIN, without_prefix(F.col("domain"), HOST_PREFIXES)).alias("site")
+
+    def sites(rows: DataFrame) -> DataFrame:
+        return identifiers(rows, "domain", "domain").select("id", "record_id", site)
+
+    labels = ("record_id", "known_country")
+    visited = children_of(labelled, domain_names, sites, "known_country").select(*labels, "site.*")
+    return labelled.select(*labels, F.inline(own)).unionByName(visited.distinct())
 
 
 def _count_signals(signals: DataFrame, sizes: Counter) -> DataFrame:
@@ -105,9 +114,9 @@ def _count_signals(signals: DataFrame, sizes: Counter) -> DataFrame:
     floor = _of_kind([kind.floor for kind in _KINDS])
 
     def may_pass_floor(entry: Column) -> Column:
-        # The lowest expectation that leaving any one record out can give.
-        expected = (F.col("holders") - 1) / sizes.total() * (entry["size"] - 1)
-        return entry["count"] > floor * expected
+        # The lowest bar that leaving any one record out can give.
+        share = F.greatest(floor * (entry["size"] - 1) / sizes.total(), F.lit(_MIN_SHARE))
+        return entry["count"] > share * (F.col("holders") - 1)
 
     def half_totals(half: int) -> Column:
         count = F.col(f"in_half_{half}").cast("double")
@@ -169,15 +178,15 @@ def _prior(total: int) -> Column:
 def _evidence(matched: DataFrame, total: int, smoothing: Column) -> DataFrame:
     """The log-odds that each signal of a record adds to each country it speaks for."""
     count = _without_own_label(F.col("count"))
-    expected = _without_own_record(F.col("holders")) * F.col("prior")
-    floor = _of_kind([kind.floor for kind in _KINDS]) * expected
+    holders = _without_own_record(F.col("holders"))
+    floor = _of_kind([kind.floor for kind in _KINDS]) * holders * F.col("prior")
     blend = F.col("smoothing") * F.col("prior")
     evidence = _of_kind([kind.weight for kind in _KINDS]) * F.log((count + blend) / (floor + blend))
     return (
         matched.withColumn("smoothing", smoothing)
         .select("*", F.inline("entries"))
         .withColumn("prior", _prior(total))
-        .where(count > floor)
+        .where(count > F.greatest(floor, _MIN_SHARE * holders))
         .select("record_id", "country", "prior", evidence.alias("evidence"))
     )
 

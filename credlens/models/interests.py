@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml import Transformer
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import literal_table
+from credlens.execution.joins import lookup
+from credlens.execution.ranking import top_per_group
 from credlens.execution.scratch import materialize
 from credlens.execution.sizing import shuffle_partitions
 from credlens.graphs.service_links import CommonServices, Support
@@ -17,9 +20,14 @@ from credlens.graphs.service_links import CommonServices, Support
 THEMES = 8
 VOCABULARY_SUPPORT = Support(at_least=5, one_in=1000)
 
-# Online training draws this many mini-batches of this share of the devices: four times the data.
+# The model is sent to every task, so it has at most this many terms. If there are more common
+# domains, they share terms by hash.
+MAX_TERMS = 2**16
+
+# Online training draws as many devices as there are, in this many mini-batches, and more where
+# the batches would otherwise be too small to learn from.
 _MINI_BATCHES = 20
-_MINI_BATCH_SHARE = 0.2
+_MIN_BATCH_DEVICES = 2000
 
 _SERVICES_PER_LABEL = 5
 _THEME_SCHEMA = "theme int, base_domain string, probability double"
@@ -39,7 +47,11 @@ class InterestModel:
 
 
 def learn_interests(
-    services: DataFrame, themes: int = THEMES, support: Support = VOCABULARY_SUPPORT, seed: int = 1
+    services: DataFrame,
+    themes: int = THEMES,
+    support: Support = VOCABULARY_SUPPORT,
+    max_terms: int = MAX_TERMS,
+    seed: int = 1,
 ) -> InterestModel:
     """Learn themes from the common service domains and profile every device that has a service.
 
@@ -49,49 +61,62 @@ def learn_interests(
     spark = services.sparkSession
     common = CommonServices.of(services, support)
     devices = common.links.select("record_id").distinct()
-    vocabulary = sorted(row.base_domain for row in common.domains.collect())
+    vocabulary = sorted(row.base_domain for row in common.domains.take(max_terms + 1))
     if not vocabulary:
         undivided = _profiles(devices.withColumn("mix", F.lit([1.0])), [""])
         return InterestModel(literal_table(spark, [], _THEME_SCHEMA), undivided)
+    if len(vocabulary) <= max_terms:
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "basket", "features")
+    else:
+        vectorizer = HashingTF(numFeatures=max_terms, inputCol="basket", outputCol="features")
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "basket", "features")
-    # A fixed order makes the mini-batches, and so the themes, the same in every run.
-    baskets = (
-        common.baskets(min_size=1)
-        .repartition(shuffle_partitions(spark), "record_id")
-        .sortWithinPartitions("record_id")
-    )
+    # Inference costs far more than a basket's few bytes suggest, so the baskets are spread out.
+    baskets = common.baskets(min_size=1).repartition(shuffle_partitions(spark), "record_id")
     vectors = materialize(vectorizer.transform(baskets).drop("basket"), "interest-vectors")
     model = LDA(
         k=themes,
         maxIter=_MINI_BATCHES,
-        subsamplingRate=_MINI_BATCH_SHARE,
+        subsamplingRate=min(1.0, max(1 / _MINI_BATCHES, _MIN_BATCH_DEVICES / common.device_count)),
         learningOffset=1.0,
         seed=seed,
     ).fit(vectors)
 
     concentration = model.estimatedDocConcentration().toArray()
     average_mix = concentration / concentration.sum()
-    weights = model.topicsMatrix().toArray().T
-    probabilities = weights / weights.sum(axis=1, keepdims=True)
-
     inferred = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
     mixes = devices.join(inferred, "record_id", "left").select(
         "record_id", F.coalesce("mix", F.lit(average_mix.tolist())).alias("mix")
     )
-    described = (
-        (theme, vocabulary[term], float(probability))
-        for (theme, term), probability in np.ndenumerate(probabilities)
+    described = _describe(model, average_mix, vectorizer, common.domains)
+    profiles = _profiles(mixes, _labels(described, themes))
+    return InterestModel(described.select("theme", "base_domain", "probability"), profiles)
+
+
+def _describe(
+    model: LDAModel, average_mix: np.ndarray, vectorizer: Transformer, domains: DataFrame
+) -> DataFrame:
+    """Each domain's ``probability`` in each theme, and its ``salience``: how far it sets the theme
+    apart, which is low for domains that are popular everywhere."""
+    weights = model.topicsMatrix().toArray()
+    probabilities = weights / weights.sum(axis=0)
+    saliences = probabilities * np.log(probabilities / (probabilities @ average_mix)[:, None])
+    by_term = literal_table(
+        domains.sparkSession,
+        zip(range(len(weights)), probabilities.tolist(), saliences.tolist(), strict=True),
+        "term int, probability array<double>, salience array<double>",
     )
-    labels = _labels(probabilities, average_mix, vocabulary)
-    return InterestModel(literal_table(spark, described, _THEME_SCHEMA), _profiles(mixes, labels))
-
-
-def _labels(probabilities: np.ndarray, average_mix: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Name each theme by the domains that set it apart, not by those popular everywhere."""
-    salience = probabilities * np.log(probabilities / (average_mix @ probabilities))
-    leaders = np.argsort(-salience, axis=1, kind="stable")[:, :_SERVICES_PER_LABEL]
-    return ["/".join(vocabulary[term] for term in terms) for terms in leaders]
+    alone = vectorizer.transform(domains.withColumn("basket", F.array("base_domain")))
+    terms = alone.select("base_domain", F.get(F.unwrap_udt("features")["indices"], 0).alias("term"))
+    per_theme = F.posexplode(F.arrays_zip("probability", "salience")).alias("theme", "values")
+    described = lookup(terms, by_term, "term").select("base_domain", per_theme)
+    return described.select("theme", "base_domain", "values.*")
+
+
+def _labels(described: DataFrame, themes: int) -> list[str]:
+    order = [F.desc("salience"), F.asc("base_domain")]
+    leaders = top_per_group(described, "theme", order, _SERVICES_PER_LABEL, unique="base_domain")
+    rows = sorted(leaders.collect(), key=lambda row: row.position)
+    return ["/".join(row.base_domain for row in rows if row.theme == n) for n in range(themes)]
 
 
 def _profiles(mixes: DataFrame, labels: list[str]) -> DataFrame:

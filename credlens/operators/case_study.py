@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from credlens.execution.ranking import ranked
 from credlens.functions.shares import percent
-from credlens.operators.cleaning import valid_domains
+from credlens.operators.cleaning import strict_domain_mentions, valid_domains
 from credlens.operators.cohorts import children_of
 from credlens.operators.facts import WEAK_FLAG
 
@@ -77,11 +77,11 @@ def focus_weak_share(focus_facts: DataFrame) -> DataFrame:
 
 def focus_domains(focus: DataFrame, domain_names: DataFrame) -> DataFrame:
     """The plain host names that the focus records name, with their base domain."""
-    return children_of(valid_domains(domain_names), focus)
+    return children_of(focus, domain_names, valid_domains)
 
 
 def focus_top_domains(focus: DataFrame, domain_names: DataFrame, limit: int = 20) -> DataFrame:
     """The base domains that the focus records name most often."""
-    domains = children_of(valid_domains(domain_names).drop("domain_clean"), focus)
+    domains = children_of(focus, domain_names, strict_domain_mentions)
     counts = domains.groupBy("base_domain").agg(F.count("*").alias("leak_count"))
     return ranked(counts, "leak_count", "base_domain").limit(limit)

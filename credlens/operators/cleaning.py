@@ -42,6 +42,11 @@ def identifiers(rows: DataFrame, source: str, target: str) -> DataFrame:
     return _normalized_rows(rows.where(F.trim(source) != ""), source, target)
 
 
+def email_identifiers(email_addresses: DataFrame) -> DataFrame:
+    """``id``, ``record_id`` and cleaned ``address`` of the emails that are not blank."""
+    return identifiers(email_addresses, "email", "address")
+
+
 def service_hosts(services: DataFrame) -> DataFrame:
     """The rows with a present URL, with its ``host``, which may be ''."""
     url = F.col("service_url")
@@ -75,6 +80,11 @@ def valid_domains(domain_names: DataFrame) -> DataFrame:
     return plain.withColumn("base_domain", hosts.last_two_labels(domain))
 
 
+def strict_domain_mentions(domain_names: DataFrame) -> DataFrame:
+    """``id``, ``record_id`` and the country reports' ``base_domain`` of the valid domains."""
+    return valid_domains(domain_names).drop("domain_clean")
+
+
 def with_ecosystem(
     rows: DataFrame, ecosystem_domains: DataFrame, domain: str = "base_domain"
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """Which records a study covers. The filters work on ``records`` and on fact rows alike."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.joins import lookup
+from credlens.execution.scratch import measured
 from credlens.settings import FOCUS_COUNTRY, STUDY_PERIOD, UNKNOWN, Period
 
 
@@ -42,10 +45,19 @@ def analysis_cohort(
     return with_year(with_country_name(in_cohort(facts, period), countries))
 
 
-def children_of(rows: DataFrame, records: DataFrame, *record_columns: str) -> DataFrame:
-    """The child rows that belong to the given records, with the named columns of their record."""
+def children_of(
+    records: DataFrame,
+    child_table: DataFrame,
+    clean: Callable[[DataFrame], DataFrame],
+    *record_columns: str,
+) -> DataFrame:
+    """The cleaned child rows of the given records, with the named columns of their record.
+
+    Cleaning comes first, so that only the narrow, cleaned values cross the network.
+    """
     parents = records.select(F.col("id").alias("record_id"), *record_columns)
-    return lookup(rows, parents, "record_id", "inner" if record_columns else "semi")
+    how = "inner" if record_columns else "semi"
+    return lookup(clean(child_table), measured(parents, "parents"), "record_id", how, child_table)
 
 
 def by_country_and_year(rows: DataFrame, *measures: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from credlens.execution.scratch import measured
 from credlens.functions.shares import percent, rounded_percent
 from credlens.functions.text import country_bucket, normalized, or_unknown
 from credlens.operators import cohorts
-from credlens.operators.cleaning import valid_domains
+from credlens.operators.cleaning import strict_domain_mentions
 from credlens.operators.facts import WEAK_FLAG
 from credlens.schemas import COUNT_COLUMNS
 from credlens.settings import STUDY_PERIOD, Period
@@ -82,9 +82,8 @@ def top_domains_per_country(
     cohort: DataFrame, domain_names: DataFrame, limit: int = 20
 ) -> DataFrame:
     """The case study's domain ranking for every raw country code at once."""
-    domains = valid_domains(domain_names).drop("domain_clean")
     counts = (
-        cohorts.children_of(domains, cohort, "country")
+        cohorts.children_of(cohort, domain_names, strict_domain_mentions, "country")
         .groupBy("country", "base_domain")
         .agg(F.count("*").alias("leak_count"))
     )

@@ -4,10 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from credlens.execution.frames import with_column_once
+from credlens.execution.frames import stack, with_column_once
+from credlens.execution.joins import lookup, stored_rows_for
+from credlens.execution.scratch import materialize
 from credlens.functions import documents
-from credlens.operators.file_parsing import DOCUMENT_SCHEMA, element_count, good_files, parse_files
-from credlens.schemas import RECORD_COLUMNS
+from credlens.operators.file_parsing import (
+    DOCUMENT_SCHEMA,
+    LIST_KEYS,
+    element_count,
+    good_files,
+    list_elements,
+    parse_files,
+)
+from credlens.schemas import CHILD_TABLES, LEDGER, RECORD_COLUMNS, RECORDS, Tables
 
 
 def repeated_id_conflicts(files: DataFrame) -> DataFrame:
@@ -31,6 +40,41 @@ def repeated_id_conflicts(files: DataFrame) -> DataFrame:
     )
 
 
+def redelivered_files(files: DataFrame, tables: Tables) -> DataFrame:
+    """For each good file that the ledger lacks although its id is stored, how much of it is stored.
+
+    A file whose ``elements`` are all stored is a copy, or was imported by a tool that stopped
+    before writing its ledger row. Importing it would count every value twice.
+    """
+    good = materialize(good_files(parse_files(files)).select("filename", "id", *LIST_KEYS), "lists")
+    untried = good.select("filename", "id").join(tables[LEDGER], "filename", "anti")
+    suspects = materialize(lookup(untried, tables[RECORDS].select("id"), "id", "semi"), "suspects")
+
+    element = F.struct("record_id", "list_name", "value").alias("element")
+    delivered = (
+        list_elements(lookup(good, suspects.select("filename"), "filename", "semi"))
+        .groupBy("filename", element)
+        .agg(F.count("*").alias("delivered"))
+    )
+    owners = suspects.select(F.col("id").alias("record_id")).distinct()
+    stored_rows = stack(
+        tables[child.name]
+        .withColumnRenamed(child.value_column, "value")
+        .withColumn("list_name", F.lit(child.name))
+        for child in CHILD_TABLES
+    )
+    stored = stored_rows_for(stored_rows, owners, ["record_id"]).groupBy(element).count()
+    overlap = (
+        lookup(delivered, stored, "element", "left")
+        .groupBy("filename")
+        .agg(
+            F.sum("delivered").alias("elements"),
+            F.sum(F.least("delivered", F.zeroifnull("count"))).alias("stored_elements"),
+        )
+    )
+    return suspects.join(overlap, "filename", "left").fillna(0).withColumnRenamed("id", "record_id")
+
+
 def file_key_profile(files: DataFrame) -> DataFrame:
     """Count the files with each top-level key and JSON type, to reveal schema drift.
 

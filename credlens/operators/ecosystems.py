@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from credlens.execution.joins import lookup
 from credlens.execution.ranking import ranked
+from credlens.functions.shares import percent
 from credlens.operators.cleaning import service_mentions
 from credlens.operators.usage import usage_counts
 
@@ -28,6 +29,23 @@ def ecosystem_totals(services: DataFrame, ecosystem_domains: DataFrame) -> DataF
     return ranked(totals, "total_leaks", "ecosystem")
 
 
+def ecosystem_share_by_country(
+    cohort: DataFrame, services: DataFrame, ecosystem_domains: DataFrame
+) -> DataFrame:
+    """The share of each raw country's records that expose each ecosystem, each record once."""
+    mentions = ecosystem_mentions(services, ecosystem_domains)
+    exposed = (
+        mentions.select(F.col("record_id").alias("id"), "ecosystem")
+        .distinct()
+        .join(cohort, "id")
+        .groupBy("country", "ecosystem")
+        .agg(F.count("*").alias("exposed_records"))
+    )
+    totals = cohort.groupBy("country").agg(F.count("*").alias("total_records"))
+    share = percent(F.col("exposed_records"), F.col("total_records"))
+    return exposed.join(totals, "country").withColumn("share_pct", share)
+
+
 def ecosystem_overlap(
     records: DataFrame, services: DataFrame, ecosystem_domains: DataFrame
 ) -> DataFrame:

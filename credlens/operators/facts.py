@@ -56,14 +56,20 @@ def counted_records(tables: Tables, children: Sequence[ChildTable] = CHILD_TABLE
 
 
 def flagged_records(
-    tables: Tables, children: Sequence[ChildTable] = CHILD_TABLES, threshold: int = WEAK_THRESHOLD
+    tables: Tables,
+    children: Sequence[ChildTable] = CHILD_TABLES,
+    threshold: int = WEAK_THRESHOLD,
+    weak: DataFrame | None = None,
 ) -> DataFrame:
     """Fact rows with the flag, straight from the base tables, counting only ``children``.
 
-    Weakness is judged on the whole ``passwords`` table, whatever is filtered afterwards.
+    Unless the ``weak`` tokens are given, they are found in the whole ``passwords`` table, whatever
+    is filtered afterwards.
     """
     passwords = tables[PASSWORDS.name]
-    weak_rows = weak_password_rows(passwords, weak_passwords(passwords, threshold))
+    if weak is None:
+        weak = weak_passwords(passwords, threshold)
+    weak_rows = weak_password_rows(passwords, weak)
     return assemble_facts(tables[RECORDS], _child_tallies(tables, children), weak_rows)
 
 

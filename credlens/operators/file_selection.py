@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from credlens.execution.frames import with_column_once
 from credlens.execution.ranking import with_range_slice
+from credlens.functions.bitsets import WORD_BITS, bit_of, word_of
 from credlens.functions.file_names import file_number
 from credlens.settings import FIRST_FILE_NUMBER
 
@@ -22,10 +23,9 @@ def first_missing_number(numbered: DataFrame, start: int) -> int:
     any word, where the successor of every word counts as present even if it is all zeros.
     """
     offset = F.col("file_number") - start
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (offset % 64).cast("int"))
-    word = F.shiftright(offset, 6)
+    word = word_of(offset)
     own_and_next = F.array(
-        F.struct(word.alias("word"), bit.alias("bits")),
+        F.struct(word.alias("word"), bit_of(offset).alias("bits")),
         F.struct((word + 1).alias("word"), F.lit(0).cast("long").alias("bits")),
     )
     words = (
@@ -39,8 +39,8 @@ def first_missing_number(numbered: DataFrame, start: int) -> int:
     ).first()
     if first_word != 0:
         return start
-    lowest_unset = next(place for place in range(64) if not open_word.bits >> place & 1)
-    return start + 64 * open_word.word + lowest_unset
+    lowest_unset = next(place for place in range(WORD_BITS) if not open_word.bits >> place & 1)
+    return start + WORD_BITS * open_word.word + lowest_unset
 
 
 def plan_pending_files(

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.joins import lookup
 from credlens.execution.ranking import ranked
-from credlens.execution.scratch import measured
 from credlens.functions.shares import rounded_percent
 from credlens.operators.cleaning import service_mentions
-from credlens.operators.cohorts import with_country_name
+from credlens.operators.cohorts import children_of, with_country_name
 from credlens.operators.facts import WEAK_FLAG
 
 
@@ -36,6 +34,6 @@ def weak_share_by_country(
 
 def weak_share_by_service_domain(cohort_facts: DataFrame, services: DataFrame) -> DataFrame:
     """The share of each service's devices that hold a weak password, for any of their accounts."""
-    flags = measured(cohort_facts.select("record_id", WEAK_FLAG), "weak-flags")
-    mentions = lookup(service_mentions(services), flags, "record_id")
+    flags = cohort_facts.withColumnRenamed("record_id", "id")
+    mentions = children_of(flags, services, service_mentions, WEAK_FLAG)
     return weak_share(mentions.drop("id").distinct(), "base_domain")

@@ -3,9 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.frames import stack
+from credlens.execution.frames import literal_table, stack
+from credlens.execution.joins import stored_rows_for
+from credlens.execution.scratch import materialize
+from credlens.functions.bitsets import bit_of, word_of
 from credlens.operators.facts import sum_tallies, tally
-from credlens.schemas import BASE_SCHEMAS, CHILD_TABLES, LEDGER, RECORDS, Tables
+from credlens.schemas import BASE_SCHEMAS, CHILD_TABLES, DATA_TABLES, LEDGER, RECORDS, Tables
+
+# The tables that each rule applies to. A table's key is ``id``, or ``filename`` in the ledger.
+RULES = {
+    "null_key": tuple(BASE_SCHEMAS),
+    "duplicate_key": tuple(BASE_SCHEMAS),
+    "orphan": tuple(child.name for child in CHILD_TABLES),
+    "null_success": (LEDGER,),
+}
 
 TEXT_COLUMNS = (
     (RECORDS, "device_ip_addr"),
@@ -20,34 +31,57 @@ def _rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
 
-def _violations(rows: DataFrame, table: str, **rules: Column) -> DataFrame:
-    counts = rows.agg(*(count.alias(rule) for rule, count in rules.items()))
-    named = counts.withColumn("table_name", F.lit(table))
-    return named.unpivot("table_name", list(rules), "rule", "violations")
-
-
 def check_integrity(tables: Tables) -> DataFrame:
     """Violations of every key, parent and not-null rule, zeros included."""
-    checks = []
-    for name, schema in BASE_SCHEMAS.items():
-        key = F.col(schema.names[0])
-        checks.append(
-            _violations(
-                tables[name].groupBy(key).count(),
-                name,
-                null_key=_rows_where(key.isNull()),
-                duplicate_key=F.count_if(key.isNotNull() & (F.col("count") > 1)),
-            )
+    ids = stack(tables[name].select(F.lit(name).alias("table_name"), "id") for name in DATA_TABLES)
+    ledger = tables[LEDGER].withColumn("table_name", F.lit(LEDGER))
+    keys = [
+        _doubtful_ids(ids).withColumn("key", F.col("id").cast("string")),
+        ledger.select("table_name", F.col("filename").alias("key")),
+    ]
+    is_null = F.col("key").isNull()
+    bad_keys = (
+        stack(keys)
+        .groupBy("table_name", "key")
+        .count()
+        .where(is_null | (F.col("count") > 1))
+        .select(
+            "table_name",
+            F.when(is_null, "null_key").otherwise("duplicate_key").alias("rule"),
+            F.when(is_null, F.col("count")).otherwise(1).alias("violations"),
         )
-    checks.append(_orphans(tables))
-    null_success = F.count_if(F.col("success").isNull())
-    checks.append(_violations(tables[LEDGER], LEDGER, null_success=null_success))
-    return stack(checks)
+    )
+    undecided = ledger.where(F.col("success").isNull()).select(
+        "table_name", F.lit("null_success").alias("rule"), F.lit(1).alias("violations")
+    )
+    zeros = literal_table(
+        ids.sparkSession,
+        [(table, rule, 0) for rule, names in RULES.items() for table in names],
+        "table_name string, rule string, violations long",
+    )
+    return (
+        stack([zeros, bad_keys, _orphans(tables), undecided])
+        .groupBy("table_name", "rule")
+        .agg(F.sum("violations").alias("violations"))
+    )
+
+
+def _doubtful_ids(ids: DataFrame) -> DataFrame:
+    """Narrow the rows to those that may have a null or repeated id, without shuffling every id.
+
+    Ids are packed into words first. A word with as many set bits as rows holds no repeat.
+    """
+    keys = ["table_name", "word"]
+    packed = ids.withColumn("word", F.zeroifnull(word_of(F.col("id"))))
+    distinct_ids = F.zeroifnull(F.bit_count(F.bit_or(bit_of(F.col("id")))))
+    words = packed.groupBy(*keys).agg((F.count("*") > distinct_ids).alias("is_doubtful"))
+    doubtful = materialize(words.where("is_doubtful"), "doubtful-ids")
+    return packed.limit(0) if doubtful.isEmpty() else stored_rows_for(packed, doubtful, keys)
 
 
 def _orphans(tables: Tables) -> DataFrame:
     """Child rows that name an absent record; all five tables share one aggregation and join."""
-    names = [child.name for child in CHILD_TABLES]
+    names = list(RULES["orphan"])
     per_record = sum_tallies(tally(tables[name], name) for name in names)
     parents = tables[RECORDS].select(F.col("id").alias("record_id")).distinct()
     return (

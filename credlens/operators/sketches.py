@@ -74,10 +74,12 @@ def approx_count_quantiles(
 
 def email_sketches(cohort: DataFrame, email_addresses: DataFrame) -> DataFrame:
     """One combinable summary of the exposed addresses per country and year."""
-    addresses = cleaning.identifiers(email_addresses, "email", "address")
-    hashed = addresses.withColumn("address", F.xxhash64("address"))
+
+    def hashed(emails: DataFrame) -> DataFrame:
+        return cleaning.email_identifiers(emails).withColumn("address", F.xxhash64("address"))
+
     return (
-        cohorts.children_of(hashed, cohorts.with_year(cohort), "country", "year")
+        cohorts.children_of(cohorts.with_year(cohort), email_addresses, hashed, "country", "year")
         .groupBy("country", "year")
         .agg(
             F.count("*").alias("leak_count"),

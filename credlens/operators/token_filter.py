@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credlens.functions.bitsets import bit_of
 from credlens.operators.cleaning import clean_passwords
 
 # Sixteen bits of space and six set bits per token let about 0.4% of unknown tokens through.
@@ -25,9 +26,7 @@ def _word(word_count: int) -> Column:
 
 def _mask() -> Column:
     digest = F.xxhash64("password", F.lit("mask"))
-    places = (F.shiftright(digest, 6 * index).bitwiseAND(63) for index in range(_BITS_PER_TOKEN))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    bits = (bit_of(F.shiftright(digest, 6 * index)) for index in range(_BITS_PER_TOKEN))
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 

@@ -66,7 +66,7 @@ def service_domain_rank_by_year(
     """
     cohort = cohorts.with_year(cohorts.in_cohort(records, period))
     counts = materialize(
-        cohorts.children_of(service_mentions(services), cohort, "year")
+        cohorts.children_of(cohort, services, service_mentions, "year")
         .groupBy("year", "base_domain")
         .agg(F.count("*").alias("leak_count")),
         "yearly-service-counts",

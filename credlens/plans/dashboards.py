@@ -2,6 +2,7 @@
 
 import os
 
+from credlens.operators.facts import flagged_records
 from credlens.plans import derived
 from credlens.plans.views import view_tables
 from credlens.settings import WEAK_THRESHOLD
@@ -17,12 +18,14 @@ def export_bi_tables(
 ) -> ExportFolder:
     """Export the facts, the weak tokens and the seven views as CSV or Parquet.
 
-    The derived tables are first brought up to date, so that all nine agree with each other. The
-    export replaces any earlier one under ``target``.
+    All nine come from the same state of the base tables: a stored derived table is used only if it
+    is current. The export replaces any earlier one under ``target``.
     """
-    stored = (derived.FACTS, derived.WEAK_PASSWORDS)
-    derived.build_derived_tables(warehouse, threshold, refresh=True, names=stored)
     snapshot = warehouse.snapshot()
+    weak = derived.current_weak_passwords(snapshot, threshold)
+    is_stored = derived.is_current(snapshot, derived.FACTS, threshold)
+    facts = snapshot[derived.FACTS] if is_stored else flagged_records(snapshot, weak=weak)
+    tables = {derived.FACTS: facts, derived.WEAK_PASSWORDS: weak, **view_tables(snapshot)}
     exports = ExportFolder(warehouse.spark, target)
-    exports.replace({name: snapshot[name] for name in stored} | view_tables(snapshot), file_format)
+    exports.replace(tables, file_format)
     return exports

@@ -1,15 +1,16 @@
 """The ten derived tables: five counts, three cleaned tables, the weak tokens and the facts."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from credlens.execution.scratch import materialize
 from credlens.operators import cleaning, facts
 from credlens.operators.passwords import weak_password_rows, weak_passwords
-from credlens.schemas import CHILD_TABLES, DOMAINS, EMAILS, PASSWORDS, RECORDS
+from credlens.schemas import CHILD_TABLES, DOMAINS, EMAILS, PASSWORDS, RECORDS, ChildTable
 from credlens.settings import WEAK_THRESHOLD
 from credlens.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -80,6 +81,30 @@ def is_current(snapshot: Snapshot, name: str, threshold: int = WEAK_THRESHOLD) -
     )
 
 
+def current_weak_passwords(snapshot: Snapshot, threshold: int) -> DataFrame:
+    """The stored weak tokens if they are current, else a fresh scratch copy."""
+    if is_current(snapshot, WEAK_PASSWORDS, threshold):
+        return snapshot[WEAK_PASSWORDS]
+    return materialize(weak_passwords(snapshot[PASSWORDS.name], threshold), "weak-tokens")
+
+
+def current_facts(
+    snapshot: Snapshot,
+    threshold: int,
+    scope: Callable[[DataFrame], DataFrame],
+    children: Sequence[ChildTable] = CHILD_TABLES,
+    weak: DataFrame | None = None,
+) -> DataFrame:
+    """The fact rows that pass the filter ``scope``, in a form that is cheap to read again.
+
+    They come from the stored table if it is current. Otherwise they are computed into a scratch
+    table, counting only ``children`` and using the ``weak`` tokens if those are at hand.
+    """
+    if is_current(snapshot, FACTS, threshold):
+        return scope(snapshot[FACTS])
+    return materialize(scope(facts.flagged_records(snapshot, children, threshold, weak)), "facts")
+
+
 def build_derived_tables(
     warehouse: Warehouse,
     threshold: int = WEAK_THRESHOLD,

@@ -15,8 +15,6 @@ from credlens.settings import (
 from credlens.sources.deliveries import Source
 from credlens.sources.warehouse import Warehouse
 
-LOOKUP_TABLES = ("countries", "ecosystem_domains")
-
 
 def files_to_report(
     source: Source,
@@ -28,12 +26,9 @@ def files_to_report(
 ) -> tuple[reports.Sections, reports.Sections]:
     """Set up, import, derive, publish the views, and return the report and the case study.
 
-    The warehouse must hold the two lookup tables. Every step commits on its own and skips what is
-    already done, so a rerun after a stop carries on, and one after a new delivery catches up.
+    Every step commits on its own and skips what is already done, so a rerun after a stop carries
+    on, and one after a new delivery catches up.
     """
-    missing = [name for name in LOOKUP_TABLES if name not in warehouse]
-    if missing:
-        raise KeyError(f"attach the lookup tables {missing} to the warehouse first")
     init_warehouse(warehouse)
     import_files(source, warehouse, start)
     build_derived_tables(warehouse, threshold, refresh=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import stack
+from credlens.execution.joins import rows_with_key_in
 from credlens.execution.scratch import materialize, staged
 from credlens.operators import file_parsing
 from credlens.operators.file_selection import first_missing_number, numbered_files
@@ -59,6 +60,22 @@ def import_files(
     return report
 
 
+def retry_failed_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Try the numbered files that the ledger lists as failed again, since some get replaced.
+
+    A file that is good now is imported. Returns the new ledger rows of all files tried.
+    """
+    change = warehouse.begin()
+    failed = numbered_files(change[LEDGER].where(~F.col("success")))
+    retried = rows_with_key_in(files, failed, "filename")
+    with staged(file_parsing.parse_files(retried), "parsed-files") as parsed:
+        write_data(change, parsed)
+        change.remove_rows(LEDGER, parsed.select("filename"), "filename")
+        outcomes = change.append(outcome_tables(parsed))[LEDGER]
+    change.commit()
+    return outcomes
+
+
 def pending_files(source: Source, ledger: DataFrame, start: int) -> tuple[int, DataFrame | None]:
     """How many files lie before the first gap, and those of them that the ledger lacks, if any."""
     delivery = open_delivery(ledger.sparkSession, source)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.scratch import materialize, measured
+from credlens.execution.sizing import fits_broadcast
 from credlens.operators.file_parsing import bad_files, file_verdicts, parse_files
 from credlens.plans.setup import create_missing_tables
 from credlens.schemas import LEDGER
@@ -42,21 +43,28 @@ def upsert_ledger(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     change = warehouse.begin()
     create_missing_tables(change)
     before = change[LEDGER]
-    settled = measured(before.where("success").select("filename"), "settled-files")
-    unsettled = files.join(settled, "filename", "anti")
-    verdicts = materialize(file_verdicts(parse_files(unsettled)), "file-verdicts")
+    unsettled = files.select("filename").join(before.where("success"), "filename", "anti")
+    verdicts = materialize(_verdicts_of(files, measured(unsettled, "unsettled")), "file-verdicts")
 
     change.remove_rows(LEDGER, verdicts.select("filename"), "filename")
     change.append(outcome_tables(verdicts))
     change.commit()
 
-    actions = verdicts.select("filename").join(before, "filename", "left").select(
-        "filename",
-        F.when(F.col("success").isNull(), "inserted").otherwise("updated").alias("action"),
-    )
+    action = F.when(F.col("success").isNull(), "inserted").otherwise("updated").alias("action")
+    checked = verdicts.select("filename").join(before, "filename", "left")
     return (
         change[LEDGER]
-        .join(actions, "filename", "left")
+        .join(checked.select("filename", action), "filename", "left")
         .fillna("kept", "action")
         .select("filename", "success", "action", "error_msg", "processed_at")
     )
+
+
+def _verdicts_of(files: DataFrame, names: DataFrame) -> DataFrame:
+    """Check the named files without shuffling any content.
+
+    A few are picked out before parsing. For many, it is cheaper to parse all and join the verdicts.
+    """
+    if fits_broadcast(names):
+        return file_verdicts(parse_files(files.join(F.broadcast(names), "filename", "semi")))
+    return file_verdicts(parse_files(files)).join(names, "filename")

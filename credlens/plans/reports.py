@@ -5,6 +5,7 @@ tokens if those are current, and otherwise work from the base tables, so they ar
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from credlens.operators.ecosystems import ecosystem_totals
 from credlens.plans import derived
 from credlens.schemas import PASSWORDS, RECORDS
 from credlens.settings import FOCUS_COUNTRY, STUDY_PERIOD, WEAK_THRESHOLD, Period
-from credlens.sources.warehouse import Change, Snapshot, Warehouse
+from credlens.sources import lookups
+from credlens.sources.warehouse import Change, Warehouse
 
 Sections = Mapping[str, DataFrame]
 
@@ -47,17 +49,18 @@ def exposure_report(
     domains, tokens and ecosystems cover all rows.
     """
     tables = warehouse.begin()
-    weak = _weak_passwords(tables, threshold)
-    cohort = cohorts.in_cohort(tables[RECORDS], period)
-    cohort_facts = cohorts.in_cohort(_password_facts(tables, cohort, weak, threshold), period)
+    in_cohort = partial(cohorts.in_cohort, period=period)
+    weak = derived.current_weak_passwords(tables, threshold)
+    cohort_facts = derived.current_facts(tables, threshold, in_cohort, children=(), weak=weak)
+    countries = lookups.country_names(tables)
     sections = {
-        "top_countries": top_countries(cohort, tables["countries"]),
+        "top_countries": top_countries(in_cohort(tables[RECORDS]), countries),
         "top_service_domains": usage.top_service_domains(tables["services"]),
         "top_base_domains": usage.top_base_domains(tables["domain_names"]),
         "top_weak_passwords": passwords.top_weak_passwords(weak),
         "weak_flag_counts": hygiene.weak_flag_counts(cohort_facts),
-        "weak_share_by_country": hygiene.weak_share_by_country(cohort_facts, tables["countries"]),
-        "ecosystem_totals": ecosystem_totals(tables["services"], tables["ecosystem_domains"]),
+        "weak_share_by_country": hygiene.weak_share_by_country(cohort_facts, countries),
+        "ecosystem_totals": ecosystem_totals(tables["services"], lookups.ecosystem_domains(tables)),
     }
     return _deliver(tables, "report", sections)
 
@@ -73,16 +76,16 @@ def country_case_study(
     Beside the four results, the one-row section ``subject`` names the country and the period.
     """
     tables = warehouse.begin()
-    focus = cohorts.in_focus(tables[RECORDS], country, period)
-    all_facts = _password_facts(tables, focus, _weak_passwords(tables, threshold), threshold)
-    focus_facts = cohorts.in_focus(all_facts, country, period)
+    in_focus = partial(cohorts.in_focus, country=country, period=period)
+    focus = in_focus(tables[RECORDS])
+    focus_facts = derived.current_facts(tables, threshold, in_focus, children=[PASSWORDS])
     subject = literal_table(
         tables.spark,
         [(country, period.start, period.end)],
         "country string, first_day date, last_day date",
     )
     sections = {
-        "subject": cohorts.with_country_name(subject, tables["countries"]),
+        "subject": cohorts.with_country_name(subject, lookups.country_names(tables)),
         "summary": case_study.password_count_summary(focus_facts),
         "histogram": case_study.password_count_histogram(focus_facts),
         "weak_share": case_study.focus_weak_share(focus_facts),
@@ -127,25 +130,9 @@ def _headlines(sections: Sections, columns: Mapping[str, tuple[str, str]]) -> Da
     )
 
 
-def _weak_passwords(tables: Snapshot, threshold: int) -> DataFrame:
-    if derived.is_current(tables, derived.WEAK_PASSWORDS, threshold):
-        return tables[derived.WEAK_PASSWORDS]
-    return materialize(passwords.weak_passwords(tables[PASSWORDS.name], threshold), "weak-tokens")
-
-
-def _password_facts(
-    tables: Snapshot, records: DataFrame, weak: DataFrame, threshold: int
-) -> DataFrame:
-    """Fact rows with the password count and the flag, at least for the given records."""
-    if derived.is_current(tables, derived.FACTS, threshold):
-        return tables[derived.FACTS]
-    rows = tables[PASSWORDS.name]
-    counts = [facts.tally(rows, PASSWORDS.count_column)]
-    flagged = facts.assemble_facts(records, counts, passwords.weak_password_rows(rows, weak))
-    return materialize(flagged, "report-facts")
-
-
 def _deliver(change: Change, prefix: str, sections: Sections) -> Sections:
-    stored = change.replace({f"{prefix}_{name}": rows for name, rows in sections.items()})
+    # A section is a few dozen rows at most, and a single file keeps them in their order.
+    tables = {f"{prefix}_{name}": rows.coalesce(1) for name, rows in sections.items()}
+    stored = change.replace(tables)
     change.commit()
     return dict(zip(sections, stored.values(), strict=True))

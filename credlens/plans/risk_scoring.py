@@ -1,12 +1,12 @@
 """Fitting the weak-password risk model to a warehouse's cohort."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from credlens.execution.scratch import materialize
 from credlens.models.weak_risk import fit_risk_model
 from credlens.operators.cohorts import in_cohort
-from credlens.operators.facts import flagged_records
-from credlens.plans import derived
+from credlens.plans.derived import current_facts
 from credlens.settings import STUDY_PERIOD, WEAK_THRESHOLD, Period
 from credlens.sources.warehouse import Warehouse
 
@@ -18,11 +18,7 @@ def score_weak_password_risk(
 ) -> DataFrame:
     """Fit the model, store its intercept and coefficients, and return each record's probability."""
     change = warehouse.begin()
-    if derived.is_current(change, derived.FACTS, threshold):
-        cohort = in_cohort(change[derived.FACTS], period)
-    else:
-        facts = flagged_records(change, threshold=threshold)
-        cohort = materialize(in_cohort(facts, period).drop("device_ip_addr"), "cohort-facts")
+    cohort = current_facts(change, threshold, partial(in_cohort, period=period))
     model = fit_risk_model(cohort)
     change.replace({COEFFICIENTS: model.coefficients()})
     change.commit()

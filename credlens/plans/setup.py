@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.frames import literal_table, stack
+from credlens.execution.frames import stack
 from credlens.schemas import BASE_SCHEMAS
 from credlens.sources.warehouse import Change, Snapshot, Warehouse
 
@@ -44,19 +44,11 @@ def init_warehouse(warehouse: Warehouse) -> SetupReport:
 
 def table_status(snapshot: Snapshot) -> DataFrame:
     """Whether each base table is ``present``, and its ``row_count``, in name order."""
-    expected = literal_table(
-        snapshot.spark,
-        [(name, name in snapshot, 0) for name in BASE_SCHEMAS],
-        "table_name string, present boolean, row_count long",
-    )
-    rows = (
-        snapshot[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("row_count"))
-        for name in BASE_SCHEMAS
-        if name in snapshot
-    )
-    return (
-        stack([expected, *rows])
-        .groupBy("table_name")
-        .agg(F.max("present").alias("present"), F.sum("row_count").alias("row_count"))
-        .orderBy("table_name")
+    return stack(
+        (snapshot[name] if name in snapshot else snapshot.spark.range(0)).agg(
+            F.lit(name).alias("table_name"),
+            F.lit(name in snapshot).alias("present"),
+            F.count("*").alias("row_count"),
+        )
+        for name in sorted(BASE_SCHEMAS)
     )

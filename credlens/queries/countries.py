@@ -5,7 +5,7 @@ The cohort is the records dated 2019 to 2022 whose raw country is not null, '' o
 
 from pyspark.sql import DataFrame, SparkSession
 
-from credlens.operators import cohorts, countries, facts, trends, usage
+from credlens.operators import cohorts, countries, ecosystems, facts, trends, usage
 from credlens.schemas import PASSWORDS
 from credlens.sources.table_folder import TableFolder
 
@@ -53,6 +53,14 @@ def top_domains_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return countries.top_domains_per_country(cohort, tables["domain_names"])
 
 
+def ecosystem_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each country's cohort records that expose each provider ecosystem."""
+    tables = TableFolder(spark, folder)
+    return ecosystems.ecosystem_share_by_country(
+        cohorts.in_cohort(tables["records"]), tables["services"], tables["ecosystem_domains"]
+    )
+
+
 def keyboard_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of keyboard layouts in each country."""
     return countries.keyboard_by_country(TableFolder(spark, folder)["records"])

@@ -49,6 +49,12 @@ def repeated_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_audit.repeated_id_conflicts(_files(spark, folder))
 
 
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Untried files of stored records, and how many of their elements an import would double."""
+    tables = TableFolder(spark, folder)
+    return delivery_audit.redelivered_files(tables["device_files"], tables)
+
+
 def file_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The top-level keys of the files with their JSON types, and whether they are imported."""
     return delivery_audit.file_key_profile(_files(spark, folder))

@@ -1,11 +1,11 @@
-"""Building, refreshing and exporting the derived tables. Each query returns what it stored."""
+"""Building, refreshing and exporting the derived tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import stack
 from credlens.execution.scratch import scratch_folder
-from credlens.operators.facts import fact_changes
+from credlens.operators.facts import fact_changes, flagged_records
 from credlens.plans import dashboards, derived
 from credlens.plans.importing import import_files
 from credlens.queries.trial import trial_warehouse
@@ -49,6 +49,11 @@ def child_counts_per_record(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def record_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table in one pass over the base tables, without storing anything."""
+    return flagged_records(TableFolder(spark, folder))
+
+
 def build_derived_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Build all ten derived tables; the fact table with its weak-password flag."""
     warehouse = trial_warehouse(spark, folder, *DATA_TABLES)

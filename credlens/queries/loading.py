@@ -26,6 +26,13 @@ def resume_import(spark: SparkSession, folder: str) -> DataFrame:
     return counts.union(setup.table_status(warehouse.snapshot()).drop("present"))
 
 
+def retry_failed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the failed files that were since replaced by good ones; the outcome of each retry."""
+    files = TableFolder(spark, folder)["device_files"]
+    outcomes = importing.retry_failed_files(files, trial_warehouse(spark, folder, *BASE_SCHEMAS))
+    return outcomes.drop("processed_at")
+
+
 def insert_new_records(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered records into ``records``; the ones that were new."""
     files = TableFolder(spark, folder)["device_files"]

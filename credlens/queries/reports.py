@@ -23,6 +23,6 @@ def country_case_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Everything from raw files to both reports; the 30 most exposed service domains."""
-    warehouse = trial_warehouse(spark, folder, *end_to_end.LOOKUP_TABLES)
+    warehouse = trial_warehouse(spark, folder, "countries", "ecosystem_domains")
     report, _ = end_to_end.files_to_report(TableFolder(spark, folder)["device_files"], warehouse)
     return report["top_service_domains"]

@@ -1,7 +1,8 @@
 """What all streams share: the source, the checkpoint and the exactly-once sink."""
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,15 @@ from pyspark.sql.types import StructType
 from credlens.schemas import SCHEMAS
 from credlens.sources.warehouse import Change, Warehouse
 
+# State has a row per record or link, far more than an executor's heap holds, so it goes to disk.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str | os.PathLike, table: str, files_per_batch: int | None = None
@@ -63,4 +73,18 @@ def start_stream(
         .foreachBatch(commit_batch)
     )
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.start()
+    with _session_defaults(rows.sparkSession, _STATE_STORE_DEFAULTS):
+        return timed.start()
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has not made, just while a stream copies them at its start."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

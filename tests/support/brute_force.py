@@ -108,6 +108,16 @@ def pending(folder):
     return {name: data for name, data in visited(read_files(folder)).items() if name not in tried}
 
 
+def streamed_outcomes(files):
+    taken = in_number_order(files, start=414_700)
+    good, suppliers = good_verdicts(taken), {}
+    outcomes = [(name, False, None, False, 0) for name in taken if name not in good]
+    for name, verdict in good.items():
+        key = verdict.record[0]
+        outcomes.append((name, True, key, suppliers.setdefault(key, name) == name, verdict.size))
+    return outcomes
+
+
 def watchlist_alerts(folder):
     watchers = defaultdict(list)
     for watch_id, kind, term in read_table(folder, "watchlist"):

@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 
 from credlens.execution.frames import literal_table
-from credlens.operators import case_study, countries, file_selection, hygiene, networks, passwords
+from credlens.operators import (
+    case_study,
+    countries,
+    file_selection,
+    hygiene,
+    networks,
+    passwords,
+    quality,
+)
+from credlens.schemas import BASE_SCHEMAS
 from credlens.settings import Period
 from tests.support import samples
 from tests.support.comparison import assert_same_rows, rows_of
@@ -83,3 +92,28 @@ def test_first_missing_number_at_word_edges(spark, run):
 def test_a_period_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="before it starts"):
         Period(date(2020, 1, 2), date(2020, 1, 1))
+
+
+@pytest.mark.parametrize("filler", [0, 2_000_000])
+def test_broken_keys_are_counted_among_any_number_of_sound_ones(spark, filler):
+    tables = {name: samples.frame(spark, name, []) for name in BASE_SCHEMAS}
+    ids = [None, None, 0, -1, -1, -1, 63, 64, 64, 2**63 - 1, 2**63 - 1, -(2**63)]
+    sound = spark.range(100, 100 + filler).selectExpr("id", "NULL", "NULL")
+    tables["records"] = samples.frame(spark, "records", [(key, *[None] * 4) for key in (1, 1, None)])
+    tables["services"] = samples.frame(spark, "services", [(key, 1, "") for key in ids]).union(sound)
+    tables["usernames"] = samples.child_frame(spark, "usernames", [(2, ""), (2, ""), (None, "")])
+    entries = [("a", None, None, None), ("a", None, True, None), ("A", None, None, None)]
+    tables["processed_files"] = samples.frame(spark, "processed_files", entries)
+
+    result = quality.check_integrity(tables).collect()
+
+    assert len(result) == 20
+    assert {(table, rule): count for table, rule, count in result if count} == {
+        ("records", "null_key"): 1,
+        ("records", "duplicate_key"): 1,
+        ("services", "null_key"): 2,
+        ("services", "duplicate_key"): 3,
+        ("usernames", "orphan"): 2,
+        ("processed_files", "duplicate_key"): 1,
+        ("processed_files", "null_success"): 2,
+    }

@@ -78,6 +78,7 @@ def test_refresh_shows_the_added_and_changed_facts(spark, folders, tables):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_all_nine_exported_tables_read_back_unchanged(filled, tmp_path, file_format):
     exports = export_bi_tables(filled, tmp_path / "exports", file_format)
+    assert build_derived_tables(filled) == list(DERIVED_TABLES)
     stored = {name: filled[name] for name in (derived.FACTS, derived.WEAK_PASSWORDS)}
     expected = stored | view_tables(filled)
     written = [path.name for path in (tmp_path / "exports").glob("export-000001/*/")]

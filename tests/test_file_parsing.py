@@ -129,3 +129,19 @@ def test_repeated_id_conflicts(spark, folders, tables):
 def test_file_key_profile(spark, folders, tables):
     expected = key_profile(brute_force.read_files(folders[tables]))
     assert_same_rows(deliveries.file_key_profile(spark, folders[tables]), expected)
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_redelivered_files(spark, folders, tables):
+    folder = folders[tables]
+    model = brute_force.Model.of_folder(folder)
+    stored = Counter((name, *row) for name, rows in model.children.items() for row in rows)
+    tried = {row[0] for row in brute_force.read_table(folder, "processed_files")}
+    expected = []
+    for name, verdict in brute_force.good_verdicts(brute_force.read_files(folder)).items():
+        key = verdict.record[0]
+        if key in model.records and name not in tried:
+            lists = verdict.lists.items()
+            elements = Counter((table, key, value) for table, values in lists for value in values)
+            expected.append((name, key, elements.total(), (elements & stored).total()))
+    assert_same_rows(deliveries.redelivered_files(spark, folder), expected)

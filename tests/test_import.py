@@ -186,3 +186,22 @@ def test_deletion_cascades_and_keeps_every_other_value(spark, folders):
         assert_same_rows(warehouse[name], kept)
     assert warehouse.snapshot().loads(LEDGER) == ledger_loads
     assert not any(row.rows_deleted for row in deletion.delete_records(warehouse, requests).collect())
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_a_retry_imports_the_repaired_files_once(spark, folders, tables):
+    folder = folders[tables]
+    warehouse, files = filled(spark, folder)
+    entries = brute_force.read_table(folder, LEDGER)
+    failed = {name for name, _, success, _ in entries if not success}
+    contents = brute_force.in_number_order(brute_force.read_files(folder))
+    retried = {name: data for name, data in contents.items() if name in failed}
+    repaired = brute_force.good_verdicts(retried)
+
+    first = importing.retry_failed_files(files, warehouse).select("filename", "success")
+    second = importing.retry_failed_files(files, warehouse).select("filename", "success")
+
+    assert_same_rows(first, [(name, name in repaired) for name in retried])
+    assert_same_rows(second, [(name, False) for name in retried if name not in repaired])
+    assert_holds(warehouse, Model.of_folder(folder).add(retried))
+    assert warehouse[LEDGER].count() == len(entries)

@@ -221,3 +221,13 @@ def test_planted_interests_are_found_and_predict_a_held_out_service(spark):
 def test_without_common_services_all_devices_share_one_theme(spark):
     services = samples.child_frame(spark, "services", [(1, "a.test"), (None, "b.test"), (2, "")])
     assert rows_of(interests.learn_interests(services).profiles) == [(1, 0, "", 1.0)]
+
+
+def test_more_common_domains_than_terms_are_all_still_described(spark, folders):
+    services = TableFolder(spark, folders["tiny"])["services"]
+    baskets = Model.of_folder(folders["tiny"]).baskets()
+    reach = Counter(name for basket in baskets.values() for name in basket)
+    model = interests.learn_interests(services, themes=2, max_terms=16)
+    described = [(theme, name) for name in reach if reach[name] >= 5 for theme in (0, 1)]
+    assert_same_rows(model.themes.drop("probability"), described)
+    assert_same_rows(model.profiles.groupBy("record_id").sum("weight"), [(k, 1.0) for k in baskets])

@@ -26,7 +26,7 @@ def sql_rows(name, folder):
 
 @pytest.fixture
 def lookups(spark, folders):
-    return trial_warehouse(spark, folders["awkward"], *end_to_end.LOOKUP_TABLES)
+    return trial_warehouse(spark, folders["awkward"], "countries", "ecosystem_domains")
 
 
 @pytest.mark.parametrize("tables", ["realistic", "awkward"])
@@ -164,3 +164,11 @@ def test_reports_pass_over_stale_facts_and_take_parameters(spark, lookups):
     study = reports.country_case_study(lookups, "ZZ", year, threshold=0)
     assert rows_of(study["weak_share"]) == [("weak", 100.0)]
     assert rows_of(study["subject"]) == [("ZZ", year.start, year.end, None)]
+
+
+def test_a_warehouse_without_lookup_tables_uses_the_built_in_ones(spark, warehouse):
+    content = samples.document(id=1, timestamp="2020-1-1", country="fr", services=["m.fb.com/"])
+    import_files(samples.files_frame(spark, {"0000001.json": content}), warehouse, start=1)
+    report = reports.exposure_report(warehouse)
+    assert rows_of(report["top_countries"]) == [("France", 1)]
+    assert rows_of(report["ecosystem_totals"]) == [("Meta", 1, 1)]

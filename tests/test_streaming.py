@@ -32,7 +32,9 @@ class Landing:
     def land(self, table, *arrivals):
         (self._folder / table).mkdir(exist_ok=True)
         for rows in arrivals:
-            samples.write_table(self._folder / table / f"{next(self._numbers)}.parquet", table, rows)
+            draft = self._folder / "draft.parquet"
+            samples.write_table(draft, table, rows)
+            draft.rename(self._folder / table / f"{next(self._numbers)}.parquet")
         return read_arrivals(self._warehouse.spark, self._folder / table, table, files_per_batch=1)
 
     def feed(self, start, table, *arrivals):
@@ -62,15 +64,11 @@ def test_files_arriving_in_reverse_import_like_files_in_order(
     landing.feed(start, "device_files", rows[:80])
 
     taken = brute_force.in_number_order(brute_force.read_files(folders["awkward"]), start=414_700)
-    good, suppliers = brute_force.good_verdicts(taken), {}
-    expected = [(name, False, None, False, 0) for name in taken if name not in good]
-    for name, verdict in good.items():
-        key = verdict.record[0]
-        expected.append((name, True, key, suppliers.setdefault(key, name) == name, verdict.size))
+    expected = brute_force.streamed_outcomes(taken)
     assert_same_rows(file_import.streamed_file_outcomes(warehouse), expected)
     assert_holds(warehouse, Model().add(taken))
     assert_same_rows(warehouse[LEDGER].select("filename", "success"), [r[:2] for r in expected])
-    assert warehouse[QUARANTINE].count() == len(taken) - len(good)
+    assert warehouse[QUARANTINE].count() == len(taken) - len(brute_force.good_verdicts(taken))
 
 
 def test_a_stream_skips_repeated_names_and_keeps_records_of_batch_imports(spark, landing, warehouse):
@@ -182,3 +180,21 @@ def test_a_stream_refuses_to_start_over_on_top_of_its_own_results(landing, wareh
     change.commit()
     with pytest.raises(RuntimeError, match="is missing"):
         landing.feed(running_counts.start_monthly_country_counts, "records")
+
+
+def test_a_continuous_stream_keeps_its_state_on_disk_and_the_session_as_it_was(
+    spark, landing, warehouse
+):
+    settings = spark.conf.getAll
+    records = landing.land("records")
+    query = running_counts.start_monthly_country_counts(records, warehouse, every="1 second")
+    try:
+        assert spark.conf.getAll == settings
+        landing.land("records", [(1, None, date(2020, 1, 5), "US", None)])
+        query.processAllAvailable()
+        assert query.isActive
+        (state,) = query.lastProgress.stateOperators
+        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    finally:
+        query.stop()
+    assert rows_of(running_counts.LIVE_MONTHLY_COUNTS.read(warehouse)) == [("US", date(2020, 1, 1), 1)]

@@ -48,17 +48,18 @@ def watchlist_exposure(
         "email": _email_matches(watchlist, email_addresses),
         "domain": _domain_matches(watchlist, domain_names),
     }
-    mentions = stack(
-        rows.select("id", "record_id", F.struct(F.lit(kind).alias("kind"), "term").alias("watched"))
-        for kind, rows in matches.items()
+    mentions = (
+        stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in matches.items())
+        .groupBy(F.struct("kind", "term").alias("watched"), "record_id")
+        .count()
     )
     dates = records.select(F.col("id").alias("record_id"), "timestamp")
     exposure = (
-        lookup(mentions, dates, "record_id", "left")
+        lookup(mentions, dates, "record_id", "left", raw=stack([email_addresses, domain_names]))
         .groupBy("watched")
         .agg(
-            F.count("*").alias("leak_count"),
-            F.count_distinct("record_id").alias("distinct_records"),
+            F.sum("count").alias("leak_count"),
+            F.count("record_id").alias("distinct_records"),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
         )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import stack
-from credlens.execution.joins import rows_with_key_in
 from credlens.execution.scratch import materialize, staged
 from credlens.operators import file_parsing
 from credlens.operators.file_selection import first_missing_number, numbered_files
@@ -15,7 +14,7 @@ from credlens.plans.ledger import QUARANTINE, outcome_tables
 from credlens.plans.setup import create_missing_tables
 from credlens.schemas import CHILD_TABLES, LEDGER, RECORD_COLUMNS, RECORDS
 from credlens.settings import FIRST_FILE_NUMBER
-from credlens.sources.deliveries import Source, open_delivery
+from credlens.sources.deliveries import Source, TableDelivery, open_delivery
 from credlens.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -67,7 +66,10 @@ def retry_failed_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     change = warehouse.begin()
     failed = numbered_files(change[LEDGER].where(~F.col("success")))
-    retried = rows_with_key_in(files, failed, "filename")
+    first, last = failed.agg(F.min("file_number"), F.max("file_number")).first()
+    if first is None:
+        return change[LEDGER].limit(0)
+    retried = TableDelivery(files).read(first, last + 1, only=failed.select("file_number"))
     with staged(file_parsing.parse_files(retried), "parsed-files") as parsed:
         write_data(change, parsed)
         change.remove_rows(LEDGER, parsed.select("filename"), "filename")
@@ -80,13 +82,18 @@ def pending_files(source: Source, ledger: DataFrame, start: int) -> tuple[int, D
     """How many files lie before the first gap, and those of them that the ledger lacks, if any."""
     delivery = open_delivery(ledger.sparkSession, source)
     gap = delivery.first_gap(start)
-    tried = numbered_files(ledger).select("file_number")
-    # Earlier runs leave an unbroken range of tried numbers, which needs no join to be skipped.
-    resume_at = first_missing_number(tried, start)
-    if resume_at >= gap:
-        return gap - start, None
-    stragglers = tried.where(F.col("file_number").between(resume_at, gap - 1))
-    return gap - start, delivery.read(resume_at, gap, skip=stragglers)
+    number = F.col("file_number")
+    tried = numbered_files(ledger).where(number.between(start, gap - 1)).select(number)
+    tried_count, last_tried = tried.agg(F.count("*"), F.max(number)).first()
+    resume_at = last_tried + 1 if tried_count else start
+
+    # The ledger is never joined to the files' contents. All files above its last entry are wanted,
+    # and below that only the few numbers that it leaves out.
+    parts = [delivery.read(resume_at, gap)] if resume_at < gap else []
+    if tried_count != resume_at - start:
+        earlier = ledger.sparkSession.range(start, resume_at).toDF("file_number")
+        parts.append(delivery.read(start, resume_at, earlier.join(tried, "file_number", "anti")))
+    return gap - start, stack(parts) if parts else None
 
 
 def write_data(change: Change, parsed: DataFrame) -> DataFrame:

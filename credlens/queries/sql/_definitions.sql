@@ -67,10 +67,13 @@ cleaned_emails AS (
 monthly_counts AS (
     SELECT grid.country, grid.month::DATE AS month, count(cohort.id) AS record_count
     FROM (
-        SELECT country, unnest(range(DATE '2019-01-01', DATE '2023-01-01', INTERVAL 1 MONTH)) AS month
+        SELECT
+            country,
+            unnest(range(DATE '2019-01-01', DATE '2023-01-01', INTERVAL 1 MONTH)) AS month
         FROM (SELECT DISTINCT country FROM cohort)
     ) grid
-    LEFT JOIN cohort ON cohort.country = grid.country AND date_trunc('month', timestamp) = grid.month
+    LEFT JOIN cohort
+        ON cohort.country = grid.country AND date_trunc('month', timestamp) = grid.month
     GROUP BY ALL
 ),
 file_numbers AS (

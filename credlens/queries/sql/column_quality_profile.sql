@@ -16,7 +16,8 @@ FROM raw_columns, LATERAL (
         count(*) FILTER (cell IS NULL) AS null_count,
         count(*) FILTER (cell = '') AS empty_count,
         count(*) FILTER (regexp_full_match(cell, ' +')) AS blank_count,
-        count(*) FILTER ((cell LIKE ' %' OR cell LIKE '% ') AND trim(cell, ' ') <> '') AS padded_count,
+        count(*) FILTER ((cell LIKE ' %' OR cell LIKE '% ') AND trim(cell, ' ') <> '')
+            AS padded_count,
         count(DISTINCT cell) AS distinct_count,
         max(length(cell))::INT AS max_length
     FROM unnest(cells) AS column_cells(cell)

@@ -1,5 +1,6 @@
 SELECT
-    ['country_year', 'country', 'year', 'total'][grouping(cohort.country, cohort.year) + 1] AS level,
+    ['country_year', 'country', 'year', 'total'][grouping(cohort.country, cohort.year) + 1]
+        AS level,
     cohort.country,
     cohort.year,
     count(*) AS record_count,

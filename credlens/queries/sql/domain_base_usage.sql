@@ -1,4 +1,7 @@
-SELECT view_base AS base_domain, count(*) AS leak_count, count(DISTINCT record_id) AS distinct_records
+SELECT
+    view_base AS base_domain,
+    count(*) AS leak_count,
+    count(DISTINCT record_id) AS distinct_records
 FROM observed_domains
 WHERE view_base IS NOT NULL
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH ranking AS (
     SELECT
         year,
         base_domain,
-        (row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, base_domain))::INT AS position,
+        (row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, base_domain))::INT
+            AS position,
         count(*) AS leak_count
     FROM service_mentions JOIN cohort ON cohort.id = record_id
     GROUP BY year, base_domain

@@ -29,10 +29,10 @@ class Delivery(Protocol):
     def first_gap(self, start: int) -> int:
         """The smallest number from ``start`` upward that has no file."""
 
-    def read(self, start: int, stop: int, skip: DataFrame) -> DataFrame:
+    def read(self, start: int, stop: int, only: DataFrame | None = None) -> DataFrame:
         """``filename`` and ``content`` of the files from ``start`` to just before ``stop``.
 
-        Files whose ``file_number`` is in ``skip`` are left out.
+        With ``only``, just those whose ``file_number`` it lists.
         """
 
 
@@ -45,14 +45,15 @@ class TableDelivery:
     def first_gap(self, start: int) -> int:
         return first_missing_number(self._files, start)
 
-    def read(self, start: int, stop: int, skip: DataFrame) -> DataFrame:
+    def read(self, start: int, stop: int, only: DataFrame | None = None) -> DataFrame:
         files = self._files.where(F.col("file_number").between(start, stop - 1))
         first, last = file_name(start), file_name(stop - 1)
         if len(first) == len(last):
             # Names of one length sort like their numbers, so Parquet can skip imported rows.
             files = files.where(F.col("filename").between(first, last))
-        wanted = files.join(measured(skip, "skipped-files"), "file_number", "anti")
-        return wanted.select("filename", "content")
+        if only is not None:
+            files = files.join(measured(only, "wanted-files"), "file_number", "semi")
+        return files.select("filename", "content")
 
 
 class FolderDelivery:
@@ -78,12 +79,13 @@ class FolderDelivery:
             start, width = start + width, width * 2
         return start
 
-    def read(self, start: int, stop: int, skip: DataFrame) -> DataFrame:
-        wanted = self._numbers(start, stop).join(skip, "file_number", "anti")
-        # A number stands for a whole file, so the task count must not follow the bytes shuffled.
-        spread = wanted.repartition(self._task_count(stop - start), "file_number")
+    def read(self, start: int, stop: int, only: DataFrame | None = None) -> DataFrame:
+        numbers = self._numbers(start, stop)
+        if only is not None:
+            # A number stands for a whole file, so the task count must not follow its few bytes.
+            numbers = only.repartition(self._task_count(only.count()), "file_number")
         read_files = partial(_read_files, self._folder.uri)
-        return map_batches(spread, read_files, "filename string, content binary")
+        return map_batches(numbers, read_files, "filename string, content binary")
 
     def _task_count(self, files: int) -> int:
         return max(self._spark.sparkContext.defaultParallelism, files // _FILES_PER_TASK)

@@ -19,8 +19,8 @@ def country_names(tables: Snapshot) -> DataFrame:
     if "countries" in tables:
         return tables["countries"]
     locale = tables.spark._jvm.java.util.Locale
-    english = locale.ENGLISH
-    rows = [(code, locale("", code).getDisplayCountry(english)) for code in locale.getISOCountries()]
+    codes, english = locale.getISOCountries(), locale.ENGLISH
+    rows = [(code, locale("", code).getDisplayCountry(english)) for code in codes]
     return literal_table(tables.spark, rows, SCHEMAS["countries"])
 
 

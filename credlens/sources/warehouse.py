@@ -135,22 +135,21 @@ class Change(Snapshot):
             self.create(name, rows.schema)
         return self.append(tables)
 
-    def remove_rows(self, name: str, keys: DataFrame, key: str) -> int:
-        """Take out the rows with the given keys, rewriting only the loads that hold any.
-
-        Returns the number of rows taken out.
-        """
-        if not self.loads(name):
-            return 0
-        identity = dict.fromkeys([self.schema(name).names[0], key])
-        located = stack(
-            self.read_loads(name, [load]).select(*identity, F.lit(load).alias("load"))
-            for load in self.loads(name)
-        )
-        hits = dict(lookup(located, keys, key, "semi").groupBy("load").count().collect())
-        if hits:
-            self._rewrite(name, list(hits), lambda rows: lookup(rows, keys, key, "anti"))
-        return sum(hits.values())
+    def remove_rows(self, name: str, keys: DataFrame, key: str) -> None:
+        """Take out the rows with the given keys, rewriting only the loads that may hold any."""
+        loads = self.loads(name)
+        if not loads or keys.isEmpty():
+            return
+        if len(loads) > 1:
+            identity = dict.fromkeys([self.schema(name).names[0], key])
+            located = stack(
+                self.read_loads(name, [load]).select(*identity, F.lit(index).alias("load"))
+                for index, load in enumerate(loads)
+            )
+            hits = lookup(located, keys, key, "semi").select("load").distinct().collect()
+            loads = [loads[hit.load] for hit in hits]
+        if loads:
+            self._rewrite(name, loads, lambda rows: lookup(rows, keys, key, "anti"))
 
     def compact(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Keep a much-appended table at few loads, passing the rewritten rows through ``merge``.

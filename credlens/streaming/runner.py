@@ -79,7 +79,7 @@ def start_stream(
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, just while a stream copies them at its start."""
+    """Apply the settings that the user has not made, while a starting stream copies them."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

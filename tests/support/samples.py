@@ -236,7 +236,7 @@ def awkward(seed=7):
     tables["passwords"] += [(10_000 + index, ids[index], "edge") for index in range(500)]
     terms = [*HOSTS, *EMAILS[7:], "test", "co.test", "test.", *(email() for _ in range(60))]
     entries = [(kind, term) for term in terms for kind in ("email", "domain", "EMAIL", None)]
-    minutes = [None, 0, 30, 60, 91, 91, 500, -28_000_000]
+    times = [None, *(NOON + timedelta(minutes=m) for m in (0, 30, 60, 91, 91, 500, -28_000_000))]
     return tables | {
         "records": [
             (key, rng.choice(ADDRESSES), day(), rng.choice(COUNTRIES), keyboard)
@@ -245,8 +245,8 @@ def awkward(seed=7):
         ],
         "device_files": [(name, NOON, data) for name, data in files.items()],
         "processed_files": [
-            (name, None if offset is None else NOON + timedelta(minutes=offset), index % 3 > 0, None)
-            for index, (name, offset) in enumerate(zip(tried, minutes * 3, strict=False))
+            (name, times[index % len(times)], index % 3 > 0, None)
+            for index, name in enumerate(tried)
         ],
         "deletion_requests": [(key, NOON) for key in (3, 3, None, 99_999, -5, 77, 123_456)],
         "watchlist": [(index, *entry) for index, entry in enumerate(entries)],

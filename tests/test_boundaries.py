@@ -69,7 +69,8 @@ def test_quartiles_interpolate(spark):
 def test_histogram_agrees_with_numpy(spark, values, clip, bins):
     heights, edges = np.histogram(np.minimum(values, clip), bins)
     expected = zip(range(bins), edges.tolist(), edges[1:].tolist(), heights.tolist())
-    assert_same_rows(case_study.password_count_histogram(counts(spark, values), clip, bins), expected)
+    histogram = case_study.password_count_histogram(counts(spark, values), clip, bins)
+    assert_same_rows(histogram, expected)
 
 
 def test_an_episode_survives_a_pause_of_exactly_the_gap(spark):
@@ -99,8 +100,10 @@ def test_broken_keys_are_counted_among_any_number_of_sound_ones(spark, filler):
     tables = {name: samples.frame(spark, name, []) for name in BASE_SCHEMAS}
     ids = [None, None, 0, -1, -1, -1, 63, 64, 64, 2**63 - 1, 2**63 - 1, -(2**63)]
     sound = spark.range(100, 100 + filler).selectExpr("id", "NULL", "NULL")
-    tables["records"] = samples.frame(spark, "records", [(key, *[None] * 4) for key in (1, 1, None)])
-    tables["services"] = samples.frame(spark, "services", [(key, 1, "") for key in ids]).union(sound)
+    records = [(key, None, None, None, None) for key in (1, 1, None)]
+    tables["records"] = samples.frame(spark, "records", records)
+    broken = samples.frame(spark, "services", [(key, 1, "") for key in ids])
+    tables["services"] = broken.union(sound)
     tables["usernames"] = samples.child_frame(spark, "usernames", [(2, ""), (2, ""), (None, "")])
     entries = [("a", None, None, None), ("a", None, True, None), ("A", None, None, None)]
     tables["processed_files"] = samples.frame(spark, "processed_files", entries)

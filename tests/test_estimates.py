@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def test_count_quantiles(spark, folder):
     statement = "SELECT country, list_sort(list(password_count)) FROM flagged_cohort GROUP BY ALL"
     counts = dict(exact(statement, folder))
     rows = sorted(rows_of(estimates.approx_count_quantiles(spark, folder)))
-    assert [row[:2] for row in rows] == [(c, p) for c in sorted(counts) for p in sketches.PERCENTILES]
+    assert [row[:2] for row in rows] == sorted(product(counts, sketches.PERCENTILES))
     for country, percentile, size, value in rows:
         values = counts[country]
         assert size == len(values) and value in values
@@ -100,7 +101,8 @@ def test_a_full_token_filter_is_small_and_rarely_wrong(spark, without_broadcasts
     tokens = spark.range(400_000).select("*", F.lit(1), F.md5(F.col("id").cast("string")))
     tokens = tokens.toDF("id", "record_id", "password")
     known = TokenFilter.of(tokens.where("id < 200000"))
-    passed = dict(known.check(tokens).where("maybe_seen").groupBy(F.expr("id < 200000")).count().collect())
+    maybe_seen = known.check(tokens).where("maybe_seen")
+    passed = dict(maybe_seen.groupBy(F.expr("id < 200000")).count().collect())
     assert passed[True] == 200_000
     assert passed[False] < 0.01 * 200_000
     assert known.words.count() < 0.3 * 200_000

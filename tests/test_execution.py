@@ -50,7 +50,9 @@ def test_a_large_stored_table_is_narrowed_to_the_arriving_keys(spark):
     assert_same_rows(joins.unseen_rows(arriving, stored, ["id"]), [(5_000_000,), (5_000_001,)])
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("64MB", 2**26), ("2k", 2048), ("7b", 7)])
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("64MB", 2**26), ("2k", 2048), ("7b", 7)]
+)
 def test_broadcast_limit_understands_units(setting, size):
     session = SimpleNamespace(conf={"spark.sql.autoBroadcastJoinThreshold": setting})
     assert sizing.broadcast_limit(session) == size

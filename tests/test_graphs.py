@@ -73,7 +73,8 @@ def test_long_chains_and_stars_contract_over_many_passes(spark, small_batches, w
     chain, star, rest = nodes[:1000], nodes[1000:2500], nodes[2500:]
     ordered = list(range(10**13, 10**13 + 500))
     couples = list(zip(rest[::2], rest[1::2], strict=True))
-    edges = [*pairwise(chain), *pairwise(ordered), *((node, star[0]) for node in star), *couples * 2]
+    spokes = [(node, star[0]) for node in star]
+    edges = [*pairwise(chain), *pairwise(ordered), *spokes, *couples, *couples]
 
     graph = literal_table(spark, edges, "one long, other long")
     labels = components.connected_components(graph, chunk_bytes=1).collect()

@@ -36,7 +36,8 @@ def test_a_folder_is_imported_file_by_file(folders, warehouse, tmp_path):
     assert report == ImportReport(len(visited), 0, len(bad), len(model.records))
     assert_holds(warehouse, model)
     entries = warehouse[LEDGER].collect()
-    assert_same_rows([(e.filename, e.success) for e in entries], [(n, n not in bad) for n in visited])
+    outcomes = [(entry.filename, entry.success) for entry in entries]
+    assert_same_rows(outcomes, [(name, name not in bad) for name in visited])
     assert all(e.processed_at and (e.error_msg is None) == e.success for e in entries)
     assert max(len(e.error_msg or "") for e in entries) == 1000
     assert_same_rows(warehouse[ledger.QUARANTINE].select("filename", "reason"), bad.items())
@@ -55,7 +56,9 @@ def test_an_unreadable_entry_is_a_bad_file_not_a_gap(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("packed", [False, True])
-def test_filling_a_gap_resumes_across_the_eighth_digit(spark, warehouse, tmp_path, monkeypatch, packed):
+def test_filling_a_gap_resumes_across_the_eighth_digit(
+    spark, warehouse, tmp_path, monkeypatch, packed
+):
     monkeypatch.setattr(deliveries, "_FIRST_PROBE", 4)
     start = 9_999_980
     files = {
@@ -164,7 +167,8 @@ def test_validation_quarantines_without_importing(spark, warehouse):
 def test_merged_usage_equals_counting_afresh(spark, folders, tables):
     folder = folders[tables]
     warehouse, files = filled(spark, folder)
-    old = Counter({name: usage[0] for name, usage in Model.of_folder(folder).service_usage().items()})
+    stored = Model.of_folder(folder).service_usage()
+    old = Counter({name: leaks for name, (leaks, _) in stored.items()})
     new = Model.of_folder(folder).add(brute_force.pending(folder)).service_usage()
     expected = [(name, leaks, records, leaks - old[name]) for name, (leaks, records) in new.items()]
 
@@ -182,10 +186,11 @@ def test_deletion_cascades_and_keeps_every_other_value(spark, folders):
     deletion.delete_records(warehouse, requests)
 
     for name, owner in {"records": 0, **dict.fromkeys(brute_force.LISTS, 1)}.items():
-        kept = [row for row in brute_force.read_table(folder, name) if row[owner] not in (3, -5, 77)]
-        assert_same_rows(warehouse[name], kept)
+        rows = brute_force.read_table(folder, name)
+        assert_same_rows(warehouse[name], [row for row in rows if row[owner] not in (3, -5, 77)])
     assert warehouse.snapshot().loads(LEDGER) == ledger_loads
-    assert not any(row.rows_deleted for row in deletion.delete_records(warehouse, requests).collect())
+    again = deletion.delete_records(warehouse, requests)
+    assert not any(row.rows_deleted for row in again.collect())
 
 
 @pytest.mark.parametrize("tables", TABLES)

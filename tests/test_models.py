@@ -36,7 +36,7 @@ def test_forecast_is_the_least_squares_fit_over_a_ragged_period(spark):
     design = np.array([[index, *np.eye(12)[month.month - 1]] for index, month in enumerate(months)])
     fitted = design[31:] @ np.linalg.lstsq(design[:31], counts)[0]
     assert fitted.min() < 0 < fitted.max()
-    expected = [("US", month, max(0.0, value)) for month, value in zip(months[31:], fitted.tolist())]
+    expected = zip(["US"] * 12, months[31:], fitted.clip(min=0).tolist(), strict=True)
     result = forecast.forecast_monthly_records(records, Period(months[0], months[30]))
     assert_same_rows(result, expected)
 
@@ -143,10 +143,13 @@ def accuracy_gain(result, records):
     assert {row.predicted_country for row in rows} <= {row.known_country for row in labelled}
     assert all(0 <= row.confidence <= 1 for row in rows)
     accuracy = np.mean([row.predicted_country == row.known_country for row in labelled])
-    return accuracy - keyboard_accuracy([(keyboards[r.record_id], r.known_country) for r in labelled])
+    by_keyboard = [(keyboards[row.record_id], row.known_country) for row in labelled]
+    return accuracy - keyboard_accuracy(by_keyboard)
 
 
-@pytest.mark.parametrize(("tables", "gain"), [("tiny", 0.1), ("realistic", 0.15), ("awkward", -0.03)])
+@pytest.mark.parametrize(
+    ("tables", "gain"), [("tiny", 0.1), ("realistic", 0.15), ("awkward", -0.03)]
+)
 def test_inferred_countries_hold_up_against_guessing_by_keyboard(spark, folders, tables, gain):
     result = predictions.infer_missing_country(spark, folders[tables])
     assert accuracy_gain(result, brute_force.read_table(folders[tables], "records")) >= gain

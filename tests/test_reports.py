@@ -90,9 +90,10 @@ def test_exposure_report(spark, folders, tables):
 def test_country_case_study(spark, folders, tables):
     folder = folders[tables]
     columns, (summary,) = run_in_duckdb(statements()["password_count_summary"], folder)
+    bins = sql_rows("password_count_histogram", folder)
     sections = {
         "summary": zip(columns, summary, strict=True),
-        "histogram": [(str(row[0]), row[3]) for row in sql_rows("password_count_histogram", folder)],
+        "histogram": [(str(number), count) for number, _, _, count in bins],
         "weak_share": sql_rows("focus_weak_share", folder),
         "top_domains": sql_rows("focus_top_domains", folder),
     }

@@ -71,7 +71,9 @@ def test_files_arriving_in_reverse_import_like_files_in_order(
     assert warehouse[QUARANTINE].count() == len(taken) - len(brute_force.good_verdicts(taken))
 
 
-def test_a_stream_skips_repeated_names_and_keeps_records_of_batch_imports(spark, landing, warehouse):
+def test_a_stream_skips_repeated_names_and_keeps_records_of_batch_imports(
+    spark, landing, warehouse
+):
     def file(number, key, label, delay=0):
         content = samples.document(id=key, country=label, usernames=[label])
         return f"{number:07d}.json", NOON + timedelta(delay), content
@@ -83,7 +85,8 @@ def test_a_stream_skips_repeated_names_and_keeps_records_of_batch_imports(spark,
         [file(5, 2, "again"), file(4, 1, "lower"), file(6, 3, "late", 1), file(6, 3, "first")],
     )
     assert_same_rows(warehouse["records"].select("id", "country"), [(1, "batch"), (3, "first")])
-    assert_same_rows(warehouse["usernames"].select("username"), [("batch",), ("lower",), ("first",)])
+    usernames = sorted(row.username for row in warehouse["usernames"].collect())
+    assert usernames == ["batch", "first", "lower"]
 
 
 def test_facts_do_not_depend_on_whether_children_come_first(spark, folders, landing, warehouse):
@@ -138,7 +141,8 @@ def test_a_late_record_corrects_its_month_after_one_from_the_future(landing, war
 
 def test_a_weak_alert_comes_once_in_the_batch_that_causes_it(landing, warehouse):
     # Made-up tokens.
-    feed = partial(landing.feed, partial(alerts.start_weak_password_alerts, threshold=2), "passwords")
+    start = partial(alerts.start_weak_password_alerts, threshold=2)
+    feed = partial(landing.feed, start, "passwords")
     feed([(4, 40, "a"), (3, None, "a"), (2, 20, "a"), (1, 10, "a"), (5, 50, " "), (6, 50, " ")])
     assert rows_of(warehouse[alerts.WEAK_PASSWORD_ALERTS]) == [("a", 3, None)]
     feed([(7, 70, "a"), (8, 80, "b"), *((key, 90, "") for key in range(9, 15))])
@@ -197,4 +201,5 @@ def test_a_continuous_stream_keeps_its_state_on_disk_and_the_session_as_it_was(
         assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     finally:
         query.stop()
-    assert rows_of(running_counts.LIVE_MONTHLY_COUNTS.read(warehouse)) == [("US", date(2020, 1, 1), 1)]
+    counts = running_counts.LIVE_MONTHLY_COUNTS.read(warehouse)
+    assert rows_of(counts) == [("US", date(2020, 1, 1), 1)]

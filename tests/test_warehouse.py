@@ -62,19 +62,20 @@ def test_removing_rows_rewrites_only_the_loads_that_hold_them(spark, warehouse):
     append(warehouse, rows=spark.range(10, 20))
     change = warehouse.begin()
     untouched, rewritten = change.loads("rows")
-    assert change.remove_rows("rows", spark.range(18, 30), "id") == 2
+    change.remove_rows("rows", spark.range(18, 30), "id")
     assert untouched in change.loads("rows") and rewritten not in change.loads("rows")
     assert_same_rows(change["rows"], spark.range(18))
 
 
 def test_a_merged_table_keeps_its_rows_through_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_LOADS", 3)
-    table = MergedTable("totals", "id long, total long, last long", {"total": F.sum, "last": latest})
+    rules = {"total": F.sum, "last": latest}
+    table = MergedTable("totals", "id long, total long, last long", rules)
     assert rows_of(table.read(warehouse)) == []
     sizes = [3, 400, 1, 2, 300, 5, 4, 1]
     for step, size in enumerate(sizes):
         change = warehouse.begin()
-        table.upsert(change, spark.range(size).withColumns({"total": F.lit(1), "last": F.lit(step)}))
+        table.upsert(change, spark.range(size).selectExpr("id", "1 AS total", f"{step} AS last"))
         change.commit()
     steps = {key: [step for step, size in enumerate(sizes) if key < size] for key in range(400)}
     expected = [(key, len(seen), seen[-1]) for key, seen in steps.items()]

@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from credlens import settings
 from credlens.operators.quality import check_integrity
-from credlens.plans import dashboards, deletion, derived, end_to_end, importing, reports, views
+from credlens.plans import (
+    dashboards,
+    deletion,
+    derived,
+    end_to_end,
+    importing,
+    reports,
+    risk_scoring,
+    views,
+)
 from credlens.plans.setup import init_warehouse
 from credlens.queries.catalog import named_queries
 from credlens.schemas import DATA_TABLES, LEDGER, SCHEMAS
@@ -87,8 +96,12 @@ def _show_sections(sections: Mapping[str, DataFrame]) -> None:
         _show(rows)
 
 
+def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
 def _source(spark: SparkSession, args: Namespace) -> Source:
-    return spark.read.parquet(args.source) if args.packed else args.source
+    return _read(spark, "device_files", args.source) if args.packed else args.source
 
 
 def _period(args: Namespace) -> settings.Period:
@@ -115,6 +128,12 @@ def _import(warehouse: Warehouse, args: Namespace) -> None:
         print(f"{metric}: {value}")
 
 
+def _retry(warehouse: Warehouse, args: Namespace) -> None:
+    """Try the failed files again, from Parquet with one row per file."""
+    files = _read(warehouse.spark, "device_files", args.path)
+    _show(importing.retry_failed_files(files, warehouse).groupBy("success").count())
+
+
 def _derive(warehouse: Warehouse, args: Namespace) -> None:
     """Build the derived tables that are missing."""
     written = derived.build_derived_tables(warehouse, args.threshold, args.refresh)
@@ -132,6 +151,13 @@ def _case_study(warehouse: Warehouse, args: Namespace) -> None:
     _show_sections(reports.country_case_study(warehouse, args.country, period, args.threshold))
 
 
+def _risk(warehouse: Warehouse, args: Namespace) -> None:
+    """Fit the weak-password risk model; show its coefficients and each record's probability."""
+    probabilities = risk_scoring.score_weak_password_risk(warehouse, _period(args), args.threshold)
+    _show(warehouse[risk_scoring.COEFFICIENTS].orderBy("term", ascending=False))
+    _show(probabilities, args.output)
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Do everything from raw files to both reports."""
     source = _source(warehouse.spark, args)
@@ -149,7 +175,8 @@ def _export(warehouse: Warehouse, args: Namespace) -> None:
 
 def _delete(warehouse: Warehouse, args: Namespace) -> None:
     """Delete the records named in a table of record_id, with their child rows."""
-    _show(deletion.delete_records(warehouse, warehouse.spark.read.parquet(args.path)))
+    requests = _read(warehouse.spark, "deletion_requests", args.path)
+    _show(deletion.delete_records(warehouse, requests))
 
 
 def _check(warehouse: Warehouse, args: Namespace) -> int:
@@ -192,9 +219,11 @@ _WAREHOUSE_COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None
     "init": (_init, "warehouse"),
     "attach": (_attach, "warehouse table path"),
     "import": (_import, "source warehouse --packed --start"),
+    "retry": (_retry, "path warehouse"),
     "derive": (_derive, "warehouse --threshold --refresh"),
     "report": (_report, f"warehouse {_STUDY}"),
     "case-study": (_case_study, f"warehouse --country {_STUDY}"),
+    "risk": (_risk, f"warehouse {_STUDY} --output"),
     "run": (_run, f"source warehouse --packed --start --country {_STUDY}"),
     "export": (_export, "warehouse target --format --threshold"),
     "delete": (_delete, "warehouse path"),

@@ -1,49 +1,23 @@
 """PageRank of services in the network of devices and the services they expose."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.joins import Salting
 from credlens.execution.scratch import materialize
-from credlens.execution.sizing import shuffle_partitions
+from credlens.execution.sizing import fits_broadcast, shuffle_partitions
 from credlens.graphs.service_links import service_links
 
 ITERATIONS = 20
 DAMPING = 0.85
 
 # Scores are written out this often, which bounds both the plan and the work a failure repeats.
-_ITERATIONS_PER_WRITE = 2
-
-
-class _Hop:
-    """Passes shares along the links, from one side of the network to the other.
-
-    The links are salted, partitioned and sorted once, so an iteration shuffles only sums per node.
-    """
+_ITERATIONS_PER_WRITE = 5
 
-    def __init__(self, links: DataFrame, sender: str, receiver: str) -> None:
-        self._receiver = receiver
-        self._salting = Salting.plan(links, sender)
-        keys = self._salting.join_keys
-        self._links = (
-            self._salting.scatter(links)
-            .repartition(shuffle_partitions(links.sparkSession), *keys)
-            .sortWithinPartitions(*keys)
-            .persist()
-        )
-
-    def send(self, senders: DataFrame) -> DataFrame:
-        """Split each sender's ``amount`` over its ``degree`` links; the same for the receivers."""
-        share = (F.col("amount") / F.col("degree")).alias("share")
-        shares = senders.select(self._salting.key, share)
-        return (
-            self._salting.join(self._links, shares.hint("merge"))
-            .groupBy(self._receiver)
-            .agg(F.count("*").alias("degree"), F.sum("share").alias("amount"))
-        )
-
-    def release(self) -> None:
-        self._links.unpersist()
+_LinkJoin = Callable[[DataFrame], DataFrame]
 
 
 def service_domain_centrality(
@@ -58,17 +32,45 @@ def service_domain_centrality(
     degrees = links.groupBy("base_domain").agg(F.count("*").alias("degree"))
     even_share = 1 / max(degrees.count(), 1)
     scores = degrees.withColumn("amount", F.lit(even_share))
+    damped = (1 - damping) * even_share + damping * F.col("amount")
 
-    to_devices = _Hop(links, "base_domain", "record_id")
-    to_domains = _Hop(links, "record_id", "base_domain")
-    try:
+    with _link_join(links, "base_domain") as by_domain, _link_join(links, "record_id") as by_device:
         for iteration in range(1, iterations + 1):
-            received = to_domains.send(to_devices.send(scores))
-            damped = (1 - damping) * even_share + damping * F.col("amount")
-            scores = received.withColumn("amount", damped)
+            devices = _pass_on(scores, by_domain, "record_id")
+            scores = _pass_on(devices, by_device, "base_domain").withColumn("amount", damped)
             if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
                 scores = materialize(scores, "centrality-scores")
-    finally:
-        to_devices.release()
-        to_domains.release()
     return scores.toDF("base_domain", "distinct_records", "score")
+
+
+def _pass_on(senders: DataFrame, join_links: _LinkJoin, receiver: str) -> DataFrame:
+    """Split each sender's ``amount`` over its ``degree`` links; the same two for the receivers."""
+    shares = senders.withColumn("share", F.col("amount") / F.col("degree"))
+    return (
+        join_links(shares.drop("amount", "degree"))
+        .groupBy(receiver)
+        .agg(F.count("*").alias("degree"), F.sum("share").alias("amount"))
+    )
+
+
+@contextmanager
+def _link_join(links: DataFrame, key: str) -> Iterator[_LinkJoin]:
+    """Prepare the links for many joins on ``key``.
+
+    Unless they can be broadcast, they are salted, partitioned and sorted once. An iteration then
+    shuffles only sums per node, never the links.
+    """
+    if fits_broadcast(links):
+        yield lambda nodes: nodes.join(F.broadcast(links), key)
+        return
+    salting = Salting.plan(links, key)
+    placed = (
+        salting.scatter(links)
+        .repartition(shuffle_partitions(links.sparkSession), *salting.join_keys)
+        .sortWithinPartitions(*salting.join_keys)
+        .persist()
+    )
+    try:
+        yield lambda nodes: salting.join(placed, nodes.hint("merge"))
+    finally:
+        placed.unpersist()

@@ -7,6 +7,8 @@ contracted to that size on Spark, many merges at a time.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from credlens.graphs.cooccurrence import shared_device_counts
 from credlens.graphs.service_links import CommonServices, Support
 
 NODE_SUPPORT = Support(at_least=5, one_in=200)
-MAX_MATRIX_NODES = 1000
+MAX_MATRIX_NODES = 2000
 
 
 def service_domain_communities(
@@ -76,12 +78,12 @@ def _mutual_best_merges(arcs: DataFrame) -> DataFrame:
 
 def _greedy_merges(arcs: DataFrame) -> DataFrame:
     """Map each community of a size-checked graph to the one it ends up in."""
-    cells = arcs.toArrow().to_pydict()
-    names = sorted(set(cells["one"]))
-    place = {name: index for index, name in enumerate(names)}
+    cells = arcs.where(F.col("one") <= F.col("other")).toArrow()
+    names = sorted({name for end in ("one", "other") for name in cells[end].unique().to_pylist()})
+    known = pa.array(names, pa.string())
+    one, other = (pc.index_in(cells[end], known).to_numpy() for end in ("one", "other"))
     weights = np.zeros((len(names), len(names)))
-    for one, other, weight in zip(cells["one"], cells["other"], cells["weight"], strict=True):
-        weights[place[one], place[other]] = weight
+    weights[one, other] = weights[other, one] = cells["weight"].to_numpy()
     merges = zip(names, (names[label] for label in greedy_modularity(weights)), strict=True)
     return literal_table(arcs.sparkSession, merges, "old string, new string")
 

@@ -48,7 +48,9 @@ class _Recipe:
 def _build_facts(
     records: DataFrame, passwords: DataFrame, weak: DataFrame, *counts: DataFrame
 ) -> DataFrame:
-    return facts.assemble_facts(records, counts, weak_password_rows(passwords, weak))
+    rows = facts.assemble_facts(records, counts, weak_password_rows(passwords, weak))
+    # Studies filter on these two columns, and Parquet can skip pages only if they are in order.
+    return rows.sortWithinPartitions("country", "timestamp")
 
 
 def _recipes(threshold: int) -> dict[str, _Recipe]:

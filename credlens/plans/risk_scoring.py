@@ -1,5 +1,6 @@
 """Fitting the weak-password risk model to a warehouse's cohort."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from credlens.plans.derived import current_facts
 from credlens.settings import STUDY_PERIOD, WEAK_THRESHOLD, Period
 from credlens.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 COEFFICIENTS = "weak_risk_coefficients"
 
 
@@ -22,4 +25,5 @@ def score_weak_password_risk(
     model = fit_risk_model(cohort)
     change.replace({COEFFICIENTS: model.coefficients()})
     change.commit()
+    logger.info("intercept and size coefficients: %s; all are in %s", model.weights, COEFFICIENTS)
     return model.predict(cohort)

@@ -45,7 +45,7 @@ def start_import_run_monitor(
         .withColumn("slot", F.col("window.start"))
         .withColumn("open_until", F.timestamp_micros(F.unix_micros("ended_at") + pause))
     )
-    return start_stream(_SLOTS.name, changed, warehouse, _SLOTS.upsert, every)
+    return start_stream(_SLOTS.name, changed, warehouse, _SLOTS.upsert, every, small_state=True)
 
 
 def import_runs(warehouse: Warehouse) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from credlens.execution.sizing import shuffle_partitions
 from credlens.schemas import SCHEMAS
 from credlens.sources.warehouse import Change, Warehouse
 
@@ -20,6 +21,8 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_SMALL_STATE_PARTITIONS = 4
+
 
 def read_arrivals(
     spark: SparkSession, folder: str | os.PathLike, table: str, files_per_batch: int | None = None
@@ -38,6 +41,7 @@ def start_stream(
     write_batch: Callable[[Change, DataFrame], None],
     every: str | None,
     tables: Mapping[str, str] | None = None,
+    small_state: bool = False,
 ) -> StreamingQuery:
     """Hand the new or changed rows of each batch to ``write_batch``, and commit what it wrote.
 
@@ -45,6 +49,7 @@ def start_stream(
     stop, the number shows that it is already stored. The stream runs a batch at the interval
     ``every``, such as ``"1 minute"``; without one it takes what has arrived and then ends.
     ``tables`` names, with their columns, the tables that must exist before the first batch.
+    ``small_state`` says that the state is bounded by the calendar and needs only a few stores.
     """
     last_batch = f"last_batch:{name}"
 
@@ -73,18 +78,29 @@ def start_stream(
         .foreachBatch(commit_batch)
     )
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _session_defaults(rows.sparkSession, _STATE_STORE_DEFAULTS):
+    with _settings(rows.sparkSession, _state_settings(rows.sparkSession, small_state)):
         return timed.start()
 
 
+def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_STORE_DEFAULTS.items()}
+    if small_state:
+        partitions = min(shuffle_partitions(spark), _SMALL_STATE_PARTITIONS)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
+
+
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, while a starting stream copies them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session only while a starting stream takes its own copy of it."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -102,4 +102,4 @@ def start_monthly_country_counts(
         .agg(F.count("*").alias("record_count"))
     )
     table = LIVE_MONTHLY_COUNTS
-    return start_stream(table.name, changed, warehouse, table.upsert, every)
+    return start_stream(table.name, changed, warehouse, table.upsert, every, small_state=True)

@@ -34,6 +34,10 @@ def test_from_an_empty_folder_to_an_export(run, folders, tmp_path):
     assert "2021-01-01" in run("case-study", store, "--country", "ZZ", "--first-day", "2021-01-01")
     statement = "SELECT * FROM vw_password_frequency WHERE password = :token"
     assert "h4" in run("sql", store, statement, "--param", "token=h4")
+    assert "intercept" in run("risk", store, "--threshold", 2)
+    repaired = [("0000006.json", samples.NOON, samples.document(id=6))]
+    samples.write_table(tmp_path / "repaired.parquet", "device_files", repaired)
+    assert "true" in run("retry", tmp_path / "repaired.parquet", store)
     assert run("export", store, tmp_path / "exports").strip().endswith("export-000001")
     assert "rows_deleted" in run("delete", store, f"{tables}/deletion_requests.parquet")
     assert run("check", store) == ""

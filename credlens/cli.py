@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
@@ -27,7 +28,7 @@ from credlens.schemas import DATA_TABLES, LEDGER, SCHEMAS
 from credlens.session import build_session
 from credlens.sources.deliveries import Source
 from credlens.sources.exports import FORMATS
-from credlens.sources.warehouse import Warehouse
+from credlens.sources.warehouse import ConflictError, MissingTableError, Warehouse
 from credlens.streaming import alerts, file_import, import_runs, running_counts
 from credlens.streaming.runner import read_arrivals
 
@@ -266,4 +267,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         _show(named_queries()[args.name](spark, args.folder), args.output)
         return 0
     action, _ = _WAREHOUSE_COMMANDS[args.command]
-    return action(Warehouse(spark, args.warehouse), args) or 0
+    try:
+        return action(Warehouse(spark, args.warehouse), args) or 0
+    except (ConflictError, FileNotFoundError, MissingTableError) as error:
+        print(f"credlens: {type(error).__name__}: {error}", file=sys.stderr)
+        return 2

@@ -33,17 +33,11 @@ class Salting:
         """Find the keys with more rows than one task's fair share; at most one per task."""
         tasks = max(shuffle_partitions(rows.sparkSession), 4)
         fraction = max(_MIN_PROBE_FRACTION, _PROBE_BYTES / max(estimated_bytes(rows), _PROBE_BYTES))
-        heaviest = (
-            rows.select(F.xxhash64(key).alias("key_hash"))
-            .sample(fraction=fraction, seed=0)
-            .rollup("key_hash")
-            .agg(F.count("*").alias("row_count"))
-            .orderBy(F.desc("row_count"))
-            .take(tasks + 1)
-        )
-        fair_share = heaviest[0].row_count / tasks if heaviest else 0
-        hot = (row.key_hash for row in heaviest if row.row_count > fair_share)
-        return cls(key, tuple(value for value in hot if value is not None), max(tasks, _MIN_WAYS))
+        probed = rows.select(F.xxhash64(key).alias("key_hash")).sample(fraction=fraction, seed=0)
+        counts = probed.groupBy("key_hash").count()
+        fair_share = counts.agg(F.sum("count") / tasks).scalar()
+        hot = counts.where(F.col("count") > fair_share).collect()
+        return cls(key, tuple(row.key_hash for row in hot), max(tasks, _MIN_WAYS))
 
     @property
     def join_keys(self) -> list[str]:
@@ -100,15 +94,19 @@ def replace_keys(rows: DataFrame, columns: Sequence[str], mapping: DataFrame) ->
 
 
 def stored_rows_for(stored: DataFrame, arriving: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Narrow a stored table ahead of a join with the arriving rows.
+    """Narrow a large stored table ahead of a join with the arriving rows, losing no match.
 
-    If the arriving keys can be broadcast, the stored table is only scanned, and just its
-    matching rows are shuffled. Otherwise it is returned whole.
+    Only the arriving range of the last key is read, which lets Parquet skip most of history where
+    that key rises over time. If the arriving keys can be broadcast, only matching rows go on.
     """
-    wanted = arriving.select(*keys)
-    if fits_broadcast(stored) or not fits_broadcast(wanted):
+    if fits_broadcast(stored):
         return stored
-    return stored.join(F.broadcast(wanted), list(keys), "semi")
+    wanted = arriving.select(*keys)
+    lowest, highest = wanted.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+    in_range = stored.where(F.col(keys[-1]).between(lowest, highest))
+    if fits_broadcast(wanted):
+        return in_range.join(F.broadcast(wanted), list(keys), "semi")
+    return in_range
 
 
 def unseen_rows(arriving: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Strict reading of JSON documents with Spark's own parser.
 
-``from_json`` alone is too forgiving to judge a file: it stops reading after the first value, and
+``from_json`` alone is too forgiving to check a file: it stops reading after the first value, and
 it renders a string and the JSON text of any other value alike. ``parse_object`` closes the first
 gap and ``tag_strings`` the second, so no document has to pass through Python.
 """

@@ -15,11 +15,15 @@ def ecosystem_mentions(services: DataFrame, ecosystem_domains: DataFrame) -> Dat
     return lookup(service_mentions(services), ecosystem_domains, "base_domain")
 
 
-def ecosystem_totals(services: DataFrame, ecosystem_domains: DataFrame) -> DataFrame:
-    """Mentions and records per ecosystem. A record counts once for each of its domains in it."""
-    mentions = ecosystem_mentions(services, ecosystem_domains)
+def ecosystem_domain_usage(services: DataFrame, ecosystem_domains: DataFrame) -> DataFrame:
+    """Usage of just the providers' own base domains; all other rows drop before the shuffle."""
+    return usage_counts(ecosystem_mentions(services, ecosystem_domains), "base_domain")
+
+
+def ecosystem_totals(domain_usage: DataFrame, ecosystem_domains: DataFrame) -> DataFrame:
+    """Sum the usage per service domain by ecosystem. A record counts once for each domain."""
     totals = (
-        usage_counts(mentions, "ecosystem", "base_domain")
+        domain_usage.join(ecosystem_domains, "base_domain")
         .groupBy("ecosystem")
         .agg(
             F.sum("leak_count").alias("total_leaks"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from credlens.execution.frames import with_column_once
-from credlens.execution.joins import unseen_rows
+from credlens.execution.joins import stored_rows_for
 from credlens.functions import documents
 from credlens.operators.file_selection import numbered_files
 from credlens.schemas import CHILD_TABLES, RECORD_COLUMNS, ChildTable
@@ -115,8 +115,9 @@ def winning_records(good: DataFrame) -> DataFrame:
 
 
 def new_records(good: DataFrame, records: DataFrame) -> DataFrame:
-    """The winning records whose id is not stored yet."""
-    return unseen_rows(winning_records(good), records, ["id"])
+    """The winning records whose id is not stored yet. ``good`` is read more than once."""
+    stored = stored_rows_for(records.select("id"), good, ["id"])
+    return winning_records(good).join(stored, "id", "anti")
 
 
 def child_rows(good: DataFrame, child: ChildTable, first_id: int = 1) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Which delivered files an import takes, judged by their names alone."""
+"""Which delivered files an import takes, going by their names alone."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -10,6 +10,8 @@ from credlens.functions.addresses import email_provider
 from credlens.functions.text import country_bucket, null_if_empty
 from credlens.operators import cleaning
 
+TOP_DOMAINS = 30
+
 
 def usage_counts(rows: DataFrame, *keys: str | Column, count: str = "leak_count") -> DataFrame:
     """Rows and exact ``distinct_records`` per key.
@@ -63,14 +65,19 @@ def country_stats(records: DataFrame) -> DataFrame:
     return ranked(counts, "record_count", "country_clean")
 
 
-def top_service_domains(services: DataFrame, limit: int = 30) -> DataFrame:
+def top_domains(domain_counts: DataFrame, limit: int = TOP_DOMAINS) -> DataFrame:
+    """The most mentioned rows of a table of usage per base domain."""
+    return ranked(domain_counts, "leak_count", "base_domain").limit(limit)
+
+
+def top_service_domains(services: DataFrame, limit: int = TOP_DOMAINS) -> DataFrame:
     """The most exposed service base domains, over all dates and countries."""
-    return service_domain_usage(services).limit(limit)
+    return top_domains(service_domain_usage(services), limit)
 
 
-def top_base_domains(domain_names: DataFrame, limit: int = 30) -> DataFrame:
+def top_base_domains(domain_names: DataFrame, limit: int = TOP_DOMAINS) -> DataFrame:
     """The base domains observed most often, over all dates and countries."""
-    return domain_base_usage(domain_names).limit(limit)
+    return top_domains(domain_base_usage(domain_names), limit)
 
 
 def service_flow_usage(services: DataFrame) -> DataFrame:

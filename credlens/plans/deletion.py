@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.joins import stored_rows_for
 from credlens.execution.scratch import staged
 from credlens.execution.tasks import side_by_side
 from credlens.plans.setup import table_status
@@ -22,7 +21,7 @@ def delete_records(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     before = warehouse.snapshot()
     change = warehouse.begin()
     requested = requests.select(F.col("record_id").alias("id")).distinct()
-    known = stored_rows_for(change[RECORDS].select("id"), requested, ["id"])
+    known = change[RECORDS].select("id")
     keys = {RECORDS: "id"} | {child.name: "record_id" for child in CHILD_TABLES}
     with staged(known.join(requested, "id", "semi"), "deleted-ids") as doomed:
 

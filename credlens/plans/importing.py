@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from credlens.execution.frames import stack
 from credlens.execution.scratch import materialize, staged
 from credlens.operators import file_parsing
-from credlens.operators.file_selection import first_missing_number, numbered_files
+from credlens.operators.file_selection import numbered_files
 from credlens.plans.ledger import QUARANTINE, outcome_tables
 from credlens.plans.setup import create_missing_tables
 from credlens.schemas import CHILD_TABLES, LEDGER, RECORD_COLUMNS, RECORDS
@@ -136,7 +136,8 @@ def insert_new_records(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     change = warehouse.begin()
     create_missing_tables(change)
     good = file_parsing.good_files(file_parsing.parse_files(numbered_files(files)))
-    inserted = materialize(file_parsing.new_records(good, change[RECORDS]), "new-records")
+    with staged(file_parsing.file_records(good), "offered-records") as offered:
+        inserted = materialize(file_parsing.new_records(offered, change[RECORDS]), "new-records")
     if not inserted.isEmpty():
         change.append({RECORDS: inserted})
     change.commit()

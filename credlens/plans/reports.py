@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import literal_table, stack
-from credlens.execution.scratch import materialize
+from credlens.execution.scratch import measured
 from credlens.operators import case_study, cohorts, facts, hygiene, passwords, usage
+from credlens.operators.cleaning import service_mentions
 from credlens.operators.countries import top_countries
 from credlens.operators.ecosystems import ecosystem_totals
 from credlens.plans import derived
@@ -52,15 +53,17 @@ def exposure_report(
     in_cohort = partial(cohorts.in_cohort, period=period)
     weak = derived.current_weak_passwords(tables, threshold)
     cohort_facts = derived.current_facts(tables, threshold, in_cohort, children=(), weak=weak)
+    mentions = service_mentions(tables["services"])
+    service_counts = measured(usage.usage_counts(mentions, "base_domain"), "service-counts")
     countries = lookups.country_names(tables)
     sections = {
         "top_countries": top_countries(in_cohort(tables[RECORDS]), countries),
-        "top_service_domains": usage.top_service_domains(tables["services"]),
+        "top_service_domains": usage.top_domains(service_counts),
         "top_base_domains": usage.top_base_domains(tables["domain_names"]),
         "top_weak_passwords": passwords.top_weak_passwords(weak),
         "weak_flag_counts": hygiene.weak_flag_counts(cohort_facts),
         "weak_share_by_country": hygiene.weak_share_by_country(cohort_facts, countries),
-        "ecosystem_totals": ecosystem_totals(tables["services"], lookups.ecosystem_domains(tables)),
+        "ecosystem_totals": ecosystem_totals(service_counts, lookups.ecosystem_domains(tables)),
     }
     return _deliver(tables, "report", sections)
 

@@ -90,7 +90,9 @@ def email_provider_usage(spark: SparkSession, folder: str) -> DataFrame:
 def ecosystem_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Service mentions and records per provider ecosystem."""
     tables = TableFolder(spark, folder)
-    return ecosystems.ecosystem_totals(tables["services"], tables["ecosystem_domains"])
+    owners = tables["ecosystem_domains"]
+    domain_counts = ecosystems.ecosystem_domain_usage(tables["services"], owners)
+    return ecosystems.ecosystem_totals(domain_counts, owners)
 
 
 def ecosystem_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,10 @@ _OWN_LOADS = "tables/"
 _commit_lock = Lock()
 
 
+class MissingTableError(LookupError):
+    """The warehouse has no table of the name asked for."""
+
+
 class ConflictError(RuntimeError):
     """Another job changed the same table first. Nothing was committed; run the job again."""
 
@@ -80,7 +84,7 @@ class Snapshot:
 
     def schema(self, name: str) -> StructType:
         if name not in self:
-            raise KeyError(f"no table {name!r} in {self._root.uri}")
+            raise MissingTableError(f"no table {name!r} in {self._root.uri}")
         return StructType.fromJson(self._manifest.schemas[name])
 
     def loads(self, name: str) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from credlens.execution.frames import stack
 from credlens.execution.joins import lookup, unseen_rows
 from credlens.execution.ranking import top_per_group
 from credlens.execution.scratch import staged
@@ -13,15 +14,12 @@ from credlens.operators.cleaning import clean_passwords
 from credlens.operators.file_parsing import good_files, parse_files
 from credlens.operators.watchlist import email_alerts
 from credlens.settings import WEAK_THRESHOLD
-from credlens.sources.merged_table import MergedTable
 from credlens.sources.warehouse import Change, Warehouse
 from credlens.streaming.runner import start_stream
 
 WEAK_PASSWORD_ALERTS = "weak_password_alerts"
 WATCHLIST_ALERTS = "watchlist_alerts"
 
-_TOKEN_COUNTS = MergedTable("live_token_counts", "password string, seen long", {"seen": F.sum})
-
 
 def start_weak_password_alerts(
     passwords: DataFrame,
@@ -31,36 +29,35 @@ def start_weak_password_alerts(
 ) -> StreamingQuery:
     """Alert on the very row with which a token exceeds ``threshold`` rows.
 
-    The batches must come in ascending order of id; within a batch any order will do.
+    The batches must come in ascending order of id; within a batch any order will do. A stateful
+    function per token would get every row of the commonest one in a single task. So the state is
+    a plain running count, and each batch carries both its rows and the totals of its weak tokens.
     """
+    tokens = clean_passwords(passwords)
+    totals = tokens.groupBy("password").agg(F.count("*").alias("total"))
+    both = stack([tokens, totals.where(F.col("total") > threshold)])
     tables = {WEAK_PASSWORD_ALERTS: "password string, trigger_id long, trigger_record_id long"}
     write_batch = partial(_write_weak_alerts, threshold)
-    tokens = clean_passwords(passwords)
-    return start_stream(WEAK_PASSWORD_ALERTS, tokens, warehouse, write_batch, every, tables)
+    return start_stream(WEAK_PASSWORD_ALERTS, both, warehouse, write_batch, every, tables)
 
 
 def _write_weak_alerts(threshold: int, change: Change, batch: DataFrame) -> None:
-    """Count first, then rank rows only for the tokens that cross the threshold in this batch.
-
-    A stateful function per token would get every row of the commonest token in one task.
-    """
-    with staged(batch, "arrived-tokens") as rows:
-        arrived = rows.groupBy("password").count()
-        room = threshold - F.zeroifnull("seen")
+    """Rank rows only for the tokens that cross the threshold in this batch."""
+    with staged(batch, "arrived-tokens") as both:
+        seen_before = F.max("total") - F.count("id")
         crossing = (
-            arrived.join(_TOKEN_COUNTS.read(change, needed_for=rows), "password", "left")
-            .where((room >= 0) & (F.col("count") > room))
-            .select("password", (room + 1).alias("trigger_position"))
+            both.groupBy("password")
+            .agg((threshold + 1 - seen_before).alias("trigger_position"))
+            .where(F.col("trigger_position") > 0)
         )
-        with staged(crossing, "crossing-tokens") as crossing:
-            candidates = lookup(rows, crossing, "password")
+        with staged(crossing, "crossing-tokens") as triggers:
+            candidates = lookup(both.where(F.col("id").isNotNull()), triggers, "password")
             alerts = (
                 top_per_group(candidates, "password", [F.asc("id")], threshold + 1, unique="id")
                 .where(F.col("position") == F.col("trigger_position"))
                 .withColumnsRenamed({"id": "trigger_id", "record_id": "trigger_record_id"})
             )
             change.append({WEAK_PASSWORD_ALERTS: alerts})
-        _TOKEN_COUNTS.upsert(change, arrived.withColumnRenamed("count", "seen"))
     change.compact(WEAK_PASSWORD_ALERTS)
 
 

@@ -65,7 +65,7 @@ class Verdict:
         return sum(map(len, self.lists.values()))
 
 
-def judge(content):
+def verdict_of(content):
     if content.decode(errors="ignore").encode() != content:
         return Verdict("encoding")
     document = json_object(content)
@@ -83,7 +83,7 @@ def judge(content):
 
 
 def good_verdicts(files):
-    verdicts = {name: judge(content) for name, content in files.items()}
+    verdicts = {name: verdict_of(content) for name, content in files.items()}
     return {name: verdict for name, verdict in verdicts.items() if not verdict.reason}
 
 

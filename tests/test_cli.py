@@ -24,6 +24,7 @@ def test_from_an_empty_folder_to_an_export(run, folders, tmp_path):
     store, tables = tmp_path / "warehouse", folders["awkward"]
     delivery = samples.write_files(tmp_path / "delivery", samples.SMALL_DELIVERY)
 
+    run("report", store, status=2)
     assert "7 of 7 tables exist" in run("init", store)
     for name in ("countries", "ecosystem_domains"):
         run("attach", store, name, f"{tables}/{name}.parquet")

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from credlens.execution import joins, ranking, scratch, sizing
+from credlens.execution.frames import literal_table
 from tests.support.comparison import assert_same_rows
 
 
@@ -50,6 +51,12 @@ def test_a_large_stored_table_is_narrowed_to_the_arriving_keys(spark):
     assert_same_rows(joins.unseen_rows(arriving, stored, ["id"]), [(5_000_000,), (5_000_001,)])
 
 
+@pytest.mark.parametrize(("arriving", "kept"), [([], 0), ([None], 0), ([10, None, 12], 3)])
+def test_many_arriving_keys_narrow_it_to_their_range(spark, without_broadcasts, arriving, kept):
+    keys = literal_table(spark, [(key,) for key in arriving], "id long")
+    assert joins.stored_rows_for(spark.range(100), keys, ["id"]).count() == kept
+
+
 @pytest.mark.parametrize(
     ("setting", "size"), [("-1", -1), ("64MB", 2**26), ("2k", 2048), ("7b", 7)]
 )

@@ -46,16 +46,16 @@ def corrupted_documents(count):
 
 def test_known_contents_get_their_reason(spark):
     contents, reasons = zip(*samples.FILE_VERDICTS, strict=True)
-    assert [brute_force.judge(data).reason for data in contents] == list(reasons)
+    assert [brute_force.verdict_of(data).reason for data in contents] == list(reasons)
     for data, reason, row in zip(contents, reasons, parse(spark, contents), strict=True):
         assert row.reason == reason, data
         assert (row.error_msg is None) if reason is None else (0 < len(row.error_msg) <= 1000)
 
 
-def test_damaged_documents_are_judged_like_a_strict_parser(spark):
+def test_damaged_documents_are_checked_like_a_strict_parser(spark):
     contents = list(corrupted_documents(20_000))
     for data, row in zip(contents, parse(spark, contents), strict=True):
-        assert row.reason == brute_force.judge(data).reason, data
+        assert row.reason == brute_force.verdict_of(data).reason, data
 
 
 def test_damaged_documents_are_profiled_like_a_strict_parser(spark):
@@ -77,7 +77,7 @@ def test_very_long_values_are_read_whole(spark):
 @pytest.mark.parametrize("tables", TABLES)
 def test_validate_files(spark, folders, tables):
     files = brute_force.read_files(folders[tables])
-    reasons = {name: brute_force.judge(data).reason for name, data in files.items()}
+    reasons = {name: brute_force.verdict_of(data).reason for name, data in files.items()}
     expected = [(name, reason is None, reason) for name, reason in reasons.items()]
     assert_same_rows(deliveries.validate_files(spark, folders[tables]), expected)
 

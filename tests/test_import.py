@@ -27,7 +27,7 @@ def filled(spark, folder):
 def test_a_folder_is_imported_file_by_file(folders, warehouse, tmp_path):
     files = brute_force.read_files(folders["awkward"])
     visited = brute_force.visited(files)
-    reasons = {name: brute_force.judge(data).reason for name, data in visited.items()}
+    reasons = {name: brute_force.verdict_of(data).reason for name, data in visited.items()}
     bad = {name: reason for name, reason in reasons.items() if reason}
     model = Model().add(visited)
 
@@ -151,7 +151,7 @@ def test_upsert_ledger(spark, folders, tables):
             assert row.asDict() == old.asDict() | {"action": "kept"}
         else:
             assert row.action == ("updated" if old else "inserted")
-            assert row.success == (brute_force.judge(contents[row.filename]).reason is None)
+            assert row.success == (brute_force.verdict_of(contents[row.filename]).reason is None)
             assert (row.error_msg is None) == row.success
             assert row.processed_at.astimezone(UTC) >= began
 

@@ -9,7 +9,7 @@ from credlens.plans.setup import init_warehouse, table_status
 from credlens.schemas import BASE_SCHEMAS
 from credlens.sources import warehouse as warehouse_module
 from credlens.sources.merged_table import MergedTable, latest
-from credlens.sources.warehouse import ConflictError, Warehouse
+from credlens.sources.warehouse import ConflictError, MissingTableError, Warehouse
 from tests.support.comparison import assert_same_rows, rows_of
 
 
@@ -108,7 +108,7 @@ def test_setup_keeps_attached_data_and_never_writes_to_it(spark, warehouse, fold
 
 
 def test_missing_tables_and_paths_are_named(warehouse, tmp_path):
-    with pytest.raises(KeyError, match="no table 'records'"):
+    with pytest.raises(MissingTableError, match="no table 'records'"):
         warehouse["records"]
     with pytest.raises(FileNotFoundError):
         warehouse.attach({"records": tmp_path / "absent"})

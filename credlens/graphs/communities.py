@@ -1,9 +1,9 @@
 """Communities of services, by greedy merging on weighted modularity.
 
 The method is that of Clauset, Newman and Moore, "Finding community structure in very large
-networks", 2004. Spark reduces all devices to the weights between common domains. The merging is
-sequential, so it runs on a matrix of at most ``max_matrix_nodes`` squared; a larger graph is first
-contracted to that size on Spark, many merges at a time.
+networks", 2004, followed by moves of single nodes. Spark reduces all devices to the weights between
+common domains. The merging is sequential, so it runs on a matrix of at most ``max_matrix_nodes``
+squared; a larger graph is first contracted to that size on Spark, many merges at a time.
 """
 
 import numpy as np
@@ -49,7 +49,7 @@ def service_domain_communities(
             .groupBy("one", "other")
             .agg(F.sum("weight").alias("weight"))
         )
-    return replace_keys(members, ["community"], _greedy_merges(arcs))
+    return replace_keys(members, ["community"], _final_communities(arcs))
 
 
 def _mutual_best_merges(arcs: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def _mutual_best_merges(arcs: DataFrame) -> DataFrame:
     )
 
 
-def _greedy_merges(arcs: DataFrame) -> DataFrame:
+def _final_communities(arcs: DataFrame) -> DataFrame:
     """Map each community of a size-checked graph to the one it ends up in."""
     cells = arcs.where(F.col("one") <= F.col("other")).toArrow()
     names = sorted({name for end in ("one", "other") for name in cells[end].unique().to_pylist()})
@@ -84,19 +84,39 @@ def _greedy_merges(arcs: DataFrame) -> DataFrame:
     one, other = (pc.index_in(cells[end], known).to_numpy() for end in ("one", "other"))
     weights = np.zeros((len(names), len(names)))
     weights[one, other] = weights[other, one] = cells["weight"].to_numpy()
-    merges = zip(names, (names[label] for label in greedy_modularity(weights)), strict=True)
+    merges = zip(names, (names[label] for label in _partition(weights)), strict=True)
     return literal_table(arcs.sparkSession, merges, "old string, new string")
 
 
-def greedy_modularity(weights: np.ndarray) -> np.ndarray:
-    """Always merge the two communities that gain most; label each by its lowest node."""
-    labels = np.arange(len(weights))
+def _partition(weights: np.ndarray) -> np.ndarray:
+    """Label every node of a weight matrix by the lowest node of its community."""
     strengths = weights.sum(axis=1)
     gains = weights * strengths.sum() - np.outer(strengths, strengths)
-    np.fill_diagonal(gains, -np.inf)
+    np.fill_diagonal(gains, 0)
+    labels = _move_single_nodes(gains, _merge_best_pairs(gains.copy()))
+    _, lowest, community = np.unique(labels, return_index=True, return_inverse=True)
+    return lowest[community]
+
+
+def _merge_best_pairs(gains: np.ndarray) -> np.ndarray:
+    """Always merge the two communities that gain most, until no two gain."""
+    labels = np.arange(len(gains))
     while gains.max(initial=0) > 0:
-        kept, absorbed = sorted(np.unravel_index(gains.argmax(), gains.shape))
+        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
         gains[kept] = gains[:, kept] = gains[kept] + gains[absorbed]
-        gains[absorbed] = gains[:, absorbed] = -np.inf
+        gains[absorbed] = gains[:, absorbed] = gains[kept, kept] = 0
         labels[labels == absorbed] = kept
     return labels
+
+
+def _move_single_nodes(gains: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Undo early merges that turned out badly. Every move raises the modularity further."""
+    noise = 1e-9 * np.abs(gains).max(initial=0)
+    moved = True
+    while moved:
+        moved = False
+        for node, row in enumerate(gains):
+            pull = np.bincount(labels, weights=row, minlength=len(labels))
+            if pull.max() > pull[labels[node]] + noise:
+                labels[node], moved = pull.argmax(), True
+    return labels

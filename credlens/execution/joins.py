@@ -56,6 +56,10 @@ class Salting:
     def join(self, scattered: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join scattered rows to the table, whose hot rows are repeated once per salt."""
         if self.hot_hashes:
+            key_type = dict(scattered.dtypes)[self.key]
+            if dict(table.dtypes)[self.key] != key_type:
+                # Equal values hash alike only if their types are equal too.
+                table = table.withColumn(self.key, F.col(self.key).try_cast(key_type))
             salts = F.sequence(F.lit(0), self._ways_of_row() - 1)
             table = table.withColumn(_SALT, F.explode(salts))
         return scattered.join(table, self.join_keys, how).drop(_SALT)

@@ -24,7 +24,7 @@ def repeated_id_conflicts(files: DataFrame) -> DataFrame:
 
     Contents are compared by their SHA-256 digests, so no file's bytes are shuffled.
     """
-    digested = files.withColumn("digest", F.sha2("content", 256))
+    digested = files.withColumn("digest", F.unhex(F.sha2("content", 256)))
     return (
         good_files(parse_files(digested, keep=["digest"]))
         .withColumn("elements", element_count())

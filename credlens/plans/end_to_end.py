@@ -1,5 +1,8 @@
 """From raw files to both reports in one call."""
 
+from functools import partial
+
+from credlens.execution.tasks import side_by_side
 from credlens.plans import reports
 from credlens.plans.derived import build_derived_tables
 from credlens.plans.importing import import_files
@@ -32,8 +35,8 @@ def files_to_report(
     init_warehouse(warehouse)
     import_files(source, warehouse, start)
     build_derived_tables(warehouse, threshold, refresh=True)
-    publish_usage_views(warehouse)
-    return (
-        reports.exposure_report(warehouse, period, threshold),
-        reports.country_case_study(warehouse, country, period, threshold),
-    )
+    report = partial(reports.exposure_report, warehouse, period, threshold)
+    study = partial(reports.country_case_study, warehouse, country, period, threshold)
+    views = partial(publish_usage_views, warehouse)
+    results = side_by_side(warehouse.spark, lambda job: job(), [report, study, views])
+    return results[report], results[study]

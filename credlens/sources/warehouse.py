@@ -210,7 +210,10 @@ class Warehouse:
         return Change(self, self._latest_manifest())
 
     def attach(self, paths: Mapping[str, str | os.PathLike]) -> None:
-        """Adopt existing Parquet data as tables. The data is never copied or written to."""
+        """Adopt existing Parquet data as tables. The data is never copied or written to.
+
+        The files of an attached base table must stay as they are, or a refresh would miss it.
+        """
         change = self.begin()
         for name, path in paths.items():
             change.attach(name, path)

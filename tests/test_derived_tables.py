@@ -1,5 +1,6 @@
 """Building, refreshing and exporting the derived tables."""
 
+import csv
 from collections import Counter
 from itertools import product
 
@@ -97,6 +98,12 @@ def test_csv_keeps_every_awkward_string(spark, tmp_path):
     exports.replace({"cells": literal_table(spark, rows, "left string, id long, right string")})
     assert_same_rows(exports["cells"], rows)
 
+    read_elsewhere = []
+    for path in tmp_path.glob("export-000001/cells/*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            read_elsewhere += [(row["left"], row["right"]) for row in csv.DictReader(file)]
+    assert_same_rows(read_elsewhere, [(value or "", value or "") for value in values])
+
 
 def test_an_export_replaces_the_last_one_only_once_it_is_whole(spark, tmp_path):
     exports = ExportFolder(spark, tmp_path)

@@ -30,6 +30,11 @@ def test_salted_lookup_equals_a_plain_join(skewed, table, without_broadcasts, ho
     assert_same_rows(joins.lookup(skewed, repeated, "key", how), skewed.join(repeated, "key", how))
 
 
+def test_salted_lookup_matches_keys_of_different_widths(skewed, table, without_broadcasts):
+    narrow = table.withColumn("key", F.col("key").cast("int"))
+    assert_same_rows(joins.lookup(skewed, narrow, "key"), skewed.join(narrow, "key"))
+
+
 def test_salting_spreads_hot_and_null_keys_over_all_tasks(skewed):
     salting = joins.Salting.plan(skewed, "key")
     assert len(salting.hot_hashes) == 2

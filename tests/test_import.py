@@ -210,3 +210,12 @@ def test_a_retry_imports_the_repaired_files_once(spark, folders, tables):
     assert_same_rows(second, [(name, False) for name in retried if name not in repaired])
     assert_holds(warehouse, Model.of_folder(folder).add(retried))
     assert warehouse[LEDGER].count() == len(entries)
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_an_earlier_start_picks_up_only_the_files_left_out(spark, warehouse, tmp_path, packed):
+    files = {f"{key:07d}.json": samples.document(id=key, usernames=["u"]) for key in range(6)}
+    source = samples.files_frame(spark, files) if packed else samples.write_files(tmp_path, files)
+    assert import_files(source, warehouse, start=4) == ImportReport(2, 0, 0, 2)
+    assert import_files(source, warehouse, start=0) == ImportReport(6, 2, 0, 4)
+    assert_holds(warehouse, Model().add(files))

@@ -118,12 +118,13 @@ def test_files_to_report(spark, folders, tables):
 def test_a_small_delivery_worked_out_by_hand_even_after_a_stop(spark, lookups, monkeypatch):
     files = samples.files_frame(spark, samples.SMALL_DELIVERY)
 
-    def stop(warehouse):
+    def stop(*arguments, **options):
         raise KeyboardInterrupt
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(end_to_end, "publish_usage_views", stop)
-        end_to_end.files_to_report(files, lookups, start=1, threshold=2)
+    for step in ("build_derived_tables", "publish_usage_views"):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(end_to_end, step, stop)
+            end_to_end.files_to_report(files, lookups, start=1, threshold=2)
     report, study = end_to_end.files_to_report(files, lookups, start=1, threshold=2)
 
     assert_same_rows(

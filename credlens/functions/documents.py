@@ -72,13 +72,21 @@ def is_conforming(envelope: Column) -> Column:
 
 def last_entries(members: Column) -> Column:
     """The entries of an object parsed as a map, keeping only the last of a repeated key."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
-
+    keys = F.map_keys(members)
+    entries = F.transform(
+        F.map_entries(members),
+        lambda entry, place: F.struct(
+            entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value")
+        ),
+    )
+    by_key = F.sort_array(entries)
+    unless_repeated = F.zip_with(
+        by_key,
+        F.slice(by_key, 2, F.size(keys)),
+        lambda entry, following: F.when(~entry["key"].eqNullSafe(following["key"]), entry),
+    )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    return F.when(has_repeats, F.array_compact(unless_repeated)).otherwise(entries)
 
 
 def tag_strings(text: Column) -> Column:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.joins import Salting
+from credlens.execution.joins import Salting, lookup
 from credlens.execution.scratch import materialize
 from credlens.execution.sizing import fits_broadcast, shuffle_partitions
 from credlens.graphs.service_links import service_links
@@ -28,19 +28,26 @@ def service_domain_centrality(
     Walking through the devices keeps each iteration linear in the links; the far larger graph
     between domains is never built. The scores add up to 1.
     """
-    links = service_links(services)
-    degrees = links.groupBy("base_domain").agg(F.count("*").alias("degree"))
-    even_share = 1 / max(degrees.count(), 1)
-    scores = degrees.withColumn("amount", F.lit(even_share))
-    damped = (1 - damping) * even_share + damping * F.col("amount")
+    named_links = service_links(services)
+    degrees = named_links.groupBy("base_domain").agg(F.count("*").alias("degree"))
+    # The iterations move numbers instead of names. Numbering a stored table is safe to retry.
+    numbered = materialize(degrees, "degrees").withColumn("domain", F.monotonically_increasing_id())
+    domains = materialize(numbered, "numbered-domains")
+    links = lookup(named_links, domains, "base_domain").select("domain", "record_id")
+    links = materialize(links, "numbered-links")
 
-    with _link_join(links, "base_domain") as by_domain, _link_join(links, "record_id") as by_device:
+    even_share = 1 / max(domains.count(), 1)
+    scores = domains.select("domain", "degree", F.lit(even_share).alias("amount"))
+    damped = (1 - damping) * even_share + damping * F.col("amount")
+    with _link_join(links, "domain") as by_domain, _link_join(links, "record_id") as by_device:
         for iteration in range(1, iterations + 1):
             devices = _pass_on(scores, by_domain, "record_id")
-            scores = _pass_on(devices, by_device, "base_domain").withColumn("amount", damped)
+            scores = _pass_on(devices, by_device, "domain").withColumn("amount", damped)
             if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
                 scores = materialize(scores, "centrality-scores")
-    return scores.toDF("base_domain", "distinct_records", "score")
+    return domains.join(scores.drop("degree"), "domain").select(
+        "base_domain", F.col("degree").alias("distinct_records"), F.col("amount").alias("score")
+    )
 
 
 def _pass_on(senders: DataFrame, join_links: _LinkJoin, receiver: str) -> DataFrame:

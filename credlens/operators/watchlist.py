@@ -23,15 +23,17 @@ def _email_matches(watchlist: DataFrame, email_addresses: DataFrame) -> DataFram
 
 
 def _domain_matches(watchlist: DataFrame, domain_names: DataFrame) -> DataFrame:
-    """Match subdomains by an equi-join on each domain's suffixes, up to the longest term."""
+    """Match subdomains by an equi-join on those of a domain's suffixes as deep as some term."""
     terms = watched_terms(watchlist, "domain").select("term").distinct()
-    deepest = terms.agg(F.max(hosts.label_count(F.col("term")))).first()[0] or 1
-    domain = F.col("domain")
-    depths = F.sequence(F.lit(1), F.least(hosts.label_count(domain), F.lit(deepest)))
+    term_depths = F.sort_array(F.collect_set(hosts.label_count(F.col("term"))))
+    depths = terms.agg(term_depths).first()[0] or [1]
+    domain, depth = F.col("domain"), F.col("depth")
     suffixes = (
         identifiers(domain_names, "domain", "domain")
-        .withColumn("labels", F.explode(depths))
-        .select("id", "record_id", hosts.last_labels(domain, F.col("labels")).alias("term"))
+        .withColumn("labels", hosts.label_count(domain))
+        .withColumn("depth", F.explode(F.slice(F.lit(depths), 1, "labels")))
+        .where(depth <= F.col("labels"))
+        .select("id", "record_id", hosts.last_labels(domain, depth).alias("term"))
     )
     return rows_with_key_in(suffixes, terms, "term")
 

@@ -116,12 +116,13 @@ def _highest_child_ids(change: Change) -> dict[str, int]:
     """Scan only the loads added since the last import, which noted the highest id before them."""
     nothing_seen = {child.name: {"id": 0, "loads": []} for child in CHILD_TABLES}
     noted = change.marks.get(_HIGHEST_IDS, nothing_seen)
+    highest_id = F.zeroifnull(F.max("id")).alias("id")
     newer = stack(
-        change.rows_since(name, note["loads"]).select(F.lit(name).alias("table"), "id")
+        change.rows_since(name, note["loads"]).agg(F.lit(name).alias("table"), highest_id)
         for name, note in noted.items()
     )
-    found = dict(newer.groupBy("table").max("id").collect())
-    highest = {name: max(note["id"], found.get(name, 0)) for name, note in noted.items()}
+    found = dict(newer.collect())
+    highest = {name: max(note["id"], found[name]) for name, note in noted.items()}
     change.marks[_HIGHEST_IDS] = {
         name: {"id": value, "loads": change.loads(name)} for name, value in highest.items()
     }

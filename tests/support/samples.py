@@ -13,7 +13,7 @@ from credlens.schemas import SCHEMAS
 
 NOON = datetime(2023, 4, 1, 12, tzinfo=UTC)
 
-# Contents of device files, with the reason each must be given.
+# Made-up device files, most of them corrupted on purpose, with the reason each must be given.
 FILE_VERDICTS = [
     (b'{"id": 1}', None),
     (b' \r\n\t{"id": -0}\r\n ', None),
@@ -80,7 +80,7 @@ FILE_VERDICTS = [
     (b'{"passwords": {"id": null}, "id": 1}', "list"),
 ]
 
-# A delivery small enough to work out by hand. File 5 repeats an id, 6 and 7 are bad, 9 is missing.
+# A made-up delivery to work out by hand. File 5 repeats an id, 6 and 7 are bad, 9 is missing.
 SMALL_DELIVERY = {
     "0000001.json": b"""{"id": 1, "timestamp": "2020-03-01", "country": "US",
         "passwords": ["h1", "h1", "h2"], "usernames": ["u1"], "email_addresses": [" A@Mail.test "],
@@ -136,6 +136,7 @@ ADDRESSES = [
     *("192.0.2", "192.0.2.1\n", "2001:db8::1", 'a,"b"\\\r\n', *MISSING),
 ]
 
+# Made-up addresses.
 EMAILS = [
     *["nobody@alpha.test"] * 8,
     *(" Ann@Alpha.test ", "ann@alpha.test", "a@b@c", "@alpha.test", "ann@", "plain", *MISSING),

@@ -64,6 +64,13 @@ def test_damaged_documents_are_profiled_like_a_strict_parser(spark):
     assert_same_rows(profile, key_profile(files))
 
 
+def test_one_repeated_key_among_very_many_counts_with_its_last_value(spark):
+    members = samples.document(**{f"key{index}": index for index in range(50_000)})
+    files = samples.files_frame(spark, {"wide": members[:-1] + b', "key7": null}'})
+    by_type = delivery_audit.file_key_profile(files).groupBy("json_type").count()
+    assert_same_rows(by_type, [("number", 49_999), ("null", 1)])
+
+
 def test_very_long_values_are_read_whole(spark):
     value = 'x"\\' * 2_000_000
     good, bad = parse(

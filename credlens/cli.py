@@ -80,6 +80,7 @@ _ARGUMENTS = {
     "--format": {"choices": FORMATS, "default": "csv"},
     "--param": _PAIRS | {"help": "value of a :NAME marker"},
     "--every": {"help": "interval between batches; without it, stop when caught up"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog this many files at a time"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -197,7 +198,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job over the files that arrive in a landing folder."""
 
     def arrivals(table: str) -> DataFrame:
-        return read_arrivals(warehouse.spark, f"{args.landing}/{table}", table)
+        folder = f"{args.landing}/{table}"
+        return read_arrivals(warehouse.spark, folder, table, args.files_per_batch)
 
     if args.stream == "facts":
         streams = {table: arrivals(table) for table in DATA_TABLES}
@@ -230,7 +232,7 @@ _WAREHOUSE_COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None
     "delete": (_delete, "warehouse path"),
     "check": (_check, "warehouse"),
     "sql": (_sql, "warehouse statement --param --output"),
-    "stream": (_stream, "stream landing warehouse --every"),
+    "stream": (_stream, "stream landing warehouse --every --files-per-batch"),
     "unused": (_unused, "warehouse"),
 }
 

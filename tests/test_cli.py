@@ -52,7 +52,7 @@ def test_a_stream_catches_up_and_stops(run, tmp_path):
     (tmp_path / "landing" / "device_files").mkdir(parents=True)
     files = [("0414700.json", samples.NOON, samples.document(id=4711))]
     samples.write_table(tmp_path / "landing/device_files/first.parquet", "device_files", files)
-    run("stream", "import", tmp_path / "landing", tmp_path / "warehouse")
+    run("stream", "import", tmp_path / "landing", tmp_path / "warehouse", "--files-per-batch", 1)
     assert "4711" in run("sql", tmp_path / "warehouse", "SELECT id FROM records")
 
 

@@ -1,12 +1,13 @@
 """Running independent Spark jobs side by side, and array code inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import credlens
 
@@ -26,12 +27,27 @@ def side_by_side(
     return {item: future.result() for item, future in futures.items()}
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` that sends the function's code along, so executors need no installed copy."""
+def send_code_with_tasks() -> None:
+    """Have tasks carry the library's code with them, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(credlens)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with a function of this library."""
+    send_code_with_tasks()
     return rows.mapInArrow(function, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` with a function of this library. Each group must be of bounded size."""
+    send_code_with_tasks()
+    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+
+
 def in_chunks(batches: Batches, chunk_bytes: int) -> Iterator[pa.Table]:
     """Gather a task's Arrow batches into tables of about ``chunk_bytes``, which bounds memory."""
     held, size = [], 0

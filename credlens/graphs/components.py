@@ -4,9 +4,11 @@ In each pass every node moves to the node of lowest random priority that it is k
 connected with, and the edges are rewritten between those representatives. A constant share of the
 nodes disappears per pass whatever the graph's diameter (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). Tasks speed this up by first connecting the bounded chunk of
-edges in front of them, as a combiner does for an aggregation.
+edges in front of them, as a combiner does for an aggregation. The pass in which one chunk holds all
+remaining edges is the last.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,6 +24,9 @@ from credlens.execution.tasks import Batches, in_chunks, map_batches
 
 CHUNK_BYTES = 32 * 2**20
 
+# The most that an edge takes in Arrow: two longs, and two bytes of validity in a batch of one row.
+_EDGE_BYTES = 18
+
 
 def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Label the nodes of ``edges`` (long columns ``one`` and ``other``) by their component.
@@ -32,13 +37,15 @@ def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     spark = edges.sparkSession
     moves = []
     edges = _proper_edges(edges)
-    while not edges.isEmpty():
+    while n_chunks := math.ceil(edges.count() * _EDGE_BYTES / chunk_bytes):
         connect = partial(_connect_chunks, len(moves) + 1, chunk_bytes)
-        proposals = map_batches(edges, connect, "node long, label long, priority long")
-        move = proposals.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
-        move = materialize(move, "component-moves")
-        edges = _proper_edges(replace_keys(edges, ["one", "other"], move))
-        moves.append(move)
+        move = map_batches(edges.coalesce(n_chunks), connect, "node long, label long, priority long")
+        if n_chunks > 1:
+            move = move.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
+        moves.append(materialize(move.select("node", "label"), "component-moves"))
+        if n_chunks == 1:
+            break
+        edges = _proper_edges(replace_keys(edges, ["one", "other"], moves[-1]))
 
     labels = moves.pop() if moves else literal_table(spark, [], "node long, label long")
     # Composing from the last, smallest pass backward touches each pass's nodes only once.

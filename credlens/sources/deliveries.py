@@ -1,11 +1,9 @@
 """Deliveries of numbered device files: a folder of files, or a table with one row per file."""
 
 import os
-import re
 from collections.abc import Iterator
 from functools import partial
 from typing import Protocol
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,7 +14,7 @@ from credlens.execution.scratch import measured
 from credlens.execution.tasks import Batches, map_batches
 from credlens.functions.file_names import file_name
 from credlens.operators.file_selection import first_missing_number, numbered_files
-from credlens.sources.storage import Location
+from credlens.sources.storage import Location, arrow_file_system
 
 _FILES_PER_TASK = 20_000
 _FIRST_PROBE = 16_384
@@ -102,15 +100,8 @@ def open_delivery(spark: SparkSession, source: Source) -> Delivery:
     return TableDelivery(source) if isinstance(source, DataFrame) else FolderDelivery(spark, source)
 
 
-def open_in_task(folder_uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path by which a task reaches a folder that Hadoop has named."""
-    if folder_uri.startswith("file:"):
-        return fs.LocalFileSystem(), folder_uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder_uri), safe="/:@"))
-
-
 def _first_missing(folder_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_in_task(folder_uri)
+    file_system, folder = arrow_file_system(folder_uri)
     for batch in batches:
         for number in batch["file_number"].to_pylist():
             info = file_system.get_file_info(f"{folder}/{file_name(number)}")
@@ -132,7 +123,7 @@ def _read_file(file_system: fs.FileSystem, path: str) -> bytes | None:
 
 
 def _read_files(folder_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_in_task(folder_uri)
+    file_system, folder = arrow_file_system(folder_uri)
     for batch in batches:
         names = [file_name(number) for number in batch["file_number"].to_pylist()]
         held, size = {}, 0

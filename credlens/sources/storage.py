@@ -1,8 +1,11 @@
 """Paths on any file system that Spark can reach."""
 
 import os
+import re
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +43,10 @@ class Location:
             stream.write(text.encode())
         if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
             raise FileExistsError(self.uri)
+
+
+def arrow_file_system(folder_uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task reaches a folder that Hadoop has named."""
+    if folder_uri.startswith("file:"):
+        return fs.LocalFileSystem(), folder_uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder_uri), safe="/:@"))

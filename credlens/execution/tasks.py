@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
 from typing import TypeVar
 
 import pyarrow as pa
@@ -9,8 +10,6 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-import credlens
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 Batches = Iterable[pa.RecordBatch]
@@ -29,7 +28,7 @@ def side_by_side(
 
 def send_code_with_tasks() -> None:
     """Have tasks carry the library's code with them, so executors need no installed copy."""
-    cloudpickle.register_pickle_by_value(credlens)
+    cloudpickle.register_pickle_by_value(import_module("credlens"))
 
 
 def map_batches(

@@ -70,9 +70,8 @@ def _priorities(nodes: np.ndarray, seed: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to ``size`` - 1, the lowest node that the edges connect each with."""
-    root = np.arange(size)
+def lowest_connected(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add edges to ``root``, the lowest node that each of the nodes from 0 is connected with."""
     while not np.array_equal(left := root[one], right := root[other]):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, jumped := root[root]):
@@ -87,5 +86,5 @@ def _connect_chunks(seed: int, chunk_bytes: int, batches: Batches) -> Iterator[p
             _priorities(ends, seed), return_index=True, return_inverse=True
         )
         nodes = ends[first_at]
-        root = _lowest_connected(len(nodes), *np.split(index, 2))
+        root = lowest_connected(np.arange(len(nodes)), *np.split(index, 2))
         yield pa.record_batch({"node": nodes, "label": nodes[root], "priority": priority[root]})

@@ -4,11 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credlens.execution.scratch import scratch_folder
-from credlens.llm import line_dedup, mixing, packing, token_files
+from credlens.llm import (
+    cross_entropy,
+    embedding_dedup,
+    html_extraction,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    packing,
+    token_files,
+    toxicity,
+)
 from credlens.llm.tables import read_table
 from credlens.llm.tokenizing import TextEncoder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+HELD_OUT_ONE_IN = 5
+
+# Up to this many ids, 8 MB of them, are broadcast to spare the texts a shuffle.
+_BROADCAST_IDS = 2**20
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +32,16 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.drop_frequent_lines(documents).select("doc_id", "n_lines", "n_dropped", kept)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was held out of training."""
+    score = toxicity_model(spark, folder).score().alias("score")
+    return (
+        read_table(spark, folder, "documents")
+        .select("doc_id", _is_held_out().alias("held_out"), score)
+        .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    )
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place and checksum."""
     target = scratch_folder(spark, "token-corpus")
@@ -28,6 +52,33 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", _ids_checksum())
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_extraction.with_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard_join.jaccard_classes(read_table(spark, folder, "documents"))
+
+
+def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document resembles those labelled as good than the corpus as a whole."""
+    labels = read_table(spark, folder, "labels")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    if labels.count() <= _BROADCAST_IDS:
+        good = F.broadcast(good)
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    marked = documents.join(good, "doc_id", "left")
+    return cross_entropy.cross_entropy_difference(marked, in_target=F.col("good"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links and class under a cosine of 0.9."""
+    return embedding_dedup.embedding_classes(read_table(spark, folder, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return sequence_layout(read_table(spark, folder, "documents"))
@@ -38,6 +89,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return weighted_mix(read_table(spark, folder, "documents")).taken_words()
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model fitted on the folder's labels, but for a fifth that is held out to test it."""
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, with a checksum for each piece's ids."""
     pieces = packing.cut_pieces(documents, TextEncoder(documents.sparkSession))
@@ -52,5 +109,10 @@ def weighted_mix(documents: DataFrame) -> mixing.Mix:
     return mixing.mix(sizes, mixing.source_targets(sizes, weights))
 
 
+def _is_held_out() -> Column:
+    """True for a fifth of the ids; false for a null one."""
+    return (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN).eqNullSafe(0)
+
+
 def _ids_checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")

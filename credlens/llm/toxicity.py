@@ -18,7 +18,6 @@ from credlens.execution.scratch import staged
 from credlens.execution.tasks import Batches, map_batches
 from credlens.llm.boosting import BoostedTrees, IsotonicCurve
 from credlens.llm.columns import text_chunks, text_function
-from credlens.llm.packets import run_starts
 from credlens.llm.toxicity_features import STEM_LETTERS, Lexicon, Words, dense_features
 
 MAX_TRAINING_ROWS = 20_000
@@ -30,11 +29,13 @@ _TREES = 40
 _DEPTH = 3
 
 # A term is listed if it is this many times as common in toxic texts as in clean ones, and the
-# labels of its texts are this many nats less likely under chance.
+# labels of its uses are this many nats less likely under chance. Only its first few uses in a text
+# count as evidence, so that no single text can list a term.
 _MIN_LIFT = 8.0
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 11.0
+_USES_PER_TEXT = 4
 
-_COUNTS = [f"texts_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
+_COUNTS = [f"uses_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
 
 
 @dataclass(frozen=True)
@@ -118,7 +119,7 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[list[Lexicon]]:
         map_batches(examples, _term_counts, schema)
         .groupBy("kind", "term")
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        .where((toxic > 1) & (toxic / all_toxic >= _MIN_LIFT / 2 * clean / all_clean))
+        .where((toxic > _USES_PER_TEXT) & (toxic / all_toxic >= _MIN_LIFT / 2 * clean / all_clean))
         .orderBy(F.desc(toxic * toxic / (toxic + clean)), "kind", "term")
         .limit(max_terms)
         .toArrow()
@@ -152,7 +153,9 @@ def _term_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
             n_terms = len(terms.dictionary)
             term_of_word = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.codes]
             uses = np.sort((term_of_word * len(chunk) + words.owners)[term_of_word >= 0])
-            term, text = np.divmod(uses[run_starts(uses)], len(chunk))
+            counted = np.ones(len(uses), bool)
+            counted[_USES_PER_TEXT:] = uses[_USES_PER_TEXT:] != uses[:-_USES_PER_TEXT]
+            term, text = np.divmod(uses[counted], len(chunk))
             counts = np.bincount(cell_of_text[text] * n_terms + term, None, len(_COUNTS) * n_terms)
             yield pa.record_batch(
                 {"kind": np.full(n_terms, kind, np.int32), "term": terms.dictionary}

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # One lexicon holds whole words. The others hold stems of so many letters, which cover inflections.
-STEM_LETTERS = (None, 4, 5)
+STEM_LETTERS = (None, 4, 5, 6)
 
 # Second-person pronouns and possessives of English, French, German and Spanish.
 SECOND_PERSON = """
@@ -102,19 +102,23 @@ class Words:
 def dense_features(texts: pa.Array, lexicons: Sequence[Lexicon]) -> np.ndarray:
     """One row of features per text; all zero for an empty one.
 
-    Per lexicon: its hits, their density, the density of their evidence and the strongest. Over all
-    hits: how close two come, how close one comes to a second-person word, and the density of those
-    near one. Then the rates of second-person words, capitals, punctuation and disguised words.
+    For each lexicon and for all together: the hits, their density, the density of their evidence
+    and the strongest. Then how close two hits come, how close one comes to a second-person word,
+    and the density of those near one. Last, the rates of second-person words, capitals, punctuation
+    and disguised words.
     """
     words = Words(texts)
     n_words = np.bincount(words.owners, minlength=len(texts)).clip(1)
-    columns, listed = [], np.zeros(len(words.spellings), bool)
-    for letters, lexicon in zip(STEM_LETTERS, lexicons, strict=True):
-        evidence = lexicon.evidence_for(words.terms(letters))
+    by_lexicon = [
+        lexicon.evidence_for(words.terms(letters))
+        for letters, lexicon in zip(STEM_LETTERS, lexicons, strict=True)
+    ]
+    by_any = np.max(by_lexicon, axis=0)
+    columns, listed = [], by_any > 0
+    for evidence in (by_any, *by_lexicon):
         at, hits = words.positions(evidence > 0), words.total(evidence > 0)
         strongest = words.highest(at, evidence[words.codes[at]])
         columns += [hits, hits / n_words, words.total(evidence) / n_words, strongest]
-        listed |= evidence > 0
 
     second_person = _flags(pc.is_in(words.plain, pa.array(SECOND_PERSON, words.plain.type)))
     at = words.positions(listed)

@@ -32,6 +32,13 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
         for begin, end in bounded_runs(pc.binary_length(texts).to_numpy(), chunk_bytes):
             yield batch.slice(begin, end - begin)
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Give back what the allocators hold on to, since Python workers outlive their tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(

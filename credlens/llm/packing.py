@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from credlens.execution.scratch import materialize
 from credlens.execution.tasks import Batches, map_batches
 from credlens.llm.columns import text_chunks
 from credlens.llm.running_totals import with_totals_before
-from credlens.llm.tokenizing import ENCODE_BYTES, TOKEN, TextEncoder
+from credlens.llm.tokenizing import ENCODE_BYTES, TextEncoder
 
 SEQUENCE_TOKENS = 1024
 
@@ -139,12 +140,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut_chunks(encoder: TextEncoder, capacity: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    width = TOKEN.itemsize
     for chunk in text_chunks(batches, ENCODE_BYTES):
         pieces = []
-        encoded = encoder.encode(chunk["text"].to_pylist())
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
-            for piece, end in enumerate(reversed(range(len(ids) // width, 0, -capacity))):
+        all_ids, sizes = encoder.encode(chunk["text"])
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), np.split(all_ids, np.cumsum(sizes))):
+            for piece, end in enumerate(reversed(range(len(ids), 0, -capacity))):
                 start = max(end - capacity, 0)
-                pieces.append((doc_id, piece, start, end - start, ids[start * width : end * width]))
+                pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
         yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)

@@ -143,11 +143,11 @@ def _write_file(
             block_sizes.append(part_sizes.ravel())
 
         for chunk in chunks:
-            encoded = encoder.encode(chunk["text"].to_pylist())
+            ids, chunk_sizes = encoder.encode(chunk["text"])
             doc_ids += chunk["doc_id"].to_pylist()
-            sizes += [len(ids) // TOKEN.itemsize for ids in encoded]
-            ids = np.frombuffer(b"".join([waiting.tobytes(), *encoded]), TOKEN)
-            n_tokens += len(ids) - len(waiting)
+            sizes += chunk_sizes.tolist()
+            n_tokens += len(ids)
+            ids = np.concatenate([waiting, ids])
             whole, waiting = np.split(ids, [len(ids) - len(ids) % simple8b.BLOCK_IDS])
             write_blocks(whole)
             if n_tokens >= file_tokens:

@@ -3,34 +3,33 @@
 import json
 import os
 import re
-from itertools import chain, filterfalse, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from credlens.llm.columns import offsets_of
+from credlens.llm.columns import bounded_runs, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 TOKEN = np.dtype("<u4")
+ENCODE_BYTES = 3 * 2**20
 
-# Words stay in the processor's cache between their two lookups if chunks are this small.
-ENCODE_BYTES = 256 * 2**10
-
-_REMEMBERED_WORDS = 690_000
-_WORDS_PER_CALL = 128
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+_REMEMBERED_WORDS = 850_000
+_WORDS_PER_LINE = 128
+_CALL_BYTES = 32 * 2**10
 
 
 class TextEncoder:
     """Encodes texts inside tasks: no special tokens are added, and ``end_id`` closes each text.
 
     The file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``, is read once and broadcast.
-    A plain byte-level tokenizer never joins a word with the space after it. For such a file each
-    Python worker remembers the ids of a bounded number of words and passes only new words to the
-    tokenizer, which gives the same ids several times faster.
+    A plain byte-level tokenizer never joins a word with the space or stop after it. For such a file
+    each Python worker remembers the ids of a bounded number of words and passes only new words to
+    the tokenizer, which gives the same ids several times faster.
     """
 
     def __init__(
@@ -43,27 +42,18 @@ class TextEncoder:
         tokenizer.no_padding()
         widths = _token_widths(tokenizer) if _encodes_words_apart(json.loads(definition)) else None
         # A worker keeps a broadcast value from task to task, and with it the remembered words.
-        self._shared = spark.sparkContext.broadcast((tokenizer, widths, {}))
-        self._end = _as_bytes([end_id])
+        memory = dict.fromkeys(["words", "ids"], pa.array([], pa.large_binary()))
+        self._shared = spark.sparkContext.broadcast((tokenizer, widths, memory))
+        self._end_id = end_id
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        tokenizer, widths, known = self._shared.value
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts, none null, end to end; and the number of ids of each."""
+        tokenizer, widths, memory = self._shared.value
         if widths is None:
-            return [ids + self._end for ids in _encode_whole(tokenizer, texts)]
-
-        words = [_SPACE_AFTER_WORD.split(text) for text in texts]
-        # A first word has no space before it and a last one may end in white space.
-        heads = _encode_whole(tokenizer, [parts.pop(0) for parts in words])
-        tails = _encode_whole(tokenizer, [" " + parts.pop() if parts else "" for parts in words])
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(words))))
-        known.update(zip(new, _encode_words(tokenizer, widths, new), strict=True))
-        return [
-            b"".join([head, *map(known.__getitem__, middle), tail, self._end])
-            for head, middle, tail in zip(heads, words, tails)
-        ]
+            ids, edges = _encode_whole(tokenizer, texts)
+        else:
+            ids, edges = _encode_by_words(tokenizer, widths, memory, texts)
+        return np.insert(ids, edges[1:], self._end_id), np.diff(edges) + 1
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -80,7 +70,8 @@ def _encodes_words_apart(definition: dict) -> bool:
             for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
         )
         and all(
-            re.fullmatch(r"[!-~]+", added["content"]) and not added["lstrip"] | added["rstrip"]
+            re.fullmatch(r"[<|>\w]+", added["content"], re.ASCII)
+            and not (added["lstrip"] or added["rstrip"])
             for added in definition["added_tokens"]
         )
     )
@@ -94,24 +85,75 @@ def _token_widths(tokenizer: Tokenizer) -> np.ndarray:
     return widths
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, TOKEN).tobytes()
+def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, and the edges between them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def _cut(items: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the items between each two edges, without copying them."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int64) * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
+def _is_break(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _surely_not_space(data: np.ndarray) -> np.ndarray:
+    """For the last byte of a character, true only if the character is not white space."""
+    # In UTF-8, the last byte but one of any white space beyond ASCII is at most 0xC2.
+    return (data > ord(" ")) & ((data < 0x80) | (np.roll(data, 1) > 0xC2))
+
+
+def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    """Places that no token spans: a break after a word, and a stop or comma after a letter."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = _surely_not_space(data)[:-1] & _is_break(data)[1:] | is_letter[:-1] & is_stop[1:]
+    is_edge[text_edges] = True
+    return np.flatnonzero(is_edge)
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts end to end, and the edges between the texts."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [_as_bytes(encoding.ids) for encoding in encodings]
-
-
-def _encode_words(tokenizer: Tokenizer, widths: np.ndarray, words: list[str]) -> list[bytes]:
-    """Encode the words as running text, and cut the ids where each word's bytes end."""
-    lines = [
-        " " + " ".join(words[begin : begin + _WORDS_PER_CALL])
-        for begin in range(0, len(words), _WORDS_PER_CALL)
-    ]
-    ids = b"".join(_encode_whole(tokenizer, lines))
-    word_bytes = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)) + 1
-    cuts = np.searchsorted(offsets_of(widths[np.frombuffer(ids, TOKEN)]), offsets_of(word_bytes))
-    return [ids[begin:end] for begin, end in pairwise((cuts * TOKEN.itemsize).tolist())]
+    strings, parts, sizes = texts.cast(pa.large_string()).to_pylist(), [np.empty(0, TOKEN)], []
+    for begin, end in bounded_runs(np.diff(_flat(texts)[1]), _CALL_BYTES):
+        encodings = tokenizer.encode_batch_fast(strings[begin:end], add_special_tokens=False)
+        parts.append(np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN))
+        sizes += map(len, encodings)
+    return np.concatenate(parts), offsets_of(sizes)
+
+
+def _encode_by_words(
+    tokenizer: Tokenizer, widths: np.ndarray, memory: dict[str, pa.Array], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``_encode_whole``, taking the ids of known words from the memory."""
+    data, text_edges = _flat(texts)
+    word_edges = _word_edges(data, text_edges)
+    # The words met first are mostly the frequent ones, so a full memory keeps its older half.
+    n_known = len(memory["words"])
+    n_known = n_known if n_known <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
+    words = pa.concat_arrays([memory["words"][:n_known], _cut(data, word_edges)]).dictionary_encode()
+    new_ids = _encode_words(tokenizer, widths, words.dictionary[n_known:])
+    memory.update(words=words.dictionary, ids=pa.concat_arrays([memory["ids"][:n_known], new_ids]))
+    ids, id_edges = _flat(memory["ids"].take(words.indices[n_known:]))
+    return ids.view(TOKEN), id_edges[np.searchsorted(word_edges, text_edges)] // TOKEN.itemsize
+
+
+def _encode_words(tokenizer: Tokenizer, widths: np.ndarray, words: pa.Array) -> pa.Array:
+    """The ids of each word. Most are encoded as running text, which is cut where their bytes end."""
+    data, edges = _flat(words)
+    running = _is_break(data[edges[:-1]]) & _surely_not_space(data)[edges[1:] - 1]
+    data, edges = _flat(words.filter(running))
+    ids, _ = _encode_whole(tokenizer, _cut(data, np.append(edges[::_WORDS_PER_LINE], len(data))))
+    of_running = _cut(ids, np.searchsorted(offsets_of(widths[ids]), edges))
+    of_others = _cut(*_encode_whole(tokenizer, words.filter(~running)))
+    places = np.argsort(np.argsort(~running, kind="stable"))
+    return pa.concat_arrays([of_running, of_others]).take(places)

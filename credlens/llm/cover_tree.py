@@ -54,7 +54,7 @@ class CoverTree:
                 while level >= radius:
                     level /= 2
                 owners = _net_owners(points[own], np.cos(level))
-                order = np.argsort(owners, kind="stable")
+                order = np.lexsort((owners != np.arange(size), owners))
                 ids[own], points[own] = ids[own][order], points[own][order]
                 starts = run_starts(owners[order])
             shapes.append((radius, len(nodes), len(starts)))

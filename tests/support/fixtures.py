@@ -25,16 +25,24 @@ def spark():
     return session
 
 
+class Folders(dict):
+    """Table folders by name. Those under ``TEST_DATA_DIR`` are looked up only when asked for."""
+
+    def __missing__(self, name):
+        given = {"tiny": "sf0.001", "realistic": "sf0.01", "large": "sf0.1", "odd": "odd"}
+        folder = Path(os.environ["TEST_DATA_DIR"], given[name])
+        if name == "odd" and not folder.exists():
+            pytest.skip("the tables with nulls and repeated keys are optional")
+        return str(folder)
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Table folders by name: realistic ones, one full of odd rows, and one without any rows."""
-    data = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "tiny": str(data / "sf0.001"),
-        "realistic": str(data / "sf0.01"),
-        "awkward": samples.write_folder(tmp_path_factory.mktemp("awkward"), samples.awkward()),
-        "empty": samples.write_folder(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """The given table folders, one full of made-up awkward rows, and one without any rows."""
+    return Folders(
+        awkward=samples.write_folder(tmp_path_factory.mktemp("awkward"), samples.awkward()),
+        empty=samples.write_folder(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

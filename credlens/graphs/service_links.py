@@ -10,10 +10,15 @@ from credlens.execution.scratch import materialize, measured
 from credlens.operators.cleaning import service_mentions
 
 
-def service_links(services: DataFrame) -> DataFrame:
-    """Each pair of ``record_id`` and ``base_domain`` once, materialized for repeated use."""
+def distinct_links(services: DataFrame) -> DataFrame:
+    """Each pair of ``record_id`` and ``base_domain`` once."""
     mentions = service_mentions(services).where(F.col("record_id").isNotNull())
-    return materialize(mentions.select("record_id", "base_domain").distinct(), "service-links")
+    return mentions.select("record_id", "base_domain").distinct()
+
+
+def service_links(services: DataFrame) -> DataFrame:
+    """The distinct links, materialized for repeated use."""
+    return materialize(distinct_links(services), "service-links")
 
 
 @dataclass(frozen=True)

@@ -1,43 +1,49 @@
-"""Interest themes, learned by latent Dirichlet allocation from the services that devices share."""
+"""Interest themes, learned from the services that devices share.
 
+The model is a mixture in which every device has its own weights of the themes and every theme its
+own weights of the domains. It is fitted by expectation maximization over all links, the same way at
+every size. The domains' weights are a table that is joined to the links, so the vocabulary has no
+limit and never has to fit in one place. In each pass, tasks fit the mixes of their devices against
+that table and hand on how often each theme is expected to have produced each domain.
+"""
+
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.frames import literal_table
 from credlens.execution.joins import lookup
 from credlens.execution.ranking import top_per_group
-from credlens.execution.scratch import materialize
+from credlens.execution.scratch import materialize, measured, staged
 from credlens.execution.sizing import shuffle_partitions
-from credlens.graphs.service_links import CommonServices, Support
+from credlens.execution.tasks import map_groups
+from credlens.graphs.service_links import distinct_links
 
 THEMES = 8
-VOCABULARY_SUPPORT = Support(at_least=5, one_in=1000)
+PASSES = 12
+
+# A task holds about this many links. A device with over a sixteenth of that is fitted in random
+# parts, whose expected counts add up to its mix.
+TASK_LINKS = 2**18
 
-# The model is sent to every task, so it has at most this many terms. If there are more common
-# domains, they share terms by hash.
-MAX_TERMS = 2**16
+_DEVICE_ROUNDS = 8
 
-# Online training draws as many devices as there are, in this many mini-batches, and more where
-# the batches would otherwise be too small to learn from.
-_MINI_BATCHES = 20
-_MIN_BATCH_DEVICES = 2000
+# Imagined links that keep every weight above zero.
+_DOMAIN_PRIOR = 0.2
+_THEME_PRIOR = 0.1
 
 _SERVICES_PER_LABEL = 5
-_THEME_SCHEMA = "theme int, base_domain string, probability double"
 
 
 @dataclass(frozen=True)
 class InterestModel:
     """The learned themes and the devices' mixes of them.
 
-    ``themes`` has the ``probability`` of every common ``base_domain`` within every ``theme``.
+    ``themes`` has the ``probability`` of every ``base_domain`` within every ``theme``.
     ``profiles`` has a row per ``record_id`` and ``theme``, with the theme's most telling domains
     in ``theme_services`` and a ``weight``. A device's weights add up to 1.
     """
@@ -49,67 +55,91 @@ class InterestModel:
 def learn_interests(
     services: DataFrame,
     themes: int = THEMES,
-    support: Support = VOCABULARY_SUPPORT,
-    max_terms: int = MAX_TERMS,
+    passes: int = PASSES,
     seed: int = 1,
+    task_links: int = TASK_LINKS,
 ) -> InterestModel:
-    """Learn themes from the common service domains and profile every device that has a service.
+    """Learn themes from all service domains and profile every device that has a service."""
+    names = [f"theme_{theme}" for theme in range(themes)]
+    with ExitStack() as scratch:
+        links = scratch.enter_context(staged(distinct_links(services), "service-links"))
+        links = scratch.enter_context(staged(_dealt_to_tasks(links, task_links), "dealt-links"))
+        counts = _random_counts(links, names, seed)
+        for _ in range(passes):
+            counts = scratch.enter_context(staged(counts, "theme-counts"))
+            counts = _expected_counts(links, counts, "base_domain")
+        counts = materialize(counts, "theme-counts")
+        of_devices = materialize(_expected_counts(links, counts, "record_id"), "device-themes")
+
+    described = _describe(counts)
+    smoothed = [F.col(name) + _THEME_PRIOR for name in names]
+    mix = F.array(*(count / sum(smoothed) for count in smoothed))
+    label = F.get(F.lit(_labels(described, themes)), "theme").alias("theme_services")
+    profiles = of_devices.select("record_id", F.posexplode(mix).alias("theme", "weight"))
+    return InterestModel(
+        described.drop("salience"), profiles.select("record_id", "theme", label, "weight")
+    )
 
-    A device with only rare services gets the average mix. Without any common service there is
-    nothing to tell devices apart, and all fall under one unnamed theme.
-    """
-    spark = services.sparkSession
-    common = CommonServices.of(services, support)
-    devices = common.links.select("record_id").distinct()
-    vocabulary = sorted(row.base_domain for row in common.domains.take(max_terms + 1))
-    if not vocabulary:
-        undivided = _profiles(devices.withColumn("mix", F.lit([1.0])), [""])
-        return InterestModel(literal_table(spark, [], _THEME_SCHEMA), undivided)
-    if len(vocabulary) <= max_terms:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "basket", "features")
-    else:
-        vectorizer = HashingTF(numFeatures=max_terms, inputCol="basket", outputCol="features")
-
-    # Inference costs far more than a basket's few bytes suggest, so the baskets are spread out.
-    baskets = common.baskets(min_size=1).repartition(shuffle_partitions(spark), "record_id")
-    vectors = materialize(vectorizer.transform(baskets).drop("basket"), "interest-vectors")
-    model = LDA(
-        k=themes,
-        maxIter=_MINI_BATCHES,
-        subsamplingRate=min(1.0, max(1 / _MINI_BATCHES, _MIN_BATCH_DEVICES / common.device_count)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectors)
-
-    concentration = model.estimatedDocConcentration().toArray()
-    average_mix = concentration / concentration.sum()
-    inferred = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    mixes = devices.join(inferred, "record_id", "left").select(
-        "record_id", F.coalesce("mix", F.lit(average_mix.tolist())).alias("mix")
+
+def _dealt_to_tasks(links: DataFrame, task_links: int) -> DataFrame:
+    """Add each link's ``basket``, which is its device or a part of it, and the basket's ``task``."""
+    n_parts = F.ceil(F.count("*") * 16 / task_links).alias("n_parts")
+    large = measured(links.groupBy("record_id").agg(n_parts).where("n_parts > 1"), "large-devices")
+    n_tasks = max(shuffle_partitions(links.sparkSession), links.count() // task_links)
+    basket = F.xxhash64("record_id", F.pmod(F.xxhash64("base_domain"), "n_parts"))
+    return lookup(links, large, "record_id", "left").select(
+        *links.columns, basket.alias("basket"), F.pmod(basket, F.lit(n_tasks)).alias("task")
     )
-    described = _describe(model, average_mix, vectorizer, common.domains)
-    profiles = _profiles(mixes, _labels(described, themes))
-    return InterestModel(described.select("theme", "base_domain", "probability"), profiles)
 
 
-def _describe(
-    model: LDAModel, average_mix: np.ndarray, vectorizer: Transformer, domains: DataFrame
-) -> DataFrame:
+def _random_counts(links: DataFrame, names: list[str], seed: int) -> DataFrame:
+    """Each domain's links, shared unevenly among the themes so that they can grow apart."""
+    shares = {name: F.pmod(F.xxhash64("base_domain", F.lit(name), F.lit(seed)), 1000) for name in names}
+    return links.groupBy("base_domain").agg(
+        *((F.count("*") * share / (500 * len(names))).alias(name) for name, share in shares.items())
+    )
+
+
+def _theme_totals(counts: DataFrame) -> list[float]:
+    totals = counts.agg(*(F.sum(F.col(name) + _DOMAIN_PRIOR) for name in counts.columns[1:]))
+    return [total or _DOMAIN_PRIOR for total in totals.first()]
+
+
+def _expected_counts(links: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """Per domain or device, how many of its links each theme is expected to have produced."""
+    names = counts.columns[1:]
+    joined = lookup(links, counts, "base_domain")
+    fit = partial(_fit_baskets, key, dict(zip(names, _theme_totals(counts), strict=True)))
+    by_task = map_groups(joined, ["task"], fit, joined.select(key, *names).schema.toDDL())
+    return by_task.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _fit_baskets(key: str, totals: dict[str, float], links: pa.Table) -> pa.Table:
+    baskets, keys = (links[name].combine_chunks().dictionary_encode() for name in ("basket", key))
+    basket, place = (encoded.indices.to_numpy().astype(np.intp) for encoded in (baskets, keys))
+    chances = np.array(
+        [(links[name].to_numpy() + _DOMAIN_PRIOR) / total for name, total in totals.items()]
+    )
+    shares = chances / chances.sum(axis=0)
+    for _ in range(_DEVICE_ROUNDS):
+        # A link's themes follow the other links of its basket, not itself.
+        others = np.array([np.bincount(basket, share)[basket] for share in shares]) - shares
+        shares = chances * (others + _THEME_PRIOR)
+        shares /= shares.sum(axis=0)
+    expected = {name: np.bincount(place, share) for name, share in zip(totals, shares, strict=True)}
+    return pa.table({key: keys.dictionary, **expected})
+
+
+def _describe(counts: DataFrame) -> DataFrame:
     """Each domain's ``probability`` in each theme, and its ``salience``: how far it sets the theme
     apart, which is low for domains that are popular everywhere."""
-    weights = model.topicsMatrix().toArray()
-    probabilities = weights / weights.sum(axis=0)
-    saliences = probabilities * np.log(probabilities / (probabilities @ average_mix)[:, None])
-    by_term = literal_table(
-        domains.sparkSession,
-        zip(range(len(weights)), probabilities.tolist(), saliences.tolist(), strict=True),
-        "term int, probability array<double>, salience array<double>",
-    )
-    alone = vectorizer.transform(domains.withColumn("basket", F.array("base_domain")))
-    terms = alone.select("base_domain", F.get(F.unwrap_udt("features")["indices"], 0).alias("term"))
-    per_theme = F.posexplode(F.arrays_zip("probability", "salience")).alias("theme", "values")
-    described = lookup(terms, by_term, "term").select("base_domain", per_theme)
-    return described.select("theme", "base_domain", "values.*")
+    totals = _theme_totals(counts)
+    smoothed = [F.col(name) + _DOMAIN_PRIOR for name in counts.columns[1:]]
+    per_theme = F.array(*(count / total for count, total in zip(smoothed, totals, strict=True)))
+    probability, overall = F.col("probability"), sum(smoothed) / sum(totals)
+    salience = (probability * F.log(probability / overall)).alias("salience")
+    rows = counts.select("*", F.posexplode(per_theme).alias("theme", "probability"))
+    return rows.select("theme", "base_domain", probability, salience)
 
 
 def _labels(described: DataFrame, themes: int) -> list[str]:
@@ -117,9 +147,3 @@ def _labels(described: DataFrame, themes: int) -> list[str]:
     leaders = top_per_group(described, "theme", order, _SERVICES_PER_LABEL, unique="base_domain")
     rows = sorted(leaders.collect(), key=lambda row: row.position)
     return ["/".join(row.base_domain for row in rows if row.theme == n) for n in range(themes)]
-
-
-def _profiles(mixes: DataFrame, labels: list[str]) -> DataFrame:
-    return mixes.select("record_id", F.posexplode("mix").alias("theme", "weight")).select(
-        "record_id", "theme", F.get(F.lit(labels), "theme").alias("theme_services"), "weight"
-    )

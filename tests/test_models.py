@@ -203,12 +203,14 @@ def test_nothing_is_predicted_without_something_to_learn_from(spark, labels, pre
 def test_planted_interests_are_found_and_predict_a_held_out_service(spark):
     rng = random.Random(6)
     catalog = {topic: [f"{topic}{index}.test" for index in range(12)] for topic in "abc"}
-    visits, held_out = [(1000, "https://rare.test/")], {}
-    for key in range(900):
+    visits, held_out = [(9000, "https://rare.test/")], {}
+    visits += [(key, "https://niche.test/") for key in (0, 3, 6, 9001)]
+    for key in range(2400):
         held_out[key], *seen = rng.sample(catalog["abc"[key % 3]], 6)
         visits += [(key, f"https://{name}/") for name in seen]
 
     model = interests.learn_interests(samples.child_frame(spark, "services", visits), themes=3)
+    leading = dict(model.profiles.groupBy("record_id").agg(F.max_by("theme", "weight")).collect())
 
     themes = {(row.theme, row.base_domain): row.probability for row in model.themes.collect()}
     totals, chances, labels = Counter(), Counter(), set()
@@ -216,21 +218,23 @@ def test_planted_interests_are_found_and_predict_a_held_out_service(spark):
         totals[key] += weight
         chances[key] += weight * themes.get((theme, held_out.get(key)), 0)
         labels.add(frozenset(name[0] for name in label.split("/")))
-    assert totals == pytest.approx(dict.fromkeys([*held_out, 1000], 1.0))
+    assert totals == pytest.approx(dict.fromkeys([*held_out, 9000, 9001], 1.0))
+    assert leading[9001] == leading[0]
     assert labels == {frozenset(topic) for topic in catalog}
     assert np.mean([chances[key] for key in held_out]) > 2 * (1 / 36)
 
 
-def test_without_common_services_all_devices_share_one_theme(spark):
+def test_only_devices_with_a_service_are_profiled(spark):
     services = samples.child_frame(spark, "services", [(1, "a.test"), (None, "b.test"), (2, "")])
-    assert rows_of(interests.learn_interests(services).profiles) == [(1, 0, "", 1.0)]
+    assert rows_of(interests.learn_interests(services, 1, passes=1).profiles) == [(1, 0, "a.test", 1)]
+    assert rows_of(interests.learn_interests(services.limit(0), passes=1).profiles) == []
 
 
-def test_more_common_domains_than_terms_are_all_still_described(spark, folders):
+def test_every_link_counts_even_where_devices_are_split(spark, folders, without_broadcasts):
     services = TableFolder(spark, folders["tiny"])["services"]
     baskets = Model.of_folder(folders["tiny"]).baskets()
     reach = Counter(name for basket in baskets.values() for name in basket)
-    model = interests.learn_interests(services, themes=2, max_terms=16)
-    described = [(theme, name) for name in reach if reach[name] >= 5 for theme in (0, 1)]
-    assert_same_rows(model.themes.drop("probability"), described)
-    assert_same_rows(model.profiles.groupBy("record_id").sum("weight"), [(k, 1.0) for k in baskets])
+    model = interests.learn_interests(services, themes=1, passes=1, task_links=64)
+    smoothed_total = reach.total() + 0.2 * len(reach)
+    assert_same_rows(model.themes, [(0, name, (reach[name] + 0.2) / smoothed_total) for name in reach])
+    assert_same_rows(model.profiles.select("record_id", "weight"), [(key, 1.0) for key in baskets])

@@ -1,122 +1,162 @@
-"""Communities of services, by greedy merging on weighted modularity.
+"""Communities of services, by the Louvain method on weighted modularity.
 
-The method is that of Clauset, Newman and Moore, "Finding community structure in very large
-networks", 2004, followed by moves of single nodes. Spark reduces all devices to the weights between
-common domains. The merging is sequential, so it runs on a matrix of at most ``max_matrix_nodes``
-squared; a larger graph is first contracted to that size on Spark, many merges at a time.
+Modularity is a sum over communities. So each pass deals whole communities into blocks, and a task
+rearranges the nodes of its block by local moves and merges (Blondel and others, 2008) without regard
+to the other tasks. Any number of nodes move in a pass, and no pass can lower the modularity. The
+blocks are dealt anew each time, always with the two communities that would gain most from merging
+in the same one.
 """
 
+import logging
+from contextlib import ExitStack
+from functools import partial
+from math import ceil, sqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.frames import literal_table
-from credlens.execution.joins import lookup, replace_keys
-from credlens.execution.scratch import materialize
+from credlens.execution.frames import stack
+from credlens.execution.joins import lookup
+from credlens.execution.scratch import materialize, staged
+from credlens.execution.tasks import map_groups
 from credlens.graphs.cooccurrence import shared_device_counts
 from credlens.graphs.service_links import CommonServices, Support
 
+logger = logging.getLogger(__name__)
+
 NODE_SUPPORT = Support(at_least=5, one_in=200)
-MAX_MATRIX_NODES = 2000
+BLOCK_ARCS = 2**20
 
+# The search ends after this many passes in a row that each add less than this to the modularity.
+_IDLE_PASSES = 2
+_MIN_GAIN = 1e-5
 
-def service_domain_communities(
-    services: DataFrame, support: Support = NODE_SUPPORT, max_matrix_nodes: int = MAX_MATRIX_NODES
-) -> DataFrame:
+
+def service_domain_communities(services: DataFrame, support: Support = NODE_SUPPORT) -> DataFrame:
     """Put each common service domain in a ``community``, named after its smallest member."""
     common = CommonServices.of(services, support)
-    members = common.domains.withColumn("community", F.col("base_domain"))
-    pairs = shared_device_counts(common)
-    both_ways = F.array(
-        F.struct(F.col("domain_a").alias("one"), F.col("domain_b").alias("other")),
-        F.struct(F.col("domain_b").alias("one"), F.col("domain_a").alias("other")),
+    members, _ = find_communities(shared_device_counts(common).toDF("one", "other", "weight"))
+    named = common.domains.join(members.toDF("base_domain", "community"), "base_domain", "left")
+    return named.withColumn("community", F.coalesce("community", "base_domain"))
+
+
+def find_communities(edges: DataFrame, block_arcs: int = BLOCK_ARCS) -> tuple[DataFrame, int]:
+    """``node`` and ``community`` for the ends of ``one``, ``other`` and ``weight``; and the passes.
+
+    Each edge is listed once. There are enough blocks for each to hold about ``block_arcs`` arcs
+    between communities, and at least two.
+    """
+    arcs = edges.union(edges.select("other", "one", "weight"))
+    with ExitStack() as scratch:
+        arcs = scratch.enter_context(staged(arcs, "community-arcs"))
+        n_arcs, total = arcs.agg(F.count("*"), F.sum(F.col("weight").cast("double"))).first()
+        n_blocks = max(2, ceil(sqrt(n_arcs / block_arcs)))
+        nodes = arcs.groupBy(F.col("one").alias("node")).agg(F.sum("weight").alias("strength"))
+        nodes = scratch.enter_context(staged(nodes.withColumn("community", F.col("node")), "nodes"))
+        schema = nodes.withColumn("gain", F.lit(0.0)).schema.toNullable().toDDL()
+        passes = idle = 0
+        while n_arcs and idle < _IDLE_PASSES:
+            passes += 1
+            with staged(_dealt_nodes(arcs, nodes, total, n_blocks, passes), "blocks") as dealt:
+                ends = _with_ends(arcs, dealt.select("node", "block"), "block", "other_block")
+                rows = stack([dealt, ends.where("block = other_block")])
+                improved = map_groups(rows, ["block"], partial(_improve_block, total), schema)
+                nodes = scratch.enter_context(staged(improved, "nodes"))
+            gain = nodes.agg(F.sum("gain")).first()[0]
+            idle = idle + 1 if gain < _MIN_GAIN else 0
+            logger.debug("pass %d raised the modularity by %g", passes, gain)
+        return materialize(nodes.select("node", "community"), "communities"), passes
+
+
+def _with_ends(arcs: DataFrame, values: DataFrame, name: str, other_name: str) -> DataFrame:
+    arcs = lookup(arcs, values.toDF("one", name), "one")
+    return lookup(arcs, values.toDF("other", other_name), "other")
+
+
+def _dealt_nodes(
+    arcs: DataFrame, nodes: DataFrame, total: float, n_blocks: int, seed: int
+) -> DataFrame:
+    """Add each node's ``block``. Two communities that are each other's best merge share one."""
+    between = (
+        _with_ends(arcs, nodes.select("node", "community"), "community", "partner")
+        .groupBy(F.col("community").alias("one"), F.col("partner").alias("other"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    arcs = pairs.select(F.inline(both_ways), F.col("shared_records").alias("weight"))
-
-    community_count = common.domains.count()
-    while community_count > max_matrix_nodes:
-        arcs = materialize(arcs, "community-arcs")
-        merges = materialize(_mutual_best_merges(arcs), "community-merges")
-        merged = merges.count()
-        if not merged:
-            return members
-        community_count -= merged
-        members = materialize(replace_keys(members, ["community"], merges), "community-members")
-        arcs = (
-            replace_keys(arcs, ["one", "other"], merges)
-            .groupBy("one", "other")
-            .agg(F.sum("weight").alias("weight"))
-        )
-    return replace_keys(members, ["community"], _final_communities(arcs))
-
-
-def _mutual_best_merges(arcs: DataFrame) -> DataFrame:
-    """Merge all pairs of communities that gain more from each other than from any third."""
-    strengths = arcs.groupBy("one").agg(F.sum("weight").cast("double").alias("strength"))
-    total = strengths.agg(F.sum("strength")).scalar()
-    between = arcs.where(F.col("one") != F.col("other"))
-    between = lookup(between, strengths, "one")
-    between = lookup(between, strengths.toDF("other", "other_strength"), "other")
-
-    gain = F.col("weight") - F.col("strength") * F.col("other_strength") / total
-    merge = F.struct(F.greatest("one", "other").alias("old"), F.least("one", "other").alias("new"))
-    # Equal gains are ordered by hash, or a regular graph would allow only one merge per pass.
-    preference = F.struct("gain", F.xxhash64(merge), merge)
-    return (
-        between.withColumn("gain", gain)
-        .where(F.col("gain") > 0)
-        .groupBy("one")
-        .agg(F.max_by(merge, preference).alias("merge"))
-        .groupBy("merge")
-        .count()
-        .where(F.col("count") == 2)
-        .select("merge.*")
+    sums = nodes.groupBy("community").agg(F.sum("strength").cast("double"))
+    gain = F.col("weight") - F.col("sum") * F.col("other_sum") / total
+    pair = F.xxhash64(F.least("one", "other"), F.greatest("one", "other"))
+    best_pairs = (
+        _with_ends(between, sums, "sum", "other_sum")
+        .where((F.col("one") != F.col("other")) & (gain > 0))
+        .groupBy(F.col("one").alias("community"))
+        .agg(F.max(F.struct(gain, pair.alias("pair")))["pair"].alias("pair"))
+    )
+    lot = F.xxhash64(F.coalesce("pair", F.xxhash64("community")), F.lit(seed))
+    return lookup(nodes, best_pairs, "community", "left").select(
+        "node", "strength", "community", F.pmod(lot, F.lit(n_blocks)).alias("block")
     )
 
 
-def _final_communities(arcs: DataFrame) -> DataFrame:
-    """Map each community of a size-checked graph to the one it ends up in."""
-    cells = arcs.where(F.col("one") <= F.col("other")).toArrow()
-    names = sorted({name for end in ("one", "other") for name in cells[end].unique().to_pylist()})
-    known = pa.array(names, pa.string())
-    one, other = (pc.index_in(cells[end], known).to_numpy() for end in ("one", "other"))
-    weights = np.zeros((len(names), len(names)))
-    weights[one, other] = weights[other, one] = cells["weight"].to_numpy()
-    merges = zip(names, (names[label] for label in _partition(weights)), strict=True)
-    return literal_table(arcs.sparkSession, merges, "old string, new string")
-
-
-def _partition(weights: np.ndarray) -> np.ndarray:
-    """Label every node of a weight matrix by the lowest node of its community."""
-    strengths = weights.sum(axis=1)
-    gains = weights * strengths.sum() - np.outer(strengths, strengths)
-    np.fill_diagonal(gains, 0)
-    labels = _move_single_nodes(gains, _merge_best_pairs(gains.copy()))
-    _, lowest, community = np.unique(labels, return_index=True, return_inverse=True)
-    return lowest[community]
-
-
-def _merge_best_pairs(gains: np.ndarray) -> np.ndarray:
-    """Always merge the two communities that gain most, until no two gain."""
-    labels = np.arange(len(gains))
-    while gains.max(initial=0) > 0:
-        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-        gains[kept] = gains[:, kept] = gains[kept] + gains[absorbed]
-        gains[absorbed] = gains[:, absorbed] = gains[kept, kept] = 0
-        labels[labels == absorbed] = kept
-    return labels
+def _improve_block(total: float, block: pa.Table) -> pa.Table:
+    """The block's nodes in better communities, each with its share of the modularity gained."""
+    nodes = block.select(["node", "strength", "community"]).drop_null().sort_by("node")
+    names, strengths = nodes["node"].combine_chunks(), nodes["strength"].to_numpy() / total
+    arcs = block.select(["one", "other", "weight"]).drop_null()
+    one, other, before = (
+        pc.index_in(column, names).to_numpy().astype(np.int64)
+        for column in (arcs["one"], arcs["other"], nodes["community"])
+    )
+    weights = arcs["weight"].to_numpy() / total
+
+    def modularity(labels: np.ndarray) -> float:
+        inside = weights[labels[one] == labels[other]].sum()
+        return inside - (np.bincount(labels, strengths) ** 2).sum()
+
+    # Starting afresh as well lets a community fall apart that was formed on too narrow a view.
+    starts = (before, np.arange(len(names)))
+    after = max((_louvain(one, other, weights, strengths, start) for start in starts), key=modularity)
+    _, lowest, community = np.unique(after, return_index=True, return_inverse=True)
+    gain = np.full(len(names), (modularity(after) - modularity(before)) / len(names))
+    return pa.table(
+        [names, nodes["strength"], names.take(lowest[community]), gain],
+        ["node", "strength", "community", "gain"],
+    )
 
 
-def _move_single_nodes(gains: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Undo early merges that turned out badly. Every move raises the modularity further."""
-    noise = 1e-9 * np.abs(gains).max(initial=0)
+def _louvain(
+    one: np.ndarray, other: np.ndarray, weights: np.ndarray, strengths: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Move single nodes and then whole communities, in turn, until neither gains."""
+    alone = np.arange(len(labels))
+    while True:
+        labels = _move_nodes(one, other, weights, strengths, labels)
+        sums = np.bincount(labels, strengths, len(labels))
+        merged = _move_nodes(labels[one], labels[other], weights, sums, alone)
+        if np.array_equal(merged, alone):
+            return labels
+        labels = merged[labels]
+
+
+def _move_nodes(
+    one: np.ndarray, other: np.ndarray, weights: np.ndarray, strengths: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Move each node to the neighbouring community that gains most, until none moves."""
+    order = np.flatnonzero(one != other)
+    order = order[np.lexsort((other[order], one[order]))]
+    linked, begins = np.unique(one[order], return_index=True)
+    labels, sums = labels.copy(), np.bincount(labels, strengths, len(labels))
     moved = True
     while moved:
         moved = False
-        for node, row in enumerate(gains):
-            pull = np.bincount(labels, weights=row, minlength=len(labels))
-            if pull.max() > pull[labels[node]] + noise:
-                labels[node], moved = pull.argmax(), True
+        for node, own in zip(linked, np.split(order, begins[1:])):
+            sums[labels[node]] -= strengths[node]
+            choices = np.append(labels[node], labels[other[own]])
+            pulls = np.bincount(choices[1:], weights[own], len(labels))[choices]
+            pulls -= strengths[node] * sums[choices]
+            if pulls.max() > pulls[0] + 1e-12:
+                labels[node], moved = choices[pulls.argmax()], True
+            sums[labels[node]] += strengths[node]
     return labels

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from math import log2
 
 import pytest
 
@@ -112,18 +113,15 @@ def test_support_is_inclusive_and_counts_devices_with_only_rare_services(spark):
     assert_same_rows(found, [("a.test/b.test", 2, 4, 4 / 31)])
 
 
-@pytest.mark.parametrize(
-    ("tables", "matrix_nodes"),
-    [("tiny", 1000), ("realistic", 1000), ("realistic", 70), ("awkward", 1000)],
-)
-def test_communities_reach_the_modularity_of_greedy_merging(spark, folders, tables, matrix_nodes):
+@pytest.mark.parametrize("tables", ["tiny", "realistic", "odd", "awkward"])
+def test_communities_reach_the_modularity_of_greedy_merging(spark, folders, tables):
     baskets = list(Model.of_folder(folders[tables]).baskets().values())
     reach = Counter(name for basket in baskets for name in basket)
     nodes = {name for name, count in reach.items() if count >= max(5, len(baskets) / 200)}
     weights = pair_counts(baskets, nodes)
 
     services = TableFolder(spark, folders[tables])["services"]
-    rows = communities.service_domain_communities(services, max_matrix_nodes=matrix_nodes).collect()
+    rows = communities.service_domain_communities(services).collect()
 
     assert_same_rows([row[:2] for row in rows], [(name, reach[name]) for name in nodes])
     groups = groups_of((row.base_domain, row.community) for row in rows)
@@ -131,11 +129,26 @@ def test_communities_reach_the_modularity_of_greedy_merging(spark, folders, tabl
     assert modularity(weights, groups) >= 0.95 * modularity(weights, greedy_groups(weights, nodes))
 
 
-@pytest.mark.parametrize("matrix_nodes", [0, 1000])
-def test_separate_cliques_are_communities_and_loners_stand_alone(spark, matrix_nodes):
+def test_hubs_are_clustered_in_few_passes(spark):
+    rng = random.Random(3)
+    weights = Counter({(a, b): 20 for a, b in combinations(range(5), 2)})
+    for leaf in range(5, 305):
+        weights[leaf % 5, leaf] += 5
+        weights[rng.randrange(leaf), leaf] += 1
+    edges = [(*pair, weight) for pair, weight in weights.items()]
+
+    graph = literal_table(spark, edges, "one long, other long, weight long")
+    members, passes = communities.find_communities(graph, block_arcs=100)
+
+    greedy = modularity(weights, greedy_groups(weights, range(305)))
+    assert modularity(weights, groups_of(members.collect())) >= 0.95 * greedy
+    assert passes <= 2 * log2(305)
+
+
+def test_separate_cliques_are_communities_and_loners_stand_alone(spark):
     cliques = [{"a.test", "b.test", "c.test"}, {"x.test", "y.test"}, {"alone.test"}]
     services = services_of(spark, cliques * 6 + [{"c.test", "x.test"}])
-    result = communities.service_domain_communities(services, max_matrix_nodes=matrix_nodes)
+    result = communities.service_domain_communities(services)
     assert groups_of(result.drop("distinct_records").collect()) == set(map(frozenset, cliques))
 
 

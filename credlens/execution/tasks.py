@@ -7,8 +7,10 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -47,6 +49,18 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_values(value: Column, function: Callable, returns: DataType) -> Column:
+    """Apply a function of this library to the values that are not null, in Arrow batches."""
+    arrow_type = to_arrow_type(returns)
+
+    def on_batch(values: pa.Array) -> pa.Array:
+        results = [None if item is None else function(item) for item in values.to_pylist()]
+        return pa.array(results, arrow_type)
+
+    send_code_with_tasks()
+    return F.arrow_udf(on_batch, returns)(value)
+
+
 def in_chunks(batches: Batches, chunk_bytes: int) -> Iterator[pa.Table]:
     """Gather a task's Arrow batches into tables of about ``chunk_bytes``, which bounds memory."""
     held, size = [], 0

@@ -2,7 +2,8 @@
 
 ``from_json`` alone is too forgiving to check a file: it stops reading after the first value, and
 it renders a string and the JSON text of any other value alike. ``parse_object`` closes the first
-gap and ``tag_strings`` the second, so no document has to pass through Python.
+gap and ``tag_strings`` the second, so ordinary documents never pass through Python. A document that
+this parser rejects may only have met one of its limits; ``exact_json`` has the last word on it.
 """
 
 from uuid import uuid4
@@ -21,8 +22,6 @@ _STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
-    "maxNestingDepth": "100000",
-    "maxNumLen": "100000",
     "maxStringLen": str(2**31 - 1),
 }
 
@@ -33,6 +32,7 @@ _TYPE_BY_INITIAL = {
     "{": "object",
     "t": "boolean",
     "f": "boolean",
+    "n": "null",
 }
 
 
@@ -60,6 +60,11 @@ def parsed_value(envelope: Column) -> Column:
     return F.get(envelope[_SEAL], 0)
 
 
+def parsed_fields(envelope: Column) -> Column:
+    """The struct that ``parse_object`` read, with just the fields that were asked for."""
+    return parsed_value(envelope).dropFields(_SEAL)
+
+
 def is_conforming(envelope: Column) -> Column:
     """True if ``parse_object`` met exactly one object whose values all fit the schema."""
     checks = (
@@ -70,6 +75,11 @@ def is_conforming(envelope: Column) -> Column:
     return F.coalesce(checks, F.lit(False))
 
 
+def may_alter_numbers(text: Column) -> Column:
+    """True if the document may hold a fraction, an exponent or -0, which Spark would rewrite."""
+    return text.rlike(r"[\[,:]\s*+(?:-0|-?[0-9]++[.eE])")
+
+
 def last_entries(members: Column) -> Column:
     """The entries of an object parsed as a map, keeping only the last of a repeated key."""
     keys = F.map_keys(members)
@@ -107,6 +117,11 @@ def json_type(tagged: Column) -> Column:
     return kind.otherwise("number")
 
 
+def tagged_initial(value: str) -> str:
+    """As much of a value's JSON text as ``json_type`` needs."""
+    return STRING_TAG if value.startswith('"') else value[0]
+
+
 def integer_id(text: Column) -> Column:
     """A signed 64-bit integer from ASCII digits, with optional sign and spaces; else null."""
     return F.when(text.rlike(r"\A *+[+-]?[0-9]++ *+\z"), F.trim(text).try_cast("long"))

@@ -6,8 +6,9 @@ from pyspark.sql.types import MapType, StringType
 
 from credlens.execution.frames import stack, with_column_once
 from credlens.execution.joins import lookup, stored_rows_for
-from credlens.execution.scratch import materialize
-from credlens.functions import documents
+from credlens.execution.scratch import materialize, staged
+from credlens.execution.tasks import map_values
+from credlens.functions import documents, exact_json
 from credlens.operators.file_parsing import (
     DOCUMENT_SCHEMA,
     LIST_KEYS,
@@ -18,6 +19,8 @@ from credlens.operators.file_parsing import (
 )
 from credlens.schemas import CHILD_TABLES, LEDGER, RECORD_COLUMNS, RECORDS, Tables
 
+_MEMBERS = MapType(StringType(), StringType())
+
 
 def repeated_id_conflicts(files: DataFrame) -> DataFrame:
     """Ids carried by several good files, whose extra elements inflate every count.
@@ -46,7 +49,12 @@ def redelivered_files(files: DataFrame, tables: Tables) -> DataFrame:
     A file whose ``elements`` are all stored is a copy, or was imported by a tool that stopped
     before writing its ledger row. Importing it would count every value twice.
     """
-    good = materialize(good_files(parse_files(files)).select("filename", "id", *LIST_KEYS), "lists")
+    lists = good_files(parse_files(files)).select("filename", "id", *LIST_KEYS)
+    with staged(lists, "delivered-lists") as good:
+        return materialize(_stored_shares(good, tables), "redelivered-files")
+
+
+def _stored_shares(good: DataFrame, tables: Tables) -> DataFrame:
     untried = good.select("filename", "id").join(tables[LEDGER], "filename", "anti")
     suspects = materialize(lookup(untried, tables[RECORDS].select("id"), "id", "semi"), "suspects")
 
@@ -81,12 +89,14 @@ def file_key_profile(files: DataFrame) -> DataFrame:
     Every file that is one JSON object counts, usable or not. Of a key that a file repeats, only
     the last value counts.
     """
-    tagged = documents.tag_strings(documents.utf8_text(F.col("content")))
-    envelope = documents.parse_object(tagged, MapType(StringType(), StringType()))
+    text, envelope = documents.utf8_text(F.col("content")), F.col("envelope")
+    parsed = documents.parse_object(documents.tag_strings(text), _MEMBERS)
+    conforms = documents.is_conforming(envelope)
+    read_again = map_values(F.when(~conforms, text), _tagged_members, _MEMBERS)
+    members = F.when(conforms, documents.parsed_value(envelope)).otherwise(read_again)
     return (
-        with_column_once(files, "envelope", envelope)
-        .where(documents.is_conforming(F.col("envelope")))
-        .select(F.inline(documents.last_entries(documents.parsed_value(F.col("envelope")))))
+        with_column_once(with_column_once(files, "envelope", parsed), "members", members)
+        .select(F.inline(documents.last_entries(F.col("members"))))
         .groupBy(
             documents.untagged(F.col("key")).alias("key_name"),
             documents.json_type(F.col("value")).alias("json_type"),
@@ -94,3 +104,10 @@ def file_key_profile(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("file_count"))
         .withColumn("is_imported", F.col("key_name").isin(DOCUMENT_SCHEMA.names))
     )
+
+
+def _tagged_members(text: str) -> dict[str, str]:
+    return {
+        documents.STRING_TAG + key: documents.tagged_initial(value[0])
+        for key, value in (exact_json.object_members(text) or {}).items()
+    }

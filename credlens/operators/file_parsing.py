@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from credlens.execution.frames import with_column_once
 from credlens.execution.joins import stored_rows_for
-from credlens.functions import documents
+from credlens.execution.tasks import map_values
+from credlens.functions import documents, exact_json
 from credlens.operators.file_selection import numbered_files
 from credlens.schemas import CHILD_TABLES, RECORD_COLUMNS, ChildTable
 
@@ -20,9 +21,8 @@ DOCUMENT_SCHEMA = StructType(
     + [StructField(key, ArrayType(StringType())) for key in LIST_KEYS]
 )
 
-_TAGGED_LISTS = StructType(
-    [StructField(documents.STRING_TAG + key, StringType()) for key in LIST_KEYS]
-)
+# A JSON object's imported values, and the first list key that holds neither an array nor null.
+_READING = StructType().add("document", DOCUMENT_SCHEMA).add("bad_list", StringType())
 
 MAX_ERROR_LENGTH = 1000
 
@@ -35,24 +35,30 @@ def parse_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     64-bit integer id) and ``list`` (a list key holds neither an array nor null). ``error_msg``
     says the same in words. The record's columns and the five lists follow; they mean something
     only for good files. The columns in ``keep`` are passed through. Works on streams too.
+
+    Keys, numbers and nesting have no limit, and numbers keep their text. Only the contents that
+    Spark's parser rejects, or whose numbers it could alter, are sent to Python and read again.
     """
-    text, envelope, raw_lists = F.col("text"), F.col("envelope"), F.col("raw_lists")
-    # Only a file that does not fit the schema is read again, to tell bad syntax from a bad list.
-    second_reading = F.when(
-        ~documents.is_conforming(envelope),
-        documents.parse_object(documents.tag_strings(text), _TAGGED_LISTS),
+    text, envelope = F.col("text"), F.col("envelope")
+    doubtful = ~documents.is_conforming(envelope) | documents.may_alter_numbers(text)
+    first_reading = F.struct(
+        documents.parsed_fields(envelope).alias("document"),
+        F.lit(None).cast("string").alias("bad_list"),
     )
     parsed = files.select(
         "filename",
         *keep,
-        F.col("content").isNull().alias("unreadable"),
+        F.octet_length("content").alias("n_bytes"),
         documents.utf8_text(F.col("content")).alias("text"),
     )
     parsed = with_column_once(parsed, "envelope", documents.parse_object(text, DOCUMENT_SCHEMA))
-    parsed = with_column_once(parsed, "raw_lists", second_reading)
-    parsed = with_column_once(parsed, "fault", _fault(text, envelope, raw_lists))
+    parsed = with_column_once(parsed, "doubtful_text", F.when(doubtful, text))
+    second_reading = map_values(F.col("doubtful_text"), _read_exactly, _READING)
+    reading = F.when(F.col("doubtful_text").isNull(), first_reading).otherwise(second_reading)
+    parsed = with_column_once(parsed, "reading", reading)
+    parsed = with_column_once(parsed, "fault", _fault(F.col("n_bytes"), text, F.col("reading")))
 
-    document = documents.parsed_value(envelope)
+    document = F.col("reading.document")
     typed = {
         "id": documents.integer_id(document["id"]),
         "timestamp": documents.calendar_day(document["timestamp"]),
@@ -61,22 +67,31 @@ def parse_files(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parsed.select("filename", *keep, "fault.reason", "fault.error_msg", *values)
 
 
-def _fault(text: Column, envelope: Column, raw_lists: Column) -> Column:
+def _read_exactly(text: str) -> dict | None:
+    members = exact_json.object_members(text)
+    if members is None:
+        return None
+    document = {key: exact_json.value_text(members.get(key, ["null"])) for key in RECORD_COLUMNS}
+    lists = {key: members[key] for key in LIST_KEYS if members.get(key, ["null"]) != ["null"]}
+    bad_list = next((key for key, value in lists.items() if value[0] != "["), None)
+    if bad_list is None:
+        for key, value in lists.items():
+            document[key] = [exact_json.value_text(item) for item in exact_json.items(value)]
+    return {"document": document, "bad_list": bad_list}
+
+
+def _fault(n_bytes: Column, text: Column, reading: Column) -> Column:
     def fault(reason: str, message: Column | str) -> Column:
         shortened = F.substring(F.lit(message), 1, MAX_ERROR_LENGTH)
         return F.struct(F.lit(reason).alias("reason"), shortened.alias("error_msg"))
 
-    raw_id = documents.parsed_value(envelope)["id"]
-    lists = documents.parsed_value(raw_lists)
-    bad_list = F.coalesce(
-        *(F.when(~lists[documents.STRING_TAG + key].startswith("["), key) for key in LIST_KEYS)
-    )
-    is_object = documents.is_conforming(envelope) | documents.is_conforming(raw_lists)
+    raw_id, bad_list = reading["document"]["id"], reading["bad_list"]
+    not_json = "the content is not exactly one standard JSON object"
     return (
-        F.when(F.col("unreadable"), fault("unreadable", "the file cannot be opened"))
+        F.when(n_bytes.isNull(), fault("unreadable", "the file cannot be opened"))
         .when(text.isNull(), fault("encoding", "the content is not valid UTF-8"))
-        .when(text == "", fault("json", "the file is empty"))
-        .when(~is_object, fault("json", "the content is not exactly one standard JSON object"))
+        .when(n_bytes == 0, fault("json", "the file is empty"))
+        .when(reading.isNull(), fault("json", not_json))
         .when(raw_id.isNull(), fault("id", "id is missing or null"))
         .when(
             documents.integer_id(raw_id).isNull(),

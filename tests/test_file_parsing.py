@@ -1,10 +1,12 @@
 """Verdicts and values of device files, against Python's strict JSON parser."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
+from credlens.functions import exact_json
 from credlens.operators import delivery_audit, file_parsing
 from credlens.queries import deliveries
 from credlens.schemas import RECORD_COLUMNS
@@ -81,6 +83,52 @@ def test_very_long_values_are_read_whole(spark):
     assert bad.reason == "list"
 
 
+def test_long_keys_long_numbers_and_deep_nesting_fail_no_file_and_lose_no_value(spark):
+    arrays, objects = "[" * 1001 + "]" * 1001, '{"a":' * 1001 + "1" + "}" * 1001
+    members = [
+        f'"{"k" * 50_001}": 1',
+        f'"other": {"9" * 100_001}',
+        f'"other": {"[" * 100_001 + "]" * 100_001}',
+        f'"other": {objects}',
+        f'"keyboard": {arrays}',
+        f'"keyboard": {objects}',
+        f'"usernames": ["a", {arrays}, {"9" * 1001}]',
+    ]
+    contents = [f'{{{member}, "id": 3}}'.encode() for member in members]
+    rows = parse(spark, contents)
+    assert [(row.reason, row.id) for row in rows] == [(None, 3)] * 7
+    assert [row.keyboard for row in rows] == [None] * 4 + [arrays, objects, None]
+    assert rows[-1].usernames == ["a", arrays, "9" * 1001]
+
+    files = samples.files_frame(spark, {str(n): data for n, data in enumerate(contents)})
+    kinds = [("k" * 50_001, "number"), ("other", "number"), ("usernames", "array")]
+    kinds += [(key, kind) for key in ("other", "keyboard") for kind in ("array", "object")]
+    expected = [("id", "number", 7), *((*kind, 1) for kind in kinds)]
+    assert_same_rows(delivery_audit.file_key_profile(files).drop("is_imported"), expected)
+
+
+def test_numbers_keep_their_text(spark):
+    numbers = "1e400 2e400 1e-400 12345678901234567890.5 12345678901234567891.5 1.50 -0 1E+2".split()
+    contents = [f'{{"id": 1, "country":\n{n}, "passwords": [{n}, {{"a": [ {n} ]}}]}}' for n in numbers]
+    rows = parse(spark, [text.encode() for text in contents])
+    assert [row.country for row in rows] == numbers
+    assert [row.passwords for row in rows] == [[n, f'{{"a":[{n}]}}'] for n in numbers]
+
+
+def test_ordinary_files_never_reach_the_python_reader(spark, monkeypatch):
+    monkeypatch.setattr(file_parsing, "_read_exactly", lambda text: 1 / 0)
+    ordinary = samples.document(id=1, device_ip_addr="192.0.2.7", passwords=["1e5f", 12], other={})
+    assert parse(spark, [ordinary])[0].passwords == ["1e5f", "12"]
+
+
+def test_the_exact_reader_accepts_what_a_strict_parser_does():
+    for data in corrupted_documents(20_000):
+        text = data.decode(errors="ignore")
+        expected, members = brute_force.json_object(text.encode()), exact_json.object_members(text)
+        assert (members is None) == (expected is None), text
+        assert [json.loads("".join(v)) for v in (members or {}).values()] == [*(expected or {}).values()]
+
+
 @pytest.mark.parametrize("tables", TABLES)
 def test_validate_files(spark, folders, tables):
     files = brute_force.read_files(folders[tables])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import stack
-from credlens.operators.passwords import weak_password_rows, weak_passwords
+from credlens.execution.joins import lookup
+from credlens.execution.scratch import measured
+from credlens.operators.passwords import weak_tokens
 from credlens.schemas import CHILD_TABLES, COUNT_COLUMNS, PASSWORDS, RECORDS, ChildTable, Tables
 from credlens.settings import WEAK_THRESHOLD
 
@@ -36,18 +38,17 @@ def child_counts(rows: DataFrame, child: ChildTable) -> DataFrame:
     return sum_tallies([tally(rows, child.count_column)])
 
 
-def assemble_facts(
-    records: DataFrame, tallies: Sequence[DataFrame], weak_rows: DataFrame | None = None
-) -> DataFrame:
+def assemble_facts(records: DataFrame, tallies: Sequence[DataFrame]) -> DataFrame:
     """One row per record with its summed tallies, 0 where it has none.
 
-    With ``weak_rows``, the flag says whether the record is among them. The tallies are summed
-    before the only join, which is therefore one-to-one however large a record is.
+    A tally of ``WEAK_FLAG`` becomes the flag. The tallies are summed before the only join, which is
+    therefore one-to-one however large a record is.
     """
-    flag = [] if weak_rows is None else [tally(weak_rows, WEAK_FLAG)]
-    totals = sum_tallies([*tallies, *flag])
-    facts = record_headers(records).join(totals, "record_id", "left").fillna(0, totals.columns[1:])
-    return facts.withColumn(WEAK_FLAG, F.col(WEAK_FLAG) > 0) if flag else facts
+    totals = sum_tallies(tallies)
+    counts = [F.zeroifnull(name).alias(name) for name in COUNT_COLUMNS if name in totals.columns]
+    flag = [F.col(WEAK_FLAG).isNotNull().alias(WEAK_FLAG)] if WEAK_FLAG in totals.columns else []
+    facts = record_headers(records).join(totals, "record_id", "left")
+    return facts.select("record_id", *HEADER_COLUMNS, *counts, *flag)
 
 
 def counted_records(tables: Tables, children: Sequence[ChildTable] = CHILD_TABLES) -> DataFrame:
@@ -64,13 +65,16 @@ def flagged_records(
     """Fact rows with the flag, straight from the base tables, counting only ``children``.
 
     Unless the ``weak`` tokens are given, they are found in the whole ``passwords`` table, whatever
-    is filtered afterwards.
+    is filtered afterwards. One scan of that table then gives both its count and the flag.
     """
     passwords = tables[PASSWORDS.name]
-    if weak is None:
-        weak = weak_passwords(passwords, threshold)
-    weak_rows = weak_password_rows(passwords, weak)
-    return assemble_facts(tables[RECORDS], _child_tallies(tables, children), weak_rows)
+    tokens = (weak_tokens(passwords, threshold) if weak is None else weak).select("password")
+    one = F.lit(1).cast("long")
+    marks = measured(tokens, "weak-tokens").withColumn(WEAK_FLAG, one)
+    count = [one.alias(PASSWORDS.count_column)] if PASSWORDS in children else []
+    marked = lookup(passwords, marks, "password", "left" if count else "inner")
+    others = _child_tallies(tables, [child for child in children if child != PASSWORDS])
+    return assemble_facts(tables[RECORDS], [marked.select("record_id", *count, WEAK_FLAG), *others])
 
 
 def _child_tallies(tables: Tables, children: Sequence[ChildTable]) -> list[DataFrame]:

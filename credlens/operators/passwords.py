@@ -17,12 +17,18 @@ from credlens.settings import WEAK_THRESHOLD
 SWEEP_THRESHOLDS = (10, 50, 100, 500, 1000, 5000)
 
 
-def weak_passwords(passwords: DataFrame, threshold: int = WEAK_THRESHOLD) -> DataFrame:
-    """Occurrences and distinct records of the tokens with more than ``threshold`` rows."""
-    counts = usage_counts(clean_passwords(passwords), "password", count="occurrences")
+def weak_tokens(passwords: DataFrame, threshold: int = WEAK_THRESHOLD) -> DataFrame:
+    """``password`` and ``occurrences`` of the tokens with more than ``threshold`` rows."""
+    counts = clean_passwords(passwords).groupBy("password").agg(F.count("*").alias("occurrences"))
     return counts.where(F.col("occurrences") > threshold)
 
 
+def weak_passwords(passwords: DataFrame, threshold: int = WEAK_THRESHOLD) -> DataFrame:
+    """The weak tokens with their distinct records, which are counted for no other token."""
+    weak_rows = weak_password_rows(passwords, weak_tokens(passwords, threshold))
+    return usage_counts(weak_rows, "password", count="occurrences")
+
+
 def top_weak_passwords(weak: DataFrame, limit: int = 50) -> DataFrame:
     """The most frequent of the weak passwords."""
     return ranked(weak, "occurrences", "password").limit(limit)
@@ -41,8 +47,7 @@ def weak_threshold_sweep(
     A record is weak at every threshold below the count of its most frequent token, so one pass
     answers all thresholds.
     """
-    tokens = weak_passwords(passwords, min(thresholds)).select("password", "occurrences")
-    tokens = measured(tokens, "frequent-tokens")
+    tokens = measured(weak_tokens(passwords, min(thresholds)), "frequent-tokens")
     worst_tokens = (
         lookup(passwords, tokens, "password")
         .groupBy(F.col("record_id").alias("id"))

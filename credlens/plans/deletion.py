@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from credlens.execution.scratch import staged
 from credlens.execution.tasks import side_by_side
+from credlens.plans.derived import refresh_stored_tables
 from credlens.plans.setup import table_status
 from credlens.schemas import CHILD_TABLES, RECORDS
 from credlens.sources.warehouse import Warehouse
@@ -13,10 +14,10 @@ from credlens.sources.warehouse import Warehouse
 def delete_records(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Take the records named in ``requests.record_id`` out of the base tables, with their children.
 
-    The six tables change in one commit, so no reader ever meets a new orphan. Rows of an id that
-    is not in ``records`` stay, and so does the ledger, which keeps the files from being imported
-    again. Refresh the derived tables afterwards; the bytes are gone once the warehouse's unused
-    folders are cleared. Returns each base table's rows before, deleted and after.
+    The six tables and the stored derived tables change in one commit, so no reader ever meets a new
+    orphan or a deleted record's facts. Rows of an id that is not in ``records`` stay, and so does
+    the ledger, which keeps the files from being imported again. The bytes are gone once the
+    warehouse's unused paths are cleared. Returns each base table's rows before, deleted and after.
     """
     before = warehouse.snapshot()
     change = warehouse.begin()
@@ -29,6 +30,7 @@ def delete_records(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
             change.remove_rows(name, doomed.toDF(keys[name]), keys[name])
 
         side_by_side(warehouse.spark, remove, keys)
+    refresh_stored_tables(change)
     change.commit()
 
     old = table_status(before).select("table_name", F.col("row_count").alias("rows_before"))

@@ -48,7 +48,8 @@ class _Recipe:
 def _build_facts(
     records: DataFrame, passwords: DataFrame, weak: DataFrame, *counts: DataFrame
 ) -> DataFrame:
-    rows = facts.assemble_facts(records, counts, weak_password_rows(passwords, weak))
+    weak_rows = facts.tally(weak_password_rows(passwords, weak), facts.WEAK_FLAG)
+    rows = facts.assemble_facts(records, [*counts, weak_rows])
     # Studies filter on these two columns, and Parquet can skip pages only if they are in order.
     return rows.sortWithinPartitions("country", "timestamp")
 
@@ -128,13 +129,28 @@ def build_derived_tables(
         if name in wanted
         and (name not in change or (refresh and not is_current(change, name, threshold)))
     ]
-    _write(change, {name: recipes[name] for name in due if name != FACTS})
-    _write(change, {name: recipes[name] for name in due if name == FACTS})
+    _write_in_order(change, {name: recipes[name] for name in due})
     change.commit()
     logger.info("derived tables written: %s", due)
     return due
 
 
+def refresh_stored_tables(change: Change) -> None:
+    """Bring the derived tables that exist up to date within a change, at their own threshold."""
+    threshold = change.marks.get(_mark(WEAK_PASSWORDS), {}).get("parameter", WEAK_THRESHOLD)
+    outdated = {
+        name: recipe
+        for name, recipe in _recipes(threshold).items()
+        if name in change and not is_current(change, name, threshold)
+    }
+    _write_in_order(change, outdated)
+
+
+def _write_in_order(change: Change, recipes: dict[str, _Recipe]) -> None:
+    _write(change, {name: recipe for name, recipe in recipes.items() if name != FACTS})
+    _write(change, {name: recipe for name, recipe in recipes.items() if name == FACTS})
+
+
 def _write(change: Change, recipes: dict[str, _Recipe]) -> None:
     """Write tables that do not depend on each other, side by side."""
     rows = {}

@@ -43,21 +43,22 @@ def test_a_rerun_builds_only_what_is_missing(filled):
 @pytest.mark.parametrize("event", ["import", "deletion"])
 def test_refreshed_tables_equal_a_fresh_build(spark, folders, filled, warehouse, event):
     given = TableFolder(spark, folders["awkward"])
-    build_derived_tables(filled)
+    build_derived_tables(filled, threshold=2)
     if event == "import":
         import_files(given["device_files"], filled)
     else:
         delete_records(filled, given["deletion_requests"])
     assert build_derived_tables(filled) == []
-    assert not derived.is_current(filled.snapshot(), derived.FACTS)
+    assert derived.is_current(filled.snapshot(), derived.FACTS, 2) == (event == "deletion")
 
-    assert build_derived_tables(filled, refresh=True) == list(DERIVED_TABLES)
+    outdated = list(DERIVED_TABLES) if event == "import" else []
+    assert build_derived_tables(filled, threshold=2, refresh=True) == outdated
     assert len(filled.snapshot().loads(derived.CLEAN_PASSWORDS)) == (2 if event == "import" else 1)
 
     copy = warehouse.begin()
     copy.append({name: filled[name] for name in DATA_TABLES})
     copy.commit()
-    build_derived_tables(warehouse)
+    build_derived_tables(warehouse, threshold=2)
     for name in DERIVED_TABLES:
         assert_same_rows(filled[name], warehouse[name])
 

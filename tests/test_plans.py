@@ -25,13 +25,9 @@ def operators(plan):
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
-        ("parse_file_records", 0),
-        ("explode_file_lists", 0),
         ("valid_domains", 0),
-        ("file_key_profile", 1),
         ("approx_service_domain_reach", 1),
         ("top_service_domains", 2),
-        ("top_weak_passwords", 2),
         ("domain_service_coverage", 2),
         ("repeat_infection_episodes", 2),
         ("password_count_summary", 3),
@@ -49,8 +45,25 @@ def test_a_url_is_normalized_once_although_its_result_is_filtered(plan_of):
     assert plan_of("top_service_domains").count("lower(") == 1
 
 
-def test_a_file_is_parsed_once_and_only_a_doubtful_one_again(plan_of):
-    assert plan_of("explode_file_lists").count("from_json(") == 2
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("parse_file_records", 0), ("explode_file_lists", 0), ("file_key_profile", 1)],
+)
+def test_a_file_is_parsed_once_and_only_a_doubtful_one_again(plan_of, name, shuffles):
+    plan = plan_of(name)
+    used = operators(plan)
+    assert (plan.count("from_json("), used.count("ArrowEvalPython")) == (1, 1)
+    assert used.count("Exchange") == shuffles
+
+
+def test_distinct_records_are_counted_only_for_weak_tokens(plan_of, without_broadcasts):
+    used = operators(plan_of("top_weak_passwords"))
+    assert used.index("SortMergeJoin") < used.index("HashAggregate")
+    assert used.count("Exchange") == 2
+
+
+def test_one_scan_gives_the_password_count_and_the_weak_flag(plan_of, without_broadcasts):
+    assert plan_of("focus_records").count("passwords.parquet") == 1
 
 
 def test_the_focus_filter_reaches_parquet_and_counting_reads_no_values(plan_of):

@@ -17,6 +17,7 @@ from credlens.functions.hosts import HOST_PREFIXES, WEB_SCHEMES
 from credlens.operators import usage
 from credlens.schemas import Tables
 from credlens.settings import UNKNOWN
+from credlens.sources.session_views import define_view
 from credlens.sources.table_folder import TableFolder
 from credlens.sources.warehouse import Warehouse
 
@@ -119,16 +120,11 @@ def view_tables(tables: Tables) -> dict[str, DataFrame]:
     return {name: view.operator(tables[view.table]) for name, view in VIEWS.items()}
 
 
-def publish_tables(source: Warehouse | TableFolder, names: Iterable[str]) -> None:
-    """Make stored tables readable by name in this session, always with their current rows."""
-    _create_views(source, names, source.live_sql)
-
-
 def publish_usage_views(source: Warehouse | TableFolder, names: Iterable[str] = VIEWS) -> None:
     """Create or replace the usage views, and those of the base tables they read."""
     names = list(names)
-    publish_tables(source, {VIEWS[name].table for name in names})
-    _create_views(source, names, lambda name: VIEWS[name].sql)
+    source.publish_views({VIEWS[name].table for name in names})
+    side_by_side(source.spark, lambda name: define_view(source.spark, name, VIEWS[name].sql), names)
 
 
 def run_sql(
@@ -141,15 +137,6 @@ def run_sql(
     ``parameters`` are bound to the ``:name`` or ``?`` markers, never pasted into the text.
     """
     words = set(re.findall(r"\w+", sql.lower()))
-    publish_tables(source, words.intersection(source.table_names()))
+    source.publish_views(words.intersection(source.table_names()))
     publish_usage_views(source, words.intersection(VIEWS))
     return source.spark.sql(sql, args=parameters)
-
-
-def _create_views(
-    source: Warehouse | TableFolder, names: Iterable[str], definition: Callable[[str], str]
-) -> None:
-    def create(name: str) -> None:
-        source.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition(name)}")
-
-    side_by_side(source.spark, create, names)

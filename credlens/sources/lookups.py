@@ -13,15 +13,66 @@ DEFAULT_ECOSYSTEMS = {
     "Microsoft": ("live.com", "outlook.com", "hotmail.com", "microsoft.com"),
 }
 
+# The ISO 3166-1 short names that differ from the everyday English names which the JVM has.
+ISO_SHORT_NAMES = {
+    "AG": "Antigua and Barbuda",
+    "BA": "Bosnia and Herzegovina",
+    "BL": "Saint Barthélemy",
+    "BN": "Brunei Darussalam",
+    "BO": "Bolivia, Plurinational State of",
+    "BQ": "Bonaire, Sint Eustatius and Saba",
+    "CD": "Congo, The Democratic Republic of the",
+    "CG": "Congo",
+    "CI": "Côte d'Ivoire",
+    "CV": "Cabo Verde",
+    "FK": "Falkland Islands (Malvinas)",
+    "FM": "Micronesia, Federated States of",
+    "GS": "South Georgia and the South Sandwich Islands",
+    "HK": "Hong Kong",
+    "HM": "Heard Island and McDonald Islands",
+    "IR": "Iran, Islamic Republic of",
+    "KN": "Saint Kitts and Nevis",
+    "KP": "Korea, Democratic People's Republic of",
+    "KR": "Korea, Republic of",
+    "LA": "Lao People's Democratic Republic",
+    "LC": "Saint Lucia",
+    "MD": "Moldova, Republic of",
+    "MF": "Saint Martin (French part)",
+    "MM": "Myanmar",
+    "MO": "Macao",
+    "PM": "Saint Pierre and Miquelon",
+    "PN": "Pitcairn",
+    "PS": "Palestine, State of",
+    "RU": "Russian Federation",
+    "SH": "Saint Helena, Ascension and Tristan da Cunha",
+    "SJ": "Svalbard and Jan Mayen",
+    "ST": "Sao Tome and Principe",
+    "SX": "Sint Maarten (Dutch part)",
+    "SY": "Syrian Arab Republic",
+    "TC": "Turks and Caicos Islands",
+    "TR": "Türkiye",
+    "TT": "Trinidad and Tobago",
+    "TW": "Taiwan, Province of China",
+    "TZ": "Tanzania, United Republic of",
+    "UM": "United States Minor Outlying Islands",
+    "VA": "Holy See (Vatican City State)",
+    "VC": "Saint Vincent and the Grenadines",
+    "VE": "Venezuela, Bolivarian Republic of",
+    "VG": "Virgin Islands, British",
+    "VI": "Virgin Islands, U.S.",
+    "VN": "Viet Nam",
+    "WF": "Wallis and Futuna",
+}
+
 
 def country_names(tables: Snapshot) -> DataFrame:
-    """The table ``countries``, else the ISO 3166 codes with the JVM's English names."""
+    """The table ``countries``, else the ISO 3166 codes with their English short names."""
     if "countries" in tables:
         return tables["countries"]
     locale = tables.spark._jvm.java.util.Locale
     codes, english = locale.getISOCountries(), locale.ENGLISH
-    rows = [(code, locale("", code).getDisplayCountry(english)) for code in codes]
-    return literal_table(tables.spark, rows, SCHEMAS["countries"])
+    everyday = {code: locale("", code).getDisplayCountry(english) for code in codes}
+    return literal_table(tables.spark, (everyday | ISO_SHORT_NAMES).items(), SCHEMAS["countries"])
 
 
 def ecosystem_domains(tables: Snapshot) -> DataFrame:

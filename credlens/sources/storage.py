@@ -25,6 +25,11 @@ class Location:
     def __fspath__(self) -> str:
         return self.uri
 
+    @property
+    def path(self) -> str:
+        """The address without its scheme and host."""
+        return self.hadoop_path.toUri().getPath()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

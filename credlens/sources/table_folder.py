@@ -1,10 +1,12 @@
 """A read-only folder of tables, each a Parquet file or directory named ``<table>.parquet``."""
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from credlens.schemas import SCHEMAS
+from credlens.sources.session_views import define_view
 from credlens.sources.storage import Location
 
 
@@ -25,6 +27,8 @@ class TableFolder:
         """The known tables that the folder holds."""
         return sorted(name for name in SCHEMAS if Location(self.spark, self.path(name)).exists())
 
-    def live_sql(self, name: str) -> str:
-        """SQL that lists the table's files anew each time it runs."""
-        return f"SELECT {', '.join(SCHEMAS[name].names)} FROM parquet.`{self.path(name)}`"
+    def publish_views(self, names: Iterable[str]) -> None:
+        """Make tables readable by name in this session's SQL; each read lists their files anew."""
+        for name in names:
+            query = f"SELECT {', '.join(SCHEMAS[name].names)} FROM parquet.`{self.path(name)}`"
+            define_view(self.spark, name, query)

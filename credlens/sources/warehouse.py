@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 from typing import Any
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,17 @@ from credlens.execution.joins import lookup
 from credlens.execution.sizing import estimated_bytes
 from credlens.execution.tasks import side_by_side
 from credlens.schemas import SCHEMAS
+from credlens.sources.session_views import define_view, view_source
 from credlens.sources.storage import Location
 
 # Once a table has more loads than this, ``Change.compact`` merges the smaller half.
 MAX_LOADS = 32
 
+# Removing a row rewrites its file, so this bounds the cost of one removal.
+MAX_FILE_ROWS = 2**23
+
 _OWN_LOADS = "tables/"
+_OUTDATED = "another session has changed the warehouse; publish its views again"
 _commit_lock = Lock()
 
 
@@ -140,20 +146,29 @@ class Change(Snapshot):
         return self.append(tables)
 
     def remove_rows(self, name: str, keys: DataFrame, key: str) -> None:
-        """Take out the rows with the given keys, rewriting only the loads that may hold any."""
-        loads = self.loads(name)
-        if not loads or keys.isEmpty():
+        """Take out the rows with the given keys, rewriting only the files that hold any.
+
+        Only the keys' range is searched, which lets Parquet skip the rest of the table.
+        """
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        if not self.loads(name) or lowest is None:
             return
-        if len(loads) > 1:
-            identity = dict.fromkeys([self.schema(name).names[0], key])
-            located = stack(
-                self.read_loads(name, [load]).select(*identity, F.lit(index).alias("load"))
-                for index, load in enumerate(loads)
-            )
-            hits = lookup(located, keys, key, "semi").select("load").distinct().collect()
-            loads = [loads[hit.load] for hit in hits]
-        if loads:
-            self._rewrite(name, loads, lambda rows: lookup(rows, keys, key, "anti"))
+        identity = dict.fromkeys([self.schema(name).names[0], key])
+        in_range = self[name].where(F.col(key).between(lowest, highest))
+        hits = lookup(in_range.select(*identity, "_metadata.file_path"), keys, key, "semi")
+        touched = {_plain_path(hit.file_path) for hit in hits.select("file_path").distinct().collect()}
+
+        kept, rewritten = [], []
+        for load in self.loads(name):
+            folder = Location(self.spark, self.folder_of(load)).path
+            if not any(f"{file}/".startswith(f"{folder}/") for file in touched):
+                kept.append(load)
+                continue
+            for file in map(_plain_path, self.read_loads(name, [load]).inputFiles()):
+                (rewritten if file in touched else kept).append(load + file.removeprefix(folder))
+        if rewritten:
+            self._manifest.loads[name] = kept
+            self._write_load(name, lookup(self.read_loads(name, rewritten), keys, key, "anti"))
 
     def compact(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Keep a much-appended table at few loads, passing the rewritten rows through ``merge``.
@@ -164,7 +179,9 @@ class Change(Snapshot):
         if len(loads) > MAX_LOADS:
             loads.sort(key=lambda load: estimated_bytes(self.read_loads(name, [load])))
             smaller_half = loads[: len(loads) // 2 + 1]
-            self._rewrite(name, smaller_half, merge or (lambda rows: rows.hint("rebalance")))
+            rows = self.read_loads(name, smaller_half)
+            self._manifest.loads[name] = loads[len(smaller_half) :]
+            self._write_load(name, merge(rows) if merge else rows.hint("rebalance"))
 
     def commit(self) -> None:
         """Publish everything written so far. A change that changed nothing leaves no commit."""
@@ -174,16 +191,11 @@ class Change(Snapshot):
     def _write_load(self, name: str, rows: DataFrame) -> DataFrame:
         load = f"{_OWN_LOADS}{name}/load=v{self.version + 1}-{uuid4().hex[:12]}"
         schema = self.schema(name)
-        rows.select(*schema.names).to(schema).write.parquet(self.folder_of(load))
+        writer = rows.select(*schema.names).to(schema).write
+        writer.option("maxRecordsPerFile", MAX_FILE_ROWS).parquet(self.folder_of(load))
         self._manifest.loads[name].append(load)
         return self.read_loads(name, [load])
 
-    def _rewrite(
-        self, name: str, loads: list[str], transform: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        self._write_load(name, transform(self.read_loads(name, loads)))
-        self._manifest.loads[name] = [load for load in self.loads(name) if load not in loads]
-
 
 class Warehouse:
     """The tables under one root folder. Reads by name always see the latest commit."""
@@ -234,40 +246,57 @@ class Warehouse:
             latest.version += 1
             draft = self.root / f"commits/_draft-{uuid4().hex}"
             self._commit_file(latest.version).publish_text(json.dumps(asdict(latest)), draft)
+            self._renew_views(Snapshot(self.root, latest))
 
-    def live_sql(self, name: str) -> str:
-        """SQL for the table that consults the latest commit each time it runs."""
-        snapshot = self.snapshot()
-        own = f"{self.root.uri}/{_OWN_LOADS}{name}"
-        attached = [load for load in snapshot.loads(name) if not load.startswith(_OWN_LOADS)]
-        if attached == snapshot.loads(name):
-            # SQL can name the folder of future loads only if a file in it gives the schema.
-            snapshot.read_loads(name, []).write.mode("ignore").parquet(f"{own}/load=empty")
-        committed = f"""(
-            SELECT from_json(
-                get_json_object(max_by(value, _metadata.file_name), '$.loads.{name}'),
-                'array<string>')
-            FROM text.`{self.root.uri}/commits`)"""
-        parts = {own: f"concat('{_OWN_LOADS}{name}/load=', load)"}
-        parts |= {folder: json.dumps(folder) for folder in attached}
-        columns = ", ".join(snapshot.schema(name).names)
-        return " UNION ALL ".join(
-            f"SELECT {columns} FROM parquet.`{folder}` WHERE array_contains({committed}, {load})"
-            for folder, load in parts.items()
-        )
+    def publish_views(self, names: Iterable[str]) -> None:
+        """Make tables readable by name in this session's SQL, with their current rows.
+
+        A view names only the files in use, and every commit made in this session renews it. After
+        a commit from another session it raises an error until it is published again, so it never
+        shows outdated rows.
+        """
+        with _commit_lock:
+            self._renew_views(self.snapshot(), names)
 
     def unused_folders(self) -> list[str]:
-        """Loads that were replaced or never committed. Safe to remove while no job is running."""
+        """Loads, or files of them, that no table reads. Safe to remove while no job is running."""
         snapshot = self.snapshot()
         used = {
             snapshot.folder_of(load)
             for name in snapshot.table_names()
             for load in snapshot.loads(name)
         }
-        return [folder for folder in self.root.glob(f"{_OWN_LOADS}*/load=v*") if folder not in used]
+        partly_used = {path.rpartition("/")[0] for path in used}
+        unused = []
+        for folder in self.root.glob(f"{_OWN_LOADS}*/load=v*"):
+            parts = Location(self.spark, folder).glob("part-*") if folder in partly_used else [folder]
+            unused += [path for path in parts if path not in used]
+        return unused
+
+    def _renew_views(self, snapshot: Snapshot, new: Iterable[str] = ()) -> None:
+        """Point the session's views of this warehouse, and the new ones, at the snapshot."""
+        shown = [n for n in snapshot.table_names() if view_source(self.spark, n) == self.root.uri]
+        own, following = (_commit_name(snapshot.version + step) for step in (0, 1))
+
+        def renew(name: str) -> None:
+            snapshot[name].createOrReplaceTempView(f"{name}_as_committed")
+            # The second part has no rows, but fails if the next commit exists. With a slash inside
+            # the braces, Hadoop looks up the two files and lists no folder.
+            query = f"""
+                SELECT * FROM {name}_as_committed
+                UNION ALL
+                SELECT inline(array(from_json(alarm, '{snapshot.schema(name).toDDL()}')))
+                FROM (
+                    SELECT if(endswith(_metadata.file_path, '{following}'),
+                              raise_error('{_OUTDATED}'), string(NULL)) AS alarm
+                    FROM text.`{self.root.uri}/{{{own},{following}}}`)
+                WHERE alarm IS NOT NULL"""
+            define_view(self.spark, name, query, self.root.uri)
+
+        side_by_side(self.spark, renew, {*shown, *new})
 
     def _commit_file(self, version: int) -> Location:
-        return self.root / f"commits/{version:012d}.json"
+        return self.root / _commit_name(version)
 
     def _latest_manifest(self) -> Manifest:
         # Versions have no gaps, so doubling steps find the last without listing the folder.
@@ -281,3 +310,11 @@ class Warehouse:
         if version == 0:
             return Manifest()
         return Manifest(**json.loads(self._commit_file(version).read_text()))
+
+
+def _commit_name(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
+def _plain_path(file_uri: str) -> str:
+    return unquote(urlsplit(file_uri).path)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from credlens.plans.setup import init_warehouse, table_status
+from credlens.plans.views import publish_usage_views, run_sql
 from credlens.schemas import BASE_SCHEMAS
 from credlens.sources import warehouse as warehouse_module
+from credlens.sources.lookups import country_names
 from credlens.sources.merged_table import MergedTable, latest
 from credlens.sources.warehouse import ConflictError, MissingTableError, Warehouse
 from tests.support.comparison import assert_same_rows, rows_of
@@ -67,6 +69,43 @@ def test_removing_rows_rewrites_only_the_loads_that_hold_them(spark, warehouse):
     assert_same_rows(change["rows"], spark.range(18))
 
 
+def test_removing_one_row_rewrites_one_file_of_a_large_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FILE_ROWS", 100)
+    warehouse = Warehouse(spark, tmp_path / "with space")
+    append(warehouse, rows=spark.range(0, 2000, 1, 1))
+    before, change = set(warehouse["rows"].inputFiles()), warehouse.begin()
+    for key in (150, 1150):
+        change.remove_rows("rows", spark.range(key, key + 1), "id")
+    change.commit()
+    assert (len(before), len(before & set(warehouse["rows"].inputFiles()))) == (20, 18)
+    assert len(warehouse.unused_folders()) == 2
+    assert_same_rows(warehouse["rows"], spark.range(2000).where("id NOT IN (150, 1150)"))
+
+
+def test_views_follow_an_attachment_and_read_no_history(spark, warehouse, folders):
+    init_warehouse(warehouse)
+    publish_usage_views(warehouse)
+    warehouse.attach({"records": Path(folders["awkward"], "records.parquet")})
+    for number in range(5):
+        change = warehouse.begin()
+        change.marks["number"] = number
+        change.commit()
+    view = spark.table("vw_country_stats")
+    assert view.agg(F.sum("record_count")).first()[0] == warehouse["records"].count()
+    assert len(view.inputFiles()) == 2
+
+
+def test_a_view_fails_rather_than_miss_another_sessions_commit(spark, warehouse, folders):
+    init_warehouse(warehouse)
+    publish_usage_views(warehouse)
+    elsewhere = Warehouse(spark.newSession(), warehouse.root.uri)
+    elsewhere.attach({"services": Path(folders["awkward"], "services.parquet")})
+    for statement in ("SELECT count(*) FROM services", "SELECT * FROM vw_service_domain_usage"):
+        with pytest.raises(Exception, match="publish its views again"):
+            spark.sql(statement).collect()
+    assert not run_sql(warehouse, statement).isEmpty()
+
+
 def test_a_merged_table_keeps_its_rows_through_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_LOADS", 3)
     rules = {"total": F.sum, "last": latest}
@@ -112,3 +151,8 @@ def test_missing_tables_and_paths_are_named(warehouse, tmp_path):
         warehouse["records"]
     with pytest.raises(FileNotFoundError):
         warehouse.attach({"records": tmp_path / "absent"})
+
+
+def test_a_warehouse_without_countries_has_the_iso_short_names(warehouse):
+    names = dict(country_names(warehouse.snapshot()).collect())
+    assert (len(names), names["US"], names["VN"]) == (249, "United States", "Viet Nam")

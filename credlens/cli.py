@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from credlens import settings
+from credlens.operators.file_selection import file_number_gaps, plan_pending_files
 from credlens.operators.quality import check_integrity
 from credlens.plans import (
     dashboards,
@@ -18,6 +19,7 @@ from credlens.plans import (
     derived,
     end_to_end,
     importing,
+    ledger,
     reports,
     risk_scoring,
     views,
@@ -26,7 +28,7 @@ from credlens.plans.setup import init_warehouse
 from credlens.queries.catalog import named_queries
 from credlens.schemas import DATA_TABLES, LEDGER, SCHEMAS
 from credlens.session import build_session
-from credlens.sources.deliveries import Source
+from credlens.sources.deliveries import Source, all_files, file_names
 from credlens.sources.exports import FORMATS
 from credlens.sources.warehouse import ConflictError, MissingTableError, Warehouse
 from credlens.streaming import alerts, file_import, import_runs, running_counts
@@ -123,17 +125,30 @@ def _attach(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.attach({args.table: args.path})
 
 
-def _import(warehouse: Warehouse, args: Namespace) -> None:
-    """Import the files that the ledger does not know yet."""
+def _import(warehouse: Warehouse, args: Namespace) -> int:
+    """Import the files that the ledger does not know yet; the exit status is 1 if it finds none."""
     report = importing.import_files(_source(warehouse.spark, args), warehouse, args.start)
     for metric, value in asdict(report).items():
         print(f"{metric}: {value}")
+    return int(report.files_seen == 0)
 
 
 def _retry(warehouse: Warehouse, args: Namespace) -> None:
-    """Try the failed files again, from Parquet with one row per file."""
-    files = _read(warehouse.spark, "device_files", args.path)
-    _show(importing.retry_failed_files(files, warehouse).groupBy("success").count())
+    """Try the failed files again."""
+    outcomes = importing.retry_failed_files(_source(warehouse.spark, args), warehouse)
+    _show(outcomes.groupBy("success").count())
+
+
+def _validate(warehouse: Warehouse, args: Namespace) -> None:
+    """Check every file and quarantine the bad ones, without importing anything."""
+    _show(ledger.validate_files(_source(warehouse.spark, args), warehouse).groupBy("reason").count())
+
+
+def _pending(warehouse: Warehouse, args: Namespace) -> None:
+    """Show what the next import would do with the files, and the gaps in their numbers."""
+    names = file_names(warehouse.spark, _source(warehouse.spark, args))
+    _show(plan_pending_files(names, warehouse[LEDGER], args.start).groupBy("status").count())
+    _show(file_number_gaps(names, args.start).orderBy("gap_start"))
 
 
 def _derive(warehouse: Warehouse, args: Namespace) -> None:
@@ -222,7 +237,9 @@ _WAREHOUSE_COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None
     "init": (_init, "warehouse"),
     "attach": (_attach, "warehouse table path"),
     "import": (_import, "source warehouse --packed --start"),
-    "retry": (_retry, "path warehouse"),
+    "retry": (_retry, "source warehouse --packed"),
+    "validate": (_validate, "source warehouse --packed"),
+    "pending": (_pending, "source warehouse --packed --start"),
     "derive": (_derive, "warehouse --threshold --refresh"),
     "report": (_report, f"warehouse {_STUDY}"),
     "case-study": (_case_study, f"warehouse --country {_STUDY}"),
@@ -249,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, (action, arguments) in _WAREHOUSE_COMMANDS.items():
         add(name, action.__doc__, arguments)
+    add("pack", "Write a folder of files as new Parquet with one row per file.", "source path")
     add("query", "Run a ready-made query over a folder of tables.", "name folder --output")
     add("queries", "List the ready-made queries.", "")
     return parser
@@ -268,6 +286,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "query":
         _show(named_queries()[args.name](spark, args.folder), args.output)
         return 0
+    if args.command == "pack":
+        all_files(spark, args.source).write.parquet(args.path)
+        return 0
     action, _ = _WAREHOUSE_COMMANDS[args.command]
     try:
         return action(Warehouse(spark, args.warehouse), args) or 0

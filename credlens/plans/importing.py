@@ -1,20 +1,22 @@
 """The resumable import of numbered device files."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import stack
 from credlens.execution.scratch import materialize, staged
+from credlens.functions.file_names import file_name
 from credlens.operators import file_parsing
 from credlens.operators.file_selection import numbered_files
 from credlens.plans.ledger import QUARANTINE, outcome_tables
 from credlens.plans.setup import create_missing_tables
 from credlens.schemas import CHILD_TABLES, LEDGER, RECORD_COLUMNS, RECORDS
 from credlens.settings import FIRST_FILE_NUMBER
-from credlens.sources.deliveries import Source, TableDelivery, open_delivery
+from credlens.sources.deliveries import Source, open_delivery
+from credlens.sources.storage import Location
 from credlens.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -24,12 +26,17 @@ _HIGHEST_IDS = "highest_child_ids"
 
 @dataclass(frozen=True)
 class ImportReport:
-    """The counts of one run. ``files_seen`` includes the skipped files."""
+    """The counts of one run, and why it stopped. ``files_seen`` includes the skipped files."""
 
     files_seen: int
     files_skipped: int
     files_failed: int
     records_inserted: int
+    stopped_because: str = field(default="", compare=False)
+
+    def counts(self) -> dict[str, int]:
+        """The four counts by name."""
+        return {name: value for name, value in asdict(self).items() if isinstance(value, int)}
 
 
 def import_files(
@@ -44,13 +51,14 @@ def import_files(
     change = warehouse.begin()
     create_missing_tables(change)
     seen, pending = pending_files(source, change[LEDGER], start)
-    report = ImportReport(seen, files_skipped=seen, files_failed=0, records_inserted=0)
+    reason = _stop_reason(warehouse.spark, source, start + seen)
+    report = ImportReport(seen, seen, files_failed=0, records_inserted=0, stopped_because=reason)
     if pending is not None:
         with staged(file_parsing.parse_files(pending), "parsed-files") as parsed:
             inserted = write_data(change, parsed)
             outcomes = change.append(outcome_tables(parsed))[LEDGER]
         tried, failed = outcomes.agg(F.count("*"), F.count_if(~F.col("success"))).first()
-        report = ImportReport(seen, seen - tried, failed, inserted.count())
+        report = ImportReport(seen, seen - tried, failed, inserted.count(), reason)
     change.commit()
 
     logger.info("import finished: %s", report)
@@ -59,7 +67,14 @@ def import_files(
     return report
 
 
-def retry_failed_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _stop_reason(spark: SparkSession, source: Source, gap: int) -> str:
+    if not isinstance(source, DataFrame) and not Location(spark, source).exists():
+        logger.warning("there is no folder %s", source)
+        return f"the folder {source} is missing"
+    return f"{file_name(gap)} is missing"
+
+
+def retry_failed_files(source: Source, warehouse: Warehouse) -> DataFrame:
     """Try the numbered files that the ledger lists as failed again, since some get replaced.
 
     A file that is good now is imported. Returns the new ledger rows of all files tried.
@@ -69,7 +84,8 @@ def retry_failed_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     first, last = failed.agg(F.min("file_number"), F.max("file_number")).first()
     if first is None:
         return change[LEDGER].limit(0)
-    retried = TableDelivery(files).read(first, last + 1, only=failed.select("file_number"))
+    delivery = open_delivery(warehouse.spark, source)
+    retried = delivery.read(first, last + 1, only=failed.select("file_number"))
     with staged(file_parsing.parse_files(retried), "parsed-files") as parsed:
         write_data(change, parsed)
         change.remove_rows(LEDGER, parsed.select("filename"), "filename")

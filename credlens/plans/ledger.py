@@ -10,6 +10,7 @@ from credlens.execution.sizing import fits_broadcast
 from credlens.operators.file_parsing import bad_files, file_verdicts, parse_files
 from credlens.plans.setup import create_missing_tables
 from credlens.schemas import LEDGER
+from credlens.sources.deliveries import Source, all_files
 from credlens.sources.warehouse import Warehouse
 
 # The error log: filename, reason, error_msg and logged_at of every failed attempt at a file.
@@ -25,8 +26,9 @@ def outcome_tables(verdicts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def validate_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def validate_files(source: Source, warehouse: Warehouse) -> DataFrame:
     """Give every file a verdict and quarantine the bad ones, without importing anything."""
+    files = all_files(warehouse.spark, source)
     verdicts = materialize(file_verdicts(parse_files(files)), "file-verdicts")
     change = warehouse.begin()
     change.append({QUARANTINE: outcome_tables(verdicts)[QUARANTINE]})

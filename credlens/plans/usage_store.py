@@ -34,8 +34,8 @@ def store_usage(warehouse: Warehouse) -> DataFrame:
     """Build the store afresh from the ``services`` table and return the usage."""
     change = warehouse.begin()
     links = _links(change[SERVICES.name])
-    counted = {_COUNTED_RECORDS: links, _COUNTED_FILES: change[LEDGER].select("filename")}
-    links = change.replace(counted)[_COUNTED_RECORDS]
+    files = change[LEDGER].select("filename", "success")
+    links = change.replace({_COUNTED_RECORDS: links, _COUNTED_FILES: files})[_COUNTED_RECORDS]
     USAGE.replace(change, _totals(links, links).withColumn("added_leaks", F.lit(0).cast("long")))
     change.commit()
     return USAGE.read(change)
@@ -46,10 +46,11 @@ def merge_usage_increment(
 ) -> DataFrame:
     """Merge in the services of the good files that the store has not counted; return the usage.
 
-    Merging the same delivery again changes nothing.
+    Merging the same delivery again changes nothing. A file that failed is passed over until a
+    retry has imported it.
     """
     change = warehouse.begin()
-    _, pending = pending_files(source, change[_COUNTED_FILES], start)
+    _, pending = pending_files(source, _settled_files(change), start)
     if pending is not None:
         needed = ("filename", "reason", "id", SERVICES.name)
         with staged(file_parsing.parse_files(pending).select(*needed), "parsed-files") as parsed:
@@ -58,11 +59,18 @@ def merge_usage_increment(
     return USAGE.read(change)
 
 
+def _settled_files(change: Change) -> DataFrame:
+    tried, imported = change[_COUNTED_FILES], change[LEDGER].where("success")
+    still_failed = tried.where("success IS NOT TRUE").join(imported, "filename", "anti")
+    return tried.where("success").unionByName(still_failed)
+
+
 def _merge(change: Change, parsed: DataFrame) -> None:
     services = file_parsing.child_rows(file_parsing.good_files(parsed), SERVICES)
     with staged(_links(services), "delivered-links") as links:
         unseen = unseen_rows(links, change[_COUNTED_RECORDS], _LINK)
-        added = change.append({_COUNTED_RECORDS: unseen, _COUNTED_FILES: parsed})
+        files = parsed.withColumn("success", F.col("reason").isNull())
+        added = change.append({_COUNTED_RECORDS: unseen, _COUNTED_FILES: files})
         increments = _totals(links, added[_COUNTED_RECORDS])
         USAGE.upsert(change, increments.withColumn("added_leaks", F.col("leak_count")))
 

@@ -1,7 +1,5 @@
 """Importing a delivery into the base tables, and keeping those tables healthy."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from credlens.execution.frames import literal_table
@@ -22,7 +20,7 @@ def resume_import(spark: SparkSession, folder: str) -> DataFrame:
     """Import the pending files; the run's counts and each table's size afterwards."""
     warehouse = trial_warehouse(spark, folder, *BASE_SCHEMAS)
     report = importing.import_files(TableFolder(spark, folder)["device_files"], warehouse)
-    counts = literal_table(spark, asdict(report).items(), "metric string, value long")
+    counts = literal_table(spark, report.counts().items(), "metric string, value long")
     return counts.union(setup.table_status(warehouse.snapshot()).drop("present"))
 
 

@@ -1,7 +1,9 @@
 """Deliveries of numbered device files: a folder of files, or a table with one row per file."""
 
 import os
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Protocol
 
@@ -10,15 +12,17 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credlens.execution.scratch import measured
-from credlens.execution.tasks import Batches, map_batches
+from credlens.execution.scratch import materialize, measured
+from credlens.execution.tasks import Batches, Result, map_batches
 from credlens.functions.file_names import file_name
 from credlens.operators.file_selection import first_missing_number, numbered_files
+from credlens.schemas import SCHEMAS
 from credlens.sources.storage import Location, arrow_file_system
 
 _FILES_PER_TASK = 20_000
 _FIRST_PROBE = 16_384
 _BATCH_BYTES = 16 * 2**20
+_CONCURRENT_REQUESTS = 32
 
 
 class Delivery(Protocol):
@@ -81,15 +85,13 @@ class FolderDelivery:
         numbers = self._numbers(start, stop)
         if only is not None:
             # A number stands for a whole file, so the task count must not follow its few bytes.
-            numbers = only.repartition(self._task_count(only.count()), "file_number")
+            numbers = only.repartition(_task_count(self._spark, only.count()), "file_number")
         read_files = partial(_read_files, self._folder.uri)
         return map_batches(numbers, read_files, "filename string, content binary")
 
-    def _task_count(self, files: int) -> int:
-        return max(self._spark.sparkContext.defaultParallelism, files // _FILES_PER_TASK)
-
     def _numbers(self, start: int, stop: int) -> DataFrame:
-        return self._spark.range(start, stop, 1, self._task_count(stop - start)).toDF("file_number")
+        n_tasks = _task_count(self._spark, stop - start)
+        return self._spark.range(start, stop, 1, n_tasks).toDF("file_number")
 
 
 Source = DataFrame | str | os.PathLike
@@ -100,37 +102,102 @@ def open_delivery(spark: SparkSession, source: Source) -> Delivery:
     return TableDelivery(source) if isinstance(source, DataFrame) else FolderDelivery(spark, source)
 
 
+def file_names(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``filename`` of everything in a delivery, numbered or not. No content is read.
+
+    A folder has to be listed for this, which one task does. An import never needs it.
+    """
+    if isinstance(source, DataFrame):
+        return source.select("filename")
+    folder = Location(spark, source)
+    if not folder.exists():
+        raise FileNotFoundError(folder.uri)
+    listed = map_batches(spark.range(0, 1, 1, 1), partial(_list_names, folder.uri), "filename string")
+    return materialize(listed, "file-names")
+
+
+def all_files(spark: SparkSession, source: Source) -> DataFrame:
+    """A delivery as a table of ``filename``, ``modified_at`` and ``content``, whatever the names."""
+    if isinstance(source, DataFrame):
+        return source
+    names = file_names(spark, source)
+    spread = names.repartition(_task_count(spark, names.count()), "filename")
+    return map_batches(spread, partial(_pack_files, Location(spark, source).uri), SCHEMAS["device_files"])
+
+
+def _task_count(spark: SparkSession, files: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, files // _FILES_PER_TASK)
+
+
+def _in_flight(request: Callable[[str], Result], paths: Iterable[str]) -> Iterator[Result]:
+    """The answers in order, with a bounded number of requests waiting on the store at once."""
+    with ThreadPoolExecutor(_CONCURRENT_REQUESTS) as pool:
+        waiting = deque()
+        for path in paths:
+            waiting.append(pool.submit(request, path))
+            if len(waiting) == _CONCURRENT_REQUESTS:
+                yield waiting.popleft().result()
+        yield from (answer.result() for answer in waiting)
+
+
+def _list_names(folder_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    file_system, folder = arrow_file_system(folder_uri)
+    for _ in batches:
+        names = [info.base_name for info in file_system.get_file_info(fs.FileSelector(folder))]
+        yield from pa.table({"filename": pa.array(names, pa.string())}).to_batches(_FILES_PER_TASK)
+
+
 def _first_missing(folder_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     file_system, folder = arrow_file_system(folder_uri)
     for batch in batches:
-        for number in batch["file_number"].to_pylist():
-            info = file_system.get_file_info(f"{folder}/{file_name(number)}")
+        numbers = batch["file_number"].to_pylist()
+        paths = (f"{folder}/{file_name(number)}" for number in numbers)
+        for number, info in zip(numbers, _in_flight(file_system.get_file_info, paths)):
             if info.type == fs.FileType.NotFound:
                 yield pa.record_batch({"gap": [number]})
                 break
 
 
-def _read_file(file_system: fs.FileSystem, path: str) -> bytes | None:
-    """The file's bytes, or None if it can never be read. Passing errors fail the task instead."""
+def _read_file(file_system: fs.FileSystem, folder: str, name: str) -> dict[str, bytes | None]:
+    """The file's bytes under its name: None if it can never be read, and no entry if it is gone.
+
+    Passing errors fail the task instead.
+    """
+    path = f"{folder}/{name}"
     try:
         with file_system.open_input_stream(path, compression=None) as stream:
-            return stream.read()
+            return {name: stream.read()}
     except OSError as error:
-        is_folder = file_system.get_file_info(path).type == fs.FileType.Directory
-        if is_folder or isinstance(error, PermissionError):
-            return None
+        kind = file_system.get_file_info(path).type
+        if kind == fs.FileType.NotFound:
+            return {}
+        if kind == fs.FileType.Directory or isinstance(error, PermissionError):
+            return {name: None}
         raise
 
 
+def _contents(file_system: fs.FileSystem, folder: str, names: list[str]) -> Batches:
+    held, size = {}, 0
+    for name, found in zip(names, _in_flight(partial(_read_file, file_system, folder), names)):
+        held |= found
+        size += len(found.get(name) or b"")
+        if held and (size >= _BATCH_BYTES or name == names[-1]):
+            contents = pa.array(held.values(), pa.binary())
+            yield pa.record_batch({"filename": list(held), "content": contents})
+            held, size = {}, 0
+
+
 def _read_files(folder_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     file_system, folder = arrow_file_system(folder_uri)
     for batch in batches:
         names = [file_name(number) for number in batch["file_number"].to_pylist()]
-        held, size = {}, 0
-        for name in names:
-            held[name] = _read_file(file_system, f"{folder}/{name}")
-            size += len(held[name] or b"")
-            if size >= _BATCH_BYTES or name == names[-1]:
-                contents = pa.array(held.values(), pa.binary())
-                yield pa.record_batch({"filename": list(held), "content": contents})
-                held, size = {}, 0
+        yield from _contents(file_system, folder, names)
+
+
+def _pack_files(folder_uri: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    file_system, folder = arrow_file_system(folder_uri)
+    for batch in batches:
+        for files in _contents(file_system, folder, batch["filename"].to_pylist()):
+            paths = (f"{folder}/{name}" for name in files["filename"].to_pylist())
+            times = [info.mtime for info in _in_flight(file_system.get_file_info, paths)]
+            yield files.add_column(1, "modified_at", pa.array(times, pa.timestamp("us", "UTC")))

@@ -36,9 +36,12 @@ def test_from_an_empty_folder_to_an_export(run, folders, tmp_path):
     statement = "SELECT * FROM vw_password_frequency WHERE password = :token"
     assert "h4" in run("sql", store, statement, "--param", "token=h4")
     assert "intercept" in run("risk", store, "--threshold", 2)
-    repaired = [("0000006.json", samples.NOON, samples.document(id=6))]
-    samples.write_table(tmp_path / "repaired.parquet", "device_files", repaired)
-    assert "true" in run("retry", tmp_path / "repaired.parquet", store)
+    samples.write_files(delivery, {"0000006.json": samples.document(id=6), "0000099.json": b""})
+    assert "past_gap" in run("pending", delivery, store, "--start", 1)
+    assert "json" in run("validate", delivery, store)
+    run("pack", delivery, tmp_path / "packed")
+    assert "true" in run("retry", tmp_path / "packed", store, "--packed")
+    assert "absent is missing" in run("import", tmp_path / "absent", store, status=1)
     assert run("export", store, tmp_path / "exports").strip().endswith("export-000001")
     assert "rows_deleted" in run("delete", store, f"{tables}/deletion_requests.parquet")
     assert run("check", store) == ""

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from threading import Barrier
 
 import pytest
 
@@ -44,7 +45,9 @@ def test_a_folder_is_imported_file_by_file(folders, warehouse, tmp_path):
 
 
 def test_a_missing_folder_imports_nothing(warehouse, tmp_path):
-    assert import_files(tmp_path / "absent", warehouse) == ImportReport(0, 0, 0, 0)
+    report = import_files(tmp_path / "absent", warehouse)
+    assert report == ImportReport(0, 0, 0, 0)
+    assert report.stopped_because == f"the folder {tmp_path / 'absent'} is missing"
     assert_holds(warehouse, Model())
 
 
@@ -219,3 +222,27 @@ def test_an_earlier_start_picks_up_only_the_files_left_out(spark, warehouse, tmp
     assert import_files(source, warehouse, start=4) == ImportReport(2, 0, 0, 2)
     assert import_files(source, warehouse, start=0) == ImportReport(6, 2, 0, 4)
     assert_holds(warehouse, Model().add(files))
+
+
+def test_a_folder_is_retried_and_the_usage_store_follows(warehouse, tmp_path):
+    def delivered(key):
+        return samples.document(id=key, services=["https://site.test/"])
+
+    files = {"0000001.json": delivered(1), "0000002.json": b"{", "0000003.json": b""}
+    folder = samples.write_files(tmp_path / "in", files)
+    assert import_files(folder, warehouse, start=1).stopped_because == "0000004.json is missing"
+    usage_store.store_usage(warehouse)
+
+    repaired = {"0000001.json": delivered(1), "0000002.json": delivered(2)}
+    folder = samples.write_files(tmp_path / "again", repaired)
+    outcomes = importing.retry_failed_files(folder, warehouse).select("filename", "success")
+    assert rows_of(outcomes) == [("0000002.json", True)]
+    for _ in range(2):
+        usage = usage_store.merge_usage_increment(folder, warehouse, start=1)
+        assert rows_of(usage) == [("site.test", 2, 2, 1)]
+
+
+def test_a_task_has_many_requests_under_way_at_once():
+    meeting = Barrier(16, timeout=20)
+    answers = deliveries._in_flight(lambda path: (meeting.wait(), path)[1], map(str, range(64)))
+    assert list(answers) == list(map(str, range(64)))

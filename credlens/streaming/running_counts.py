@@ -68,14 +68,15 @@ def start_service_domain_usage(
     """Keep ``LIVE_SERVICE_USAGE`` current, with exact distinct records.
 
     The state has one row per domain and one per domain and record, never a set per domain. All
-    rows of a batch carry the same ``current_timestamp``, so a record is new to a domain exactly
-    when its first and last sighting coincide.
+    rows of a batch carry one token, drawn anew for each batch, so a record is new to a domain
+    exactly when all its sightings have the same token.
     """
+    batch_token = F.expr("(SELECT reflect('java.util.UUID', 'randomUUID') FROM range(1))")
     changed = (
         service_mentions(services)
-        .withColumn("seen_at", F.current_timestamp())
+        .withColumn("batch", F.xxhash64(batch_token))
         .groupingSets([["base_domain"], ["base_domain", "record_id"]], "base_domain", "record_id")
-        .agg(F.count("*").alias("mentions"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .agg(F.count("*").alias("mentions"), (F.min("batch") == F.max("batch")).alias("is_new"))
     )
 
     def write_batch(change: Change, batch: DataFrame) -> None:

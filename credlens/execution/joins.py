@@ -12,7 +12,8 @@ from credlens.execution.sizing import estimated_bytes, fits_broadcast, shuffle_p
 _SALT = "join_salt"
 _MIN_WAYS = 64
 
-# Hot keys are spotted in about this much of the input, and in no less than this fraction of it.
+# The key column is read whole, but only the keys of about this much of the input, and of no less
+# than this fraction of it, are counted to spot the hot ones.
 _PROBE_BYTES = 256 * 2**20
 _MIN_PROBE_FRACTION = 0.001
 

@@ -21,21 +21,19 @@ def _single_machine_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="credlens-", ignore_cleanup_errors=True)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def scratch_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``; unset, a temporary folder on one machine and else an error."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return _single_machine_folder().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, unused folder under ``spark.checkpoint.dir``.
-
-    Where that is unset, a local session gets a temporary folder and a cluster gets an error.
-    """
-    return Location(spark, _scratch_root(spark)) / f"{purpose}-{uuid4().hex}"
+    """A new, unused folder under ``scratch_root``."""
+    return Location(spark, scratch_root(spark)) / f"{purpose}-{uuid4().hex}"
 
 
 def _write_and_read(table: DataFrame, folder: Location) -> DataFrame:
@@ -50,6 +48,8 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
 
 def measured(table: DataFrame, purpose: str) -> DataFrame:
     """Materialize a table that is usually small but whose estimate is too large to broadcast."""
+    # A missing setting should show on the first small run, not once the data has grown.
+    scratch_root(table.sparkSession)
     return table if fits_broadcast(table) else materialize(table, purpose)
 
 

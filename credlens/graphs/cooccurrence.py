@@ -68,6 +68,7 @@ def service_domain_pairs(services: DataFrame, support: Support = PAIR_SUPPORT) -
     """Pairs of service domains that share enough devices, with their lift and Jaccard index."""
     common = CommonServices.of(services, support)
     pairs = shared_device_counts(common).where(F.col("shared_records") >= common.min_devices)
+    pairs = materialize(pairs, "domain-pairs")
     for side in ("a", "b"):
         reach = common.domains.toDF(f"domain_{side}", f"records_{side}")
         pairs = lookup(pairs, reach, f"domain_{side}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credlens.execution.joins import lookup
-from credlens.execution.scratch import materialize
+from credlens.execution.scratch import staged
 from credlens.graphs.components import connected_components
 from credlens.operators.cleaning import email_identifiers
 from credlens.operators.cohorts import children_of
@@ -22,15 +22,15 @@ def linked_record_groups(
     as all their pairs would, with one edge per holder.
     """
     addresses = children_of(records, email_addresses, email_identifiers)
-    holders = materialize(addresses.drop("id").distinct(), "address-holders")
-    first_holders = (
-        holders.groupBy("address")
-        .agg(F.min("record_id").alias("one"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, max_holders))
-    )
-    edges = lookup(holders, first_holders, "address").withColumnRenamed("record_id", "other")
+    with staged(addresses.drop("id").distinct(), "address-holders") as holders:
+        first_holders = (
+            holders.groupBy("address")
+            .agg(F.min("record_id").alias("one"), F.count("*").alias("holders"))
+            .where(F.col("holders").between(2, max_holders))
+        )
+        edges = lookup(holders, first_holders, "address").withColumnRenamed("record_id", "other")
+        labels = connected_components(edges)
 
-    labels = connected_components(edges)
     groups = labels.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("size"))
     linked = lookup(labels, groups, "label").withColumnRenamed("node", "id")
     return records.join(linked, "id", "left").select(

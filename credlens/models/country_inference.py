@@ -40,7 +40,7 @@ _KINDS = (_KEYBOARD, _LANGUAGE, _ADDRESS, _DOMAIN)
 
 # Nor does a signal speak for a country with less than this share of its holders. Without that,
 # every popular domain would send each of its holders a faint vote for most countries.
-_MIN_SHARE = 0.04
+MIN_SHARE = 0.04
 
 _HALVES = (0, 1)
 
@@ -50,9 +50,13 @@ _MAX_AGREEMENT = 0.5
 
 
 def infer_missing_country(
-    records: DataFrame, domain_names: DataFrame, countries: DataFrame
+    records: DataFrame, domain_names: DataFrame, countries: DataFrame, min_share: float = MIN_SHARE
 ) -> DataFrame:
-    """``known_country``, ``predicted_country`` and its ``confidence`` for every record."""
+    """``known_country``, ``predicted_country`` and its ``confidence`` for every record.
+
+    A signal speaks only for countries with more than ``min_share`` of its holders. That bounds the
+    votes per signal; 0 keeps them all.
+    """
     codes = countries.select("alpha_2", F.col("alpha_2").alias("known_country"))
     coded = records.withColumn("alpha_2", F.upper(F.trim("country")))
     labelled = lookup(coded, codes, "alpha_2", "left").withColumn("record_id", F.col("id"))
@@ -68,10 +72,10 @@ def infer_missing_country(
         return labels.withColumns(nothing)
 
     signals = materialize(_signals(labelled, domain_names), "country-signals")
-    model = materialize(_count_signals(signals, sizes), "country-model")
+    model = materialize(_count_signals(signals, sizes, min_share), "country-model")
     telling = model.where(F.size("entries") > 0).select("signal", "holders", "entries")
     matched = lookup(signals, telling, "signal")
-    evidence = _evidence(matched, sizes.total(), _learn_smoothing(model, half_sizes))
+    evidence = _evidence(matched, sizes.total(), _learn_smoothing(model, half_sizes), min_share)
     predictions = _best_guess(evidence.unionByName(_default_guesses(labels, sizes)))
     return labels.join(predictions, "record_id", "left").fillna(0.0, "confidence")
 
@@ -107,7 +111,7 @@ def _signals(labelled: DataFrame, domain_names: DataFrame) -> DataFrame:
     return labelled.select(*labels, F.inline(own)).unionByName(visited.distinct())
 
 
-def _count_signals(signals: DataFrame, sizes: Counter) -> DataFrame:
+def _count_signals(signals: DataFrame, sizes: Counter, min_share: float) -> DataFrame:
     """Per signal: its labelled ``holders``, the countries it may speak for, and for each half
     its holders and the ordered pairs of them that agree on the country."""
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("country")]
@@ -115,7 +119,7 @@ def _count_signals(signals: DataFrame, sizes: Counter) -> DataFrame:
 
     def may_pass_floor(entry: Column) -> Column:
         # The lowest bar that leaving any one record out can give.
-        share = F.greatest(floor * (entry["size"] - 1) / sizes.total(), F.lit(_MIN_SHARE))
+        share = F.greatest(floor * (entry["size"] - 1) / sizes.total(), F.lit(min_share))
         return entry["count"] > share * (F.col("holders") - 1)
 
     def half_totals(half: int) -> Column:
@@ -175,7 +179,7 @@ def _prior(total: int) -> Column:
     return F.try_divide(_without_own_label(F.col("size")), _without_own_record(F.lit(total)))
 
 
-def _evidence(matched: DataFrame, total: int, smoothing: Column) -> DataFrame:
+def _evidence(matched: DataFrame, total: int, smoothing: Column, min_share: float) -> DataFrame:
     """The log-odds that each signal of a record adds to each country it speaks for."""
     count = _without_own_label(F.col("count"))
     holders = _without_own_record(F.col("holders"))
@@ -186,7 +190,7 @@ def _evidence(matched: DataFrame, total: int, smoothing: Column) -> DataFrame:
         matched.withColumn("smoothing", smoothing)
         .select("*", F.inline("entries"))
         .withColumn("prior", _prior(total))
-        .where(count > F.greatest(floor, _MIN_SHARE * holders))
+        .where(count > F.greatest(floor, min_share * holders))
         .select("record_id", "country", "prior", evidence.alias("evidence"))
     )
 

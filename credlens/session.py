@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from credlens.execution.scratch import scratch_root
+
 # Sizing (executors, memory, shuffle partitions) is left to the cluster's own configuration.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +18,11 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``."""
+    """Return a session with the recommended settings, overridden by ``settings``.
+
+    On a cluster without ``spark.checkpoint.dir`` this fails at once, before any job has begun.
+    """
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("credlens").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("credlens").config(map=merged).getOrCreate()
+    scratch_root(spark)
+    return spark

@@ -49,7 +49,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents"), target, TextEncoder(spark)
     )
     stored = token_files.read_token_files(spark, target)
-    return stored.select("doc_id", "start", "n_tokens", _ids_checksum())
+    return stored.select("doc_id", "start", "n_tokens", _ids_crc32())
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, with a checksum for each piece's ids."""
     pieces = packing.cut_pieces(documents, TextEncoder(documents.sparkSession))
-    digests = pieces.select("doc_id", "piece", "start", "length", _ids_checksum())
+    digests = pieces.select("doc_id", "piece", "start", "length", _ids_crc32())
     return packing.pack(digests, order=("doc_id", "piece", "ids_crc32"))
 
 
@@ -114,5 +114,5 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN).eqNullSafe(0)
 
 
-def _ids_checksum() -> Column:
+def _ids_crc32() -> Column:
     return F.crc32("ids").alias("ids_crc32")

@@ -25,6 +25,15 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The positions in sorted records at which any of the keys changes, the first included."""
+    changes = np.zeros(len(keys[0]), bool)
+    changes[:1] = True
+    for key in keys:
+        changes[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(changes)
+
+
 def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in chunks of about ``chunk_bytes`` of ``text``, with null texts made empty."""
     for batch in batches:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from credlens.llm.packets import run_starts
+from credlens.llm.columns import run_starts
 
 _SMALL_NODE = 16
 _ROWS_AT_ONCE = 256

@@ -1,9 +1,9 @@
 """Data selection by cross-entropy difference (Moore and Lewis, 2010).
 
 A target and a background n-gram model have the same order, the same interpolation weights and one
-vocabulary: all words of both corpora, the end of a text, and one unknown word. Every n-gram of every
-document is counted, and none is pruned. A document is scored with its own counts taken out of both
-models, so that neither can reward it for having been memorized.
+vocabulary: all words of both corpora, the end of a text, and one unknown word. Every n-gram of
+every document is counted, and none is pruned. A document is scored with its own counts taken out of
+both models, so that neither can reward it for having been memorized.
 
 The models are never in one place. Documents are stored in blocks of bounded size, each block sends
 its distinct n-grams with their counts to the shards that own them, and the shards answer with the
@@ -25,13 +25,13 @@ from credlens.execution.scratch import materialize, staged
 from credlens.execution.tasks import Batches, map_batches, map_groups
 from credlens.llm.columns import offsets_of, text_chunks
 from credlens.llm.hashing import extended, shard_of, word_hashes
-from credlens.llm.packets import pack, packets_by_shard, unpack, unpack_all
+from credlens.llm.packets import PACKETS, Route
 
 # How far each order, from unigrams up, is trusted over the orders below it.
 INTERPOLATION = (0.95, 0.5)
 BLOCK_BYTES = 3 * 2**20
 
-_BLOCKS_PER_SHARD = 4
+_BLOCKS_PER_SHARD = 3
 _BOUNDARY = np.uint64(0)
 _IS_WORD = np.uint64(1)
 _CORPORA = ("target", "background")
@@ -69,29 +69,31 @@ def cross_entropy_difference(
         "text",
         *(F.coalesce(holds, F.lit(False)).alias(name) for holds, name in zip(conditions, _CORPORA)),
     )
-    order = len(interpolation)
     stored = map_batches(rows, partial(_store_blocks, block_bytes), "rows binary, n_bytes long")
     with staged(stored.withColumn("block", F.monotonically_increasing_id()), "lm-blocks") as blocks:
-        n_blocks = (blocks.agg(F.sum("n_bytes")).first()[0] or 0) / block_bytes
-        cores = documents.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(ceil(order * n_blocks / _BLOCKS_PER_SHARD), cores)
-        counts = map_batches(
-            blocks, partial(_block_counts, order, n_shards), "shard long, packet binary, block long"
+        losses = _block_losses(blocks, tuple(interpolation), block_bytes)
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+
+
+def _block_losses(blocks: DataFrame, interpolation: Sequence[float], block_bytes: int) -> DataFrame:
+    order, cores = len(interpolation), blocks.sparkSession.sparkContext.defaultParallelism
+    n_blocks, n_bytes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    n_shards = max(ceil(order * n_bytes / (block_bytes * _BLOCKS_PER_SHARD)), cores)
+    ask, answer = Route.to(n_shards, n_columns=4), Route.to(n_blocks, n_columns=3)
+
+    counts = ask.deliver(map_batches(blocks, partial(_block_counts, order, ask), PACKETS))
+    schema = ", ".join([PACKETS, *(f"{name} long" for name in _CorpusSizes._fields)])
+    totals = map_groups(counts, ["shard"], partial(_shard_totals, ask, answer), schema)
+    with staged(totals, "lm-counts") as answers:
+        sizes = _CorpusSizes(*answers.agg(*map(F.sum, _CorpusSizes._fields)).first())
+        delivered = answer.deliver(answers.select("shard", "packet")).toDF("block", "packet")
+        losses = map_groups(
+            stack([blocks.select("block", "rows"), delivered]),
+            ["block"],
+            partial(_score_block, interpolation, sizes, answer),
+            "doc_id long, n_tokens long, target_loss double, background_loss double",
         )
-        size_columns = ", ".join(f"{name} long" for name in _CorpusSizes._fields)
-        totals = map_groups(
-            counts, ["shard"], _shard_totals, f"shard long, block long, packet binary, {size_columns}"
-        )
-        with staged(totals, "lm-counts") as answers:
-            sizes = _CorpusSizes(*answers.agg(*map(F.sum, _CorpusSizes._fields)).first())
-            scores = map_groups(
-                stack([blocks.select("block", "rows"), answers.select("block", "shard", "packet")]),
-                ["block"],
-                partial(_score_block, tuple(interpolation), sizes),
-                "doc_id long, n_tokens long, target_loss double, background_loss double",
-            )
-            scores = materialize(scores, "lm-scores")
-    return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+        return materialize(losses, "lm-scores")
 
 
 class _Grams:
@@ -137,38 +139,37 @@ def _store_blocks(block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "n_bytes": [chunk.nbytes]})
 
 
-def _block_counts(order: int, n_shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _block_counts(order: int, ask: Route, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, stored in zip(batch["block"], batch["rows"]):
+        for block, stored in zip(batch["block"].to_pylist(), batch["rows"]):
             grams = _Grams(stored.as_py(), order)
+            keys = grams.keys
             counts = (
-                np.bincount(grams.places[:, grams.members(corpus)].ravel(), None, len(grams.keys))
+                np.bincount(grams.places[:, grams.members(corpus)].ravel(), None, len(keys))
                 for corpus in _CORPORA
             )
-            packets = packets_by_shard(shard_of(grams.keys, n_shards), grams.keys, *counts)
-            yield packets.append_column("block", pa.repeat(block, len(packets)))
+            yield ask.send(shard_of(keys, ask.n_shards), np.full(len(keys), block), keys, *counts)
 
 
-def _shard_totals(shard: pa.Table) -> pa.Table:
+def _shard_totals(ask: Route, answer: Route, shard: pa.Table) -> pa.Table:
     """Answer each block with the totals of its n-grams. The first row has the shard's sizes."""
-    asked = [unpack(packet.as_py(), 3) for packet in shard["packet"]]
-    cuts = np.cumsum([part.shape[1] for part in asked])[:-1]
-    hashes, *counts = np.concatenate(asked, axis=1)
+    blocks, hashes, *counts = ask.receive(shard)
     keys, which = np.unique(hashes, return_inverse=True)
     totals = np.array([np.bincount(which, count) for count in counts], np.int64)
     words = totals[:, (keys & _IS_WORD) > 0]
-    sizes = _CorpusSizes(words.shape[1], *words.sum(axis=1))
-    answers = [pack(totals[:, part]) for part in np.split(which, cuts)]
-    return pa.table(
-        {"shard": shard["shard"], "block": shard["block"], "packet": answers}
-        | {name: np.pad([size], (0, len(shard) - 1)) for name, size in sizes._asdict().items()}
-    )
+    sent = answer.send(blocks, np.full(len(blocks), shard["shard"][0].as_py()), *totals[:, which])
+    for name, size in _CorpusSizes(words.shape[1], *words.sum(axis=1))._asdict().items():
+        sent = sent.append_column(name, pa.array(np.pad([size], (0, len(sent) - 1))))
+    return pa.table(sent)
 
 
-def _score_block(interpolation: Sequence[float], sizes: _CorpusSizes, block: pa.Table) -> pa.Table:
+def _score_block(
+    interpolation: Sequence[float], sizes: _CorpusSizes, answer: Route, block: pa.Table
+) -> pa.Table:
     grams = _Grams(block["rows"].drop_null()[0].as_py(), len(interpolation))
     # Shards own ascending ranges of keys, so their answers line up with the block's sorted keys.
-    totals = unpack_all(block.select(["shard", "packet"]).drop_null().sort_by("shard")["packet"], 2)
+    answers = answer.receive(block)
+    totals = answers[1:, np.argsort(answers[0], kind="stable")]
     own_counts = [grams.own_counts(places) for places in grams.places]
     own_tokens = np.diff(grams.edges)[grams.owners]
     n_tokens = grams.n_words + 1

@@ -20,8 +20,8 @@ from credlens.execution.frames import stack
 from credlens.execution.scratch import materialize
 from credlens.execution.sizing import broadcast_limit, shuffle_partitions
 from credlens.execution.tasks import Batches, map_batches, map_groups
+from credlens.llm.columns import run_starts
 from credlens.llm.hashing import scrambled
-from credlens.llm.packets import run_starts
 
 SHARD_BUCKETS = 2**16
 

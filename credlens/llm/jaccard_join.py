@@ -9,12 +9,13 @@
    similar pair meets in a group, while near copies, whose lists mostly name the same one, join few.
 4. Within a group, documents are T-occurrence queries against its inverted lists, by DivideSkip.
 
-Shingles and lists are compared by 64-bit hashes. Nothing else is approximate, and nothing is capped.
+Shingles and lists are compared by 64-bit hashes. Nothing else is approximate or capped.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
 from math import ceil, floor, inf
@@ -28,11 +29,11 @@ from credlens.execution.frames import stack
 from credlens.execution.joins import lookup
 from credlens.execution.scratch import materialize, staged
 from credlens.execution.tasks import Batches, map_batches, map_groups
-from credlens.llm.columns import offsets_of, text_chunks
+from credlens.llm.columns import offsets_of, run_starts, text_chunks
 from credlens.llm.divide_skip import divide_skip
 from credlens.llm.hashing import extended, scrambled, shard_of, word_hashes
-from credlens.llm.linking import label_classes, with_component_id, with_node
-from credlens.llm.packets import packets_by_shard, run_starts, unpack_all
+from credlens.llm.linking import all_links, label_classes, with_component_id, with_node
+from credlens.llm.packets import PACKETS, Route
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -70,6 +71,35 @@ def jaccard_classes(
     return with_component_id(sizes, labels, "doc_id").select("doc_id", "n_shingles", "component_id")
 
 
+def jaccard_pairs(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    block_postings: int = BLOCK_POSTINGS,
+) -> DataFrame:
+    """Every link of ``jaccard_classes`` once, as ``doc_id``, ``other_id`` and ``same_set``.
+
+    Of documents with the same set one stands for all: it is the ``doc_id`` of a ``same_set`` row
+    for each of the others, and only its links to different sets are listed. Rows alike in id and
+    text count as one. Unlike the classes, this grows with the square of a group of near copies.
+    """
+    nodes, exact = with_node(documents, "doc_id", "text"), Fraction(str(threshold))
+    with _inverted(nodes, exact, shingle_words, SHARD_POSTINGS) as (sizes, signatures):
+        shares_all = F.col("prefix")[0]["reach"] == F.col("size")
+        sets = signatures.where(shares_all).select("node", F.sha2("signature", 256).alias("set"))
+        firsts = sets.groupBy("set").agg(F.min("node").alias("one"))
+        copies = lookup(sets, firsts, "set").where("node != one").select("one", "node")
+        copies = materialize(copies, "equal-sets")
+        distinct = signatures.join(copies, "node", "anti")
+        members, search = _group_members(distinct, exact), partial(OverlapSearch, exact)
+        links = all_links(members, distinct.drop("prefix"), search, block_postings, order=["size"])
+    pairs = stack([links, copies.toDF("one", "other").withColumn("same_set", F.lit(True))])
+    ids = sizes.select("node", "doc_id").distinct()
+    pairs = lookup(pairs, ids.toDF("one", "doc_id"), "one")
+    pairs = lookup(pairs, ids.toDF("other", "other_id"), "other")
+    return pairs.fillna({"same_set": False}).select("doc_id", "other_id", "same_set")
+
+
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -162,9 +192,20 @@ def _join(
     nodes: DataFrame, threshold: float, shingle_words: int, shard_postings: int, block_postings: int
 ) -> tuple[DataFrame, DataFrame]:
     """The ``n_shingles`` of every row, and the class ``label`` of every linked node."""
+    exact = Fraction(str(threshold))
+    with _inverted(nodes, exact, shingle_words, shard_postings) as (sizes, signatures):
+        members, search = _group_members(signatures, exact), partial(OverlapSearch, exact)
+        contents = signatures.drop("prefix")
+        return sizes, label_classes(members, contents, search, block_postings, order=["size"])
+
+
+@contextmanager
+def _inverted(
+    nodes: DataFrame, threshold: Fraction, shingle_words: int, shard_postings: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``n_shingles`` of every row and, for the length of a block, the stored signatures."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-    exact = Fraction(str(threshold))
     probe_one_in = max(1, shard_postings // _PROBES_PER_SHARD)
     sizes = map_batches(
         nodes.select("*", _text_digest()),
@@ -182,25 +223,19 @@ def _join(
     hot = probed.where(F.col("count") * probe_one_in * 4 >= shard_postings).toArrow()["shingle"]
     hot = hot.to_numpy().astype(np.uint64)
 
-    packet = "shard long, packet binary"
-    postings = map_batches(nodes, partial(_postings, shingle_words, hot, n_shards), packet)
-    entries = map_groups(postings, ["shard"], partial(_weighted_lists, hot, n_shards), packet)
-    heads = map_batches(sizes.select("node", "n_shingles"), partial(_heads, n_shards), packet)
+    post, enter = Route.to(n_shards, n_columns=2), Route.to(n_shards, n_columns=4)
+    postings = map_batches(nodes, partial(_postings, shingle_words, hot, post), PACKETS)
+    weigh = partial(_weighted_lists, hot, post, enter)
+    entries = map_groups(post.deliver(postings), ["shard"], weigh, PACKETS)
+    heads = map_batches(sizes.select("node", "n_shingles"), partial(_heads, enter), PACKETS)
     signatures = map_groups(
-        stack([entries, heads]),
+        enter.deliver(stack([entries, heads])),
         ["shard"],
-        partial(_signatures, exact),
+        partial(_signatures, threshold, enter),
         "node long, size long, signature binary, prefix array<struct<list: long, reach: long>>",
     )
     with staged(signatures, "signatures") as stored:
-        labels = label_classes(
-            _group_members(stored, exact),
-            stored.drop("prefix"),
-            partial(OverlapSearch, exact),
-            block_postings,
-            order=["size"],
-        )
-    return sizes.drop("probes"), labels
+        yield sizes.drop("probes"), stored
 
 
 def _group_members(signatures: DataFrame, threshold: Fraction) -> DataFrame:
@@ -211,7 +246,9 @@ def _group_members(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     numerator, denominator = (2 * threshold / (1 + threshold)).as_integer_ratio()
     reach, size = (F.col(name).cast("decimal(19, 0)") for name in ("reach", "size"))
     as_smaller = early.where(reach * denominator >= size * numerator)
-    groups = materialize(as_smaller.groupBy("list").agg(F.min("node").alias("group")), "list-groups")
+    groups = materialize(
+        as_smaller.groupBy("list").agg(F.min("node").alias("group")), "list-groups"
+    )
     return (
         lookup(early, groups, "list")
         .groupBy("group", "node", "cost")
@@ -231,18 +268,18 @@ def _measure(shingle_words: int, probe_one_in: int, batches: Batches) -> Batches
         yield measured.append_column("n_shingles", pa.array(sizes)).append_column("probes", probes)
 
 
-def _postings(shingle_words: int, hot: np.ndarray, n_shards: int, batches: Batches) -> Batches:
+def _postings(shingle_words: int, hot: np.ndarray, post: Route, batches: Batches) -> Batches:
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         shingles, sizes = shingle_sets(chunk["text"], shingle_words)
         nodes = np.repeat(chunk["node"].to_numpy(), sizes)
-        shards, spread = shard_of(shingles, n_shards), np.isin(shingles, hot)
-        shards[spread] = shard_of(scrambled(nodes[spread]), n_shards)
-        yield packets_by_shard(shards, shingles, nodes)
+        shards, spread = shard_of(shingles, post.n_shards), np.isin(shingles, hot)
+        shards[spread] = shard_of(scrambled(nodes[spread]), post.n_shards)
+        yield post.send(shards, shingles, nodes)
 
 
-def _weighted_lists(hot: np.ndarray, n_shards: int, shard: pa.Table) -> pa.Table:
+def _weighted_lists(hot: np.ndarray, post: Route, enter: Route, shard: pa.Table) -> pa.Table:
     """Send each document an entry (node, list length, list name, weight) per distinct list."""
-    shingles, nodes = unpack_all(shard["packet"], 2)
+    shingles, nodes = post.receive(shard)
     order = np.argsort(shingles)
     shingles, nodes, _ = _shared_postings(shingles[order], nodes[order], hot)
     order = np.lexsort((nodes, shingles))
@@ -260,7 +297,7 @@ def _weighted_lists(hot: np.ndarray, n_shards: int, shard: pa.Table) -> pa.Table
     sent = np.repeat(weights > 0, lengths)
     nodes, lists = nodes[sent], np.repeat(np.arange(len(names)), lengths)[sent]
     entries = (column[lists] for column in (np.where(spread, _HOT_LENGTH, lengths), names, weights))
-    return pa.table(packets_by_shard(shard_of(scrambled(nodes), n_shards), nodes, *entries))
+    return pa.table(enter.send(shard_of(scrambled(nodes), enter.n_shards), nodes, *entries))
 
 
 def _shared_postings(
@@ -274,17 +311,17 @@ def _shared_postings(
     return shingles[kept], nodes[kept], lengths[shared]
 
 
-def _heads(n_shards: int, batches: Batches) -> Batches:
+def _heads(enter: Route, batches: Batches) -> Batches:
     """Send each document its size, as the name of an entry that sorts first and weighs nothing."""
     for batch in batches:
         nodes, sizes = batch["node"].to_numpy(), batch["n_shingles"].to_numpy()
         zeros = np.zeros_like(sizes)
-        yield packets_by_shard(shard_of(scrambled(nodes), n_shards), nodes, zeros, sizes, zeros)
+        yield enter.send(shard_of(scrambled(nodes), enter.n_shards), nodes, zeros, sizes, zeros)
 
 
-def _signatures(threshold: Fraction, shard: pa.Table) -> pa.Table:
+def _signatures(threshold: Fraction, enter: Route, shard: pa.Table) -> pa.Table:
     """The signatures of the documents that share enough, and their early lists as ``prefix``."""
-    entries = unpack_all(shard["packet"], 4).view(np.int64)
+    entries = enter.receive(shard).view(np.int64)
     entries = entries[:, np.lexsort(entries[2::-1])]
     starts = run_starts(*entries[:3])
     nodes, _, names, _ = entries[:, starts]

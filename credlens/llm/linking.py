@@ -22,6 +22,9 @@ from credlens.execution.scratch import materialize
 from credlens.execution.tasks import Batches, map_batches
 from credlens.graphs.components import connected_components
 
+Tile = list[dict]
+Links = Iterator[tuple[int, int]]
+
 # This share of each block of a split group also visits another block, which links the two.
 _BRIDGE_ONE_IN = 16
 
@@ -64,7 +67,7 @@ def with_component_id(rows: DataFrame, labels: DataFrame, id_column: str) -> Dat
 def label_classes(
     members: DataFrame,
     contents: DataFrame,
-    search: Callable[[list[dict]], Search],
+    search: Callable[[Tile], Search],
     block_cost: int,
     order: Sequence[str] = (),
 ) -> DataFrame:
@@ -77,7 +80,7 @@ def label_classes(
     """
     members = materialize(members, "group-members")
     split = materialize(_blocks_of(members, block_cost).where("n_blocks > 1"), "split-groups")
-    link = partial(_link_tiles, contents, search, order)
+    link = partial(_link_tiles, contents, partial(_connect_tile, search), order)
     if split.isEmpty():
         return connected_components(link(members.withColumn("label", F.col("node")), ["group"]))
 
@@ -109,7 +112,28 @@ def label_classes(
     return connected_components(stack([more, labels.toDF("one", "other")]))
 
 
-def spanning_links(labels: Sequence[int], search: Search) -> Iterator[tuple[int, int]]:
+def all_links(
+    members: DataFrame,
+    contents: DataFrame,
+    search: Callable[[Tile], Search],
+    block_cost: int,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Every pair of nodes, ``one`` and ``other``, that is linked within any group.
+
+    The arguments are those of ``label_classes``. Here each block of a group meets every other.
+    """
+    members = materialize(members, "group-members")
+    blocked = lookup(members, materialize(_blocks_of(members, block_cost), "groups"), "group")
+    visits = blocked.withColumn("block", _place("n_blocks")).withColumn("met", _every("n_blocks"))
+    tiles = visits.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+    found = _link_tiles(
+        contents, partial(_pair_tile, search), order, tiles, ["group", "low", "high"]
+    )
+    return materialize(found.distinct(), "links")
+
+
+def spanning_links(labels: Sequence[int], search: Search) -> Links:
     """Pairs of labels that connect all linked rows. Rows with one label are already connected."""
     classes = {}
     for row, label in enumerate(labels):
@@ -153,22 +177,36 @@ def _every(count: str) -> Column:
 
 def _link_tiles(
     contents: DataFrame,
-    search: Callable[[list[dict]], Search],
+    find_links: Callable[[Tile], Links],
     order: Sequence[str],
     visits: DataFrame,
     tile: Sequence[str],
 ) -> DataFrame:
     rows = visits.withColumn("tile", F.xxhash64(*tile)).join(contents, "node")
     tiles = rows.repartition("tile").sortWithinPartitions("tile", *order, "node")
-    return map_batches(tiles, partial(_search_tiles, search), "one long, other long")
+    return map_batches(tiles, partial(_search_tiles, find_links), "one long, other long")
+
+
+def _connect_tile(search: Callable[[Tile], Search], rows: Tile) -> Links:
+    return spanning_links([row["label"] for row in rows], search(rows))
+
+
+def _pair_tile(search: Callable[[Tile], Search], rows: Tile) -> Links:
+    def wanted(query: int, row: int) -> bool:
+        return rows[row]["node"] > rows[query]["node"] and rows[row]["block"] == rows[query]["met"]
+
+    index = search(rows)
+    for query, row in enumerate(rows):
+        for match in index.matches(query, partial(wanted, query)):
+            yield row["node"], rows[match]["node"]
 
 
-def _search_tiles(search: Callable[[list[dict]], Search], batches: Batches) -> Batches:
+def _search_tiles(find_links: Callable[[Tile], Links], batches: Batches) -> Batches:
     links = []
     all_rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for _, tile in groupby(all_rows, itemgetter("tile")):
         if len(rows := list(tile)) > 1:
-            links += spanning_links([row["label"] for row in rows], search(rows))
+            links += find_links(rows)
         if len(links) >= 2**14:
             yield pa.record_batch(list(zip(*links)), ["one", "other"])
             links = []

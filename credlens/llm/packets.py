@@ -4,53 +4,78 @@ A corpus has about one n-gram per word. As rows of their own they would take sev
 space of the text; packed column by column they take about as much as the text does.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
+from credlens.execution.tasks import map_groups
+from credlens.llm.columns import run_starts
+from credlens.llm.hashing import scrambled, shard_of
 
-def pack(columns: np.ndarray) -> bytes:
-    """Compress a 2-D array of 64-bit integers, with bytes of equal significance side by side."""
-    digits = np.ascontiguousarray(columns, "<u8").view(np.uint8).reshape(len(columns), -1, 8)
-    return zstandard.compress(digits.transpose(0, 2, 1).tobytes(), 1)
+PACKETS = "shard long, packet binary"
+MAX_FAN_OUT = 8192
 
 
-def unpack(packet: bytes, n_columns: int) -> np.ndarray:
-    """The unsigned columns that were packed."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(n_columns, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
+@dataclass(frozen=True)
+class Route:
+    """How records of ``n_columns`` 64-bit integers reach their shards.
 
+    A sender holds a bounded number of records, so its packets shrink as the shards grow in number.
+    Beyond ``MAX_FAN_OUT`` shards it sends to ``n_districts`` districts of shards instead, where
+    relays repack the records. That costs a second shuffle and keeps the packets large.
+    """
 
-def unpack_all(packets: pa.ChunkedArray, n_columns: int) -> np.ndarray:
-    """The records of several packets, in the order of the packets."""
-    return np.concatenate([unpack(packet.as_py(), n_columns) for packet in packets], axis=1)
+    n_columns: int
+    n_shards: int
+    n_districts: int
 
+    @classmethod
+    def to(cls, n_shards: int, n_columns: int) -> "Route":
+        return cls(n_columns, n_shards, isqrt(n_shards) if n_shards > MAX_FAN_OUT else 0)
 
-def packets_by_shard(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row (``shard``, ``packet``) per shard with records, which keep their order."""
+    def send(self, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """In a task: rows of ``PACKETS``. The records for one shard stay together and in order."""
+        if not self.n_districts:
+            return _packets(shards, *columns)
+        lane = TaskContext.get().partitionId() % self.n_districts
+        relays = shard_of(scrambled(shards), self.n_districts) * self.n_districts + lane
+        return _packets(relays, shards, *columns)
+
+    def deliver(self, sent: DataFrame) -> DataFrame:
+        """The packets that were sent, each now addressed to its shard."""
+        return map_groups(sent, ["shard"], self._relay, PACKETS) if self.n_districts else sent
+
+    def receive(self, shard: pa.Table) -> np.ndarray:
+        """In a task: the unsigned columns of the records in a shard's packets."""
+        return _unpack(shard["packet"].drop_null(), self.n_columns)
+
+    def _relay(self, packets: pa.Table) -> pa.Table:
+        return pa.table(_packets(*_unpack(packets["packet"], self.n_columns + 1)))
+
+
+def _packets(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """Compress each shard's records, with bytes of equal significance side by side."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards = shards[order]
-    records = np.stack([column[order].astype(np.uint64, copy=False) for column in columns])
-    runs = list(_equal_runs(shards))
-    return pa.record_batch(
-        {
-            "shard": pa.array([shards[begin] for begin, _ in runs], pa.int64()),
-            "packet": pa.array([pack(records[:, begin:end]) for begin, end in runs], pa.binary()),
-        }
-    )
-
-
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """The positions in sorted records at which any of the keys changes, the first included."""
-    changes = np.zeros(len(keys[0]), bool)
-    changes[:1] = True
-    for key in keys:
-        changes[1:] |= key[1:] != key[:-1]
-    return np.flatnonzero(changes)
-
-
-def _equal_runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    return pairwise([*run_starts(keys).tolist(), len(keys)])
+    records = np.empty((len(columns), len(order)), "<u8")
+    for row, column in zip(records, columns):
+        row[:] = column[order]
+    planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+    starts = run_starts(shards[order])
+    packets = [
+        zstandard.compress(planes[:, :, begin:end].copy(), 1)
+        for begin, end in pairwise([*starts.tolist(), len(order)])
+    ]
+    addresses = shards[order[starts]].astype(np.int64)
+    return pa.record_batch({"shard": addresses, "packet": pa.array(packets, pa.binary())})
+
+
+def _unpack(packets: pa.ChunkedArray, n_columns: int) -> np.ndarray:
+    parts = (np.frombuffer(zstandard.decompress(packet.as_py()), np.uint8) for packet in packets)
+    digits = [part.reshape(n_columns, 8, -1).transpose(0, 2, 1).copy() for part in parts]
+    return np.concatenate(digits, axis=1).view("<u8")[:, :, 0]

@@ -15,3 +15,9 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def encoder(spark):
     return TextEncoder(spark)
+
+
+@pytest.fixture
+def relays(monkeypatch):
+    """Send packets by way of relays, as they go when there are very many shards."""
+    monkeypatch.setattr("credlens.llm.packets.MAX_FAN_OUT", 1)

@@ -19,7 +19,9 @@ def events(text, order):
 
 
 def counts_of(texts, order):
-    grams = Counter(e[-n:] for text in texts for e in events(text, order)[0] for n in range(1, order + 1))
+    grams = Counter(
+        e[-n:] for text in texts for e in events(text, order)[0] for n in range(1, order + 1)
+    )
     contexts = Counter()
     for gram, count in grams.items():
         contexts[gram[:-1]] += count
@@ -40,28 +42,41 @@ def brute_force(rows, weights):
                 for n, weight in enumerate(weights, 1):
                     gram = event[-n:]
                     if seen := contexts[gram[:-1]] - own_contexts[gram[:-1]]:
-                        chance = weight * (grams[gram] - own_grams[gram]) / seen + (1 - weight) * chance
+                        share = (grams[gram] - own_grams[gram]) / seen
+                        chance = weight * share + (1 - weight) * chance
                 bits -= log2(chance)
             losses.append(bits / n_tokens)
         yield doc_id, n_tokens, *losses, losses[0] - losses[1]
 
 
-@pytest.mark.parametrize("weights", [(0.9,), (0.95, 0.5), (0.9, 0.6, 0.3)])
-def test_losses_equal_those_of_plain_models(spark, weights):
+def assert_plain_losses(spark, weights):
     rows = [(*row, None, True) for row in odd_documents()]
-    rows += [(n, prose(n, n % 40, 6 if n % 3 else 30), n % 3 == 1, n % 5 > 0) for n in range(20, 120)]
+    rows += [
+        (n, prose(n, n % 40, 6 if n % 3 else 30), n % 3 == 1, n % 5 > 0) for n in range(20, 120)
+    ]
     scores = cross_entropy_difference(
         table(spark, rows, SCHEMA), F.col("good"), F.col("common"), weights, block_bytes=3000
     )
     actual, expected = (
-        sorted(result, key=lambda row: row[2]) for result in (scores.collect(), brute_force(rows, weights))
+        sorted(result, key=lambda row: row[2])
+        for result in (scores.collect(), brute_force(rows, weights))
     )
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("weights", [(0.9,), (0.95, 0.5), (0.9, 0.6, 0.3)])
+def test_losses_equal_those_of_plain_models(spark, weights):
+    assert_plain_losses(spark, weights)
+
+
+def test_relays_change_no_loss(spark, relays):
+    assert_plain_losses(spark, (0.95, 0.5))
+
+
 def test_unseen_texts_in_the_targets_word_order_score_lower(spark):
     rising, falling = (
-        [" ".join(str(step * word % 11) for word in range(n, n + 20)) for n in range(30)] for step in (1, -1)
+        [" ".join(str(step * word % 11) for word in range(n, n + 20)) for n in range(30)]
+        for step in (1, -1)
     )
     rows = [(n, text, n < 15, True) for n, text in enumerate(rising + falling)]
     result = cross_entropy_difference(table(spark, rows, SCHEMA), F.col("good"))

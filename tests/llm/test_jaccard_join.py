@@ -7,22 +7,29 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from credlens.llm.divide_skip import divide_skip
-from credlens.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from credlens.llm.jaccard_join import drop_near_duplicates, jaccard_classes, jaccard_pairs
 from credlens.llm.linking import spanning_links
 from tests.llm.support import odd_documents, prose, smallest_linked_ids, table
 from tests.support.comparison import assert_same_rows
 
 
-def brute_force(rows, percent=75, width=5):
+def sets_and_links(rows, percent=75, width=5):
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
-        sets.append({tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))})
+        sets.append(
+            {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        )
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if one and 100 * len(one & other) >= percent * (len(one) + len(other) - len(one & other))
     ]
+    return sets, links
+
+
+def brute_force(rows, percent=75, width=5):
+    sets, links = sets_and_links(rows, percent, width)
     ids = [doc_id for doc_id, _ in rows]
     return zip(ids, map(len, sets), smallest_linked_ids(ids, links))
 
@@ -86,12 +93,24 @@ def test_classes_equal_brute_force(spark):
     assert_same_rows(jaccard_classes(table(spark, rows)), brute_force(rows))
 
 
-def test_spread_lists_and_split_groups_change_nothing(spark, without_broadcasts):
+def test_spread_lists_relays_and_split_groups_change_nothing(spark, without_broadcasts, relays):
     rows = hard_corpus()
     result = jaccard_classes(table(spark, rows), shard_postings=300, block_postings=1500)
     assert_same_rows(result, brute_force(rows))
 
 
+def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
+    rows = hard_corpus()
+    sets, links = sets_and_links(rows)
+    first = [sets.index(own) for own in sets]
+    expected = [
+        (rows[a][0], rows[b][0], first[b] == a)
+        for a, b in links
+        if first[a] == a and first[b] in (a, b)
+    ]
+    assert_same_rows(jaccard_pairs(table(spark, rows), block_postings=3000), expected)
+
+
 def test_other_thresholds_and_widths(spark):
     rows = [(n, prose(n, 3 + n % 25, vocabulary=5)) for n in range(150)]
     assert_same_rows(jaccard_classes(table(spark, rows), 0.62, 2), brute_force(rows, 62, 2))
@@ -100,7 +119,9 @@ def test_other_thresholds_and_widths(spark):
 def test_one_row_of_each_class_stays(spark):
     rows = odd_documents()
     kept = drop_near_duplicates(table(spark, rows))
-    assert_same_rows(kept, table(spark, [rows[n] for n in (0, 1, 2, 3, 5, 6, 7, 9, 10, 12, 13, 14)]))
+    assert_same_rows(
+        kept, table(spark, [rows[n] for n in (0, 1, 2, 3, 5, 6, 7, 9, 10, 12, 13, 14)])
+    )
 
 
 def test_an_empty_table_has_no_classes_and_a_threshold_must_be_a_share(spark):

@@ -106,6 +106,10 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
     columns += [holds_title[roots] & (titles_before == titles_before[roots]) & ~holds_title]
     columns += [set_aside, in_header, shape.within(aside)]
     columns += [shape.within((marks & Mark.COMMENT_TOKEN) > 0)]
+    for anchor in (is_title, is_core):
+        # The steps up from the node, and then down, that lead to the page's title or core.
+        shared = shape.depths[shape.nearest(shape.below(anchor) > 0)]
+        columns += [shape.depths - shared, shape.page_highest(shape.depths * anchor) - shared]
     for mark in _CONTENT_MARKS:
         # 2 within such an element, 1 around one, -1 beside one, and 0 if the page has none.
         marked = ((marks & mark) > 0) & ~set_aside & (chars > 0)

@@ -27,47 +27,59 @@ class _Page:
 
     def __init__(self, random: Random) -> None:
         self._random = random
-        self._style = random.choices(["semantic", "named", "anonymous"], [5, 4, 2])[0]
+        self._style = random.choices(["semantic", "named", "anonymous"], [4, 3, 3])[0]
         self._busy = random.choice([0.0, 0.3, 0.5, 0.5, 0.8, 0.8])
+        self._title_tag = random.choices(["h1", "h2", None], [15, 2, 3])[0]
+        self._longest_blurb = 70
         self.main_blocks: list[str] = []
 
     def markup(self) -> str:
+        is_boxed = self._chance(0.92)
+        article = self._article(is_boxed)
+        # Furniture without any telling name is as wordy as prose only where the article stands out.
+        stands_out = is_boxed and (self._style != "anonymous" or self._title_tag == "h1")
+        if stands_out and self._chance(0.2):
+            self._style = "anonymous"
+        elif not stands_out and self._style == "anonymous":
+            self._longest_blurb = 10
+
         before = self._some(self._notice, self._header, self._menu, self._advert)
-        column = self._some(self._menu, self._advert) + self._article()
+        column = self._some(self._menu, self._advert) + article
         column += self._some(self._advert, self._teasers, self._comments, self._form)
         if self._chance(0.5):
             tag = "main" if self._style == "semantic" and self._chance(0.7) else "div"
             column = self._element(tag, Mark.CONTENT_TOKEN if self._chance(0.5) else None, column)
         columns = [column, self._some(self._sidebar)]
         self._random.shuffle(columns)
-        middle = "".join(columns)
+        middle, after = "".join(columns), self._some(self._footer, self._notice)
+        body = before + self._wrapped(middle) + after
         if self._style != "semantic" and self._chance(0.2):
-            middle = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*columns)
-        body = self._wrapped(before + self._wrapped(middle) + self._some(self._footer, self._notice))
-        return f"<html><head><title>{self._words(2, 8)}</title></head><body>{body}</body></html>"
+            body = f"<table><tr><td>{before}<tr><td>{'<td>'.join(columns)}<tr><td>{after}</table>"
+        return f"<html><head><title>{self._words(2, 8)}</title></head><body>{self._wrapped(body)}"
 
-    def _article(self) -> str:
-        shortest = 12 if self._style == "anonymous" and self._busy else 1
+    def _article(self, is_boxed: bool) -> str:
+        is_marked = self._style != "anonymous"
+        shortest = 1 if is_marked or not self._busy else 12
         longest = self._random.choice([shortest + 2, 30, 80, 80, 200, 600])
         blocks = [f"<p>{self._main(shortest, longest)}</p>"]
         for _ in range(self._random.choice([0, 0, 1, 2, 3, 5, 8, 12, 30])):
             blocks.append(self._article_block(longest))
-            if self._style != "anonymous" and self._chance(0.12):
+            if is_marked and self._chance(0.12):
                 blocks.append(self._some(self._advert, self._teasers, self._form, self._notice))
         body = "".join(blocks)
         if self._chance(0.3):
             body = self._element("div", Mark.CONTENT_TOKEN, body)
         title = ""
-        if self._chance(0.85):
-            title = "<{0}>{1}</{0}>".format(self._random.choice(["h1"] * 5 + ["h2"]), self._main(1, 14))
-            if self._style != "anonymous" and self._chance(0.2):
+        if self._title_tag:
+            title = f"<{self._title_tag}>{self._main(1, 14)}</{self._title_tag}>"
+            if is_marked and self._chance(0.2):
                 title = self._element("header", Mark.HEADER_TOKEN, title + self._some(self._advert))
-        if self._style != "anonymous" and self._chance(0.4):
+        if is_marked and self._chance(0.4):
             body += self._some(self._menu, self._footer, self._comments)
-        if self._chance(0.08):
+        if not is_boxed:
             return title + body
         tag = self._random.choice(["article"] * 5 + ["main", "div"])
-        if self._chance(0.1):
+        if is_marked and self._chance(0.1):
             return title + self._element(tag, Mark.CONTENT_TOKEN, body)
         return self._element(tag, Mark.CONTENT_TOKEN, title + body)
 
@@ -91,7 +103,9 @@ class _Page:
         tag = self._random.choice(["h1", "div", "p", "a"])
         name = self._words(1, 4) if self._style != "anonymous" else self._link(1, 4)
         brand = f"<{tag}>{name}</{tag}>"
-        return self._element("header", Mark.HEADER_TOKEN, brand + self._some(self._blurb, self._menu))
+        return self._element(
+            "header", Mark.HEADER_TOKEN, brand + self._some(self._blurb, self._menu)
+        )
 
     def _menu(self) -> str:
         links = [self._link(1, 2) for _ in self._times(1, 7)]
@@ -103,13 +117,15 @@ class _Page:
         return self._element("div", Mark.FURNITURE_TOKEN, self._blurb() + self._link(1, 2))
 
     def _advert(self) -> str:
-        inner = self._link(2, 9) if self._style == "anonymous" else self._words(1, 30)
+        inner = self._link(2, 9) if self._longest_blurb < 30 else self._words(1, 30)
         tag = self._random.choice(["div", "div", "p", "aside"])
         return self._element(tag, Mark.FURNITURE_TOKEN, inner)
 
     def _teasers(self) -> str:
         tag = "article" if self._style == "semantic" and self._chance(0.4) else "div"
-        items = (f"<{tag}>{self._link(3, 9)}{self._some(self._blurb)}</{tag}>" for _ in self._times(1, 4))
+        items = (
+            f"<{tag}>{self._link(3, 9)}{self._some(self._blurb)}</{tag}>" for _ in self._times(1, 4)
+        )
         inner = f"<h3>{self._words(1, 3)}</h3>{''.join(items)}"
         return self._element("aside", Mark.FURNITURE_TOKEN, inner)
 
@@ -119,22 +135,27 @@ class _Page:
 
     def _comments(self) -> str:
         tag = "article" if self._style == "semantic" and self._chance(0.4) else "div"
+        author = self._random.choice([self._link, self._words])
         posts = (
-            f"<{tag}><div>{self._link(1, 2)}</div><p>{self._words(3, 150)}</p></{tag}>"
+            f"<{tag}><b>{author(1, 2)}</b><p>{self._words(3, 120)}</p></{tag}>"
             for _ in self._times(1, 5)
         )
-        inner = f"<h3>{self._words(1, 3)}</h3>{''.join(posts)}"
-        return f"<section id='{self._name(Mark.COMMENT_TOKEN)}'>{inner}</section>"
+        inner = f"<h3>{self._words(1, 3)}</h3>" * self._chance(0.7) + "".join(posts)
+        is_named = self._style != "anonymous" or self._longest_blurb < 30
+        name = self._name(Mark.COMMENT_TOKEN if is_named else None)
+        return f"<section id='{name}'>{inner}</section>"
 
     def _form(self) -> str:
         return f"<form>{self._some(self._blurb)}<label>{self._words(1, 6)}</label><input></form>"
 
     def _footer(self) -> str:
-        inner = self._words(2, 8 if self._style == "anonymous" else 30)
-        return self._element("footer", Mark.FURNITURE_TOKEN, self._some(self._menu, self._blurb) + inner)
+        inner = self._words(2, self._longest_blurb // 2)
+        return self._element(
+            "footer", Mark.FURNITURE_TOKEN, self._some(self._menu, self._blurb) + inner
+        )
 
     def _blurb(self) -> str:
-        return f"<p>{self._words(3, 10 if self._style == 'anonymous' else 70)}</p>"
+        return f"<p>{self._words(3, self._longest_blurb)}</p>"
 
     def _wrapped(self, inner: str) -> str:
         for _ in range(self._random.choice([0, 0, 0, 1, 1, 2, 4])):

@@ -12,8 +12,8 @@ from tests.llm.support import table
 
 # Made up for the test, like all pages here.
 TITLE = "Harbour reopens after the storm"
-FIRST = "The harbour opened again on Monday after crews spent a week clearing sand from the channel."
-SECOND = "Ferries will run on the winter timetable until the second pier has been inspected and mended."
+FIRST = "The harbour opened again on Monday after crews spent a week clearing the channel."
+SECOND = "Ferries will run on the winter timetable until the second pier has been inspected."
 COMMENT = "I have lived here for forty years and never seen anything like it, believe me. " * 6
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
 
@@ -27,8 +27,11 @@ LAYOUTS = {
         <div class=entry-content>{FIRST}<br><br>{SECOND}</div><div class=comment-list>
         <div class=comment-body><p>{COMMENT}</div></div></div><div class=sidebar>{MENU}</div></div>
         <form><label>Your address</label><input></form><div id=footer>All rights reserved</div>""",
-    "anonymous": f"""<table><tr><td>{MENU}<td><div><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}</div></table>
-        <div><a href=/a>About</a> | <a href=/c>Contact</a></div>""",
+    "anonymous": f"""<table><tr><td>{MENU}<td><div><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}</div>
+        </table><div><a href=/a>About</a> | <a href=/c>Contact</a></div>""",
+    "unnamed comments": f"""<div class=c7>{MENU}</div><div class=c2><h1>{TITLE}</h1><p>{FIRST}
+        <p>{SECOND}</div><div class=c9><h3>Two replies</h3><div><b>Kim</b><p>{COMMENT}</div>
+        <div><b>Sam</b><p>So true.</div></div><div class=c4>All rights reserved</div>""",
     "bare": f"<h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}",
 }
 
@@ -51,7 +54,10 @@ def test_held_out_pages_are_extracted_exactly():
         ("<p> a\n <b>b</b>c&nbsp;&amp;lt; &#233;&#x41; </p>", ["a bc &lt; éA"]),
         ("<p><b>a<br><p>b</b></div></p>c</p>d", ["a", "b", "c", "d"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x -->a', ["a"]),
-        ('<div hidden><p>x</div><span style="display: none">y</span>a<select><option>z</select>', ["a"]),
+        (
+            '<div hidden><p>x</div><span style="display: none">y</span>a<select><option>z</select>',
+            ["a"],
+        ),
         ("<![bogus]>a &#" + "9" * 5000 + "; 1 < 2", ["a � 1 < 2"]),
     ],
 )
@@ -64,12 +70,15 @@ def test_markup_becomes_clean_blocks(markup, blocks):
 def test_decoding_finds_the_best_choice_without_contradictions(nodes):
     parents = [choice % max(node, 1) for node, (choice, _) in enumerate(nodes)]
     margins = [margin for _, margin in nodes]
-    children = [[c for c in range(1, len(nodes)) if parents[c] == node] for node in range(len(nodes))]
+    children = [
+        [c for c in range(1, len(nodes)) if parents[c] == node] for node in range(len(nodes))
+    ]
 
     def value(kept):
         chosen = [node for node, is_kept in enumerate(kept) if is_kept]
         consistent = all(
-            kept[parents[n]] and (not children[n] or any(kept[c] for c in children[n])) for n in chosen
+            kept[parents[n]] and (not children[n] or any(kept[c] for c in children[n]))
+            for n in chosen
         )
         return sum(margins[node] for node in chosen) if consistent else -999
 
@@ -81,7 +90,9 @@ def test_odd_pages_keep_their_rows(spark):
     cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (FIRST, FIRST), (FIRST, FIRST)]
     cases += [("<article>" + "<div>" * 5000 + f"<p>{FIRST}", FIRST)]
     cases += [(f"<nav>{MENU}</nav><article>" + f"<p>{FIRST}" * 20_000, "\n".join([FIRST] * 20_000))]
-    pages = table(spark, [(None, html, "old") for html, _ in cases], "page_id long, html string, text string")
+    pages = table(
+        spark, [(None, html, "old") for html, _ in cases], "page_id long, html string, text string"
+    )
     result = extraction.with_main_text(pages)
     assert result.columns == pages.columns
     assert [row.text for row in result.collect()] == [text for _, text in cases]
@@ -90,8 +101,12 @@ def test_odd_pages_keep_their_rows(spark):
 
 def test_labelled_pages_teach_another_idea_of_main_text(spark):
     schema = "html string, main_text string"
-    rows = [(f"<article><p>story {n}</article><aside>note {n}</aside>", f"note {n}") for n in range(40)]
-    extractor = extraction.fit_extractor(table(spark, [*rows[1:], (None, "x")], schema), max_pages=30)
+    rows = [
+        (f"<article><p>story {n}</article><aside>note {n}</aside>", f"note {n}") for n in range(40)
+    ]
+    extractor = extraction.fit_extractor(
+        table(spark, [*rows[1:], (None, "x")], schema), max_pages=30
+    )
     assert extractor.main_texts(pa.array([rows[0][0]])).to_pylist() == ["note 0"]
     with pytest.raises(ValueError, match="no labelled pages"):
         extraction.fit_extractor(table(spark, [], schema))

@@ -34,7 +34,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     search section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSHOWN_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
     textarea title video""".split()
@@ -154,7 +156,9 @@ class Forest(HTMLParser):
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 node = self._stack[-1].node
-                self._add(node, self.tags[node], self._common_marks, text, min(self._linked, len(text)))
+                self._add(
+                    node, self.tags[node], self._common_marks, text, min(self._linked, len(text))
+                )
             self._pieces, self._linked, self._common_marks = [], 0, -1
 
     def _close(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:

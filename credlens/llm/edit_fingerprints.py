@@ -6,8 +6,8 @@ the walks over two texts drift until they are on matching characters again and f
 so few edits give few differing steps (Chakraborty, Goldenberg and Koucký, 2016).
 
 A fingerprint keeps one byte for each of 64 sampled steps of four walks over the whole text. The
-samples are reservoirs whose draws all texts share too, so texts of any lengths can be compared. Bands
-of those bytes propose near duplicates, and the exact edit distance verifies them.
+samples are reservoirs whose draws all texts share too, so texts of any lengths can be compared.
+Bands of those bytes propose near duplicates, and the exact edit distance verifies them.
 """
 
 from collections import defaultdict
@@ -61,7 +61,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def band_keys(value: Column) -> Column:
-    """One key per band of a fingerprint that lies within the text; each walk's first always does."""
+    """A key for each walk's first band and for every other band that lies within the text."""
 
     def key(first: Column) -> Column:
         band = F.substring(value, first + 1, BAND_SAMPLES)

@@ -198,4 +198,5 @@ def _links_between(one: CoverTree, other: CoverTree, min_cosine: float) -> pa.Re
         root = lowest_connected(root, np.repeat(centres, sizes), points)
 
     n_links = np.concatenate([tree.spread(counts) for tree, counts in zip(trees, partners)])
-    return pa.record_batch({"node": ids, "n_links": n_links, "linked": ids[root]}).filter(n_links > 0)
+    findings = pa.record_batch({"node": ids, "n_links": n_links, "linked": ids[root]})
+    return findings.filter(n_links > 0)

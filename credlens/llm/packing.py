@@ -32,7 +32,7 @@ _PIECE = pa.schema(
 
 
 class SlotRun(NamedTuple):
-    """Slots for ``n_slots`` pieces of one length, ``per_sequence`` in each of adjacent sequences."""
+    """Slots for pieces of one length, ``per_sequence`` in each of adjacent sequences."""
 
     length: int
     first_rank: int

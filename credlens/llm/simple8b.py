@@ -24,7 +24,7 @@ _SELECTOR_SHIFT = np.uint64(60)
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words for unsigned 32-bit ids, and for each block its numbers of code and escape words."""
+    """The words for unsigned 32-bit ids, and each block's numbers of code and escape words."""
     escaped_at = np.flatnonzero(ids >= ESCAPE_FROM)
     codes = ids.astype(np.uint32) + np.uint32(1)
     codes[escaped_at] = 0

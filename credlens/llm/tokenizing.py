@@ -114,7 +114,8 @@ def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_stop = (data == ord(".")) | (data == ord(","))
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = _surely_not_space(data)[:-1] & _is_break(data)[1:] | is_letter[:-1] & is_stop[1:]
+    is_edge[1:-1] = _surely_not_space(data)[:-1] & _is_break(data)[1:]
+    is_edge[1:-1] |= is_letter[:-1] & is_stop[1:]
     is_edge[text_edges] = True
     return np.flatnonzero(is_edge)
 
@@ -140,7 +141,8 @@ def _encode_by_words(
     # The words met first are mostly the frequent ones, so a full memory keeps its older half.
     n_known = len(memory["words"])
     n_known = n_known if n_known <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
-    words = pa.concat_arrays([memory["words"][:n_known], _cut(data, word_edges)]).dictionary_encode()
+    words = pa.concat_arrays([memory["words"][:n_known], _cut(data, word_edges)])
+    words = words.dictionary_encode()
     new_ids = _encode_words(tokenizer, widths, words.dictionary[n_known:])
     memory.update(words=words.dictionary, ids=pa.concat_arrays([memory["ids"][:n_known], new_ids]))
     ids, id_edges = _flat(memory["ids"].take(words.indices[n_known:]))
@@ -148,7 +150,7 @@ def _encode_by_words(
 
 
 def _encode_words(tokenizer: Tokenizer, widths: np.ndarray, words: pa.Array) -> pa.Array:
-    """The ids of each word. Most are encoded as running text, which is cut where their bytes end."""
+    """The ids of each word. Most are encoded as running text and cut where their bytes end."""
     data, edges = _flat(words)
     running = _is_break(data[edges[:-1]]) & _surely_not_space(data)[edges[1:] - 1]
     data, edges = _flat(words.filter(running))

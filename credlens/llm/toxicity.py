@@ -101,7 +101,9 @@ def fit_toxicity(
     return ToxicityModel(lexicons, trees, IsotonicCurve.fit(unseen_margins, toxic))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, unchanged, whose text scores below the threshold."""
     return documents.where(model.score() < threshold)
 

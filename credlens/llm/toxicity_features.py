@@ -21,7 +21,9 @@ SECOND_PERSON = """
 """.split()
 
 # Digits and signs that commonly stand in for letters.
-LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOK_ALIKES = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"
+}
 
 NEARBY_WORDS = 5
 

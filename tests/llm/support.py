@@ -45,11 +45,14 @@ def odd_documents():
 def table(spark, rows, schema="doc_id long, text string"):
     """The rows, with extra columns whose names clash with those that operators use."""
     frame = literal_table(spark, rows, schema).coalesce(2)
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING if name not in frame.columns})
+    return frame.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in frame.columns}
+    )
 
 
 def stored_rows(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
 
 
 def in_duckdb(statement, folder):
@@ -67,4 +70,6 @@ def smallest_linked_ids(ids, links):
             merged = classes[one] | classes[other]
             for row in merged:
                 classes[row] = merged
-    return [min((ids[row] for row in rows if ids[row] is not None), default=None) for rows in classes]
+    return [
+        min((ids[row] for row in rows if ids[row] is not None), default=None) for rows in classes
+    ]

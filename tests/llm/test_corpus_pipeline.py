@@ -49,9 +49,12 @@ def test_each_stages_decisions_reach_the_next(spark, documents, folder, tokenize
     assert planted(stripped) == CLEAN | COPIES
     assert planted(distinct) == CLEAN
     assert all(row.n_chars == len(row.text) and row.size == "extra" for row in mixed)
-    words_in, words_out = (sum(len((row.text or "").split()) for row in rows) for rows in (distinct, mixed))
+    words_in, words_out = (
+        sum(len((row.text or "").split()) for row in rows) for rows in (distinct, mixed)
+    )
     assert words_out == pytest.approx(words_in, abs=2) and len(mixed) > len(planted(mixed))
-    assert sum(row.length for row in packed) == sum(len(tokenizer.encode(r.text)) + 1 for r in mixed)
+    n_tokens = sum(len(tokenizer.encode(row.text)) + 1 for row in mixed)
+    assert sum(row.length for row in packed) == n_tokens
     assert_same_rows(corpus_pipeline.run(spark, folder), packed)
 
 

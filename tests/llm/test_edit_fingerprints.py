@@ -43,8 +43,16 @@ def test_fingerprints_equal_those_of_one_walk_at_a_time(spark):
 
 def test_likeness_falls_as_edits_grow(spark):
     text = prose(1, 900)
-    others = [text, text[:300] + "an insertion" + text[300:], text[:2600] + prose(2, 450), prose(3, 900), ""]
-    pairs = table(spark, [(text, other) for other in others] + [(None, "")], "text string, other string")
+    others = [
+        text,
+        text[:300] + "an insertion" + text[300:],
+        text[:2600] + prose(2, 450),
+        prose(3, 900),
+        "",
+    ]
+    pairs = table(
+        spark, [(text, other) for other in others] + [(None, "")], "text string, other string"
+    )
     prints = pairs.select(*(edits.fingerprint(name).alias(name) for name in ("text", "other")))
     same, shifted, half, unrelated, empty, both_empty = (
         row[0] for row in prints.select(edits.likeness(F.col("text"), F.col("other"))).collect()
@@ -63,10 +71,16 @@ def test_bands_find_lightly_edited_copies_and_verification_rejects_the_rest(spar
     texts = [prose(3, 200)] * 30
     for seed in range(20, 32):
         text = prose(seed, 250)
-        texts += [text, text[:400] + text[401:], text[:900] + "é" + text[900:], text[:-40] + "#" * 40]
+        texts += [
+            text, text[:400] + text[401:], text[:900] + "é" + text[900:], text[:-40] + "#" * 40
+        ]
     rows = list(enumerate(texts, 100)) + odd_documents()
     ids, texts = [row[0] for row in rows], [row[1] or "" for row in rows]
-    links = [pair for pair in combinations(range(len(rows)), 2) if edits.within_edits(texts[pair[0]], texts[pair[1]], 2)]
+    links = [
+        pair
+        for pair in combinations(range(len(rows)), 2)
+        if edits.within_edits(texts[pair[0]], texts[pair[1]], 2)
+    ]
     result = edits.edit_classes(table(spark, rows), max_edits=2, block_bytes=20_000)
     assert_same_rows(result, zip(ids, smallest_linked_ids(ids, links)))
 

@@ -49,13 +49,17 @@ def test_the_traversal_gives_each_similar_pair_once(length, min_cosine):
 
 
 @pytest.mark.parametrize(("length", "min_cosine"), [(3, 0.99), (64, 0.9)])
-def test_classes_equal_brute_force_across_cells_and_parts(spark, without_broadcasts, length, min_cosine):
+def test_classes_equal_brute_force_across_cells_and_parts(
+    spark, without_broadcasts, length, min_cosine
+):
     points = clustered(length)
     links = np.argwhere(points @ points.T >= min_cosine).tolist()
     degrees, smallest = Counter(a for a, _ in links), smallest_linked_ids(range(400), links)
     rows = [(n, (point * (n + 1)).tolist()) for n, point in enumerate(points)]
     result = embedding_classes(table(spark, rows, SCHEMA), min_cosine, part_numbers=40 * length)
-    assert_same_rows(result, [(n, degrees[n] - 1, smallest[n], smallest[n] == n) for n in range(400)])
+    assert_same_rows(
+        result, [(n, degrees[n] - 1, smallest[n], smallest[n] == n) for n in range(400)]
+    )
 
 
 def test_odd_vectors_and_ids(spark):

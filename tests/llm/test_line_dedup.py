@@ -23,7 +23,9 @@ def stripped(rows, indexed, min_documents):
 
 
 def shared_lines(ids):
-    return [(n, "\n".join(f"line {Random(n * 9 + k).randrange(90)}" for k in range(9))) for n in ids]
+    return [
+        (n, "\n".join(f"line {Random(n * 9 + k).randrange(90)}" for k in range(9))) for n in ids
+    ]
 
 
 def test_a_filter_never_misses_rarely_errs_and_forgets():
@@ -45,7 +47,9 @@ def test_odd_rows_lose_exactly_their_frequent_lines(spark):
         (23, "é\n" + "shared\n" * 20_000),
     ]
     result = drop_frequent_lines(table(spark, rows), min_documents=2)
-    assert_same_rows(result.select(*COLUMNS, "key"), [(*r, "extra") for r in stripped(rows, rows, 2)])
+    assert_same_rows(
+        result.select(*COLUMNS, "key"), [(*r, "extra") for r in stripped(rows, rows, 2)]
+    )
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -63,7 +67,9 @@ def test_deleting_documents_brings_lines_back(spark, without_broadcasts, tmp_pat
     shrunk = LineIndex.load(spark, tmp_path / "index").delete(gone)
     assert shrunk.frequent.n_shards == grown.frequent.n_shards
     for state, indexed in ((grown, first + second), (shrunk, first + second[:8])):
-        assert_same_rows(state.strip(table(spark, first)).select(*COLUMNS), stripped(first, indexed, 3))
+        assert_same_rows(
+            state.strip(table(spark, first)).select(*COLUMNS), stripped(first, indexed, 3)
+        )
     still_held = shrunk.frequent.probe(grown.counts.select("key"))
     assert_same_rows(still_held, shrunk.counts.where("n_documents >= 3").select("key"))
 
@@ -71,7 +77,9 @@ def test_deleting_documents_brings_lines_back(spark, without_broadcasts, tmp_pat
 def test_a_false_positive_of_the_filter_costs_no_line(spark, monkeypatch):
     monkeypatch.setattr(ShardedFilter, "probe", lambda self, rows: rows)
     rows = shared_lines(range(12))
-    assert_same_rows(drop_frequent_lines(table(spark, rows), 3).select(*COLUMNS), stripped(rows, rows, 3))
+    assert_same_rows(
+        drop_frequent_lines(table(spark, rows), 3).select(*COLUMNS), stripped(rows, rows, 3)
+    )
 
 
 def test_the_threshold_must_be_positive(spark):

@@ -52,7 +52,8 @@ def test_each_source_gives_its_target_and_no_document_too_much(mix):
     for row in rows:
         passes = row.target / max(row.source_size, 1)
         assert row.target == pytest.approx(targets[row.source])
-        assert np.floor(passes) * row.size <= row.taken <= np.ceil(passes) * row.size <= 3 * row.size
+        assert np.floor(passes) * row.size <= row.taken <= np.ceil(passes) * row.size
+        assert row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5001)
 
@@ -76,7 +77,9 @@ def test_the_mixed_corpus_has_the_words_taken_and_runs_no_python(spark, mix):
     documents = table(spark, ROWS, SCHEMA)
     corpus = mix.documents(documents)
     assert corpus.columns == documents.columns
-    assert not re.search("Python|Arrow|Pandas", corpus._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", corpus._jdf.queryExecution().executedPlan().toString()
+    )
     originals, taken = defaultdict(list), Counter()
     for doc_id, text, _ in ROWS:
         originals[doc_id].append(Counter(words_of(text)))
@@ -87,7 +90,9 @@ def test_the_mixed_corpus_has_the_words_taken_and_runs_no_python(spark, mix):
 
 
 def test_every_key_and_size_gives_a_permutation(spark):
-    indexes = spark.range(1, 60).toDF("size").withColumn("index", F.expr("explode(sequence(0, size - 1))"))
+    indexes = spark.range(1, 60).toDF("size").withColumn(
+        "index", F.expr("explode(sequence(0, size - 1))")
+    )
     images = defaultdict(list)
     image = mixing.permuted(F.col("index"), F.col("size"), F.lit(3))
     for size, _, place in sorted(indexes.select("*", image).collect()):

@@ -33,7 +33,11 @@ def gapless_loads(places):
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 25)))
 def test_the_plan_is_best_fit_decreasing(histogram):
     places = [
-        (run.first_sequence + n // run.per_sequence, run.first_offset + n % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + n // run.per_sequence,
+            run.first_offset + n % run.per_sequence * run.length,
+            run.length,
+        )
         for run in plan_slots(histogram, 30)
         for n in range(run.n_slots)
     ]

@@ -33,7 +33,8 @@ def test_a_full_memory_changes_no_id(spark, tokenizer, monkeypatch):
 def test_other_kinds_of_tokenizer_see_whole_texts(spark, tokenizer):
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     ids, _ = tokenizing.TextEncoder(spark, path, end_id=9).encode(pa.array(["Two  Words."]))
-    assert ids.tolist() == tokenizer.from_file(str(path)).encode("Two  Words.", add_special_tokens=False).ids + [9]
+    expected = tokenizer.from_file(str(path)).encode("Two  Words.", add_special_tokens=False)
+    assert ids.tolist() == expected.ids + [9]
 
 
 @settings(deadline=None, database=None)

@@ -73,4 +73,5 @@ def test_the_calibration_is_the_isotonic_regression():
         for n in range(60)
     ]
     assert IsotonicCurve.fit(scores, labels)(scores) == pytest.approx(expected)
-    assert IsotonicCurve.fit(np.zeros(4), np.array([0, 0, 0, 1]))(np.array([-9, 9])).tolist() == [0.25] * 2
+    tied = IsotonicCurve.fit(np.zeros(4), np.array([0, 0, 0, 1]))
+    assert tied(np.array([-9, 9])).tolist() == [0.25] * 2

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages of ``credlens.llm``.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return rows with the columns they were given. Each stage treats null,
-empty and repeated rows as its operator says, and turns an empty table into an empty one.
+corpus tables. All but the last return rows with the columns they were given. Each stage treats
+null, empty and repeated rows as its operator says, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

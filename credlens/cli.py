@@ -141,7 +141,8 @@ def _retry(warehouse: Warehouse, args: Namespace) -> None:
 
 def _validate(warehouse: Warehouse, args: Namespace) -> None:
     """Check every file and quarantine the bad ones, without importing anything."""
-    _show(ledger.validate_files(_source(warehouse.spark, args), warehouse).groupBy("reason").count())
+    verdicts = ledger.validate_files(_source(warehouse.spark, args), warehouse)
+    _show(verdicts.groupBy("reason").count())
 
 
 def _pending(warehouse: Warehouse, args: Namespace) -> None:

@@ -38,7 +38,7 @@ def items(container: Tokens) -> Iterator[Tokens]:
 
 
 def value_text(value: Tokens) -> str | None:
-    """A string unescaped, None for null, and else compact JSON with numbers as they were written."""
+    """A string unescaped, None for null, and else compact JSON with numbers as written."""
     if value[0].startswith('"'):
         # Half a surrogate pair has no UTF-8 form and becomes a question mark, as it does in Spark.
         return json.loads(value[0]).encode(errors="replace").decode()

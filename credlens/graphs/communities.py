@@ -1,10 +1,10 @@
 """Communities of services, by the Louvain method on weighted modularity.
 
 Modularity is a sum over communities. So each pass deals whole communities into blocks, and a task
-rearranges the nodes of its block by local moves and merges (Blondel and others, 2008) without regard
-to the other tasks. Any number of nodes move in a pass, and no pass can lower the modularity. The
-blocks are dealt anew each time, always with the two communities that would gain most from merging
-in the same one.
+rearranges the nodes of its block by local moves and merges (Blondel and others, 2008) without
+regard to the other tasks. Any number of nodes move in a pass, and no pass can lower the modularity.
+The blocks are dealt anew each time, always with the two communities that would gain most from
+merging in the same one.
 """
 
 import logging
@@ -117,7 +117,9 @@ def _improve_block(total: float, block: pa.Table) -> pa.Table:
 
     # Starting afresh as well lets a community fall apart that was formed on too narrow a view.
     starts = (before, np.arange(len(names)))
-    after = max((_louvain(one, other, weights, strengths, start) for start in starts), key=modularity)
+    after = max(
+        (_louvain(one, other, weights, strengths, start) for start in starts), key=modularity
+    )
     _, lowest, community = np.unique(after, return_index=True, return_inverse=True)
     gain = np.full(len(names), (modularity(after) - modularity(before)) / len(names))
     return pa.table(
@@ -127,7 +129,11 @@ def _improve_block(total: float, block: pa.Table) -> pa.Table:
 
 
 def _louvain(
-    one: np.ndarray, other: np.ndarray, weights: np.ndarray, strengths: np.ndarray, labels: np.ndarray
+    one: np.ndarray,
+    other: np.ndarray,
+    weights: np.ndarray,
+    strengths: np.ndarray,
+    labels: np.ndarray,
 ) -> np.ndarray:
     """Move single nodes and then whole communities, in turn, until neither gains."""
     alone = np.arange(len(labels))
@@ -141,7 +147,11 @@ def _louvain(
 
 
 def _move_nodes(
-    one: np.ndarray, other: np.ndarray, weights: np.ndarray, strengths: np.ndarray, labels: np.ndarray
+    one: np.ndarray,
+    other: np.ndarray,
+    weights: np.ndarray,
+    strengths: np.ndarray,
+    labels: np.ndarray,
 ) -> np.ndarray:
     """Move each node to the neighbouring community that gains most, until none moves."""
     order = np.flatnonzero(one != other)

@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Da
     edges = _proper_edges(edges)
     while n_chunks := math.ceil(edges.count() * _EDGE_BYTES / chunk_bytes):
         connect = partial(_connect_chunks, len(moves) + 1, chunk_bytes)
-        move = map_batches(edges.coalesce(n_chunks), connect, "node long, label long, priority long")
+        move = map_batches(
+            edges.coalesce(n_chunks), connect, "node long, label long, priority long"
+        )
         if n_chunks > 1:
             move = move.groupBy("node").agg(F.min_by("label", "priority").alias("label"))
         moves.append(materialize(move.select("node", "label"), "component-moves"))

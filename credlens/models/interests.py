@@ -82,7 +82,7 @@ def learn_interests(
 
 
 def _dealt_to_tasks(links: DataFrame, task_links: int) -> DataFrame:
-    """Add each link's ``basket``, which is its device or a part of it, and the basket's ``task``."""
+    """Add each link's ``basket``, its device or a part of it, and the basket's ``task``."""
     n_parts = F.ceil(F.count("*") * 16 / task_links).alias("n_parts")
     large = measured(links.groupBy("record_id").agg(n_parts).where("n_parts > 1"), "large-devices")
     n_tasks = max(shuffle_partitions(links.sparkSession), links.count() // task_links)
@@ -94,7 +94,9 @@ def _dealt_to_tasks(links: DataFrame, task_links: int) -> DataFrame:
 
 def _random_counts(links: DataFrame, names: list[str], seed: int) -> DataFrame:
     """Each domain's links, shared unevenly among the themes so that they can grow apart."""
-    shares = {name: F.pmod(F.xxhash64("base_domain", F.lit(name), F.lit(seed)), 1000) for name in names}
+    shares = {
+        name: F.pmod(F.xxhash64("base_domain", F.lit(name), F.lit(seed)), 1000) for name in names
+    }
     return links.groupBy("base_domain").agg(
         *((F.count("*") * share / (500 * len(names))).alias(name) for name, share in shares.items())
     )

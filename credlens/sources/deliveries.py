@@ -112,17 +112,21 @@ def file_names(spark: SparkSession, source: Source) -> DataFrame:
     folder = Location(spark, source)
     if not folder.exists():
         raise FileNotFoundError(folder.uri)
-    listed = map_batches(spark.range(0, 1, 1, 1), partial(_list_names, folder.uri), "filename string")
+    listed = map_batches(
+        spark.range(0, 1, 1, 1), partial(_list_names, folder.uri), "filename string"
+    )
     return materialize(listed, "file-names")
 
 
 def all_files(spark: SparkSession, source: Source) -> DataFrame:
-    """A delivery as a table of ``filename``, ``modified_at`` and ``content``, whatever the names."""
+    """``filename``, ``modified_at`` and ``content`` of everything in a delivery."""
     if isinstance(source, DataFrame):
         return source
     names = file_names(spark, source)
     spread = names.repartition(_task_count(spark, names.count()), "filename")
-    return map_batches(spread, partial(_pack_files, Location(spark, source).uri), SCHEMAS["device_files"])
+    return map_batches(
+        spread, partial(_pack_files, Location(spark, source).uri), SCHEMAS["device_files"]
+    )
 
 
 def _task_count(spark: SparkSession, files: int) -> int:

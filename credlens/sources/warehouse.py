@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from credlens.execution.frames import literal_table, stack
+from credlens.execution.frames import literal_table
 from credlens.execution.joins import lookup
 from credlens.execution.sizing import estimated_bytes
 from credlens.execution.tasks import side_by_side
@@ -156,16 +156,12 @@ class Change(Snapshot):
         identity = dict.fromkeys([self.schema(name).names[0], key])
         in_range = self[name].where(F.col(key).between(lowest, highest))
         hits = lookup(in_range.select(*identity, "_metadata.file_path"), keys, key, "semi")
-        touched = {_plain_path(hit.file_path) for hit in hits.select("file_path").distinct().collect()}
+        touched = {_plain_path(file) for (file,) in hits.select("file_path").distinct().collect()}
 
         kept, rewritten = [], []
         for load in self.loads(name):
-            folder = Location(self.spark, self.folder_of(load)).path
-            if not any(f"{file}/".startswith(f"{folder}/") for file in touched):
-                kept.append(load)
-                continue
-            for file in map(_plain_path, self.read_loads(name, [load]).inputFiles()):
-                (rewritten if file in touched else kept).append(load + file.removeprefix(folder))
+            for part, is_touched in self._parts_of(name, load, touched).items():
+                (rewritten if is_touched else kept).append(part)
         if rewritten:
             self._manifest.loads[name] = kept
             self._write_load(name, lookup(self.read_loads(name, rewritten), keys, key, "anti"))
@@ -173,14 +169,15 @@ class Change(Snapshot):
     def compact(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Keep a much-appended table at few loads, passing the rewritten rows through ``merge``.
 
-        Only small loads are merged, so a row is rewritten a logarithmic number of times.
+        Only small loads are merged, so a row is rewritten a logarithmic number of times. The single
+        files that a removal left of a load stay as they are.
         """
-        loads = self.loads(name)
+        loads = [load for load in self.loads(name) if not load.endswith(".parquet")]
         if len(loads) > MAX_LOADS:
             loads.sort(key=lambda load: estimated_bytes(self.read_loads(name, [load])))
-            smaller_half = loads[: len(loads) // 2 + 1]
-            rows = self.read_loads(name, smaller_half)
-            self._manifest.loads[name] = loads[len(smaller_half) :]
+            smaller = loads[: len(loads) // 2 + 1]
+            rows = self.read_loads(name, smaller)
+            self._manifest.loads[name] = [load for load in self.loads(name) if load not in smaller]
             self._write_load(name, merge(rows) if merge else rows.hint("rebalance"))
 
     def commit(self) -> None:
@@ -188,6 +185,17 @@ class Change(Snapshot):
         if self._manifest != self._base:
             self._warehouse.publish(self._base, self._manifest)
 
+    def _parts_of(self, name: str, load: str, touched: set[str]) -> dict[str, bool]:
+        """The load, or its files if only some are touched, each with whether it is touched."""
+        folder = Location(self.spark, self.folder_of(load)).path
+        if not any(f"{file}/".startswith(f"{folder}/") for file in touched):
+            return {load: False}
+        files = [_plain_path(file) for file in self.read_loads(name, [load]).inputFiles()]
+        # The files of a partitioned folder lack the columns that their sub-folders stand for.
+        if any(file.rpartition("/")[0] != folder for file in files):
+            return {load: True}
+        return {load + file.removeprefix(folder): file in touched for file in files}
+
     def _write_load(self, name: str, rows: DataFrame) -> DataFrame:
         load = f"{_OWN_LOADS}{name}/load=v{self.version + 1}-{uuid4().hex[:12]}"
         schema = self.schema(name)
@@ -267,11 +275,11 @@ class Warehouse:
             for load in snapshot.loads(name)
         }
         partly_used = {path.rpartition("/")[0] for path in used}
-        unused = []
+        stored = []
         for folder in self.root.glob(f"{_OWN_LOADS}*/load=v*"):
-            parts = Location(self.spark, folder).glob("part-*") if folder in partly_used else [folder]
-            unused += [path for path in parts if path not in used]
-        return unused
+            is_split = folder in partly_used
+            stored += Location(self.spark, folder).glob("part-*") if is_split else [folder]
+        return [path for path in stored if path not in used]
 
     def _renew_views(self, snapshot: Snapshot, new: Iterable[str] = ()) -> None:
         """Point the session's views of this warehouse, and the new ones, at the snapshot."""

@@ -108,8 +108,11 @@ def test_long_keys_long_numbers_and_deep_nesting_fail_no_file_and_lose_no_value(
 
 
 def test_numbers_keep_their_text(spark):
-    numbers = "1e400 2e400 1e-400 12345678901234567890.5 12345678901234567891.5 1.50 -0 1E+2".split()
-    contents = [f'{{"id": 1, "country":\n{n}, "passwords": [{n}, {{"a": [ {n} ]}}]}}' for n in numbers]
+    numbers = ["1e400", "2e400", "1e-400", "1.50", "-0", "1E+2"]
+    numbers += ["12345678901234567890.5", "12345678901234567891.5"]
+    contents = [
+        f'{{"id": 1, "country":\n{n}, "passwords": [{n}, {{"a": [ {n} ]}}]}}' for n in numbers
+    ]
     rows = parse(spark, [text.encode() for text in contents])
     assert [row.country for row in rows] == numbers
     assert [row.passwords for row in rows] == [[n, f'{{"a":[{n}]}}'] for n in numbers]
@@ -126,7 +129,8 @@ def test_the_exact_reader_accepts_what_a_strict_parser_does():
         text = data.decode(errors="ignore")
         expected, members = brute_force.json_object(text.encode()), exact_json.object_members(text)
         assert (members is None) == (expected is None), text
-        assert [json.loads("".join(v)) for v in (members or {}).values()] == [*(expected or {}).values()]
+        values = [json.loads("".join(tokens)) for tokens in (members or {}).values()]
+        assert values == list((expected or {}).values())
 
 
 @pytest.mark.parametrize("tables", TABLES)

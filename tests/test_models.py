@@ -226,7 +226,8 @@ def test_planted_interests_are_found_and_predict_a_held_out_service(spark):
 
 def test_only_devices_with_a_service_are_profiled(spark):
     services = samples.child_frame(spark, "services", [(1, "a.test"), (None, "b.test"), (2, "")])
-    assert rows_of(interests.learn_interests(services, 1, passes=1).profiles) == [(1, 0, "a.test", 1)]
+    model = interests.learn_interests(services, themes=1, passes=1)
+    assert rows_of(model.profiles) == [(1, 0, "a.test", 1)]
     assert rows_of(interests.learn_interests(services.limit(0), passes=1).profiles) == []
 
 
@@ -236,5 +237,7 @@ def test_every_link_counts_even_where_devices_are_split(spark, folders, without_
     reach = Counter(name for basket in baskets.values() for name in basket)
     model = interests.learn_interests(services, themes=1, passes=1, task_links=64)
     smoothed_total = reach.total() + 0.2 * len(reach)
-    assert_same_rows(model.themes, [(0, name, (reach[name] + 0.2) / smoothed_total) for name in reach])
+    assert_same_rows(
+        model.themes, [(0, name, (reach[name] + 0.2) / smoothed_total) for name in reach]
+    )
     assert_same_rows(model.profiles.select("record_id", "weight"), [(key, 1.0) for key in baskets])

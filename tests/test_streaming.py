@@ -89,6 +89,21 @@ def test_a_stream_skips_repeated_names_and_keeps_records_of_batch_imports(
     assert usernames == ["batch", "first", "lower"]
 
 
+def test_a_late_winner_rewrites_one_file_of_the_records(landing, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FILE_ROWS", 50)
+    start = partial(file_import.start_file_import, start=0)
+    files = [(f"{key:07d}.json", NOON, samples.document(id=key)) for key in range(1, 601)]
+    landing.feed(start, "device_files", files)
+    before = set(warehouse["records"].inputFiles())
+
+    late = ("0000000.json", NOON, samples.document(id=300, country="late"))
+    landing.feed(start, "device_files", [late])
+
+    records = warehouse["records"]
+    assert len(before) >= 12 and len(before - set(records.inputFiles())) == 1
+    assert (records.count(), records.where("id = 300").first().country) == (600, "late")
+
+
 def test_facts_do_not_depend_on_whether_children_come_first(spark, folders, landing, warehouse):
     folder = folders["awkward"]
     parts = {name: shuffled_parts(brute_force.read_table(folder, name), 2) for name in DATA_TABLES}

@@ -72,6 +72,7 @@ _TOKEN_MARKS = {token: mark for mark, tokens in MARK_TOKENS.items() for token in
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP = re.compile("<[A-Za-z/!?]")
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -101,7 +102,10 @@ class Forest(HTMLParser):
             self._pieces, self._linked, self._common_marks = [], 0, -1
             # Eight digits are already beyond Unicode, and Python refuses to read thousands.
             self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", page))
-            self.close()
+            # A tag or comment that never ends is dropped, as in a browser. The base class would
+            # search the rest of the page once more from each of its angle brackets.
+            if not _MARKUP.match(self.rawdata):
+                self.close()
             self._end_block()
             self.reset()
 

@@ -59,7 +59,10 @@ def test_held_out_pages_are_extracted_exactly():
             ["a"],
         ),
         ("<![bogus]>a &#" + "9" * 5000 + "; 1 < 2", ["a � 1 < 2"]),
+        ("<p>a" + "<a " * 50_000, ["a"]),
+        ("<p>a" + "<!--" * 50_000, ["a"]),
     ],
+    ids=["references", "nesting", "scripts", "hidden", "bogus", "open tag", "open comment"],
 )
 def test_markup_becomes_clean_blocks(markup, blocks):
     assert [text for text in Forest([markup]).texts if text] == blocks

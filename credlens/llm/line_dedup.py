@@ -10,7 +10,9 @@ the rest. A false positive of the filter therefore never costs a line.
 """
 
 import os
+from collections import defaultdict
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -33,9 +35,9 @@ _SETTINGS = "n_shards long, n_buckets long, min_documents long, min_chars long,
 class LineIndex:
     """Which line keys are frequent. Every change returns a new index and leaves this one valid.
 
-    ``references`` has the distinct ``keys`` of every inserted row by ``doc_id``, and ``counts``
-    has ``n_documents`` by ``key``. A line repeated within a document counts once, but repeated rows
-    each count. Keys shorter than ``min_chars`` code points are never counted or dropped.
+    ``references`` has the distinct ``keys`` of every inserted row with their line numbers, and
+    ``counts`` has ``n_documents`` by ``key``. A line repeated within a document counts once, but
+    repeated rows each count. Keys shorter than ``min_chars`` code points never count or go.
     """
 
     references: DataFrame
@@ -56,7 +58,7 @@ class LineIndex:
         """Index a first set of documents, which may be empty."""
         if min_documents < 1:
             raise ValueError("min_documents must be positive")
-        references = _references(documents, min_chars)
+        references = materialize(_references(documents, min_chars), "line-references")
         counts = _votes(references, 1).groupBy("key").agg(F.sum("change").alias("n_documents"))
         counts = materialize(counts, "line-counts")
         frequent = ShardedFilter.build(_reaching(counts, min_documents), shard_buckets)
@@ -64,7 +66,7 @@ class LineIndex:
 
     def insert(self, documents: DataFrame) -> "LineIndex":
         """Count more documents. The texts inserted earlier are not read again."""
-        added = _references(documents, self.min_chars)
+        added = materialize(_references(documents, self.min_chars), "line-references")
         return self._recounted(self.references.unionByName(added), _votes(added, 1))
 
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
@@ -73,7 +75,7 @@ class LineIndex:
         A null id deletes the rows without an id. Unknown and repeated ids do no harm.
         """
         gone = materialize(doc_ids.select(F.col("doc_id").alias("gone")).distinct(), "deleted-ids")
-        named = F.col("doc_id").eqNullSafe(F.col("gone"))
+        named = F.col("identity.doc_id").eqNullSafe(F.col("gone"))
         removed, kept = (self.references.join(gone, named, how) for how in ("semi", "anti"))
         return self._recounted(materialize(kept, "line-references"), _votes(removed, -1))
 
@@ -84,33 +86,8 @@ class LineIndex:
         text is one empty line and stays as it is. A text that loses all lines becomes empty. Every
         row is returned with its other columns, whether or not it was inserted.
         """
-        lines = documents.select(
-            _identity().alias("identity"),
-            F.posexplode(_line_keys(self.min_chars, distinct=False)).alias("line", "key"),
-        )
-        with staged(self.frequent.probe(lines.dropna(subset="key")), "suspect-lines") as suspects:
-            confirmed = rows_with_key_in(
-                suspects, _reaching(self.counts, self.min_documents), "key"
-            )
-            drops = confirmed.groupBy("identity").agg(F.collect_set("line").alias("dropped"))
-            drops = materialize(drops, "dropped-lines")
-
-        rows = documents.drop("n_lines", "n_dropped").select(
-            _identity().alias("identity"), F.struct("*").alias("original")
-        )
-        text, n_lines = F.col("original.text"), F.size("lines")
-        kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
-        rebuilt = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
-        return (
-            rows.join(drops, "identity", "left")
-            .withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
-            .select(
-                F.col("original").withField("text", F.coalesce(rebuilt, text)).alias("stripped"),
-                n_lines.cast("long").alias("n_lines"),
-                F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-            )
-            .select("stripped.*", "n_lines", "n_dropped")
-        )
+        with staged(_references(documents, self.min_chars), "line-references") as references:
+            return _strip(self, documents, references)
 
     def save(self, folder: str | os.PathLike) -> None:
         """Write the index to a new folder. Its settings come last and mark it as complete."""
@@ -153,38 +130,63 @@ def drop_frequent_lines(
     documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
     """Index the documents and strip them in one go; see ``LineIndex.strip``."""
-    return LineIndex.build(documents, min_documents, min_chars).strip(documents)
+    index = LineIndex.build(documents, min_documents, min_chars)
+    return _strip(index, documents, index.references)
+
+
+def _strip(index: LineIndex, documents: DataFrame, references: DataFrame) -> DataFrame:
+    keys = references.select("identity", F.inline("keys"))
+    with staged(index.frequent.probe(keys), "suspect-lines") as suspects:
+        exact = _reaching(index.counts, index.min_documents)
+        confirmed = rows_with_key_in(suspects, exact, "key").groupBy("identity")
+        drops = confirmed.agg(F.flatten(F.collect_set("lines")).alias("dropped"))
+        drops = materialize(drops, "dropped-lines")
+
+    rows = documents.drop("n_lines", "n_dropped").select(
+        _identity().alias("identity"), F.struct("*").alias("original")
+    )
+    text, n_lines = F.col("original.text"), F.size("lines")
+    kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
+    rebuilt = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
+    return (
+        rows.join(drops, "identity", "left")
+        .withColumn("lines", F.split(F.coalesce(text, F.lit("")), "\n"))
+        .select(
+            F.col("original").withField("text", F.coalesce(rebuilt, text)).alias("stripped"),
+            n_lines.cast("long").alias("n_lines"),
+            F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        )
+        .select("stripped.*", "n_lines", "n_dropped")
+    )
 
 
 def _identity() -> Column:
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("digest"))
+    return F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")
+    )
 
 
 def _reaching(counts: DataFrame, n_documents: int) -> DataFrame:
     return counts.where(F.col("n_documents") >= n_documents)
 
 
-def _references(documents: DataFrame, min_chars: int) -> DataFrame:
-    keys = _line_keys(min_chars, distinct=True).alias("keys")
-    return materialize(documents.select(F.col("doc_id").cast("long"), keys), "line-references")
-
-
 def _votes(references: DataFrame, change: int) -> DataFrame:
-    return references.select(F.explode("keys").alias("key"), F.lit(change).alias("change"))
-
-
-def _line_keys(min_chars: int, distinct: bool) -> Column:
-    """The digests of a text's keys: each once, or one per line with null for a short key."""
+    return references.select(F.explode("keys.key").alias("key"), F.lit(change).alias("change"))
 
-    def digests(text: bytes) -> list[bytes | None]:
-        keys = [line.strip() for line in text.lower().split(b"\n")]
-        found = [
-            xxhash.xxh3_128_digest(key) if len(key.decode()) >= min_chars else None for key in keys
-        ]
-        return sorted(set(found) - {None}) if distinct else found
 
-    def of_texts(texts: pa.Array) -> pa.Array:
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([digests(text) for text in encoded], pa.list_(pa.binary()))
-
-    return text_function(of_texts, "array<binary>")("text")
+def _references(documents: DataFrame, min_chars: int) -> DataFrame:
+    keys = text_function(
+        partial(_line_keys, min_chars), "array<struct<key binary, lines array<int>>>"
+    )
+    return documents.select(_identity().alias("identity"), keys("text").alias("keys"))
+
+
+def _line_keys(min_chars: int, texts: pa.Array) -> pa.Array:
+    found = []
+    for text in texts.cast(pa.large_binary()).to_pylist():
+        lines = defaultdict(list)
+        for number, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
+            if len(key.decode()) >= min_chars:
+                lines[xxhash.xxh3_128_digest(key)].append(number)
+        found.append(list(lines.items()))
+    return pa.array(found, pa.list_(pa.struct({"key": pa.binary(), "lines": pa.list_(pa.int32())})))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from credlens.execution.joins import lookup
 from credlens.execution.scratch import materialize
+from credlens.execution.sizing import shuffle_partitions
 from credlens.llm.running_totals import with_totals_before
 
 BLOCK_WORDS = 1024
@@ -45,7 +46,7 @@ class Mix:
     spans: DataFrame
 
     def taken_words(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per input row: its ``size`` and words ``taken``, and its source's size and target."""
         taken = self.spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
         targets = self.targets.select(_stream().alias("stream"), "source_size", "target")
         return (
@@ -97,7 +98,7 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the pattern, repeated over the sources by code point, null last."""
+    """``source`` and ``weight``: the pattern, repeated over sources by code point, null last."""
     sources = materialize(sizes.select("source", "stream").distinct(), "sources")
     ranked = with_totals_before(sources, [], ["stream"], {"rank": F.lit(1)})
     weights = F.lit([float(weight) for weight in pattern])
@@ -131,9 +132,8 @@ def source_targets(
         ["fills_at", "stream"],
         {"words_before": F.col("most"), "weight_before": F.col("weight")},
     )
-    level = F.try_divide(
-        budget * (all_words or 0) - F.col("words_before"), (all_weight or 0) - F.col("weight_before")
-    )
+    words_left = budget * (all_words or 0) - F.col("words_before")
+    level = F.try_divide(words_left, (all_weight or 0) - F.col("weight_before"))
     highest = filling.agg(F.max(level)).first()[0] or 0.0
     target = F.least(F.col("most").cast("double"), F.col("weight") * highest)
     return sources.select("source", "source_size", target.alias("target"))
@@ -249,13 +249,18 @@ def _shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 def _slot_blocks(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """For every slot, the ``block`` of its source that fills it and how many of its words."""
     numbered = with_totals_before(counts, ["stream"], ["shard"], {"first_draw": F.col("count")})
+    # A row stands for many slots, so the number of tasks must not follow its few bytes.
+    numbered = numbered.repartition(shuffle_partitions(counts.sparkSession), "shard", "stream")
     draw, size = F.col("first_draw") + F.col("rank"), F.col("source_size")
     draws = numbered.select("*", F.posexplode("slots").alias("rank", "slot")).withColumns(
         {"epoch": _div(draw, F.col("n_blocks")), "place": draw % F.col("n_blocks")}
     )
     # A short last block ends every pass, so the words taken before any draw are known.
-    place, n_full = F.col("place"), _div(size, block_words)
-    shuffled = permuted(place, n_full, F.xxhash64(F.lit(seed), "stream", "epoch"))
+    draws = draws.withColumns(
+        {"n_full": _div(size, block_words), "key": F.xxhash64(F.lit(seed), "stream", "epoch")}
+    )
+    place, n_full = F.col("place"), F.col("n_full")
+    shuffled = permuted(place, n_full, F.col("key"))
     still_wanted = F.col("wanted") - F.col("epoch") * size - place * block_words
     return draws.select(
         "shard",

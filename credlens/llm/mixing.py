@@ -165,7 +165,8 @@ def mix(
 
     block_begin = F.col("block") * block_words
     first = F.greatest(begin, block_begin)
-    spans = blocks.join(slots, ["stream", "block"]).withColumns(
+    # Spark underestimates exploded rows, and might otherwise broadcast one of these sides.
+    spans = blocks.join(slots.hint("merge"), ["stream", "block"]).withColumns(
         {
             "offset": first - block_begin,
             "first_word": (first - begin).cast("int"),

@@ -34,6 +34,7 @@ MAX_EDITS = 16
 
 _CHUNK_BYTES = 6 * 2**20
 _SYMBOLS = 256
+_FEW_WALKERS = 24
 _BEYOND_THE_END = b"\0"
 
 
@@ -159,22 +160,49 @@ def _fingerprints(seed: int, texts: pa.Array) -> pa.Array:
     """Take all walks over all texts in step. A walk past its text's end samples nothing."""
     characters = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
     low, middle, high, _ = characters.view(np.uint8).reshape(-1, 4).T
-    symbols = low ^ middle ^ high
+    symbols = (low ^ middle ^ high).tobytes() + bytes(SAMPLES)
     edges = offsets_of(pc.utf8_length(texts).to_numpy())
 
-    samples = np.zeros((len(texts) * WALKS, SAMPLES), np.uint8)
-    walkers = np.arange(len(samples))
+    # For each walker and sample: the step that was sampled last, and the walker's place then.
+    steps, sampled_places = np.full((2, len(texts) * WALKS, SAMPLES), -1)
+    walkers = np.arange(len(steps))
     places, ends = np.repeat(edges[:-1], WALKS), np.repeat(edges[1:], WALKS)
     for round_, (coins, sampled) in enumerate(shared_draws(seed)):
         walking = places < ends
         walkers, places, ends = walkers[walking], places[walking], ends[walking]
         if not len(walkers):
             break
-        own_coins = walkers % WALKS * _SYMBOLS
-        for step, (step_coins, is_sampled) in enumerate(zip(coins, sampled.tolist())):
-            if is_sampled:
-                walking = places < ends
-                written = characters[places[walking]] + np.uint64((round_ * SAMPLES + step) << 21)
-                samples[walkers[walking], step] = scrambled(written) % np.uint64(255) + 1
-            places += step_coins.take(symbols.take(places, mode="clip") + own_coins, mode="clip")
+        walk = _walk_together if len(walkers) > _FEW_WALKERS else _walk_one_by_one
+        trail = walk(symbols, coins, walkers % WALKS * _SYMBOLS, places)
+        for step in sampled.nonzero()[0]:
+            walking = trail[step] < ends
+            steps[walkers[walking], step] = round_ * SAMPLES + step
+            sampled_places[walkers[walking], step] = trail[step, walking]
+        places = trail[-1]
+
+    samples, taken = np.zeros(steps.shape, np.uint8), steps >= 0
+    samples[taken] = scrambled(characters[sampled_places[taken]] + (steps[taken] << 21)) % 255 + 1
     return pa.array([row.tobytes() for row in samples.reshape(len(texts), -1)], pa.binary())
+
+
+def _walk_together(
+    symbols: bytes, coins: np.ndarray, first_coins: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The walkers' places before each step of a round, and after the last."""
+    text, trail = np.frombuffer(symbols, np.uint8), [places]
+    for step_coins in coins:
+        trail.append(trail[-1] + step_coins.take(text.take(trail[-1]) + first_coins))
+    return np.array(trail)
+
+
+def _walk_one_by_one(
+    symbols: bytes, coins: np.ndarray, first_coins: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The same, and faster once only the walkers of the longest texts are left."""
+    flat, trail = coins.tobytes(), []
+    for first, place in zip(first_coins.tolist(), places.tolist()):
+        trail.append(place)
+        for own in range(first, len(flat), WALKS * _SYMBOLS):
+            place += flat[own + symbols[place]]
+            trail.append(place)
+    return np.array(trail).reshape(len(places), -1).T

@@ -102,7 +102,8 @@ def _find_links(
         )
         built = map_groups(parts, ["cell", "part"], _build, "cell long, part long, tree binary")
         with staged(built, "cover-trees") as stored:
-            trees = stored.select(F.array("cell", "part"), "tree")
+            # Spark underestimates the exploded pairs, and might otherwise broadcast them.
+            trees = stored.select(F.array("cell", "part"), "tree").hint("merge")
             meetings = (
                 _part_pairs(spark.createDataFrame(_cell_pairs(cells, landmarks, min_cosine)))
                 .join(trees.toDF("one", "tree"), "one")

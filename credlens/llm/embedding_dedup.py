@@ -2,17 +2,20 @@
 
 Every vector joins the cell of its nearest landmark. A traversal of the landmarks' tree, widened by
 the cells' measured radii, finds the pairs of cells that can hold a link. Cells are cut into parts
-of bounded size with a tree each, and tasks traverse the trees of the remaining pairs of parts.
+of bounded size with a tree each, and a few neighbouring parts form a bundle. A task gets two bundles
+and traverses their remaining pairs of trees, so a tree travels once for each bundle that it meets.
 Nodes that lie wholly within the threshold are counted and connected as wholes, so a group of copies
-is never expanded into its pairs. Landmarks only shape the work and never change the result.
+is never expanded into its pairs. Landmarks and bundles shape the work and never change the result.
 
 How much the bounds prune depends on the vectors' intrinsic dimension. Where they fill a space of
 many dimensions evenly, nearly all cells meet, and the work grows with the square of the rows.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
-from math import ceil
+from itertools import combinations_with_replacement
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from credlens.llm.linking import with_component_id
 MIN_COSINE = 0.9
 PART_NUMBERS = 2**19
 MAX_LANDMARKS = 1024
+BUNDLE_PARTS = 8
 
 _CELL_FILL = 0.8
 _FINDINGS = "node long, n_links long, linked long"
@@ -48,7 +52,7 @@ def embedding_classes(
     smallest id reachable) and ``kept`` (it has that id). A vector that is null, empty or zero, or
     has a null or non-finite component, links with nothing, and nor do vectors of different
     lengths. Repeated rows link with each other. A row without an id links but is never kept.
-    A tree holds about ``part_numbers`` components at most.
+    A tree holds about ``part_numbers`` components at most, and a task twice ``BUNDLE_PARTS`` trees.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
@@ -87,65 +91,76 @@ def _has_direction(vector: Column) -> Column:
 def _find_links(
     vectors: DataFrame, min_cosine: float, n_landmarks: int, part_rows: int
 ) -> DataFrame:
-    """Per vector and pair of parts: how many links it has there, and one vector connected to it."""
+    """Per vector and pair of bundles: how many links it has there, and a vector connected to it."""
+    spark = vectors.sparkSession
     chosen = vectors.orderBy(F.xxhash64("node")).limit(n_landmarks).toArrow()
-    landmarks = _unit_vectors(chosen["embedding"])
-    placed = map_batches(
-        vectors, partial(_assign, landmarks), "node long, point binary, cell long, angle double"
-    )
-    with staged(placed, "cells") as members:
+    landmarks = _unit_vectors(_matrix(chosen["embedding"]))
+    schema = f"{vectors.schema.toNullable().toDDL()}, cell long, angle double"
+    with staged(map_batches(vectors, partial(_assign, landmarks), schema), "cells") as members:
         n_parts = F.ceil(F.count("*") / part_rows).alias("n_parts")
         cells = members.groupBy("cell").agg(n_parts, F.max("angle").alias("radius")).toArrow()
-        spark = vectors.sparkSession
+        cells, meets = _arranged_cells(cells.sort_by("cell"), landmarks, min_cosine)
+        # The two broadcast tables have one row per landmark, or per pair of them, at most.
         parts = members.join(F.broadcast(spark.createDataFrame(cells)), "cell").select(
-            "node", "point", "cell", F.pmod(F.hash("node"), "n_parts").alias("part")
+            "node",
+            "embedding",
+            "place",
+            (F.col("first_part") + F.pmod(F.hash("node"), "n_parts")).alias("part"),
         )
-        built = map_groups(parts, ["cell", "part"], _build, "cell long, part long, tree binary")
-        with staged(built, "cover-trees") as stored:
-            # Spark underestimates the exploded pairs, and might otherwise broadcast them.
-            trees = stored.select(F.array("cell", "part"), "tree").hint("merge")
-            meetings = (
-                _part_pairs(spark.createDataFrame(_cell_pairs(cells, landmarks, min_cosine)))
-                .join(trees.toDF("one", "tree"), "one")
-                .join(trees.toDF("other", "other_tree"), "other")
-                .select("tree", F.when(F.col("one") != F.col("other"), F.col("other_tree")))
-            )
-            found = map_batches(meetings, partial(_traverse, min_cosine), _FINDINGS)
-            return materialize(found, "embedding-links")
-
-
-def _cell_pairs(cells: pa.Table, landmarks: np.ndarray, min_cosine: float) -> pa.Table:
-    """The pairs of cells that may hold a link, each with the two numbers of parts."""
-    numbers, n_parts, radii = (cells[name].to_numpy() for name in ("cell", "n_parts", "radius"))
-    tree = CoverTree.build(np.arange(len(cells)), landmarks[numbers])
-    # Even a cell of copies is wider than a point, since its radius was rounded.
-    tree = tree.widened(radii[tree.ids] + np.finfo(float).eps)
-    one, other = (
-        tree.ids[tree.begin[nodes]]
-        for nodes in map(np.concatenate, zip(*close_nodes(tree, tree, min_cosine, wholes=False)))
-    )
-    columns = [numbers[one], n_parts[one], numbers[other], n_parts[other]]
-    return pa.table(columns, ["cell", "n_parts", "other_cell", "n_other_parts"])
-
-
-def _part_pairs(cell_pairs: DataFrame) -> DataFrame:
-    """Each unordered pair of the cells' parts once, turned so that both sides are evenly used."""
-    zero = F.lit(0).cast("long")
-    lowest = F.when(F.col("cell") == F.col("other_cell"), F.col("part")).otherwise(zero)
-    one, other = F.array("cell", "part"), F.array("other_cell", "other_part")
-    turned = F.xxhash64(one, other) < 0
-    return (
-        cell_pairs.withColumn("part", F.explode(F.sequence(zero, F.col("n_parts") - 1)))
-        .withColumn("other_part", F.explode(F.sequence(lowest, F.col("n_other_parts") - 1)))
-        .select(
-            F.when(turned, other).otherwise(one).alias("one"),
-            F.when(turned, one).otherwise(other).alias("other"),
+        built = map_groups(parts, ["part"], _build, "place long, part long, tree binary")
+
+        # Bundles stay small for as long as their pairs would otherwise leave cores idle.
+        n_bundles = isqrt(2 * spark.sparkContext.defaultParallelism)
+        bundle_parts = min(ceil(pc.sum(cells["n_parts"]).as_py() / n_bundles), BUNDLE_PARTS)
+        ranges = spark.createDataFrame(_bundles_met(cells, meets, bundle_parts))
+        visits = (
+            built.join(F.broadcast(ranges), "place")
+            .withColumn("bundle", F.call_function("div", F.col("part"), F.lit(bundle_parts)))
+            .withColumn("met", F.explode(F.sequence("first", "last")))
+            .withColumns({"low": F.least("bundle", "met"), "high": F.greatest("bundle", "met")})
         )
-    )
+        traverse = partial(_traverse, min_cosine, meets)
+        return materialize(map_groups(visits, ["low", "high"], traverse, _FINDINGS), "vector-links")
+
 
+def _arranged_cells(
+    cells: pa.Table, landmarks: np.ndarray, min_cosine: float
+) -> tuple[pa.Table, np.ndarray]:
+    """The cells with neighbours side by side, and which two places in that order may hold a link.
 
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    points = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    Each cell gains its ``place`` and the number of its ``first_part``.
+    """
+    tree = CoverTree.build(np.arange(len(cells)), landmarks[cells["cell"].to_numpy()])
+    cells = cells.take(tree.ids)
+    # Even a cell of copies is wider than a point, since its radius was rounded.
+    tree = tree.widened(cells["radius"].to_numpy() + np.finfo(float).eps)
+    meets = np.zeros((len(cells), len(cells)), bool)
+    for left, right in close_nodes(tree, tree, min_cosine, wholes=False):
+        meets[tree.begin[left], tree.begin[right]] = True
+    first_parts = offsets_of(cells["n_parts"].to_numpy())[:-1]
+    placed = cells.append_column("place", pa.array(np.arange(len(cells))))
+    return placed.append_column("first_part", pa.array(first_parts)), meets | meets.T
+
+
+def _bundles_met(cells: pa.Table, meets: np.ndarray, bundle_parts: int) -> pa.Table:
+    """For each ``place``, the bundles of the cells it meets, in ranges that do not overlap."""
+    edges = offsets_of(cells["n_parts"].to_numpy())
+    last = np.where(meets, (edges[1:] - 1) // bundle_parts, -1)
+    unmet = np.pad(np.maximum.accumulate(last, axis=1)[:, :-1] + 1, ((0, 0), (1, 0)))
+    first = np.maximum(edges[:-1] // bundle_parts, unmet)
+    found = np.nonzero(first <= last)
+    return pa.table({"place": found[0], "first": first[found], "last": last[found]})
+
+
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row per vector, in single precision if they are, and else in double precision."""
+    numbers = pc.list_flatten(embeddings).to_numpy(zero_copy_only=False)
+    precision = np.float32 if numbers.dtype == np.float32 else np.float64
+    return numbers.astype(precision).reshape(len(embeddings), -1)
+
+
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    points = vectors.astype(np.float64)
     # Scaling by a power of two is exact and keeps the squares from overflowing or vanishing.
     points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
     return points / np.linalg.norm(points, axis=1, keepdims=True)
@@ -153,39 +168,48 @@ def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _assign(landmarks: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points = _unit_vectors(batch["embedding"])
-        cosines = points @ landmarks.T
-        yield pa.record_batch(
-            {
-                "node": batch["node"],
-                "point": pa.array([point.tobytes() for point in points], pa.binary()),
-                "cell": cosines.argmax(axis=1),
-                "angle": angles(cosines.max(axis=1)),
-            }
-        )
+        cosines = _unit_vectors(_matrix(batch["embedding"])) @ landmarks.T
+        placed = batch.append_column("cell", pa.array(cosines.argmax(axis=1)))
+        yield placed.append_column("angle", pa.array(angles(cosines.max(axis=1))))
 
 
 def _build(part: pa.Table) -> pa.Table:
-    points = np.frombuffer(b"".join(part["point"].to_pylist())).reshape(len(part), -1)
-    tree = CoverTree.build(part["node"].to_numpy(), points)
-    return pa.table({"cell": part["cell"][:1], "part": part["part"][:1], "tree": [tree.to_bytes()]})
+    """A part's tree. It travels with the given vectors, which may be half the size of unit ones."""
+    given = _matrix(part["embedding"])
+    tree = CoverTree.build(np.arange(len(part)), _unit_vectors(given))
+    stored = replace(tree, ids=part["node"].to_numpy()[tree.ids], points=given[tree.ids])
+    return part.select(["place", "part"])[:1].append_column("tree", pa.array([stored.to_bytes()]))
 
 
-def _traverse(min_cosine: float, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for stored, other_stored in zip(*batch.columns):
-            one = CoverTree.from_bytes(stored.as_py())
-            other = CoverTree.from_bytes(other_stored.as_py()) if other_stored.is_valid else one
-            yield _links_between(one, other, min_cosine)
+def _load(stored: bytes) -> CoverTree:
+    tree = CoverTree.from_bytes(stored)
+    return replace(tree, points=_unit_vectors(tree.points))
 
 
-def _links_between(one: CoverTree, other: CoverTree, min_cosine: float) -> pa.RecordBatch:
-    """Count the links of each point, and connect the linked points with one edge for each."""
-    trees = [one] if one is other else [one, other]
+def _traverse(min_cosine: float, meets: np.ndarray, visits: pa.Table) -> pa.Table:
+    """Sum up the links between two bundles, or within one, in one row per linked vector."""
+    trees = [_load(stored.as_py()) for stored in visits["tree"]]
+    place, bundle, met = (visits[name].to_numpy() for name in ("place", "bundle", "met"))
     ids = np.concatenate([tree.ids for tree in trees])
-    shift = len(ids) - len(other.ids)
+    edges = offsets_of([len(tree.ids) for tree in trees])
+    n_links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for one, other in combinations_with_replacement(range(len(trees)), 2):
+        if met[one] == bundle[other] and meets[place[one], place[other]]:
+            points = np.concatenate([np.arange(*edges[n : n + 2]) for n in sorted({one, other})])
+            counts, connected = _links_between(trees[one], trees[other], min_cosine)
+            n_links[points] += counts
+            root = lowest_connected(root, points, points[connected])
+    return pa.table({"node": ids, "n_links": n_links, "linked": ids[root]}).filter(n_links > 0)
+
+
+def _links_between(
+    one: CoverTree, other: CoverTree, min_cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the points of the trees in turn: their links, and the lowest point connected to each."""
+    trees = [one] if one is other else [one, other]
+    shift = 0 if one is other else len(one.ids)
     partners = [np.zeros(len(tree.size), np.int64) for tree in trees]
-    root = np.arange(len(ids))
+    root = np.arange(shift + len(other.ids))
     for left, right in close_nodes(one, other, min_cosine):
         itself = (left == right) & (one is other)
         np.add.at(partners[0], left, other.size[right] - itself)
@@ -198,6 +222,4 @@ def _links_between(one: CoverTree, other: CoverTree, min_cosine: float) -> pa.Re
         points = np.arange(sizes.sum()) + np.repeat(centres - offsets_of(sizes)[:-1], sizes)
         root = lowest_connected(root, np.repeat(centres, sizes), points)
 
-    n_links = np.concatenate([tree.spread(counts) for tree, counts in zip(trees, partners)])
-    findings = pa.record_batch({"node": ids, "n_links": n_links, "linked": ids[root]})
-    return findings.filter(n_links > 0)
+    return np.concatenate([tree.spread(counts) for tree, counts in zip(trees, partners)]), root

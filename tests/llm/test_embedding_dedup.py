@@ -62,6 +62,15 @@ def test_classes_equal_brute_force_across_cells_and_parts(
     )
 
 
+@pytest.mark.parametrize(("margin", "n_links"), [(-1e-12, 1), (1e-12, 0)])
+def test_single_precision_vectors_are_compared_in_double_precision(spark, margin, n_links):
+    one, other = np.float32([[0.1, 0.7, 0.3], [0.3, 0.6, 0.2]]).astype(float)
+    cosine = one @ other / np.linalg.norm(one) / np.linalg.norm(other)
+    rows = table(spark, [(1, one.tolist()), (2, other.tolist())], SCHEMA.replace("double", "float"))
+    result = embedding_classes(rows, cosine + margin, part_numbers=3)
+    assert_same_rows(result.select("n_links"), [(n_links,)] * 2)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]] * 2
     rows = list(enumerate(unusable, 10))

@@ -5,15 +5,14 @@ vocabulary: all words of both corpora, the end of a text, and one unknown word.
 every document is counted, and none is pruned. A document is scored with its own counts taken out of
 both models, so that neither can reward it for having been memorized.
 
-The models are never in one place. Documents are stored in blocks of bounded size, each block sends
-its distinct n-grams with their counts to the shards that own them, and the shards answer with the
-totals. However frequent an n-gram is, it travels once per block.
+The models are never in one place. Documents are stored in blocks of bounded size, and each block
+trades the counts of its distinct n-grams for their totals through a ``CountExchange``. However
+frequent an n-gram is, it leaves a block once, and no task gathers it from very many blocks.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
 from math import ceil
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,9 @@ from credlens.execution.frames import stack
 from credlens.execution.scratch import materialize, staged
 from credlens.execution.tasks import Batches, map_batches, map_groups
 from credlens.llm.columns import offsets_of, text_chunks
-from credlens.llm.hashing import extended, shard_of, word_hashes
-from credlens.llm.packets import PACKETS, Route
+from credlens.llm.count_exchange import CountExchange
+from credlens.llm.hashing import extended, word_hashes
+from credlens.llm.packets import PACKETS
 
 # How far each order, from unigrams up, is trusted over the orders below it.
 INTERPOLATION = (0.95, 0.5)
@@ -37,12 +37,6 @@ _IS_WORD = np.uint64(1)
 _CORPORA = ("target", "background")
 
 
-class _CorpusSizes(NamedTuple):
-    n_words: int
-    target_tokens: int
-    background_tokens: int
-
-
 def cross_entropy_difference(
     documents: DataFrame,
     in_target: Column,
@@ -79,18 +73,14 @@ def _block_losses(blocks: DataFrame, interpolation: Sequence[float], block_bytes
     order, cores = len(interpolation), blocks.sparkSession.sparkContext.defaultParallelism
     n_blocks, n_bytes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     n_shards = max(ceil(order * n_bytes / (block_bytes * _BLOCKS_PER_SHARD)), cores)
-    ask, answer = Route.to(n_shards, n_columns=4), Route.to(n_blocks, n_columns=3)
-
-    counts = ask.deliver(map_batches(blocks, partial(_block_counts, order, ask), PACKETS))
-    schema = ", ".join([PACKETS, *(f"{name} long" for name in _CorpusSizes._fields)])
-    totals = map_groups(counts, ["shard"], partial(_shard_totals, ask, answer), schema)
-    with staged(totals, "lm-counts") as answers:
-        sizes = _CorpusSizes(*answers.agg(*map(F.sum, _CorpusSizes._fields)).first())
-        delivered = answer.deliver(answers.select("shard", "packet")).toDF("block", "packet")
+    exchange = CountExchange.between(n_blocks, n_shards, len(_CORPORA))
+
+    requests = map_batches(blocks, partial(_block_counts, order, exchange), PACKETS)
+    with exchange.answered(requests, _corpus_sizes) as (answers, sizes):
         losses = map_groups(
-            stack([blocks.select("block", "rows"), delivered]),
+            stack([blocks.select("block", "rows"), answers]),
             ["block"],
-            partial(_score_block, interpolation, sizes, answer),
+            partial(_score_block, interpolation, sizes, exchange),
             "doc_id long, n_tokens long, target_loss double, background_loss double",
         )
         return materialize(losses, "lm-scores")
@@ -139,46 +129,37 @@ def _store_blocks(block_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "n_bytes": [chunk.nbytes]})
 
 
-def _block_counts(order: int, ask: Route, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _block_counts(order: int, exchange: CountExchange, batches: Batches) -> Batches:
     for batch in batches:
         for block, stored in zip(batch["block"].to_pylist(), batch["rows"]):
             grams = _Grams(stored.as_py(), order)
-            keys = grams.keys
             counts = (
-                np.bincount(grams.places[:, grams.members(corpus)].ravel(), None, len(keys))
+                np.bincount(grams.places[:, grams.members(corpus)].ravel(), None, len(grams.keys))
                 for corpus in _CORPORA
             )
-            yield ask.send(shard_of(keys, ask.n_shards), np.full(len(keys), block), keys, *counts)
+            yield exchange.ask(block, grams.keys, *counts)
 
 
-def _shard_totals(ask: Route, answer: Route, shard: pa.Table) -> pa.Table:
-    """Answer each block with the totals of its n-grams. The first row has the shard's sizes."""
-    blocks, hashes, *counts = ask.receive(shard)
-    keys, which = np.unique(hashes, return_inverse=True)
-    totals = np.array([np.bincount(which, count) for count in counts], np.int64)
+def _corpus_sizes(keys: np.ndarray, totals: np.ndarray) -> list[int]:
+    """The number of words among the n-grams, followed by their tokens in each corpus."""
     words = totals[:, (keys & _IS_WORD) > 0]
-    sent = answer.send(blocks, np.full(len(blocks), shard["shard"][0].as_py()), *totals[:, which])
-    for name, size in _CorpusSizes(words.shape[1], *words.sum(axis=1))._asdict().items():
-        sent = sent.append_column(name, pa.array(np.pad([size], (0, len(sent) - 1))))
-    return pa.table(sent)
+    return [words.shape[1], *words.sum(axis=1).tolist()]
 
 
 def _score_block(
-    interpolation: Sequence[float], sizes: _CorpusSizes, answer: Route, block: pa.Table
+    interpolation: Sequence[float], sizes: list[int], exchange: CountExchange, block: pa.Table
 ) -> pa.Table:
     grams = _Grams(block["rows"].drop_null()[0].as_py(), len(interpolation))
-    # Shards own ascending ranges of keys, so their answers line up with the block's sorted keys.
-    answers = answer.receive(block)
-    totals = answers[1:, np.argsort(answers[0], kind="stable")]
+    n_words, *corpus_tokens = sizes
     own_counts = [grams.own_counts(places) for places in grams.places]
     own_tokens = np.diff(grams.edges)[grams.owners]
     n_tokens = grams.n_words + 1
     scored = np.arange(len(grams.owners)) < (grams.edges[:-1] + n_tokens)[grams.owners]
 
     result = {"doc_id": grams.rows["doc_id"], "n_tokens": n_tokens}
-    for corpus, total, all_tokens in zip(_CORPORA, totals.view(np.int64), sizes[1:]):
+    for corpus, total, all_tokens in zip(_CORPORA, exchange.totals(block), corpus_tokens):
         member = grams.members(corpus)
-        chance = np.full(len(member), 1 / (sizes.n_words + 1))
+        chance = np.full(len(member), 1 / (n_words + 1))
         contexts = all_tokens - member * own_tokens
         for weight, places, own in zip(interpolation, grams.places, own_counts):
             counts = total[places] - member * own

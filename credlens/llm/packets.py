@@ -37,15 +37,15 @@ class Route:
 
     @classmethod
     def to(cls, n_shards: int, n_columns: int) -> "Route":
-        return cls(n_columns, n_shards, isqrt(n_shards) if n_shards > MAX_FAN_OUT else 0)
+        return cls(n_columns, n_shards, isqrt(n_shards) if exceeds_fan_out(n_shards) else 0)
 
     def send(self, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """In a task: rows of ``PACKETS``. The records for one shard stay together and in order."""
         if not self.n_districts:
-            return _packets(shards, *columns)
+            return pack_records(shards, *columns)
         lane = TaskContext.get().partitionId() % self.n_districts
         relays = shard_of(scrambled(shards), self.n_districts) * self.n_districts + lane
-        return _packets(relays, shards, *columns)
+        return pack_records(relays, shards, *columns)
 
     def deliver(self, sent: DataFrame) -> DataFrame:
         """The packets that were sent, each now addressed to its shard."""
@@ -53,13 +53,18 @@ class Route:
 
     def receive(self, shard: pa.Table) -> np.ndarray:
         """In a task: the unsigned columns of the records in a shard's packets."""
-        return _unpack(shard["packet"].drop_null(), self.n_columns)
+        return unpack_records(shard["packet"], self.n_columns)
 
     def _relay(self, packets: pa.Table) -> pa.Table:
-        return pa.table(_packets(*_unpack(packets["packet"], self.n_columns + 1)))
+        return pa.table(pack_records(*unpack_records(packets["packet"], self.n_columns + 1)))
 
 
-def _packets(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def exceeds_fan_out(n_receivers: int) -> bool:
+    """True if one sender's packets for so many receivers would be too small to pay."""
+    return n_receivers > MAX_FAN_OUT
+
+
+def pack_records(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """Compress each shard's records, with bytes of equal significance side by side."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     records = np.empty((len(columns), len(order)), "<u8")
@@ -75,7 +80,9 @@ def _packets(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": addresses, "packet": pa.array(packets, pa.binary())})
 
 
-def _unpack(packets: pa.ChunkedArray, n_columns: int) -> np.ndarray:
-    parts = (np.frombuffer(zstandard.decompress(packet.as_py()), np.uint8) for packet in packets)
+def unpack_records(packets: pa.ChunkedArray, n_columns: int) -> np.ndarray:
+    """The unsigned columns of the records in the packets that are not null."""
+    contents = map(zstandard.decompress, packets.drop_null().to_pylist())
+    parts = (np.frombuffer(content, np.uint8) for content in contents)
     digits = [part.reshape(n_columns, 8, -1).transpose(0, 2, 1).copy() for part in parts]
     return np.concatenate(digits, axis=1).view("<u8")[:, :, 0]

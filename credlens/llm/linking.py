@@ -75,8 +75,9 @@ def label_classes(
 
     ``members`` has ``group``, ``node`` and ``cost``. Its other columns and those of ``contents``,
     which has one row per node, reach the search sorted by ``order``. A group that costs more than
-    ``block_cost`` is searched in blocks. Then its members outside its largest class meet all
-    blocks; only that step grows faster than the group, with the number of those members.
+    ``block_cost`` is searched in blocks. Then one member stands for all of its class with the same
+    contents, and those outside the group's largest class meet all blocks. Only that step grows
+    faster than the group, with the number of different contents outside that class.
     """
     members = materialize(members, "group-members")
     split = materialize(_blocks_of(members, block_cost).where("n_blocks > 1"), "split-groups")
@@ -91,8 +92,9 @@ def label_classes(
     visits = blocked.withColumn("block", F.explode(visited)).withColumn("label", F.col("node"))
     labels = connected_components(link(visits, ["group", "block"]))
 
-    labelled = blocked.where("n_blocks > 1").join(labels, "node", "left")
-    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")), "labelled")
+    labelled = blocked.where("n_blocks > 1").drop("n_blocks").join(labels, "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
+    labelled = materialize(_without_copies(labelled, contents), "labelled")
     class_sizes = labelled.groupBy("group", "label").count()
     largest = class_sizes.groupBy("group").agg(F.max_by("label", "count").alias("largest"))
     strays = lookup(labelled, materialize(largest, "largest-classes"), "group")
@@ -100,7 +102,8 @@ def label_classes(
     if strays.isEmpty():
         return labels
 
-    parts = materialize(_blocks_of(strays, block_cost).toDF("group", "n_parts"), "stray-parts")
+    parts = _blocks_of(strays, block_cost).toDF("group", "n_parts")
+    parts = materialize(parts.join(_blocks_of(labelled, block_cost), "group"), "stray-parts")
     hosts, guests = lookup(labelled, parts, "group"), lookup(strays, parts, "group")
     meetings = stack(
         [
@@ -167,6 +170,12 @@ def _blocks_of(members: DataFrame, block_cost: int) -> DataFrame:
     return members.groupBy("group").agg(n_blocks.alias("n_blocks"))
 
 
+def _without_copies(labelled: DataFrame, contents: DataFrame) -> DataFrame:
+    """One of the members alike in group, label and contents, since they all have the same links."""
+    digests = contents.select("node", F.xxhash64(*contents.drop("node").columns).alias("digest"))
+    return labelled.join(digests, "node").dropDuplicates(["group", "label", "digest"]).drop("digest")
+
+
 def _place(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count))
 

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from credlens.llm import linking
 from credlens.llm.divide_skip import divide_skip
 from credlens.llm.jaccard_join import drop_near_duplicates, jaccard_classes, jaccard_pairs
 from credlens.llm.linking import spanning_links
@@ -99,6 +100,22 @@ def test_spread_lists_relays_and_split_groups_change_nothing(spark, without_broa
     assert_same_rows(result, brute_force(rows))
 
 
+def test_two_large_groups_of_copies_meet_through_one_row_each(spark, monkeypatch):
+    visits, link_tiles = [], linking._link_tiles
+
+    def counting(contents, find_links, order, rows, tile):
+        visits.append(rows.count())
+        return link_tiles(contents, find_links, order, rows, tile)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting)
+    # The texts share enough to be candidates, but too little to link.
+    texts = [f"{prose(1, 80)} {prose(2, 8)}", f"{prose(1, 80)} {prose(3, 24)}"]
+    rows = list(enumerate(texts * 2000))
+    result = jaccard_classes(table(spark, rows), block_postings=20_000)
+    assert_same_rows(result, [(n, (84, 100)[n % 2], n % 2) for n, _ in rows])
+    assert visits[1:] == [3]
+
+
 def test_pairs_are_all_links_between_different_sets_and_one_for_each_copy(spark):
     rows = hard_corpus()
     sets, links = sets_and_links(rows)

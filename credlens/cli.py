@@ -64,6 +64,7 @@ _ARGUMENTS = {
     "path": {"help": "Parquet file or folder"},
     "target": {"help": "folder that holds the exports"},
     "statement": {"help": "SQL over the warehouse's tables and the usage views"},
+    "database": {"help": "existing database of a lasting catalog, such as a Hive metastore"},
     "stream": {"choices": ["facts", *_STREAMS]},
     "landing": {"help": "folder in which Parquet files arrive, in one sub-folder per table"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "see the command 'queries'"},
@@ -210,6 +211,11 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     _show(views.run_sql(warehouse, args.statement, dict(args.param)), args.output)
 
 
+def _share(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep the usage views in a database of the catalog, where other sessions can read them."""
+    print(*views.share_usage_views(warehouse, args.database), sep="\n")
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job over the files that arrive in a landing folder."""
 
@@ -250,6 +256,7 @@ _WAREHOUSE_COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None
     "delete": (_delete, "warehouse path"),
     "check": (_check, "warehouse"),
     "sql": (_sql, "warehouse statement --param --output"),
+    "share": (_share, "warehouse database"),
     "stream": (_stream, "stream landing warehouse --every --files-per-batch"),
     "unused": (_unused, "warehouse"),
 }

@@ -17,6 +17,7 @@ from credlens.functions.hosts import HOST_PREFIXES, WEB_SCHEMES
 from credlens.operators import usage
 from credlens.schemas import Tables
 from credlens.settings import UNKNOWN
+from credlens.sources.catalog_views import define_catalog_view, qualified
 from credlens.sources.session_views import define_view
 from credlens.sources.table_folder import TableFolder
 from credlens.sources.warehouse import Warehouse
@@ -46,15 +47,16 @@ class UsageView:
     condition: str
     count: str = "leak_count"
 
-    @property
-    def sql(self) -> str:
+    def sql(self, database: str | None = None) -> str:
+        """The view's text, over the table of that name in the database or else in the session."""
+        table = qualified(database, self.table) if database else self.table
         measures = [f"count(*) AS {self.count}"]
         if self.table != "records":
             measures.append("count(DISTINCT record_id) AS distinct_records")
         # The generator keeps a condition on the label from evaluating the expression twice.
         return f"""
             SELECT label AS {self.key}, {", ".join(measures)}
-            FROM {self.table} LATERAL VIEW explode(array({self.expression})) AS label
+            FROM {table} LATERAL VIEW explode(array({self.expression})) AS label
             WHERE {self.condition}
             GROUP BY label
             ORDER BY 2 DESC, 1"""
@@ -122,9 +124,21 @@ def view_tables(tables: Tables) -> dict[str, DataFrame]:
 
 def publish_usage_views(source: Warehouse | TableFolder, names: Iterable[str] = VIEWS) -> None:
     """Create or replace the usage views, and those of the base tables they read."""
-    names = list(names)
+    names, spark = list(names), source.spark
     source.publish_views({VIEWS[name].table for name in names})
-    side_by_side(source.spark, lambda name: define_view(source.spark, name, VIEWS[name].sql), names)
+    side_by_side(spark, lambda name: define_view(spark, name, VIEWS[name].sql()), names)
+
+
+def share_usage_views(warehouse: Warehouse, database: str) -> list[str]:
+    """Keep the usage views and their base tables in a database of the catalog; returns the names.
+
+    They outlive the session if the catalog does. See ``Warehouse.share_views``.
+    """
+    warehouse.share_views({view.table for view in VIEWS.values()}, database)
+    texts = {qualified(database, name): view.sql(database) for name, view in VIEWS.items()}
+    for name, text in texts.items():
+        define_catalog_view(warehouse.spark, name, text, warehouse.root.uri)
+    return list(texts)
 
 
 def run_sql(

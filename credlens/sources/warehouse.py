@@ -28,6 +28,7 @@ from credlens.execution.joins import lookup
 from credlens.execution.sizing import estimated_bytes
 from credlens.execution.tasks import side_by_side
 from credlens.schemas import SCHEMAS
+from credlens.sources.catalog_views import catalog_view_source, define_catalog_view, qualified
 from credlens.sources.session_views import define_view, view_source
 from credlens.sources.storage import Location
 
@@ -38,6 +39,7 @@ MAX_LOADS = 32
 MAX_FILE_ROWS = 2**23
 
 _OWN_LOADS = "tables/"
+_SHARED_VIEWS = "shared_views"
 _OUTDATED = "another session has changed the warehouse; publish its views again"
 _commit_lock = Lock()
 
@@ -255,6 +257,7 @@ class Warehouse:
             draft = self.root / f"commits/_draft-{uuid4().hex}"
             self._commit_file(latest.version).publish_text(json.dumps(asdict(latest)), draft)
             self._renew_views(Snapshot(self.root, latest))
+            self._renew_shared_views(Snapshot(self.root, latest))
 
     def publish_views(self, names: Iterable[str]) -> None:
         """Make tables readable by name in this session's SQL, with their current rows.
@@ -266,6 +269,19 @@ class Warehouse:
         with _commit_lock:
             self._renew_views(self.snapshot(), names)
 
+    def share_views(self, names: Iterable[str], database: str) -> None:
+        """Make tables readable in an existing database, for all sessions that share the catalog.
+
+        A commit from any of those sessions renews the views. After one from elsewhere they raise an
+        error until they are shared again. A view that was dropped or redefined is left alone.
+        """
+        views = {qualified(database, name) for name in names}
+        change = self.begin()
+        change.marks[_SHARED_VIEWS] = sorted(views.union(change.marks.get(_SHARED_VIEWS, ())))
+        change.commit()
+        with _commit_lock:
+            self._renew_shared_views(self.snapshot(), views)
+
     def unused_folders(self) -> list[str]:
         """Loads, or files of them, that no table reads. Safe to remove while no job is running."""
         snapshot = self.snapshot()
@@ -284,25 +300,46 @@ class Warehouse:
     def _renew_views(self, snapshot: Snapshot, new: Iterable[str] = ()) -> None:
         """Point the session's views of this warehouse, and the new ones, at the snapshot."""
         shown = [n for n in snapshot.table_names() if view_source(self.spark, n) == self.root.uri]
-        own, following = (_commit_name(snapshot.version + step) for step in (0, 1))
 
         def renew(name: str) -> None:
             snapshot[name].createOrReplaceTempView(f"{name}_as_committed")
-            # The second part has no rows, but fails if the next commit exists. With a slash inside
-            # the braces, Hadoop looks up the two files and lists no folder.
-            query = f"""
-                SELECT * FROM {name}_as_committed
-                UNION ALL
-                SELECT inline(array(from_json(alarm, '{snapshot.schema(name).toDDL()}')))
-                FROM (
-                    SELECT if(endswith(_metadata.file_path, '{following}'),
-                              raise_error('{_OUTDATED}'), string(NULL)) AS alarm
-                    FROM text.`{self.root.uri}/{{{own},{following}}}`)
-                WHERE alarm IS NOT NULL"""
+            query = f"SELECT * FROM {name}_as_committed UNION ALL {self._guard(snapshot, name)}"
             define_view(self.spark, name, query, self.root.uri)
 
         side_by_side(self.spark, renew, {*shown, *new})
 
+    def _renew_shared_views(self, snapshot: Snapshot, new: Iterable[str] = ()) -> None:
+        """The same for views in the catalog, which have to name their files in their text."""
+        shared = snapshot.marks.get(_SHARED_VIEWS, ())
+        shown = [view for view in shared if catalog_view_source(self.spark, view) == self.root.uri]
+
+        def renew(view: str) -> None:
+            name = view.rpartition(".")[2]
+            own = [load for load in snapshot.loads(name) if load.startswith(_OWN_LOADS)]
+            paths = [load for load in snapshot.loads(name) if not load.startswith(_OWN_LOADS)]
+            if own:
+                paths.append(self._any_of(own))
+            parts = [_select_as(self.spark, path, snapshot.schema(name)) for path in paths]
+            query = " UNION ALL ".join([*parts, self._guard(snapshot, name)])
+            define_catalog_view(self.spark, view, query, self.root.uri)
+
+        side_by_side(self.spark, renew, {*shown, *new})
+
+    def _guard(self, snapshot: Snapshot, name: str) -> str:
+        """A query with the table's columns and no rows, which fails if the next commit exists."""
+        own, following = (_commit_name(snapshot.version + step) for step in (0, 1))
+        return f"""
+            SELECT inline(array(from_json(alarm, '{snapshot.schema(name).toDDL()}')))
+            FROM (
+                SELECT if(endswith(_metadata.file_path, '{following}'),
+                          raise_error('{_OUTDATED}'), string(NULL)) AS alarm
+                FROM text.`{self._any_of([own, following])}`)
+            WHERE alarm IS NOT NULL"""
+
+    def _any_of(self, paths: Iterable[str]) -> str:
+        # With a slash inside the braces, Hadoop looks each path up and lists no folder above it.
+        return f"{self.root.uri}/{{{','.join(paths)}}}"
+
     def _commit_file(self, version: int) -> Location:
         return self.root / _commit_name(version)
 
@@ -324,5 +361,15 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:012d}.json"
 
 
+def _select_as(spark: SparkSession, path: str, schema: StructType) -> str:
+    """SQL that reads Parquet as a reader with this schema would: a missing column is null."""
+    stored = {column.lower(): f"`{column}`" for column in spark.read.parquet(path).columns}
+    columns = (
+        f"CAST({stored.get(name.lower(), 'NULL')} AS {schema[name].dataType.simpleString()}) {name}"
+        for name in schema.names
+    )
+    return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+
+
 def _plain_path(file_uri: str) -> str:
     return unquote(urlsplit(file_uri).path)

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from credlens.cli import main
 from credlens.plans.setup import init_warehouse, table_status
-from credlens.plans.views import publish_usage_views, run_sql
+from credlens.plans.views import publish_usage_views, run_sql, share_usage_views, view_tables
 from credlens.schemas import BASE_SCHEMAS
 from credlens.sources import warehouse as warehouse_module
 from credlens.sources.lookups import country_names
@@ -106,6 +107,51 @@ def test_a_view_fails_rather_than_miss_another_sessions_commit(spark, warehouse,
     assert not run_sql(warehouse, statement).isEmpty()
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE exposure LOCATION '{tmp_path / 'database'}'")
+    yield "exposure"
+    spark.sql("DROP DATABASE exposure CASCADE")
+
+
+def test_shared_views_show_every_session_the_commits_of_all(spark, warehouse, folders, database):
+    init_warehouse(warehouse)
+    assert main(["share", warehouse.root.uri, database]) == 0
+    reader, writer = spark.newSession(), Warehouse(spark.newSession(), warehouse.root.uri)
+    assert reader.table(f"{database}.vw_country_stats").isEmpty()
+
+    writer.attach({name: Path(folders["awkward"], f"{name}.parquet") for name in BASE_SCHEMAS})
+    change = writer.begin()
+    change.append({"records": writer["records"], "services": writer["services"]})
+    change.append({"services": writer["services"]})
+    change.commit()
+    for name, expected in view_tables(warehouse).items():
+        assert_same_rows(reader.table(f"{database}.{name}"), expected)
+
+
+def test_shared_views_fail_rather_than_miss_a_commit(spark, warehouse, database, monkeypatch):
+    init_warehouse(warehouse)
+    share_usage_views(warehouse, database)
+    with monkeypatch.context() as without_the_catalog:
+        without_the_catalog.setattr(warehouse_module, "catalog_view_source", lambda *_: None)
+        spark.range(3).write.parquet(bare_ids := f"{warehouse.root.uri}-ids")
+        warehouse.attach({"records": bare_ids})
+    with pytest.raises(Exception, match="publish its views again"):
+        spark.table(f"{database}.vw_country_stats").collect()
+    share_usage_views(warehouse, database)
+    assert rows_of(spark.table(f"{database}.vw_country_stats")) == [("UNKNOWN", 3)]
+
+
+def test_a_commit_leaves_a_redefined_view_alone(spark, warehouse, database):
+    append(warehouse, numbers=spark.range(2))
+    warehouse.share_views(["numbers"], database)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.numbers AS SELECT 7 AS id")
+    append(warehouse, numbers=spark.range(2))
+    assert rows_of(spark.table(f"{database}.numbers")) == [(7,)]
+    with pytest.raises(ValueError, match="database name"):
+        warehouse.share_views(["numbers"], "no such; name")
+
+
 def test_a_merged_table_keeps_its_rows_through_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_LOADS", 3)
     rules = {"total": F.sum, "last": latest}

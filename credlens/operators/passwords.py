@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credlens.execution.frames import stack
-from credlens.execution.joins import lookup, rows_with_key_in
+from credlens.execution.joins import lookup, rows_with_key_in, stored_rows_for
 from credlens.execution.ranking import ranked
 from credlens.execution.scratch import measured
 from credlens.functions.shares import percent
@@ -29,6 +29,19 @@ def weak_passwords(passwords: DataFrame, threshold: int = WEAK_THRESHOLD) -> Dat
     return usage_counts(weak_rows, "password", count="occurrences")
 
 
+def grown_weak_passwords(
+    weak: DataFrame, passwords: DataFrame, gained: DataFrame, threshold: int = WEAK_THRESHOLD
+) -> DataFrame:
+    """``weak_passwords`` of a table that has only ``gained`` rows since ``weak`` was made from it.
+
+    Tokens without a new row cannot have changed, so a small delivery shuffles only the counts of
+    its own tokens. Both measures can only rise, so the higher of two values is the current one.
+    """
+    recounted = weak_passwords(stored_rows_for(passwords, gained, ["password"]), threshold)
+    measures = (F.max(name).alias(name) for name in weak.drop("password").columns)
+    return stack([weak, recounted]).groupBy("password").agg(*measures)
+
+
 def top_weak_passwords(weak: DataFrame, limit: int = 50) -> DataFrame:
     """The most frequent of the weak passwords."""
     return ranked(weak, "occurrences", "password").limit(limit)

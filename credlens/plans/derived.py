@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from credlens.execution.scratch import materialize
 from credlens.operators import cleaning, facts
-from credlens.operators.passwords import weak_password_rows, weak_passwords
+from credlens.operators.passwords import grown_weak_passwords, weak_password_rows, weak_passwords
 from credlens.schemas import CHILD_TABLES, DOMAINS, EMAILS, PASSWORDS, RECORDS, ChildTable
 from credlens.settings import WEAK_THRESHOLD
 from credlens.sources.warehouse import Change, Snapshot, Warehouse
@@ -31,8 +31,8 @@ DERIVED_TABLES = (*COUNT_TABLES, *CLEAN_TABLES, WEAK_PASSWORDS, FACTS)
 class _Recipe:
     """``build`` makes a table from its ``sources``, given in that order.
 
-    If the only source has merely grown, ``growth`` says how to catch up from its new rows alone:
-    ``append`` what they give, or ``add`` it to the stored counts.
+    If the only source has merely grown, ``growth`` says how to catch up from its new rows:
+    ``append`` what they give, ``add`` it to the stored counts, or ``recount`` just their tokens.
     """
 
     sources: tuple[str, ...]
@@ -64,7 +64,7 @@ def _recipes(threshold: int) -> dict[str, _Recipe]:
         CLEAN_EMAILS: _Recipe((EMAILS.name,), cleaning.clean_emails, "append"),
         CLEAN_PASSWORDS: _Recipe((PASSWORDS.name,), cleaning.clean_passwords, "append"),
         WEAK_PASSWORDS: _Recipe(
-            (PASSWORDS.name,), partial(weak_passwords, threshold=threshold), parameter=threshold
+            (PASSWORDS.name,), partial(weak_passwords, threshold=threshold), "recount", threshold
         ),
         FACTS: _Recipe((RECORDS, CLEAN_PASSWORDS, WEAK_PASSWORDS, *COUNT_TABLES), _build_facts),
     }
@@ -117,8 +117,9 @@ def build_derived_tables(
     """Store the derived tables that are missing and return the names of those written.
 
     Existing tables stay as they are, even after an import, unless ``refresh`` is set. A refresh
-    passes over the tables that are current, and reads only the newly imported rows for the
-    cleaned and count tables. Asking for the facts asks for the tables they are made from.
+    passes over the tables that are current, reads only the newly imported rows for the cleaned and
+    count tables, and after a small delivery recounts only its tokens. Asking for the facts asks for
+    the tables they are made from.
     """
     recipes = _recipes(threshold)
     wanted = {*names, *(source for name in names for source in recipes[name].sources)}
@@ -160,6 +161,9 @@ def _write(change: Change, recipes: dict[str, _Recipe]) -> None:
             rows[name] = recipe.build(*(change[source] for source in recipe.sources))
         elif recipe.growth == "add":
             rows[name] = facts.sum_tallies([change[name], recipe.build(gained)])
+        elif recipe.growth == "recount":
+            passwords = change[PASSWORDS.name]
+            rows[name] = grown_weak_passwords(change[name], passwords, gained, recipe.parameter)
         else:
             rows[name] = recipe.build(gained)
         if gained is None or recipe.growth != "append":

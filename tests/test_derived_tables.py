@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 
 from credlens.execution.frames import literal_table
+from credlens.operators.passwords import grown_weak_passwords, weak_passwords
 from credlens.plans import derived
 from credlens.plans.dashboards import export_bi_tables
 from credlens.plans.deletion import delete_records
@@ -63,6 +64,21 @@ def test_refreshed_tables_equal_a_fresh_build(spark, folders, filled, warehouse,
         assert_same_rows(filled[name], warehouse[name])
 
 
+@pytest.mark.parametrize("tokens", [["t1", "t9", "t9", "new", "", None], [None], []])
+def test_recounting_the_new_tokens_of_a_large_table_equals_a_fresh_count(
+    spark, monkeypatch, tokens
+):
+    # Only the one-column lists of tokens count as small.
+    monkeypatch.setattr("credlens.execution.joins.fits_broadcast", lambda t: len(t.columns) == 1)
+    earlier, gained = (
+        literal_table(spark, [(n, n % 3, t) for n, t in enumerate(own)], BASE_SCHEMAS["passwords"])
+        for own in ([f"t{n % 10}" for n in range(35)], tokens)
+    )
+    now = earlier.union(gained)
+    grown = grown_weak_passwords(weak_passwords(earlier, 3), now, gained, 3)
+    assert_same_rows(grown, weak_passwords(now, 3))
+
+
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 def test_refresh_shows_the_added_and_changed_facts(spark, folders, tables):
     before = Model.of_folder(folders[tables]).measures()

@@ -2,7 +2,7 @@
 
 Every vector joins the cell of its nearest landmark. A traversal of the landmarks' tree, widened by
 the cells' measured radii, finds the pairs of cells that can hold a link. Cells are cut into parts
-of bounded size with a tree each, and a few neighbouring parts form a bundle. A task gets two bundles
+of bounded size with a tree each, and a few adjacent parts form a bundle. A task gets two bundles
 and traverses their remaining pairs of trees, so a tree travels once for each bundle that it meets.
 Nodes that lie wholly within the threshold are counted and connected as wholes, so a group of copies
 is never expanded into its pairs. Landmarks and bundles shape the work and never change the result.

@@ -173,7 +173,8 @@ def _blocks_of(members: DataFrame, block_cost: int) -> DataFrame:
 def _without_copies(labelled: DataFrame, contents: DataFrame) -> DataFrame:
     """One of the members alike in group, label and contents, since they all have the same links."""
     digests = contents.select("node", F.xxhash64(*contents.drop("node").columns).alias("digest"))
-    return labelled.join(digests, "node").dropDuplicates(["group", "label", "digest"]).drop("digest")
+    distinct = labelled.join(digests, "node").dropDuplicates(["group", "label", "digest"])
+    return distinct.drop("digest")
 
 
 def _place(count: str) -> Column:

@@ -2,32 +2,30 @@
 
 The model is a mixture in which every device has its own weights of the themes and every theme its
 own weights of the domains. It is fitted by expectation maximization over all links, the same way at
-every size. The domains' weights are a table that is joined to the links, so the vocabulary has no
-limit and never has to fit in one place. In each pass, tasks fit the mixes of their devices against
-that table and hand on how often each theme is expected to have produced each domain.
+every size. The links stay in blocks that know the weights of their own domains only, so the
+vocabulary has no limit and never has to fit in one place. In each pass, blocks fit the mixes of
+their devices and add up how often each theme is expected to have produced each domain.
 """
 
-from contextlib import ExitStack
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credlens.execution.joins import lookup
 from credlens.execution.ranking import top_per_group
-from credlens.execution.scratch import materialize, measured, staged
-from credlens.execution.sizing import shuffle_partitions
-from credlens.execution.tasks import map_groups
+from credlens.execution.scratch import materialize, staged
+from credlens.graphs.link_blocks import Block, link_blocks
 from credlens.graphs.service_links import distinct_links
 
 THEMES = 8
 PASSES = 12
 
-# A task holds about this many links. A device with over a sixteenth of that is fitted in random
-# parts, whose expected counts add up to its mix.
+# A task fits at most about this many links at a time. A device with over a sixteenth of that is
+# fitted in random parts, whose expected counts add up to its mix.
 TASK_LINKS = 2**18
 
 _DEVICE_ROUNDS = 8
@@ -61,15 +59,23 @@ def learn_interests(
 ) -> InterestModel:
     """Learn themes from all service domains and profile every device that has a service."""
     names = [f"theme_{theme}" for theme in range(themes)]
-    with ExitStack() as scratch:
-        links = scratch.enter_context(staged(distinct_links(services), "service-links"))
-        links = scratch.enter_context(staged(_dealt_to_tasks(links, task_links), "dealt-links"))
-        counts = _random_counts(links, names, seed)
+    columns = ", ".join(f"{name} double" for name in names)
+    basket_links = task_links / 16
+    with (
+        staged(distinct_links(services), "service-links") as links,
+        link_blocks(links, basket_links, _random_shares(names, seed)) as blocks,
+    ):
+        imagined = _DOMAIN_PRIOR * blocks.n_domains
+        totals = blocks.advance(_random_counts) + imagined
         for _ in range(passes):
-            counts = scratch.enter_context(staged(counts, "theme-counts"))
-            counts = _expected_counts(links, counts, "base_domain")
+            totals = blocks.advance(partial(_domain_counts, totals, basket_links)) + imagined
+        counts = blocks.table(_owned_counts, f"base_domain string, {columns}")
         counts = materialize(counts, "theme-counts")
-        of_devices = materialize(_expected_counts(links, counts, "record_id"), "device-themes")
+        of_baskets = blocks.table(
+            partial(_basket_counts, totals, basket_links),
+            f"record_id {dict(links.dtypes)['record_id']}, is_part boolean, {columns}",
+        )
+        of_devices = _with_parts_summed(materialize(of_baskets, "device-themes"), names)
 
     described = _describe(counts)
     smoothed = [F.col(name) + _THEME_PRIOR for name in names]
@@ -81,25 +87,14 @@ def learn_interests(
     )
 
 
-def _dealt_to_tasks(links: DataFrame, task_links: int) -> DataFrame:
-    """Add each link's ``basket``, its device or a part of it, and the basket's ``task``."""
-    n_parts = F.ceil(F.count("*") * 16 / task_links).alias("n_parts")
-    large = measured(links.groupBy("record_id").agg(n_parts).where("n_parts > 1"), "large-devices")
-    n_tasks = max(shuffle_partitions(links.sparkSession), links.count() // task_links)
-    basket = F.xxhash64("record_id", F.pmod(F.xxhash64("base_domain"), "n_parts"))
-    return lookup(links, large, "record_id", "left").select(
-        *links.columns, basket.alias("basket"), F.pmod(basket, F.lit(n_tasks)).alias("task")
-    )
+def _random_shares(names: list[str], seed: int) -> list[Column]:
+    hashes = (F.xxhash64("base_domain", F.lit(name), F.lit(seed)) for name in names)
+    return [F.pmod(value, 1000).cast("short") for value in hashes]
 
 
-def _random_counts(links: DataFrame, names: list[str], seed: int) -> DataFrame:
+def _random_counts(block: Block, _: None) -> np.ndarray:
     """Each domain's links, shared unevenly among the themes so that they can grow apart."""
-    shares = {
-        name: F.pmod(F.xxhash64("base_domain", F.lit(name), F.lit(seed)), 1000) for name in names
-    }
-    return links.groupBy("base_domain").agg(
-        *((F.count("*") * share / (500 * len(names))).alias(name) for name, share in shares.items())
-    )
+    return np.bincount(block.domains) * block.traits / (500 * len(block.traits))
 
 
 def _theme_totals(counts: DataFrame) -> list[float]:
@@ -107,29 +102,56 @@ def _theme_totals(counts: DataFrame) -> list[float]:
     return [total or _DOMAIN_PRIOR for total in totals.first()]
 
 
-def _expected_counts(links: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """Per domain or device, how many of its links each theme is expected to have produced."""
-    names = counts.columns[1:]
-    joined = lookup(links, counts, "base_domain")
-    fit = partial(_fit_baskets, key, dict(zip(names, _theme_totals(counts), strict=True)))
-    by_task = map_groups(joined, ["task"], fit, joined.select(key, *names).schema.toDDL())
-    return by_task.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
-
-
-def _fit_baskets(key: str, totals: dict[str, float], links: pa.Table) -> pa.Table:
-    baskets, keys = (links[name].combine_chunks().dictionary_encode() for name in ("basket", key))
-    basket, place = (encoded.indices.to_numpy().astype(np.intp) for encoded in (baskets, keys))
-    chances = np.array(
-        [(links[name].to_numpy() + _DOMAIN_PRIOR) / total for name, total in totals.items()]
-    )
-    shares = chances / chances.sum(axis=0)
-    for _ in range(_DEVICE_ROUNDS):
-        # A link's themes follow the other links of its basket, not itself.
-        others = np.array([np.bincount(basket, share)[basket] for share in shares]) - shares
-        shares = chances * (others + _THEME_PRIOR)
-        shares /= shares.sum(axis=0)
-    expected = {name: np.bincount(place, share) for name, share in zip(totals, shares, strict=True)}
-    return pa.table({key: keys.dictionary, **expected})
+def _fit_baskets(
+    totals: np.ndarray, batch_links: float, block: Block, counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In batches of whole baskets: their starts, each link's domain and its shares of themes."""
+    of_domains = (counts + _DOMAIN_PRIOR) / totals[:, None]
+    bounds = np.r_[0, np.cumsum(block.sizes)]
+    firsts = np.flatnonzero(np.diff(bounds[:-1] // batch_links, prepend=-1))
+    for first, end in pairwise([*firsts, len(block.sizes)]):
+        domains = block.domains[bounds[first] : bounds[end]]
+        starts, sizes = bounds[first:end] - bounds[first], block.sizes[first:end]
+        chances = of_domains.take(domains, axis=1)
+        shares = chances / chances.sum(axis=0)
+        for _ in range(_DEVICE_ROUNDS):
+            # A link's themes follow the other links of its basket, not itself.
+            of_basket = np.add.reduceat(shares, starts, axis=1).repeat(sizes, axis=1)
+            np.subtract(of_basket, shares, out=shares)
+            shares += _THEME_PRIOR
+            shares *= chances
+            shares /= shares.sum(axis=0)
+        yield starts, domains, shares
+
+
+def _domain_counts(
+    totals: np.ndarray, batch_links: float, block: Block, counts: np.ndarray
+) -> np.ndarray:
+    """Per domain, how many of its links in the block each theme is expected to have produced."""
+    expected = np.zeros(counts.shape)
+    for _, domains, shares in _fit_baskets(totals, batch_links, block, counts):
+        for of_theme, share in zip(expected, shares, strict=True):
+            np.add.at(of_theme, domains, share)
+    return expected
+
+
+def _basket_counts(
+    totals: np.ndarray, batch_links: float, block: Block, counts: np.ndarray
+) -> list:
+    """Per basket, how many of its links each theme is expected to have produced."""
+    fitted = _fit_baskets(totals, batch_links, block, counts)
+    expected = [np.add.reduceat(shares, starts, axis=1) for starts, _, shares in fitted]
+    return [block.record_ids, block.is_part, *np.hstack(expected)]
+
+
+def _owned_counts(block: Block, counts: np.ndarray) -> list:
+    return [block.names.filter(block.owned), *counts[:, block.owned]]
+
+
+def _with_parts_summed(of_baskets: DataFrame, names: list[str]) -> DataFrame:
+    parts = of_baskets.where("is_part").groupBy("record_id")
+    summed = parts.agg(*(F.sum(name).alias(name) for name in names))
+    return of_baskets.where("NOT is_part").drop("is_part").unionByName(summed)
 
 
 def _describe(counts: DataFrame) -> DataFrame:

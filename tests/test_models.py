@@ -18,7 +18,7 @@ from credlens.queries.trial import trial_warehouse
 from credlens.schemas import COUNT_COLUMNS, DATA_TABLES
 from credlens.settings import Period
 from credlens.sources.table_folder import TableFolder
-from tests.support import brute_force, samples
+from tests.support import brute_force, samples, workload
 from tests.support.brute_force import Model
 from tests.support.comparison import assert_same_rows, rows_of
 
@@ -241,3 +241,9 @@ def test_every_link_counts_even_where_devices_are_split(spark, folders, without_
         model.themes, [(0, name, (reach[name] + 0.2) / smoothed_total) for name in reach]
     )
     assert_same_rows(model.profiles.select("record_id", "weight"), [(key, 1.0) for key in baskets])
+
+
+def test_passes_over_the_interests_do_not_shuffle_the_links(spark):
+    services = workload.busy_services(spark, 60_000)
+    moved = workload.shuffled_bytes(spark, lambda: interests.learn_interests(services))
+    assert 0 < moved < 80 * 60_000

@@ -1,23 +1,21 @@
 """PageRank of services in the network of devices and the services they expose."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from credlens.execution.joins import Salting, lookup
 from credlens.execution.scratch import materialize
-from credlens.execution.sizing import fits_broadcast, shuffle_partitions
+from credlens.graphs.link_blocks import BLOCK_LINKS, Block, link_blocks
 from credlens.graphs.service_links import service_links
 
 ITERATIONS = 20
 DAMPING = 0.85
 
-# Scores are written out this often, which bounds both the plan and the work a failure repeats.
-_ITERATIONS_PER_WRITE = 5
+# A device with more links is spread over several blocks, which leaves the scores as they are.
+_BASKET_LINKS = BLOCK_LINKS // 16
 
-_LinkJoin = Callable[[DataFrame], DataFrame]
+_SCORES = "base_domain string, distinct_records long, score double"
 
 
 def service_domain_centrality(
@@ -26,58 +24,41 @@ def service_domain_centrality(
     """Score every linked service domain by a damped walk from domain to device to domain.
 
     Walking through the devices keeps each iteration linear in the links; the far larger graph
-    between domains is never built. The scores add up to 1.
+    between domains is never built. A device's links lie together, so an iteration shuffles only
+    sums per domain and block. The scores add up to 1.
     """
-    named_links = service_links(services)
-    degrees = named_links.groupBy("base_domain").agg(F.count("*").alias("degree"))
-    # The iterations move numbers instead of names. Numbering a stored table is safe to retry.
-    numbered = materialize(degrees, "degrees").withColumn("domain", F.monotonically_increasing_id())
-    domains = materialize(numbered, "numbered-domains")
-    links = lookup(named_links, domains, "base_domain").select("domain", "record_id")
-    links = materialize(links, "numbered-links")
-
-    even_share = 1 / max(domains.count(), 1)
-    scores = domains.select("domain", "degree", F.lit(even_share).alias("amount"))
-    damped = (1 - damping) * even_share + damping * F.col("amount")
-    with _link_join(links, "domain") as by_domain, _link_join(links, "record_id") as by_device:
-        for iteration in range(1, iterations + 1):
-            devices = _pass_on(scores, by_domain, "record_id")
-            scores = _pass_on(devices, by_device, "domain").withColumn("amount", damped)
-            if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-                scores = materialize(scores, "centrality-scores")
-    return domains.join(scores.drop("degree"), "domain").select(
-        "base_domain", F.col("degree").alias("distinct_records"), F.col("amount").alias("score")
-    )
-
-
-def _pass_on(senders: DataFrame, join_links: _LinkJoin, receiver: str) -> DataFrame:
-    """Split each sender's ``amount`` over its ``degree`` links; the same two for the receivers."""
-    shares = senders.withColumn("share", F.col("amount") / F.col("degree"))
-    return (
-        join_links(shares.drop("amount", "degree"))
-        .groupBy(receiver)
-        .agg(F.count("*").alias("degree"), F.sum("share").alias("amount"))
-    )
-
-
-@contextmanager
-def _link_join(links: DataFrame, key: str) -> Iterator[_LinkJoin]:
-    """Prepare the links for many joins on ``key``.
-
-    Unless they can be broadcast, they are salted, partitioned and sorted once. An iteration then
-    shuffles only sums per node, never the links.
-    """
-    if fits_broadcast(links):
-        yield lambda nodes: nodes.join(F.broadcast(links), key)
-        return
-    salting = Salting.plan(links, key)
-    placed = (
-        salting.scatter(links)
-        .repartition(shuffle_partitions(links.sparkSession), *salting.join_keys)
-        .sortWithinPartitions(*salting.join_keys)
-        .persist()
-    )
-    try:
-        yield lambda nodes: salting.join(placed, nodes.hint("merge"))
-    finally:
-        placed.unpersist()
+    with link_blocks(service_links(services), _BASKET_LINKS) as blocks:
+        even_share = 1 / max(blocks.n_domains, 1)
+        blocks.advance(lambda block, _: _with_degrees(block, even_share * block.owned))
+        for _ in range(iterations):
+            split_devices = blocks.sum_over_parts(_received)
+            blocks.advance(partial(_walk, damping, even_share, split_devices))
+        return materialize(blocks.table(_scores, _SCORES), "centrality-scores")
+
+
+def _with_degrees(block: Block, scores: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(block.domains), scores])
+
+
+def _received(block: Block, values: np.ndarray) -> np.ndarray:
+    """Each basket's number of links, and the amount that its domains send along them."""
+    degrees, scores = values
+    starts = np.cumsum(block.sizes) - block.sizes
+    return np.array([block.sizes, np.add.reduceat((scores / degrees)[block.domains], starts)])
+
+
+def _walk(
+    damping: float, even_share: float, split_devices: dict, block: Block, values: np.ndarray
+) -> np.ndarray:
+    """The block's part of each domain's degree and next score."""
+    received = _received(block, values)
+    for basket in np.flatnonzero(block.is_part):
+        received[:, basket] = split_devices[block.record_ids[basket]]
+    degrees, amounts = received
+    returned = np.bincount(block.domains, np.repeat(amounts / degrees, block.sizes))
+    return _with_degrees(block, (1 - damping) * even_share * block.owned + damping * returned)
+
+
+def _scores(block: Block, values: np.ndarray) -> list:
+    degrees, scores = values[:, block.owned]
+    return [block.names.filter(block.owned), degrees.astype(np.int64), scores]
